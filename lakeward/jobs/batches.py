@@ -1,0 +1,44 @@
+"""Finding the complete upload folders in a listing of the landing zone.
+
+A camera marks a folder as complete by putting ``intrinsics.json``, in any letter case, directly in
+it. A batch is such a marker folder that lies in no other; it owns all files below it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakeward.functions import keys
+from lakeward.functions.days import local_day
+from lakeward.operators.joins import join_enclosing
+from lakeward.settings import DEFAULTS, Settings
+
+BATCH_COLUMNS = ("source_prefix", "marker_key", "marker_time", "bronze_day")
+
+
+def is_folder_marker(settings: Settings = DEFAULTS) -> Column:
+    """A marker in a folder of the landing zone. One directly in the zone marks nothing."""
+    return keys.in_subfolder(settings.required("landing_prefix")) & keys.is_marker()
+
+
+def marker_folders(listing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """``BATCH_COLUMNS`` of every marker folder, nested ones too. Of several markers the smallest key counts."""
+    markers = listing.where(is_folder_marker(settings))
+    folders = markers.groupBy(keys.folder_of().alias("source_prefix")).agg(
+        F.min("object_key").alias("marker_key"), F.min_by("last_modified", "object_key").alias("marker_time")
+    )
+    return folders.withColumn("bronze_day", local_day("marker_time", settings.time_zone))
+
+
+def batch_files(listing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The listing rows of all files in batches, each with its batch's ``BATCH_COLUMNS``."""
+    landing = settings.required("landing_prefix")
+    files = listing.where(F.col("object_key").startswith(landing))
+    return outermost(join_enclosing(files, "object_key", marker_folders(files, settings), "source_prefix", landing))
+
+
+def outermost(claims: DataFrame) -> DataFrame:
+    """For each ``object_key``, the row with the shortest of the ``source_prefix`` values that claim it."""
+    shortest = F.min_by(F.struct(claims.drop("object_key").columns), F.length("source_prefix"))
+    return claims.groupBy("object_key").agg(shortest.alias("claim")).select("object_key", "claim.*")
