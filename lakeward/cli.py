@@ -1,0 +1,213 @@
+"""The command line: one subcommand per job, for cron or any other scheduler."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame
+
+from lakeward import scratch
+from lakeward.jobs import consolidation, ingest, quarantine, repairs, retention, silver_loads, typed_load
+from lakeward.jobs.bronze_load import bad_files
+from lakeward.lakehouse import Lakehouse
+from lakeward.models.project import STANDARD_PROJECT, Project, run_sql
+from lakeward.reports.landing import pending_batches
+from lakeward.session import start_session
+from lakeward.settings import DEFAULTS, ConfigurationError, Settings
+from lakeward.streaming.watcher import UploadWatcher
+
+Options = argparse.Namespace
+# A command returns a report to show, or whether it succeeded, or nothing.
+Command = Callable[[Lakehouse, Options], DataFrame | bool | None]
+
+_SILVER_LOADS = {
+    "append": silver_loads.append_silver,
+    "replace": silver_loads.replace_from_silver,
+    "missing": silver_loads.insert_missing,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log = logging.getLogger("lakeward")
+    log.setLevel(logging.INFO)
+    try:
+        settings = _settings(options)
+        lake = Lakehouse.at(start_session(settings, dict(options.conf)), options.root, settings)
+        with scratch.scope():
+            result = options.command(lake, options)
+            if isinstance(result, DataFrame):
+                result.show(options.show, truncate=False)
+    except (ConfigurationError, consolidation.NoDataError) as error:
+        log.error("%s", error)
+        return 1
+    return 1 if result is False else 0
+
+
+def _ingest(lake: Lakehouse, options: Options) -> DataFrame:
+    """Move all complete upload folders to bronze."""
+    if options.dry_run:
+        return pending_batches(lake.store.files(lake.settings.required("landing_prefix")).listing(), lake.settings)
+    return ingest.copied_per_batch(ingest.ingest(lake).files)
+
+
+def _watch(lake: Lakehouse, options: Options) -> None:
+    """Poll the landing zone and move each new folder once."""
+    watcher = UploadWatcher(lake)
+    return watcher.drain() if options.drain else watcher.watch()
+
+
+def _consolidate(lake: Lakehouse, options: Options) -> None:
+    """Consolidate one day; the nightly job."""
+    consolidation.consolidate_day(lake, options.run_time, options.day_offset, options.replace)
+
+
+def _backfill(lake: Lakehouse, options: Options) -> DataFrame | None:
+    """Replace a range of days, by default all that are in bronze."""
+    if options.strict:
+        return consolidation.consolidate_strict(lake, options.first, options.last)
+    consolidation.backfill(lake, options.first, options.last)
+    return None
+
+
+def _catch_up(lake: Lakehouse, _: Options) -> DataFrame:
+    """Reload the days that were missed or got files after their load."""
+    return consolidation.consolidate_late_days(lake)
+
+
+def _run(lake: Lakehouse, options: Options) -> None:
+    """Ingest, then consolidate the days that received uploads."""
+    consolidation.upload_to_lake(lake, options.replace)
+
+
+def _load_valid(lake: Lakehouse, options: Options) -> DataFrame:
+    """Load only valid records and quarantine the others."""
+    return quarantine.load_valid_records(lake, options.day).groupBy("verdict").count()
+
+
+def _load_typed(lake: Lakehouse, options: Options) -> DataFrame:
+    """Load a table whose column types are inferred from the values."""
+    return typed_load.load_with_inferred_types(lake, options.day)
+
+
+def _load_silver(lake: Lakehouse, options: Options) -> None:
+    """Bring the silver zone's days into the table."""
+    _SILVER_LOADS[options.mode](lake)
+
+
+def _register_silver(lake: Lakehouse, options: Options) -> None:
+    """Expose the silver folders as a table without copying them."""
+    silver_loads.register_silver(lake, options.name)
+
+
+def _bad_files(lake: Lakehouse, _: Options) -> DataFrame:
+    """List the files that loads found unreadable or with surplus cells."""
+    return bad_files(lake)
+
+
+def _dedupe(lake: Lakehouse, _: Options) -> None:
+    """Keep one copy of each row per day."""
+    lake.table.create()
+    repairs.drop_repeats(lake.table)
+
+
+def _compact(lake: Lakehouse, _: Options) -> DataFrame:
+    """Merge the table's small files."""
+    lake.table.create()
+    return repairs.compact(lake.table)
+
+
+def _withdraw(lake: Lakehouse, options: Options) -> DataFrame:
+    """Remove one camera's records from the table and from silver."""
+    lake.table.create()
+    return repairs.withdraw_device(lake, options.device)
+
+
+def _expire_bronze(lake: Lakehouse, options: Options) -> DataFrame:
+    """Delete old bronze days that the table wholly holds."""
+    lake.table.create()
+    return retention.expire_bronze(lake, options.today, options.retention_days)
+
+
+def _purge_list(lake: Lakehouse, options: Options) -> None:
+    """Write the keys that were deleted but still take up space, as CSV for the store's own tools."""
+    lake.store.purgeable().write.csv(options.output, header=True, escape='"', ignoreTrailingWhiteSpace=False)
+
+
+def _models(lake: Lakehouse, options: Options) -> bool:
+    """Build a project of SQL views, then run its tests and snapshots."""
+    lake.table.create()
+    outcomes = Project(lake, options.project).build()
+    for outcome in outcomes:
+        print(*[part for part in outcome if part is not None])
+    return all(outcome.status == "ok" for outcome in outcomes)
+
+
+def _sql(lake: Lakehouse, options: Options) -> DataFrame:
+    """Run one statement, in which {{ ref('lake') }} is the table and {{ ref('NAME') }} a view."""
+    lake.table.create()
+    Project(lake, options.project).create_views_for(options.statement)
+    return run_sql(lake, options.statement, dict(options.parameter))
+
+
+def _settings(options: Options) -> Settings:
+    given = {field.name: getattr(options, field.name) for field in fields(Settings)}
+    return Settings(**given | {"store_options": dict(options.store_options)})
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    flag = {"action": "store_true"}
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    some_days = {"--day": day | {"action": "append", "help": "repeatable; by default all bronze days"}}
+    replace = {"--replace": flag | {"help": "replace the table's rows of a day instead of appending"}}
+    project = {"--project": {"type": Path, "default": STANDARD_PROJECT}}
+    commands: dict[Command, dict[str, dict]] = {
+        _ingest: {"--dry-run": flag},
+        _watch: {"--drain": flag | {"help": "stop when nothing is waiting"}},
+        _consolidate: {"--run-time": {"type": datetime.fromisoformat}, "--day-offset": {"type": int, "default": 0}}
+        | replace,
+        _backfill: {"--first": day, "--last": day, "--strict": flag | {"help": "skip days that have a bad file"}},
+        _catch_up: {},
+        _run: replace,
+        _load_valid: some_days,
+        _load_typed: some_days,
+        _load_silver: {"mode": {"choices": list(_SILVER_LOADS)}},
+        _register_silver: {"name": {}},
+        _bad_files: {},
+        _dedupe: {},
+        _compact: {},
+        _withdraw: {"device": {}},
+        _expire_bronze: {"--today": day, "--retention-days": {"type": int, "default": 7}},
+        _purge_list: {"output": {"help": "a folder that does not exist yet"}},
+        _models: project,
+        _sql: {"statement": {}, "--parameter": pairs} | project,
+    }
+
+    parser = argparse.ArgumentParser(prog="lakeward", description=__doc__)
+    parser.add_argument("--root", required=True, help="the store, such as s3a://bucket or /mnt/lake")
+    parser.add_argument("--conf", help="a Spark option", **pairs)
+    parser.add_argument("--store-option", dest="store_options", help="a Hadoop file system option", **pairs)
+    parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how much of a report to print")
+    for name, default in vars(DEFAULTS).items():
+        if name != "store_options":
+            option = f"--{name.replace('_', '-')}"
+            parser.add_argument(option, default=default, type=type(default or ""), help="default: %(default)s")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, own_options in commands.items():
+        subcommand = subcommands.add_parser(command.__name__.strip("_").replace("_", "-"), help=command.__doc__)
+        subcommand.set_defaults(command=command)
+        for name, details in own_options.items():
+            subcommand.add_argument(name, **details)
+    return parser

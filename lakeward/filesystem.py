@@ -34,8 +34,10 @@ class Location:
         return system.exists(path)
 
     def children(self) -> list[Location]:
-        """The entries of this folder by name, without Spark's own ``_`` and ``.`` files."""
+        """The entries of this folder by name, without Spark's own ``_`` and ``.`` files; none if it is absent."""
         system, path = self._resolve()
+        if not system.exists(path):
+            return []
         names = sorted(status.getPath().getName() for status in system.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 

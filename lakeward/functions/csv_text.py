@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeward.functions.sql_text import one_of
+
 # Cell texts that mean "no value", quoted or not: the default missing-value tokens of pandas.
 MISSING_TOKENS = (
     "",
@@ -40,9 +42,9 @@ MISSING_TOKENS = (
 EMPTY, INTEGER, DECIMAL, TEXT = range(4)
 
 # Every repeat is possessive, so matching takes linear time and no stack however long a cell is.
-_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:{_OPENED}"|(?!"))[^,\n]*+'
-_CELL_OR_OPEN_END = rf'(?:{_OPENED}"?+)?+[^,\n]*+'
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'(?:"{_INSIDE}"|(?!"))[^,\n]*+'
+_CELL_OR_OPEN_END = rf'(?:"{_INSIDE}"?+)?+[^,\n]*+'
 
 
 def text_of(body: Column) -> Column:
@@ -70,16 +72,29 @@ def split_cells(row: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(f",({_CELL_OR_OPEN_END})"), 1)
 
 
-def unquote(cell: Column) -> Column:
-    rest = F.substr(cell, F.lit(2))
-    closing = F.instr(F.replace(rest, F.lit('""'), F.lit("__")), '"')
-    inner = F.replace(F.left(rest, closing - 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inner, F.substr(rest, closing + 1))).otherwise(cell)
+def unquote(cell: str) -> Column:
+    """The text of the still quoted cell in column ``cell``."""
+    return F.expr(_unquote_sql(cell))
+
+
+def unquote_all(cells: str) -> Column:
+    return F.expr(f"transform({cells}, cell -> {_unquote_sql('cell')})")
+
+
+def _unquote_sql(cell: str) -> str:
+    """The usual cell ends with its closing quote and is cut by bytes, which spares counting characters."""
+    parts = rf"""r'(?s)\A"({_INSIDE})"?(.*)'"""
+    return rf"""CASE
+        WHEN NOT startswith({cell}, '"') THEN {cell}
+        WHEN {cell} RLIKE r'\A"{_INSIDE}"\z'
+        THEN replace(string(substr(binary({cell}), 2, octet_length({cell}) - 2)), '""', '"')
+        ELSE replace(regexp_extract({cell}, {parts}, 1), '""', '"') || regexp_extract({cell}, {parts}, 2)
+        END"""
 
 
-def unless_missing(text: Column) -> Column:
-    """An unquoted cell, or null if it is a missing token."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def unless_missing(text: str) -> Column:
+    """The unquoted cell in column ``text``, or null if it is a missing token."""
+    return F.when(~one_of(text, MISSING_TOKENS), F.col(text))
 
 
 def value_kind(value: str) -> Column:

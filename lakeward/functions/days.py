@@ -9,6 +9,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.functions.sql_text import one_of
+
 PARTITION_COLUMNS = ("year", "month", "day")
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy", "all": "'all'"}
 
@@ -73,9 +75,9 @@ def partition_of(day: Column | str) -> list[Column]:
 
 def on_days(days: Collection[date]) -> Column:
     """Rows of the given lake days. The per-column terms reach metastores and file statistics."""
-    condition = lake_day().isin(sorted(days))
+    condition = one_of("make_date(year, month, day)", days)
     for part in PARTITION_COLUMNS:
-        condition &= F.col(part).isin(sorted({getattr(day, part) for day in days}))
+        condition &= one_of(part, [getattr(day, part) for day in days])
     return condition
 
 

@@ -1,6 +1,8 @@
 """Strict, typed access to JSON held in text columns.
 
-The expressions are SQL text so that jobs and stored views share one definition.
+Nearly all cells are flat objects without escapes. One pattern proves that of a text, and its members
+can then be cut out directly, several times faster than by parsing. Any other text is parsed into a
+variant. The expressions are SQL so that jobs and stored views share one definition.
 """
 
 from __future__ import annotations
@@ -8,48 +10,86 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLANKS = r"[ \t\r\n]*"
+_STRING = r'"[^"\\\x00-\x1f]*"'
+# Short enough to be finite as a double.
+_NUMBER = r"-?(?:[1-9]\d{0,99}|0)(?:\.\d+)?(?:[eE][+-]?\d\d?)?"
+_SCALAR = rf"{_NUMBER}|{_STRING}|null|true|false"
 
-def object_sql(text: str) -> str:
-    """A variant of ``text`` if the whole text is one strict JSON object, else null.
 
-    Spark stops reading where the first value ends and would accept anything after it. Nothing can
-    follow if the first closing brace ends the text. Any other text must parse as the first element
-    of an array whose second element is the text's own hash.
-    """
-    blanks = r"[ \t\r\n]*+"
+def _listed(opening: str, item: str, closing: str) -> str:
+    return rf"{opening}(?:{_BLANKS}(?:{item}){_BLANKS}(?:,(?!{closing})|(?={closing})))*+{closing}"
+
+
+_ARRAY = _listed(r"\[", _SCALAR + "|" + _listed(r"\[", _SCALAR, r"\]"), r"\]")
+_FLAT_OBJECT = _listed(r"\A\{", rf"{_STRING}: *(?:{_SCALAR}|{_ARRAY})", r"\}") + r"\z"
+_TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+
+
+def document_sql(text: str) -> str:
+    """``text`` made ready for the readers below; null unless the whole text is one strict JSON object."""
+    return f"""CASE
+        WHEN {text} RLIKE r'{_FLAT_OBJECT}' THEN named_struct('flat', {text}, 'parsed', CAST(NULL AS VARIANT))
+        WHEN {_is_object_sql(text)} THEN named_struct('flat', CAST(NULL AS STRING), 'parsed', try_parse_json({text}))
+        END"""
+
+
+def _is_object_sql(text: str) -> str:
+    """Spark stops reading where the first value ends and would accept anything after it. So the text
+    must parse as the first element of an array whose second element is the text's own hash."""
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', CAST({seal} AS STRING), ']'))"
-    return rf"""CASE
-        WHEN {text} RLIKE r'\A{blanks}\x7b[^\x7d]*+\x7d{blanks}\z'
-          OR ({text} RLIKE r'\A{blanks}\x7b' AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal})
-        THEN try_parse_json({text}) END"""
+    in_braces = rf"{text} RLIKE r'(?s)\A{_BLANKS}\{{.*\}}{_BLANKS}\z'"
+    return f"{in_braces} AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal}"
+
+
+def string_sql(document: str, name: str) -> str:
+    """The member ``name`` if it is a JSON string."""
+    rest, member = _rest_sql(document, name), _member_sql(document, name)
+    return f"""CASE
+        WHEN startswith({rest}, '"') THEN substring_index(substring_index({rest}, '"', 2), '"', -1)
+        WHEN schema_of_variant(try_variant_get({member})) = 'STRING' THEN try_variant_get({member}, 'STRING')
+        END"""
+
+
+def number_sql(document: str, name: str) -> str:
+    """The member ``name`` if it is a finite JSON number; a quoted number is none."""
+    rest, member = _rest_sql(document, name), _member_sql(document, name)
+    return f"""CASE
+        WHEN ascii({rest}) IN {tuple(b"-0123456789")}
+        THEN try_cast(substring_index(substring_index({rest}, ',', 1), '}}', 1) AS DOUBLE)
+        WHEN schema_of_variant(try_variant_get({member})) NOT IN ('STRING', 'BOOLEAN')
+            AND abs(try_variant_get({member}, 'DOUBLE')) < double('Infinity')
+        THEN try_variant_get({member}, 'DOUBLE')
+        END"""
+
+
+def length_sql(document: str, name: str) -> str:
+    """The length of the member ``name`` if it is a JSON array."""
+    parsed = f"if(startswith({_rest_sql(document, name)}, '['), try_parse_json({document}.flat), {document}.parsed)"
+    return f"array_size(try_variant_get({parsed}, concat('$.', {name}), 'ARRAY<VARIANT>'))"
 
 
-def string_sql(document: str, path: str) -> str:
-    """The member at ``path`` if it is a JSON string."""
-    return f"""CASE WHEN schema_of_variant(try_variant_get({document}, {path})) = 'STRING'
-        THEN try_variant_get({document}, {path}, 'STRING') END"""
+def _rest_sql(document: str, name: str) -> str:
+    """A flat object's text from the last value of ``name`` on; from its opening brace if it has no such member."""
+    return f"""ltrim(substring_index({document}.flat, concat('"', {name}, '":'), -1))"""
 
 
-def number_sql(document: str, path: str) -> str:
-    """The member at ``path`` if it is a finite JSON number; a quoted number is none."""
-    number = f"try_variant_get({document}, {path}, 'DOUBLE')"
-    return f"""CASE WHEN schema_of_variant(try_variant_get({document}, {path})) NOT IN ('STRING', 'BOOLEAN')
-        AND abs({number}) < double('Infinity') THEN {number} END"""
+def _member_sql(document: str, name: str) -> str:
+    return f"{document}.parsed, concat('$.', {name})"
 
 
-def length_sql(document: str, path: str) -> str:
-    """The length of the member at ``path`` if it is a JSON array."""
-    return f"array_size(try_variant_get({document}, {path}, 'ARRAY<VARIANT>'))"
+def is_json_object(text: str) -> Column:
+    """Whether the column ``text`` is one strict JSON object; false for null."""
+    return F.expr(f"coalesce({text} RLIKE r'{_FLAT_OBJECT}' OR {_is_object_sql(text)}, false)")
 
 
-def json_object(text: str) -> Column:
-    return F.expr(object_sql(text))
+def json_members(text: str) -> Column:
+    """The members of the column ``text`` as a map to variants; null unless it is one strict JSON object."""
+    return F.when(is_json_object(text), F.try_parse_json(text)).cast("map<string, variant>")
 
 
 def json_type(value: Column | str) -> Column:
-    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
-    lookup = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
+    """A variant's type: ``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
+    names = F.create_map(*[F.lit(text) for pair in _TYPE_NAMES.items() for text in pair])
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))

@@ -56,8 +56,8 @@ def with_fields(records: DataFrame, *names: str) -> DataFrame:
             columns[name] = record_time()
         else:
             source, member, read = FIELDS[name]
-            documents[f"_{source}"] = json_fields.json_object(source)
-            columns[name] = F.expr(read(f"_{source}", f"'$.{member}'"))
+            documents[f"_{source}"] = F.expr(json_fields.document_sql(source))
+            columns[name] = F.expr(read(f"_{source}", f"'{member}'"))
     return with_computed(records.withColumns(documents), columns).drop(*documents)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.days import partition_of
 from lakeward.functions.keys import bronze_folder
 from lakeward.functions.records import RECORD_COLUMNS
+from lakeward.functions.sql_text import one_of
 from lakeward.jobs import log
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import stage
@@ -60,7 +61,7 @@ class BronzeLoad:
 
     def records(self, days: Collection[date]) -> DataFrame:
         """The records of ``days`` with their ``object_key``, ``row_no`` and ``bronze_day``."""
-        return records_of(self._rows).where(F.col("bronze_day").isin(list(days)))
+        return records_of(self._rows).where(one_of("bronze_day", days))
 
     def lake_rows(self, days: Collection[date]) -> DataFrame:
         """The same records as the lake stores them, already gathered by day."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import partition_of
-from lakeward.functions.json_fields import json_object
+from lakeward.functions.json_fields import is_json_object
 from lakeward.functions.records import LAKE_SCHEMA, RECORD_COLUMNS, record_time
 from lakeward.jobs.bronze_load import BronzeLoad, bronze_files
 from lakeward.lakehouse import Lakehouse
@@ -26,8 +26,8 @@ def verdict() -> Column:
     return (
         F.when(F.col("record_id").isNull(), "missing_id")
         .when(record_time().isNull(), "bad_time")
-        .when(json_object("intrinsics").isNull(), "bad_intrinsics")
-        .when(json_object("results").isNull(), "bad_results")
+        .when(~is_json_object("intrinsics"), "bad_intrinsics")
+        .when(~is_json_object("results"), "bad_results")
         .otherwise(ACCEPTED)
     )
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.days import PARTITION_COLUMNS, distinct_days, lake_day, on_days
 from lakeward.functions.records import fingerprint, with_fields
+from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import local_table, stage
+from lakeward.session import side_by_side
 from lakeward.sources.day_store import DayStore, count_by_day
 from lakeward.sources.lake_table import LakeTable
 from lakeward.sources.versioned_table import VersionedTable
@@ -30,8 +32,19 @@ def drop_repeats(store: DayStore) -> list[date]:
     return days
 
 
-def delete_device(store: DayStore, device: str) -> DataFrame:
-    """Remove the rows whose calibration names ``device``. Reports the rows of each day before and after."""
+def withdraw_device(lake: Lakehouse, device: str) -> DataFrame:
+    """Remove the rows whose calibration names ``device`` from the table and from silver.
+
+    Reports the rows of each day before and after. Bronze is not changed, so a backfill of a day that
+    is still there brings its rows back.
+    """
+    in_lake, in_silver = side_by_side(
+        lake.spark, partial(_delete_device, lake.table, device), partial(_delete_device, lake.silver, device)
+    )
+    return in_lake.select(F.lit("lake").alias("store"), "*").union(in_silver.select(F.lit("silver"), "*"))
+
+
+def _delete_device(store: DayStore, device: str) -> DataFrame:
     store.recover()
     counted = _mark_device(store.read(), device).groupBy(lake_day()).agg(F.count("*"), F.count_if("withdrawn"))
     counts = counted.collect()

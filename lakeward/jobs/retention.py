@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.days import distinct_days, lake_day, on_days, target_day
 from lakeward.functions.keys import path_day
 from lakeward.functions.records import fingerprint
+from lakeward.functions.sql_text import one_of
 from lakeward.jobs.bronze_load import bronze_files
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.multiset import count_copies
@@ -36,7 +37,7 @@ def expire_bronze(lake: Lakehouse, today: date | None = None, retention_days: in
         day: "keep_recent" if day >= oldest_kept else "keep_unloaded" if day in unloaded else "expire" for day in days
     }
 
-    expired = listing.where(F.col("bronze_day").isin([day for day in days if actions[day] == "expire"]))
+    expired = listing.where(one_of("bronze_day", [day for day in days if actions[day] == "expire"]))
     deleted = stage(expired.join(parsed.where(F.col("status") != READABLE), "object_key", "left_anti"))
     lake.store.delete(deleted)
 

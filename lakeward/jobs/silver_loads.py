@@ -1,9 +1,10 @@
-"""Three ways to bring the silver zone's days into the lake table."""
+"""Ways to bring the silver zone's days into the catalog."""
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import on_days
@@ -34,6 +35,13 @@ def insert_missing(lake: Lakehouse) -> None:
     lake.table.append(cluster_by_day(repeat_rows(lacking, "copies")))
 
 
+def register_silver(lake: Lakehouse, name: str = "silver") -> DataFrame:
+    """Make the silver folders a table beside the lake table, without copying them, and read it."""
+    lake.table.create_database()
+    lake.silver.register(lake.table.sibling(name))
+    return lake.spark.table(lake.table.sibling(name))
+
+
 def _prepare(lake: Lakehouse) -> list[date]:
     """The silver days, once both sides are in a settled state and the table exists."""
     lake.silver.recover()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.functions.days import distinct_days, lake_day
+from lakeward.functions.days import distinct_days, on_days
 from lakeward.functions.records import RECORD_COLUMNS, with_fields
 from lakeward.reports.runs import successful_loads
 from lakeward.scratch import local_table
@@ -39,7 +39,7 @@ def check_lake(rows: DataFrame, runs: DataFrame, settings: Settings = DEFAULTS)
         **{f"not_null_{name}": F.col(name).isNull() for name in RECORD_COLUMNS},
         "valid_timestamp": F.col("timestamp").isNotNull() & F.col("record_time").isNull(),
         "accepted_status": ~F.col("status").isin(*ACCEPTED_STATUSES),
-        "day_has_run": ~lake_day().isin(loaded_days),
+        "day_has_run": ~on_days(loaded_days),
     }
     by_row = with_fields(rows, "record_time", "status").agg(
         *[F.count_if(condition).alias(name) for name, condition in failing.items()]

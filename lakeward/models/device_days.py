@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location
 from lakeward.functions.days import distinct_days, local_day
 from lakeward.functions.records import is_error, measured_value, with_fields
+from lakeward.functions.sql_text import one_of
 from lakeward.reports.cameras import readings
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
@@ -39,7 +40,8 @@ class DeviceDays:
         """
         parsed = with_fields(loaded, "device", "record_time")
         touched = stage(parsed.select("device", self._local_day).dropna().distinct())
-        same_days = with_fields(rows, "record_time").where(self._local_day.isin(distinct_days(touched, "local_day")))
+        dated = with_fields(rows, "record_time").select("*", self._local_day)
+        same_days = dated.where(one_of("local_day", distinct_days(touched, "local_day")))
         self._table.upsert(self._summarise(same_days).join(touched, _KEY, "left_semi"))
 
     def _summarise(self, rows: DataFrame) -> DataFrame:

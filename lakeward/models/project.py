@@ -54,14 +54,14 @@ def run_sql(lake: Lakehouse, statement: str, parameters: Mapping[str, object] |
 
 def create_functions(lake: Lakehouse) -> None:
     """Give SQL the same strict readers of times and JSON that the jobs use."""
-    member = "document VARIANT, path STRING"
+    member = "document STRUCT<flat: STRING, parsed: VARIANT>, name STRING"
     functions = {
         "record_time": ("written STRING", record_time_sql("written")),
         "local_day": ("instant TIMESTAMP_LTZ", local_day_sql("instant", lake.settings.time_zone)),
-        "json_document": ("written STRING", json_fields.object_sql("written")),
-        "json_string": (member, json_fields.string_sql("document", "path")),
-        "json_number": (member, json_fields.number_sql("document", "path")),
-        "json_length": (member, json_fields.length_sql("document", "path")),
+        "json_document": ("written STRING", json_fields.document_sql("written")),
+        "json_string": (member, json_fields.string_sql("document", "name")),
+        "json_number": (member, json_fields.number_sql("document", "name")),
+        "json_length": (member, json_fields.length_sql("document", "name")),
     }
     lake.table.create_database()
     for name, (arguments, body) in functions.items():

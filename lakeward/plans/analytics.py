@@ -53,7 +53,7 @@ def record_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_key_census(spark: SparkSession, folder: str) -> DataFrame:
     """The members and types found in the two JSON columns."""
-    return lake.json_members(Snapshot(spark, folder).spread("lake_records"))
+    return lake.member_census(Snapshot(spark, folder).spread("lake_records"))
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from lakeward.functions.keys import silver_folder_of
 from lakeward.jobs import repairs, retention, silver_loads
 from lakeward.plans.working_copy import SNAPSHOT_TIME, reading_copy, working_copy
 from lakeward.scratch import new_folder
-from lakeward.session import side_by_side
 from lakeward.sources.day_store import cluster_by_day
 from lakeward.sources.snapshot import Snapshot
 from lakeward.sources.versioned_table import VersionedTable
@@ -42,11 +41,8 @@ def lake_insert_missing(spark: SparkSession, folder: str) -> DataFrame:
 def silver_register(spark: SparkSession, folder: str) -> DataFrame:
     """Register the silver folders as a table, in place, and count each partition through it."""
     lake = working_copy(Snapshot(spark, folder), silver=True)
-    lake.table.create_database()
-    name = lake.table.sibling("silver")
-    lake.silver.register(name)
     return (
-        spark.table(name)
+        silver_loads.register_silver(lake)
         .groupBy(*PARTITION_COLUMNS)
         .agg(
             silver_folder_of(lake.settings.silver_prefix, lake_day()).alias("folder"),
@@ -72,11 +68,7 @@ def lake_dedupe(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_delete_device(spark: SparkSession, folder: str, device: str = "cam-000003") -> DataFrame:
     """Withdraw one camera's records from the table and from silver; one row per store and day."""
-    lake = working_copy(Snapshot(spark, folder), table=True, silver=True)
-    in_lake, in_silver = side_by_side(
-        spark, lambda: repairs.delete_device(lake.table, device), lambda: repairs.delete_device(lake.silver, device)
-    )
-    return in_lake.select(F.lit("lake").alias("store"), "*").union(in_silver.select(F.lit("silver"), "*"))
+    return repairs.withdraw_device(working_copy(Snapshot(spark, folder), table=True, silver=True), device)
 
 
 def lake_version_diff(spark: SparkSession, folder: str) -> DataFrame:

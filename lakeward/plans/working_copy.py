@@ -7,12 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from lakeward.functions.records import LAKE_SCHEMA
+from lakeward.functions.sql_text import literal
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import new_folder
 from lakeward.session import side_by_side
 from lakeward.settings import Settings
 from lakeward.sources.day_store import cluster_by_day
-from lakeward.sources.lake_table import literal
 from lakeward.sources.object_store import TableStore
 from lakeward.sources.snapshot import Snapshot
 

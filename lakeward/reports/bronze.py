@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions import keys
 from lakeward.functions.days import distinct_days, lake_day, on_days
-from lakeward.functions.json_fields import json_object
+from lakeward.functions.json_fields import is_json_object
 from lakeward.functions.records import CALIBRATION, RECORD_COLUMNS, fingerprint, with_fields
 from lakeward.operators.components import connected_components
 from lakeward.operators.joins import lookup_join
@@ -54,7 +54,7 @@ def batch_audit(files: FileSet, settings: Settings = DEFAULTS) -> DataFrame:
 def _markers(files: FileSet) -> DataFrame:
     folders = files.contents().groupBy(keys.folder_of().alias("batch_prefix"))
     texts = folders.agg(F.try_validate_utf8(F.min_by("body", "object_key").cast("string")).alias("intrinsics"))
-    state = F.when(json_object("intrinsics").isNull(), "invalid").otherwise("ok")
+    state = F.when(is_json_object("intrinsics"), "ok").otherwise("invalid")
     return with_fields(texts, *_DECLARED).select(
         "batch_prefix", state.alias("marker_state"), F.struct(*_DECLARED).alias("declared")
     )

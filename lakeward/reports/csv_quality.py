@@ -35,10 +35,10 @@ def header_drift(csv: BronzeCsv) -> DataFrame:
         lambda name: F.struct(name.alias("column_name"), (F.array_position("header", name) - 1).alias("place")),
     )
     cells = csv.cells(columns=columns).select("bronze_day", "row_no", "cells", F.inline("columns"))
-    texts = cells.withColumn("text", unquote(F.get("cells", F.col("place").cast("int"))))
+    texts = cells.withColumn("cell", F.get("cells", F.col("place").cast("int"))).withColumn("text", unquote("cell"))
     days = texts.groupBy("bronze_day", "column_name").agg(
         F.count_if(F.coalesce("row_no", F.lit(1)) == 1).alias("files"),
-        F.count(unless_missing(F.col("text"))).alias("filled_cells"),
+        F.count(unless_missing("text")).alias("filled_cells"),
     )
     first_seen = F.min("bronze_day").over(Window.partitionBy("column_name"))
     return days.withColumns({"kept": F.col("column_name").isin(*RECORD_COLUMNS), "first_seen": first_seen})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import PARTITION_COLUMNS, PERIOD_FORMATS, lake_day, local_day, periods
-from lakeward.functions.json_fields import json_object, json_type
+from lakeward.functions.json_fields import json_members, json_type
 from lakeward.functions.records import (
     CONTENT_COLUMNS,
     RECORD_COLUMNS,
@@ -164,15 +164,19 @@ def arrival_lag(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def json_members(rows: DataFrame) -> DataFrame:
+def member_census(rows: DataFrame) -> DataFrame:
     """The top-level members and types that the two JSON columns hold, and when each was first and last seen."""
     configure(rows.sparkSession)
-    cells = rows.withColumn("lake_day", lake_day()).unpivot("lake_day", ["intrinsics", "results"], "column_name", "text")
-    as_map = json_object("text").cast("map<string, variant>")
-    members = cells.select("lake_day", "column_name", F.explode(as_map).alias("member", "value"))
-    return members.groupBy("column_name", "member", json_type("value").alias("json_type")).agg(
-        F.count("*").alias("row_count"), F.min("lake_day").alias("first_day"), F.max("lake_day").alias("last_day")
-    )
+    totals = {"row_count": F.sum, "first_day": F.min, "last_day": F.max}
+    combined = [total(name).alias(name) for name, total in totals.items()]
+
+    def cells(column: str) -> DataFrame:
+        return rows.select(F.lit(column), column, F.lit(1), lake_day(), lake_day()).toDF("column_name", "text", *totals)
+
+    # A camera repeats its calibration on every row, so each such text is parsed only once.
+    texts = cells("intrinsics").groupBy("column_name", "text").agg(*combined).union(cells("results"))
+    members = texts.select("*", F.explode(json_members("text")).alias("member", "value"))
+    return members.groupBy("column_name", "member", json_type("value").alias("json_type")).agg(*combined)
 
 
 def period_totals(rows: DataFrame) -> DataFrame:

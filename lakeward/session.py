@@ -4,23 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from lakeward.settings import DEFAULTS, Settings
 
-RUNTIME_OPTIONS = {
-    # A JSON object may repeat a member; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+# A JSON object may repeat a member; the last one counts.
+REQUIRED_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+TUNING_OPTIONS = {
     # Split a hot join key over many tasks even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Records shrink about tenfold when compressed and are costly to parse, so a byte stands for
+    # much more work than Spark's defaults assume.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # The JVM never compiles a longer method, and reading many JSON fields at once would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 START_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No notice is ever too late, so stream state only grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,15 +42,20 @@ START_OPTIONS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the options that results and plans depend on to a session started elsewhere."""
-    for name, value in RUNTIME_OPTIONS.items():
+    """Prepare any session for the jobs. Tuning options that the session sets itself are left alone."""
+    for name, value in REQUIRED_OPTIONS.items():
         spark.conf.set(name, value)
+    # By default Spark starts one task for every day folder it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (TUNING_OPTIONS | listing).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
 def session_options(settings: Settings = DEFAULTS) -> dict[str, str]:
     """Every Spark option that ``settings`` imply: store access, metastore and catalog."""
-    options = START_OPTIONS | RUNTIME_OPTIONS
+    options = START_OPTIONS | REQUIRED_OPTIONS
     options |= {f"spark.hadoop.{name}": value for name, value in settings.store_options.items()}
     if settings.metastore_uri:
         options["spark.sql.catalogImplementation"] = "hive"
@@ -64,11 +81,11 @@ def _iceberg_options(settings: Settings) -> dict[str, str]:
 def start_session(settings: Settings = DEFAULTS, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start, or join, a session set up for ``settings``. ``overrides`` are further Spark options."""
     options = session_options(settings) | dict(overrides or {})
-    return SparkSession.builder.appName("lakeward").config(map=options).getOrCreate()
+    return configure(SparkSession.builder.appName("lakeward").config(map=options).getOrCreate())
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object], threads: int = 16) -> list:
     """Run independent actions at once and return their results; the first failure is raised."""
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

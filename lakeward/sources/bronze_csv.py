@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.csv_text import split_cells, unless_missing, unquote
+from lakeward.functions.csv_text import split_cells, unless_missing, unquote, unquote_all
 from lakeward.functions.keys import is_data_name, path_day
 from lakeward.functions.records import RECORD_COLUMNS, with_computed
 from lakeward.settings import DEFAULTS, Settings
@@ -37,11 +37,12 @@ class BronzeCsv:
     """
 
     def __init__(self, files: FileSet, settings: Settings = DEFAULTS, piece_bytes: int = PIECE_BYTES):
-        self.blocks = _read_blocks(files.where(is_data_file(settings)), piece_bytes).select(
+        blocks = _read_blocks(files.where(is_data_file(settings)), piece_bytes)
+        self.blocks = blocks.withColumn("header", split_cells("header_row")).select(
             "object_key",
             path_day(settings.bronze_prefix).alias("bronze_day"),
             "status",
-            F.transform(split_cells("header_row"), unquote).alias("header"),
+            unquote_all("header").alias("header"),
             "rows_before",
             "rows",
         )
@@ -55,8 +56,9 @@ class BronzeCsv:
         """
         places = {f"_place_{n}": F.array_position("header", name).cast("int") - 1 for n, name in enumerate(columns)}
         cut = self.cells(**places, header_cells=F.array_size("header"))
-        texts = cut.withColumns({place: unquote(F.get("cells", F.col(place))) for place in places})
-        values = {name: unless_missing(F.col(place)) for name, place in zip(columns, places, strict=True)}
+        picked = cut.withColumns({place: F.get("cells", place) for place in places})
+        texts = picked.withColumns({place: unquote(place) for place in places})
+        values = {name: unless_missing(place) for name, place in zip(columns, places, strict=True)}
         return with_computed(texts, {**values, "row_cells": F.array_size("cells")}).select(
             "object_key", "row_no", "bronze_day", *columns, "status", "header_cells", "row_cells"
         )

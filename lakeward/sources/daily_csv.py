@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location, OwnFolder
 from lakeward.functions.keys import CONSOLIDATED_CSV, CONSOLIDATED_FOLDER, bronze_folder
 from lakeward.functions.records import RECORD_COLUMNS
+from lakeward.functions.sql_text import one_of
 from lakeward.sources.object_store import ObjectStore
 
 # A day beyond this size is written as consecutive parts, each by its own task.
@@ -72,15 +73,15 @@ class DailyCsv:
             return math.ceil(sum(day_bytes[day] for day in days) / self._part_bytes)
 
         tasks = max(1, parts(small), min(len(small), self._store.spark.sparkContext.defaultParallelism))
-        whole = records.where(F.col("bronze_day").isin(small)).repartition(tasks, "bronze_day")
+        whole = records.where(one_of("bronze_day", small)).repartition(tasks, "bronze_day")
         if not large:
             return whole
-        cut = records.where(F.col("bronze_day").isin(large))
+        cut = records.where(one_of("bronze_day", large))
         return whole.unionByName(cut.repartitionByRange(parts(large), "bronze_day", "object_key", "row_no"))
 
     def _publish(self, day: date, drafts: Location) -> list[str]:
         root = self._store.root
-        parts = drafts.children() if drafts.exists() else []
+        parts = drafts.children()
         for number, part in enumerate(parts):
             part.rename(root / self._key(day, number), replace=True)
         # A day without records still gets its header, and parts that are no longer needed are emptied.

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeward.filesystem import Location, OwnFolder
 from lakeward.sources.commit_log import CommitLog, Entry
@@ -24,7 +25,7 @@ class KeyedTable:
     def __init__(self, folder: Location, schema: str, key: Sequence[str], fold_after: int = 8):
         self.spark = folder.spark
         self._folder = folder
-        self._schema = schema
+        self._schema = StructType.fromDDL(f"{schema}, {DELETED} boolean")
         self._key = list(key)
         self._fold_after = fold_after
         self._log = CommitLog(folder / "log")
@@ -49,10 +50,9 @@ class KeyedTable:
             self._fold(entry)
 
     def _write(self, rows: DataFrame) -> str:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        typed = [F.col(field.name).cast(field.dataType) for field in self._scan().drop(DELETED).schema]
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         layer = OwnFolder(self._folder, "layer")
-        rows.select(*typed, deleted.alias(DELETED)).write.parquet(layer.uri)
+        flagged.to(self._schema).write.parquet(layer.uri)
         self._written_here[layer.name] = layer
         return layer.name
 
@@ -76,5 +76,4 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
     def _scan(self, *layers: str) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, {DELETED} boolean")
-        return reader.parquet(*[(self._folder / layer).uri for layer in layers])
+        return self.spark.read.schema(self._schema).parquet(*[(self._folder / layer).uri for layer in layers])

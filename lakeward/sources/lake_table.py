@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location, OwnFolder, partition_path
 from lakeward.functions.days import PARTITION_COLUMNS, between_days, distinct_days, lake_day
 from lakeward.functions.records import LAKE_SCHEMA
+from lakeward.functions.sql_text import literal, quoted
 from lakeward.settings import ConfigurationError, Settings
 from lakeward.sources.commit_log import Entry, Journal
 from lakeward.sources.day_store import DayStore
@@ -19,16 +20,7 @@ from lakeward.sources.day_store import DayStore
 FILE_FORMATS = ("parquet", "orc")
 
 PARTITIONED_BY = f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
-
-
-def quoted(*names: str) -> str:
-    """A dotted SQL identifier."""
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
-
-
-def literal(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+_SCHEMA_FILE = "_schema.sql"
 
 
 class LakeTable(DayStore):
@@ -38,6 +30,8 @@ class LakeTable(DayStore):
         super().__init__(state)
         self._settings = settings
         self._is_files = settings.table_format in FILE_FORMATS
+        in_warehouse = settings.warehouse and self._is_files
+        self._warehouse = Location(self.spark, settings.warehouse) / f"{settings.database}.db" if in_warehouse else None
         self.database = quoted(settings.required("catalog"), settings.required("database"))
         self.name = self.sibling(settings.required("table"))
 
@@ -46,15 +40,28 @@ class LakeTable(DayStore):
         return f"{self.database}.{quoted(name)}"
 
     def create_database(self) -> None:
-        warehouse, database = self._settings.warehouse, self._settings.database
-        location = f"LOCATION {literal(f'{warehouse}/{database}.db')}" if warehouse and self._is_files else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {location}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location_clause(self._warehouse)}")
 
     def create(self, schema: str = LAKE_SCHEMA) -> None:
-        """Create the database and the empty table, unless they exist."""
+        """Create the database and the table, unless they exist.
+
+        A table of plain files in a configured warehouse takes over the days that already lie there.
+        That is how it is found again by a session that has no metastore.
+        """
+        if self.exists():
+            return
         self.create_database()
-        using = quoted(self._settings.table_format) + (" OPTIONS (compression 'snappy')" if self._is_files else "")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {using} {PARTITIONED_BY}")
+        folder = self._warehouse / self._settings.table if self._warehouse else None
+        if folder and (folder / _SCHEMA_FILE).exists():
+            schema = (folder / _SCHEMA_FILE).read_text()
+        options = "OPTIONS (compression 'snappy')" if self._is_files else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {quoted(self._settings.table_format)} "
+            f"{options} {PARTITIONED_BY} {_location_clause(folder)}"
+        )
+        if folder and folder.exists():
+            self.spark.catalog.recoverPartitions(self.name)
+        self._note_schema()
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -83,6 +90,7 @@ class LakeTable(DayStore):
         """Extend the schema. No file is rewritten: older ones read as null."""
         if name not in self.read().columns:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({quoted(name)} string)")
+            self._note_schema()
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name. Appending them again stores them again."""
@@ -134,10 +142,18 @@ class LakeTable(DayStore):
             nulls = ", ".join("NULL" for _ in self.record_columns())
             self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition_spec(day)} SELECT {nulls} WHERE false")
 
+    def _note_schema(self) -> None:
+        if self._warehouse:
+            (self._warehouse / self._settings.table / _SCHEMA_FILE).write_text(self.read().schema.toDDL(), replace=True)
+
     def _location(self) -> Location:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return Location(self.spark, [row.data_type for row in details if row.col_name == "Location"][-1])
 
 
+def _location_clause(folder: Location | None) -> str:
+    return f"LOCATION {literal(folder.uri)}" if folder else ""
+
+
 def _partition_spec(day: date) -> str:
     return f"PARTITION (year = {day.year}, month = {day.month}, day = {day.day})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeward.filesystem import Location
 from lakeward.functions.keys import is_file
+from lakeward.functions.sql_text import one_of
 
 STATE_FOLDER = "_lakeward"
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
@@ -55,7 +57,7 @@ class ObjectStore(ABC):
 
     Deleting works as in a versioned bucket. It records a delete marker for one version of a key,
     which hides that version from every later listing; a new upload to the key is visible again.
-    The bytes stay until the store's owner purges them, using :meth:`delete_markers`.
+    The bytes stay until the store's owner removes what :meth:`purgeable` lists.
     """
 
     def __init__(self, root: Location):
@@ -66,7 +68,7 @@ class ObjectStore(ABC):
     def files(self, *prefixes: str) -> FileSet:
         """The files below the given folders, or in the whole store."""
         found = self._list(prefixes or [""])
-        markers = self.delete_markers()
+        markers = self._state_table("deleted", _VERSION_SCHEMA)
         if markers is None:
             return found
         relevant = markers.where(_under_any(prefixes or [""]))
@@ -76,9 +78,10 @@ class ObjectStore(ABC):
         """Delete the versions given by ``(object_key, last_modified)``. Safe to repeat."""
         files.select(_VERSION_COLUMNS).write.mode("append").parquet((self.state / "deleted").uri)
 
-    def delete_markers(self) -> DataFrame | None:
-        """``(object_key, last_modified)`` of everything deleted, or ``None`` if nothing ever was."""
-        return self._state_table("deleted", _VERSION_SCHEMA)
+    def purgeable(self) -> DataFrame:
+        """The listing rows of deleted files whose bytes are still stored. A newer upload is never among them."""
+        stored, markers = self._list([""]).listing(), self._state_table("deleted", _VERSION_SCHEMA)
+        return stored.limit(0) if markers is None else stored.join(markers, _VERSION_COLUMNS, "left_semi")
 
     @abstractmethod
     def announced(self, arrivals: DataFrame) -> FileSet:
@@ -143,6 +146,5 @@ class TableStore(ObjectStore):
 
 def _under_any(prefixes: Sequence[str]) -> Column:
     """One set lookup per prefix length, after a common prefix that Parquet can prune by."""
-    key = F.col("object_key")
-    lookups = [F.left(key, F.lit(length)).isin(*prefixes) for length in {len(prefix) for prefix in prefixes}]
-    return key.startswith(os.path.commonprefix(list(prefixes))) & reduce(lambda a, b: a | b, lookups)
+    lookups = [one_of(f"left(object_key, {length})", prefixes) for length in set(map(len, prefixes))]
+    return F.col("object_key").startswith(os.path.commonprefix(list(prefixes))) & reduce(operator.or_, lookups)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location
 from lakeward.functions.days import PARTITION_COLUMNS
 from lakeward.functions.records import LAKE_SCHEMA, RECORD_COLUMNS
+from lakeward.functions.sql_text import literal
 from lakeward.sources.day_store import DayStore
-from lakeward.sources.lake_table import PARTITIONED_BY, literal
+from lakeward.sources.lake_table import PARTITIONED_BY
 
 _DIGITS = {"year": 4, "month": 2, "day": 2}
 
@@ -24,8 +25,9 @@ class SilverZone(DayStore):
 
     def read(self) -> DataFrame:
         """The day folders only, so that a warehouse kept in the same folder does no harm."""
-        years = [child.uri for child in self._children() if child.name.startswith("year=")]
-        return self.spark.read.schema(LAKE_SCHEMA).option("basePath", self.folder.uri).parquet(*years)
+        years = [child.uri for child in self.folder.children() if child.name.startswith("year=")]
+        reader = self.spark.read.schema(LAKE_SCHEMA)
+        return reader.option("basePath", self.folder.uri).parquet(*years) if years else reader.parquet()
 
     def register(self, table: str) -> None:
         """Expose the folders, in place, as the partitioned ``table``. Call again to pick up new days."""
@@ -35,9 +37,6 @@ class SilverZone(DayStore):
         )
         self.spark.catalog.recoverPartitions(table)
 
-    def _children(self) -> list[Location]:
-        return self.folder.children() if self.folder.exists() else []
-
     def _overwrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
         padded = [F.lpad(F.col(name).cast("string"), digits, "0").alias(name) for name, digits in _DIGITS.items()]
         writer = rows.select(*RECORD_COLUMNS, *padded).write.option("partitionOverwriteMode", "dynamic")

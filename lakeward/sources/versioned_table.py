@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location, OwnFolder
 from lakeward.functions.days import PARTITION_COLUMNS, lake_day
 from lakeward.functions.records import LAKE_COLUMNS, LAKE_SCHEMA
+from lakeward.functions.sql_text import one_of
 from lakeward.operators.multiset import count_copies
 from lakeward.sources.commit_log import CommitLog, Entry
 
@@ -113,7 +114,7 @@ class VersionedTable:
         folders = sorted({(self._loads / f"load={_load_of(piece)}").uri for piece in slices})
         reader = self.spark.read.schema(f"{LAKE_SCHEMA}, load string").option("basePath", self._loads.uri)
         rows = reader.parquet(*folders).withColumn("slice", F.concat_ws("/", "load", lake_day()))
-        return rows.where(F.col("slice").isin(sorted(slices)))
+        return rows.where(one_of("slice", slices))
 
     def _remove(self, piece: Slice) -> bool:
         folder = self._written_here.get(_load_of(piece))
