@@ -41,10 +41,11 @@ MISSING_TOKENS = (
 # Kinds of values, from narrowest to widest.
 EMPTY, INTEGER, DECIMAL, TEXT = range(4)
 
-# Every repeat is possessive, so matching takes linear time and no stack however long a cell is.
-_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:"{_INSIDE}"|(?!"))[^,\n]*+'
-_CELL_OR_OPEN_END = rf'(?:"{_INSIDE}"?+)?+[^,\n]*+'
+# A doubled quote closes one quoted stretch and opens the next. No pattern ever backtracks, so matching
+# takes linear time and no stack however long a cell is.
+_CELL = r'(?:"(?>[^"]*)")*+(?!")(?>[^,\n]*)'
+_CELL_OR_OPEN_END = r'(?:"[^"]*"?)*+[^,\n]*'
+_QUOTED_AND_TAIL = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?(.*)'
 
 
 def text_of(body: Column) -> Column:
@@ -82,13 +83,13 @@ def unquote_all(cells: str) -> Column:
 
 
 def _unquote_sql(cell: str) -> str:
-    """The usual cell ends with its closing quote and is cut by bytes, which spares counting characters."""
-    parts = rf"""r'(?s)\A"({_INSIDE})"?(.*)'"""
-    return rf"""CASE
+    """The usual cell ends with its closing quote. It needs no pattern, and is cut by bytes to spare decoding it."""
+    inner = f"string(substr(binary({cell}), 2, octet_length({cell}) - 2))"
+    parts = f"{cell}, r'{_QUOTED_AND_TAIL}'"
+    return f"""CASE
         WHEN NOT startswith({cell}, '"') THEN {cell}
-        WHEN {cell} RLIKE r'\A"{_INSIDE}"\z'
-        THEN replace(string(substr(binary({cell}), 2, octet_length({cell}) - 2)), '""', '"')
-        ELSE replace(regexp_extract({cell}, {parts}, 1), '""', '"') || regexp_extract({cell}, {parts}, 2)
+        WHEN endswith({cell}, '"') AND NOT contains(replace({inner}, '""'), '"') THEN replace({inner}, '""', '"')
+        ELSE replace(regexp_extract({parts}, 1), '""', '"') || regexp_extract({parts}, 2)
         END"""
 
 

@@ -1,8 +1,12 @@
 """Strict, typed access to JSON held in text columns.
 
-Nearly all cells are flat objects without escapes. One pattern proves that of a text, and its members
-can then be cut out directly, several times faster than by parsing. Any other text is parsed into a
-variant. The expressions are SQL so that jobs and stored views share one definition.
+``from_json`` and ``get_json_object`` accept trailing text and read a quoted number like a bare one.
+Here a cell counts only if all of it is one strict JSON object, and a member only if it has the type
+that was asked for.
+
+Nearly all cells are plain: one level of members, no escapes, no exponents. One pattern proves that of
+a text, and its members are then cut straight out of it, which takes half the time of parsing. Every
+other text is parsed into a variant. The expressions are SQL so that jobs and stored views share them.
 """
 
 from __future__ import annotations
@@ -10,69 +14,78 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLANKS = r"[ \t\r\n]*"
-_STRING = r'"[^"\\\x00-\x1f]*"'
-# Short enough to be finite as a double.
-_NUMBER = r"-?(?:[1-9]\d{0,99}|0)(?:\.\d+)?(?:[eE][+-]?\d\d?)?"
-_SCALAR = rf"{_NUMBER}|{_STRING}|null|true|false"
 
+def _separated(item: str) -> str:
+    return rf"{item}(?:, ?+{item})*+"
 
-def _listed(opening: str, item: str, closing: str) -> str:
-    return rf"{opening}(?:{_BLANKS}(?:{item}){_BLANKS}(?:,(?!{closing})|(?={closing})))*+{closing}"
 
+_STRING = r'"[^"\\\x00-\x1f]*"'
+# Short enough to be finite as a double.
+_NUMBER = r"-?+(?!0\d)\d{1,99}+(?:\.\d+)?+"
+_VECTOR = rf"\[{_separated(_NUMBER)}\]"
+_MATRIX = rf"\[{_separated(_VECTOR)}\]"
+_MEMBER = rf'"\w+": ?+(?:{_NUMBER}|{_STRING}|{_VECTOR}|{_MATRIX}|null)'
+_PLAIN_OBJECT = rf"\A\{{{_separated(_MEMBER)}\}}\z"
+_IN_BRACES = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
+
+# How far a value reaches in a text that is known to be plain. A string keeps its opening quote.
+_STRING_VALUE = r'"[^"]*'
+_NUMBER_VALUE = r"[-.0-9]+"
+_ARRAY_VALUE = r'\[[^"]*\]'
 
-_ARRAY = _listed(r"\[", _SCALAR + "|" + _listed(r"\[", _SCALAR, r"\]"), r"\]")
-_FLAT_OBJECT = _listed(r"\A\{", rf"{_STRING}: *(?:{_SCALAR}|{_ARRAY})", r"\}") + r"\z"
 _TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
+DOCUMENT_TYPE = "STRUCT<plain: STRING, parsed: VARIANT>"
+
 
 def document_sql(text: str) -> str:
     """``text`` made ready for the readers below; null unless the whole text is one strict JSON object."""
     return f"""CASE
-        WHEN {text} RLIKE r'{_FLAT_OBJECT}' THEN named_struct('flat', {text}, 'parsed', CAST(NULL AS VARIANT))
-        WHEN {_is_object_sql(text)} THEN named_struct('flat', CAST(NULL AS STRING), 'parsed', try_parse_json({text}))
+        WHEN {text} RLIKE r'{_PLAIN_OBJECT}' THEN named_struct('plain', {text}, 'parsed', CAST(NULL AS VARIANT))
+        WHEN {_is_object_sql(text)} THEN named_struct('plain', CAST(NULL AS STRING), 'parsed', try_parse_json({text}))
         END"""
 
 
 def _is_object_sql(text: str) -> str:
-    """Spark stops reading where the first value ends and would accept anything after it. So the text
-    must parse as the first element of an array whose second element is the text's own hash."""
+    """Whether ``text`` is an object with nothing after it.
+
+    Spark stops reading where the first value ends. So the text has to parse as the first element of
+    an array whose second element is the text's own hash.
+    """
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', CAST({seal} AS STRING), ']'))"
-    in_braces = rf"{text} RLIKE r'(?s)\A{_BLANKS}\{{.*\}}{_BLANKS}\z'"
-    return f"{in_braces} AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal}"
+    return f"{text} RLIKE r'{_IN_BRACES}' AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal}"
 
 
 def string_sql(document: str, name: str) -> str:
     """The member ``name`` if it is a JSON string."""
-    rest, member = _rest_sql(document, name), _member_sql(document, name)
-    return f"""CASE
-        WHEN startswith({rest}, '"') THEN substring_index(substring_index({rest}, '"', 2), '"', -1)
-        WHEN schema_of_variant(try_variant_get({member})) = 'STRING' THEN try_variant_get({member}, 'STRING')
-        END"""
+    member = _member_sql(document, name)
+    return f"""coalesce(
+        substr({_cut_sql(document, name, _STRING_VALUE)}, 2),
+        if(schema_of_variant(try_variant_get({member})) = 'STRING', try_variant_get({member}, 'STRING'), NULL))"""
 
 
 def number_sql(document: str, name: str) -> str:
     """The member ``name`` if it is a finite JSON number; a quoted number is none."""
-    rest, member = _rest_sql(document, name), _member_sql(document, name)
-    return f"""CASE
-        WHEN ascii({rest}) IN {tuple(b"-0123456789")}
-        THEN try_cast(substring_index(substring_index({rest}, ',', 1), '}}', 1) AS DOUBLE)
-        WHEN schema_of_variant(try_variant_get({member})) NOT IN ('STRING', 'BOOLEAN')
-            AND abs(try_variant_get({member}, 'DOUBLE')) < double('Infinity')
-        THEN try_variant_get({member}, 'DOUBLE')
-        END"""
+    member = _member_sql(document, name)
+    is_number = f"schema_of_variant(try_variant_get({member})) NOT IN ('STRING', 'BOOLEAN')"
+    number = f"try_variant_get({member}, 'DOUBLE')"
+    return f"""coalesce(
+        try_cast({_cut_sql(document, name, _NUMBER_VALUE)} AS DOUBLE),
+        if({is_number} AND abs({number}) < double('Infinity'), {number}, NULL))"""
 
 
 def length_sql(document: str, name: str) -> str:
     """The length of the member ``name`` if it is a JSON array."""
-    parsed = f"if(startswith({_rest_sql(document, name)}, '['), try_parse_json({document}.flat), {document}.parsed)"
-    return f"array_size(try_variant_get({parsed}, concat('$.', {name}), 'ARRAY<VARIANT>'))"
+    return f"""coalesce(
+        json_array_length({_cut_sql(document, name, _ARRAY_VALUE)}),
+        array_size(try_variant_get({_member_sql(document, name)}, 'ARRAY<VARIANT>')))"""
 
 
-def _rest_sql(document: str, name: str) -> str:
-    """A flat object's text from the last value of ``name`` on; from its opening brace if it has no such member."""
-    return f"""ltrim(substring_index({document}.flat, concat('"', {name}, '":'), -1))"""
+def _cut_sql(document: str, name: str, value: str) -> str:
+    """What the pattern ``value`` matches of the last member ``name`` of a plain object; null if nothing."""
+    values = f"""regexp_extract_all({document}.plain, concat('"', {name}, r'": ?({value}|)'))"""
+    return f"nullif(try_element_at({values}, -1), '')"
 
 
 def _member_sql(document: str, name: str) -> str:
@@ -81,7 +94,7 @@ def _member_sql(document: str, name: str) -> str:
 
 def is_json_object(text: str) -> Column:
     """Whether the column ``text`` is one strict JSON object; false for null."""
-    return F.expr(f"coalesce({text} RLIKE r'{_FLAT_OBJECT}' OR {_is_object_sql(text)}, false)")
+    return F.expr(f"coalesce({text} RLIKE r'{_PLAIN_OBJECT}' OR {_is_object_sql(text)}, false)")
 
 
 def json_members(text: str) -> Column:

@@ -67,7 +67,9 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst copies a projected expression into every filter that uses it. It does not do so
     for the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    computed = rows.withColumns({f"_computed_{n}": value for n, value in enumerate(columns.values())})
+    fields = F.struct(*[F.col(f"_computed_{n}").alias(name) for n, name in enumerate(columns)])
+    return computed.select(*rows.columns, F.inline(F.array(fields)))
 
 
 def fingerprint(columns: Sequence[str] = RECORD_COLUMNS) -> Column:

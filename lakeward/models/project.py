@@ -54,7 +54,7 @@ def run_sql(lake: Lakehouse, statement: str, parameters: Mapping[str, object] |
 
 def create_functions(lake: Lakehouse) -> None:
     """Give SQL the same strict readers of times and JSON that the jobs use."""
-    member = "document STRUCT<flat: STRING, parsed: VARIANT>, name STRING"
+    member = f"document {json_fields.DOCUMENT_TYPE}, name STRING"
     functions = {
         "record_time": ("written STRING", record_time_sql("written")),
         "local_day": ("instant TIMESTAMP_LTZ", local_day_sql("instant", lake.settings.time_zone)),
