@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -47,7 +48,16 @@ class Location:
         paths = [status.getPath().toString() for status in system.globStatus(pattern) or []]
         return sorted(date(*[int(part.partition("=")[2]) for part in path.split("/")[-3:]]) for path in paths)
 
+    def read_rows(self, schema: str) -> DataFrame:
+        """The Parquet rows in this folder; none if it is absent."""
+        return read_parquet(self.spark, schema, [self] if self.exists() else [])
+
+    def append_rows(self, rows: DataFrame) -> None:
+        """Add ``rows`` to this folder as Parquet."""
+        rows.write.mode("append").parquet(self.uri)
+
     def read_text(self) -> str:
+        """The content of a small file."""
         system, path = self._resolve()
         stream = system.open(path)
         try:
@@ -98,6 +108,7 @@ class OwnFolder(Location):
         super().__init__(parent.spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
+        """Remove this folder with all that was written to it."""
         self._remove(self)
 
     def remove_day(self, day: date) -> None:
@@ -110,6 +121,13 @@ class OwnFolder(Location):
         system.delete(path, True)
 
 
+def read_parquet(spark: SparkSession, schema: str, folders: Sequence[Location], **options: str) -> DataFrame:
+    """The rows in ``folders``. Without any, an empty table that the optimizer drops from the plan."""
+    if not folders:
+        return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+    return spark.read.schema(schema).options(**options).parquet(*[folder.uri for folder in folders])
+
+
 def partition_path(day: date) -> str:
     """Where Spark writes a day whose partition columns are integers."""
     return f"year={day.year}/month={day.month}/day={day.day}"

@@ -41,10 +41,11 @@ MISSING_TOKENS = (
 # Kinds of values, from narrowest to widest.
 EMPTY, INTEGER, DECIMAL, TEXT = range(4)
 
-# A doubled quote closes one quoted stretch and opens the next. No pattern ever backtracks, so matching
-# takes linear time and no stack however long a cell is.
+# A doubled quote closes one quoted stretch and opens the next. No pattern backtracks beyond a stretch, so
+# matching takes linear time and no stack however long a cell is. A stretch of ``#`` to ``~`` is tried first
+# only because Java matches a single range of characters much faster than a negated class.
 _CELL = r'(?:"(?>[^"]*)")*+(?!")(?>[^,\n]*)'
-_CELL_OR_OPEN_END = r'(?:"[^"]*"?)*+[^,\n]*'
+_CELL_OR_OPEN_END = r'(?:"[#-~]*"|"[^"]*"?)*+[^,\n]*'
 _QUOTED_AND_TAIL = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?(.*)'
 
 
@@ -54,6 +55,7 @@ def text_of(body: Column) -> Column:
 
 
 def without_byte_order_mark(body: Column) -> Column:
+    """The bytes without the mark that some editors put at the start of a file."""
     mark = "\N{BYTE ORDER MARK}".encode()
     return F.when(F.startswith(body, F.lit(mark)), F.substr(body, F.lit(len(mark) + 1))).otherwise(body)
 
@@ -64,6 +66,7 @@ def split_rows(text: Column | str) -> Column:
 
 
 def ends_inside_quotes(rows: Column | str) -> Column:
+    """Whether the last of :func:`split_rows` has a quote that is never closed."""
     last_row = F.coalesce(F.try_element_at(rows, F.lit(-1)), F.lit(""))
     return ~last_row.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
 
@@ -79,6 +82,7 @@ def unquote(cell: str) -> Column:
 
 
 def unquote_all(cells: str) -> Column:
+    """:func:`unquote` for every element of the array column ``cells``."""
     return F.expr(f"transform({cells}, cell -> {_unquote_sql('cell')})")
 
 

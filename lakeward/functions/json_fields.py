@@ -1,108 +1,134 @@
 """Strict, typed access to JSON held in text columns.
 
-``from_json`` and ``get_json_object`` accept trailing text and read a quoted number like a bare one.
-Here a cell counts only if all of it is one strict JSON object, and a member only if it has the type
-that was asked for.
-
-Nearly all cells are plain: one level of members, no escapes, no exponents. One pattern proves that of
-a text, and its members are then cut straight out of it, which takes half the time of parsing. Every
-other text is parsed into a variant. The expressions are SQL so that jobs and stored views share them.
+``from_json`` and ``get_json_object`` accept trailing text and cannot tell a quoted number from a
+bare one. Here a cell counts only if all of it is one strict JSON object, and a member only if it
+has the type that was asked for. Of a repeated member the last one counts.
+
+Nearly all cells are *plain*: one line, one level of members, and the wanted members of the wanted
+type and without escapes. A single pattern proves that of a text and cuts all wanted members out of
+it in the same pass, which is cheaper than strict parsing. Any other text is parsed into a variant.
+The expressions are SQL, so that jobs and stored views share them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _separated(item: str) -> str:
-    return rf"{item}(?:, ?+{item})*+"
+def _list_of(item: str) -> str:
+    return rf"\[{item}(?:, ?+{item})*+\]"
 
 
-_STRING = r'"[^"\\\x00-\x1f]*"'
+_CHARACTERS = r'[^"\\\x00-\x1f]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
 # Short enough to be finite as a double.
 _NUMBER = r"-?+(?!0\d)\d{1,99}+(?:\.\d+)?+"
-_VECTOR = rf"\[{_separated(_NUMBER)}\]"
-_MATRIX = rf"\[{_separated(_VECTOR)}\]"
-_MEMBER = rf'"\w+": ?+(?:{_NUMBER}|{_STRING}|{_VECTOR}|{_MATRIX}|null)'
-_PLAIN_OBJECT = rf"\A\{{{_separated(_MEMBER)}\}}\z"
+_VECTOR = _list_of(_NUMBER)
+_ANY_VALUE = rf'{_NUMBER}|"{_CHARACTERS}(?:{_ESCAPE}{_CHARACTERS})*+"|{_VECTOR}|{_list_of(_VECTOR)}|null|true|false'
 _IN_BRACES = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 
-# How far a value reaches in a text that is known to be plain. A string keeps its opening quote.
-_STRING_VALUE = r'"[^"]*'
-_NUMBER_VALUE = r"[-.0-9]+"
-_ARRAY_VALUE = r'\[[^"]*\]'
-
 _TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
-DOCUMENT_TYPE = "STRUCT<plain: STRING, parsed: VARIANT>"
 
-
-def document_sql(text: str) -> str:
-    """``text`` made ready for the readers below; null unless the whole text is one strict JSON object."""
-    return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_OBJECT}' THEN named_struct('plain', {text}, 'parsed', CAST(NULL AS VARIANT))
-        WHEN {_is_object_sql(text)} THEN named_struct('plain', CAST(NULL AS STRING), 'parsed', try_parse_json({text}))
+class Reading(NamedTuple):
+    """How a member is read: its pattern in a plain text, and SQL that converts that text or a variant ``{0}``."""
+
+    pattern: str
+    from_text: str
+    from_variant: str
+
+
+STRING = Reading(
+    f'"{_CHARACTERS}"',
+    """btrim({0}, '"')""",
+    "if(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)",
+)
+NUMBER = Reading(
+    _NUMBER,
+    "CAST({0} AS DOUBLE)",
+    """if(schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') AND abs(try_cast({0} AS DOUBLE)) < double('Infinity'),
+        try_cast({0} AS DOUBLE), NULL)""",
+)
+ARRAY_LENGTH = Reading(
+    f"{_VECTOR}|{_list_of(_VECTOR)}",
+    "json_array_length({0})",
+    "array_size(try_cast({0} AS ARRAY<VARIANT>))",
+)
+
+
+class Field(NamedTuple):
+    """A top-level member of a JSON object, and how to read it."""
+
+    member: str
+    reading: Reading
+
+
+def fields_sql(text: str, fields: Mapping[str, Field]) -> str:
+    """A struct of ``fields`` read from the SQL expression ``text``; null unless it is one strict JSON object."""
+    from_text, from_variant = [], []
+    for place, (name, (member, reading)) in enumerate(fields.items(), 1):
+        value = f"cut[{place}]"
+        from_text.append(f"'{name}', if({value} IN ('', 'null'), NULL, {reading.from_text.format(value)})")
+        from_variant.append(f"'{name}', " + reading.from_variant.format(f"variant_get(parsed, '$.{member}')"))
+    by_parsing = _let("parsed", f"try_parse_json({text})", f"named_struct({', '.join(from_variant)})")
+    either_way = f"""CASE
+        WHEN cut[0] != '' THEN named_struct({", ".join(from_text)})
+        WHEN {_is_object_sql(text)} THEN {by_parsing}
         END"""
+    return _let("cut", _cut_sql(text, list(fields.values())), either_way)
 
 
-def _is_object_sql(text: str) -> str:
-    """Whether ``text`` is an object with nothing after it.
-
-    Spark stops reading where the first value ends. So the text has to parse as the first element of
-    an array whose second element is the text's own hash.
-    """
-    seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', CAST({seal} AS STRING), ']'))"
-    return f"{text} RLIKE r'{_IN_BRACES}' AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal}"
-
+def is_json_object(text: str) -> Column:
+    """Whether the column ``text`` is one strict JSON object; false for null."""
+    return F.expr(f"coalesce({text} RLIKE r'{_plain_pattern([])}' OR {_is_object_sql(text)}, false)")
 
-def string_sql(document: str, name: str) -> str:
-    """The member ``name`` if it is a JSON string."""
-    member = _member_sql(document, name)
-    return f"""coalesce(
-        substr({_cut_sql(document, name, _STRING_VALUE)}, 2),
-        if(schema_of_variant(try_variant_get({member})) = 'STRING', try_variant_get({member}, 'STRING'), NULL))"""
 
+def json_outline(text: str) -> Column:
+    """The column ``text`` with numbers and arrays blanked if it is plain, so that like objects come out equal."""
+    zeroed = F.regexp_replace(F.regexp_replace(text, r'": ?\[[-\d.,\[\] ]*\]', '":[]'), r'": ?[-\d.]+', '":0')
+    return F.when(F.col(text).rlike(_plain_pattern([])), zeroed).otherwise(F.col(text))
 
-def number_sql(document: str, name: str) -> str:
-    """The member ``name`` if it is a finite JSON number; a quoted number is none."""
-    member = _member_sql(document, name)
-    is_number = f"schema_of_variant(try_variant_get({member})) NOT IN ('STRING', 'BOOLEAN')"
-    number = f"try_variant_get({member}, 'DOUBLE')"
-    return f"""coalesce(
-        try_cast({_cut_sql(document, name, _NUMBER_VALUE)} AS DOUBLE),
-        if({is_number} AND abs({number}) < double('Infinity'), {number}, NULL))"""
 
+def json_members(text: str) -> Column:
+    """The members of the column ``text`` as a map to variants; null unless it is one strict JSON object."""
+    return F.when(is_json_object(text), F.try_parse_json(text)).cast("map<string, variant>")
 
-def length_sql(document: str, name: str) -> str:
-    """The length of the member ``name`` if it is a JSON array."""
-    return f"""coalesce(
-        json_array_length({_cut_sql(document, name, _ARRAY_VALUE)}),
-        array_size(try_variant_get({_member_sql(document, name)}, 'ARRAY<VARIANT>')))"""
 
+def json_type(value: Column | str) -> Column:
+    """A variant's type: ``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
+    names = F.create_map(*[F.lit(text) for pair in _TYPE_NAMES.items() for text in pair])
+    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
-def _cut_sql(document: str, name: str, value: str) -> str:
-    """What the pattern ``value`` matches of the last member ``name`` of a plain object; null if nothing."""
-    values = f"""regexp_extract_all({document}.plain, concat('"', {name}, r'": ?({value}|)'))"""
-    return f"nullif(try_element_at({values}, -1), '')"
 
+def _plain_pattern(fields: Sequence[Field]) -> str:
+    """Matches a plain object, with a group for the value of each field and a last one for the closing brace."""
+    wanted = [rf'{member}": ?+({reading.pattern}|null)' for member, reading in fields]
+    not_wanted = "".join(f'(?!{member}")' for member, _ in fields)
+    member = "|".join([*wanted, rf'{not_wanted}\w+": ?+(?:{_ANY_VALUE})'])
+    return rf'\A\{{(?:"(?:{member})(?:, ?+(?=")|(?=\}})))++(\}})\z'
 
-def _member_sql(document: str, name: str) -> str:
-    return f"{document}.parsed, concat('$.', {name})"
 
+def _cut_sql(text: str, fields: Sequence[Field]) -> str:
+    """An array of the closing brace, empty unless ``text`` is plain, followed by each field's value as written."""
+    lines = r"\n".join(f"${group}" for group in (len(fields) + 1, *range(1, len(fields) + 1)))
+    return rf"split(regexp_replace({text}, r'(?s){_plain_pattern(fields)}|\A.*', '{lines}'), '\n')"
 
-def is_json_object(text: str) -> Column:
-    """Whether the column ``text`` is one strict JSON object; false for null."""
-    return F.expr(f"coalesce({text} RLIKE r'{_PLAIN_OBJECT}' OR {_is_object_sql(text)}, false)")
 
+def _is_object_sql(text: str) -> str:
+    """Whether ``text`` is an object with nothing after it.
 
-def json_members(text: str) -> Column:
-    """The members of the column ``text`` as a map to variants; null unless it is one strict JSON object."""
-    return F.when(is_json_object(text), F.try_parse_json(text)).cast("map<string, variant>")
+    Spark stops reading where the first value ends. So the text has to parse as the first element of
+    an array whose second element is the text's own hash.
+    """
+    seal = f"xxhash64({text})"
+    sealed = f"try_parse_json(concat('[', {text}, ',', CAST({seal} AS STRING), ']'))"
+    return f"{text} RLIKE r'{_IN_BRACES}' AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal}"
 
 
-def json_type(value: Column | str) -> Column:
-    """A variant's type: ``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    names = F.create_map(*[F.lit(text) for pair in _TYPE_NAMES.items() for text in pair])
-    return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -26,6 +26,7 @@ def is_file(key: Key = "object_key") -> Column:
 
 
 def file_name(key: Key = "object_key") -> Column:
+    """What follows the last slash."""
     return F.substring_index(key, "/", -1)
 
 
@@ -49,8 +50,9 @@ def depth(key: Key) -> Column:
     return F.length(key) - F.length(F.replace(key, F.lit("/"), F.lit("")))
 
 
-def leading_folder(key: Key, slashes: int) -> Column:
-    """The key through its n-th slash; null if it has fewer."""
+def child_folder(prefix: str, key: Key = "object_key") -> Column:
+    """The folder directly below ``prefix`` that the key lies under; null if the key is not that deep."""
+    slashes = prefix.count("/") + 1
     return F.when(depth(key) >= slashes, F.concat(F.substring_index(key, "/", slashes), F.lit("/")))
 
 
@@ -67,10 +69,12 @@ def enclosing_folders(key: str, below: str = "") -> Column:
 
 
 def is_marker(key: Key = "object_key") -> Column:
+    """Whether the file is named ``intrinsics.json``, in any letter case."""
     return _is_named(key, MARKER_NAME)
 
 
 def is_data_name(key: Key = "object_key") -> Column:
+    """Whether the file is named ``data.csv``, in any letter case."""
     return _is_named(key, DATA_NAME)
 
 
@@ -95,12 +99,20 @@ def path_day(bronze_prefix: str, key: Key = "object_key") -> Column:
 
 
 def bronze_folder(bronze_prefix: str, day: date) -> str:
+    """``<bronze>/YYYY/MM/DD/`` for one date."""
     return f"{bronze_prefix}{day.isoformat().replace('-', '/')}/"
 
 
 def bronze_folder_of(bronze_prefix: str, day: Key) -> Column:
+    """``<bronze>/YYYY/MM/DD/`` for a column of dates."""
     return F.concat(F.lit(bronze_prefix), F.date_format(day, "yyyy/MM/dd/"))
 
 
+def bronze_batch_folder(bronze_prefix: str, key: Key = "object_key") -> Column:
+    """The folder directly below its bronze day that the key lies under."""
+    return child_folder(f"{bronze_prefix}YYYY/MM/DD/", key)
+
+
 def silver_folder_of(silver_prefix: str, day: Key) -> Column:
+    """``<silver>/year=YYYY/month=MM/day=DD/`` for a column of dates."""
     return F.concat(F.lit(silver_prefix), F.date_format(day, "'year='yyyy/'month='MM/'day='dd/"))

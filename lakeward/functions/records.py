@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions import json_fields
 from lakeward.functions.days import PARTITION_COLUMNS
+from lakeward.functions.json_fields import ARRAY_LENGTH, NUMBER, STRING, Field, fields_sql
 from lakeward.session import configure
 
 RECORD_COLUMNS = ("record_id", "timestamp", "intrinsics", "results")
@@ -17,16 +17,19 @@ LAKE_COLUMNS = RECORD_COLUMNS + PARTITION_COLUMNS
 LAKE_SCHEMA = "record_id string, timestamp string, intrinsics string, results string, year int, month int, day int"
 CALIBRATION = ("fx", "fy", "cx", "cy")
 
-# Field name: the column that holds it, its JSON member, and how to read that member.
-FIELDS = {
-    "device": ("intrinsics", "device", json_fields.string_sql),
-    **{name: ("intrinsics", name, json_fields.number_sql) for name in CALIBRATION},
-    "status": ("results", "status", json_fields.string_sql),
-    "model": ("results", "model", json_fields.string_sql),
-    "value": ("results", "value", json_fields.number_sql),
-    "confidence": ("results", "confidence", json_fields.number_sql),
-    "point_count": ("results", "points", json_fields.length_sql),
+# The typed fields that each JSON column holds, by the name they get as columns.
+JSON_COLUMNS = {
+    "intrinsics": {"device": Field("device", STRING), **{name: Field(name, NUMBER) for name in CALIBRATION}},
+    "results": {
+        "status": Field("status", STRING),
+        "model": Field("model", STRING),
+        "value": Field("value", NUMBER),
+        "confidence": Field("confidence", NUMBER),
+        "point_count": Field("points", ARRAY_LENGTH),
+    },
 }
+# Field name: the JSON column that holds it.
+FIELDS = {name: column for column, fields in JSON_COLUMNS.items() for name in fields}
 
 
 def iso_time_sql(text: str) -> str:
@@ -44,21 +47,21 @@ def record_time_sql(text: str) -> str:
 
 
 def record_time() -> Column:
+    """The capture time in the ``timestamp`` column; null if it is written in any other way."""
     return F.expr(record_time_sql("`timestamp`"))
 
 
 def with_fields(records: DataFrame, *names: str) -> DataFrame:
     """Add ``record_time`` or any of ``FIELDS``, parsing each JSON column once per row."""
     configure(records.sparkSession)
-    documents, columns = {}, {}
-    for name in names:
-        if name == "record_time":
-            columns[name] = record_time()
-        else:
-            source, member, read = FIELDS[name]
-            documents[f"_{source}"] = F.expr(json_fields.document_sql(source))
-            columns[name] = F.expr(read(f"_{source}", f"'{member}'"))
-    return with_computed(records.withColumns(documents), columns).drop(*documents)
+    computed, paths = {}, {}
+    if "record_time" in names:
+        computed["record_time"], paths["record_time"] = record_time(), "record_time"
+    for column, fields in JSON_COLUMNS.items():
+        if wanted := {name: field for name, field in fields.items() if name in names}:
+            computed[f"_{column}"] = F.expr(fields_sql(column, wanted))
+            paths |= {name: f"_{column}.{name}" for name in wanted}
+    return with_computed(records, computed).select(*records.columns, *[paths[name] for name in names])
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -81,7 +84,13 @@ def fingerprint(columns: Sequence[str] = RECORD_COLUMNS) -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", *lengths, *columns), 256))
 
 
+def text_bytes() -> Column:
+    """The UTF-8 bytes of a record's four texts; null counts as none."""
+    return sum(F.zeroifnull(F.octet_length(name)).cast("long") for name in RECORD_COLUMNS)
+
+
 def is_error() -> Column:
+    """Whether the camera marked the measurement as failed."""
     return F.col("status") == "error"
 
 

@@ -15,8 +15,9 @@ def quoted(*names: str) -> str:
 
 
 def literal(value: str | int | date) -> str:
+    """A value as SQL. Dollar signs are escaped too, or Spark would substitute ``${name}`` by a setting."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
     return f"DATE '{value}'" if isinstance(value, date) else str(value)
 
 

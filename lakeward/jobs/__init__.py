@@ -1,5 +1 @@
 """Jobs that change a lake: ingest, consolidation, loads and repairs."""
-
-import logging
-
-log = logging.getLogger("lakeward")

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import partition_of
-from lakeward.functions.keys import bronze_folder
-from lakeward.functions.records import RECORD_COLUMNS
+from lakeward.functions.records import RECORD_COLUMNS, text_bytes
 from lakeward.functions.sql_text import one_of
-from lakeward.jobs import log
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import stage
-from lakeward.session import side_by_side
-from lakeward.sources.bronze_csv import BronzeCsv, files_of, records_of
+from lakeward.sources.bronze_csv import BronzeCsv, records_of
 from lakeward.sources.commit_log import CommitLog
 from lakeward.sources.csv_blocks import READABLE
 from lakeward.sources.object_store import FileSet
 
+log = logging.getLogger(__name__)
+
 BAD_FILE_SCHEMA = "object_key string, bronze_day date, reason string"
 
 
@@ -36,86 +36,92 @@ class DaySummary:
     records: int
     text_bytes: int
 
-
-def bronze_files(lake: Lakehouse, days: Collection[date] | None = None) -> FileSet:
-    """The files of the given bronze days, by default of all. No other day is listed."""
-    prefix = lake.settings.bronze_prefix
-    if days is None:
-        return lake.store.files(prefix)
-    return lake.store.files(*[bronze_folder(prefix, day) for day in days or [date.min]])
+    @property
+    def is_readable(self) -> bool:
+        return self.files > self.unreadable_files
 
 
 class BronzeLoad:
-    """The records of the data files among ``files``, with a summary of each of their ``days``."""
+    """The records of the data files among ``files``, with a summary of each of their ``days``.
 
-    def __init__(self, lake: Lakehouse, files: FileSet, columns: Sequence[str] = RECORD_COLUMNS):
+    The records are gathered by day, so that writing them partitioned makes few files and needs no
+    further shuffle. Pass ``by_day=False`` to spare that step where nothing is written that way.
+    """
+
+    def __init__(self, lake: Lakehouse, files: FileSet, columns: Sequence[str] = RECORD_COLUMNS, by_day: bool = True):
         self._lake = lake
         self._columns = columns
         parsed = BronzeCsv(files, lake.settings).rows(columns)
-        self._rows = stage(parsed.hint("rebalance", "bronze_day").sortWithinPartitions("bronze_day"))
+        if by_day:
+            parsed = parsed.hint("rebalance", "bronze_day").sortWithinPartitions("bronze_day")
+        self._rows = stage(parsed)
         self.days = self._summarise()
 
     def readable_days(self) -> list[date]:
         """The days with a readable file. No other day may overwrite what an earlier load stored."""
-        return [day for day, found in self.days.items() if found.files > found.unreadable_files]
+        return [day for day, found in self.days.items() if found.is_readable]
 
     def records(self, days: Collection[date]) -> DataFrame:
         """The records of ``days`` with their ``object_key``, ``row_no`` and ``bronze_day``."""
         return records_of(self._rows).where(one_of("bronze_day", days))
 
     def lake_rows(self, days: Collection[date]) -> DataFrame:
-        """The same records as the lake stores them, already gathered by day."""
+        """The same records as the lake stores them."""
         return self.records(days).select(*self._columns, *partition_of("bronze_day"))
 
     def write_csv(self, days: Collection[date]) -> list[str]:
+        """Overwrite the days' consolidated CSV, and return the keys written."""
         return self._lake.daily_csv.write(self.records(days), {day: self.days[day].text_bytes for day in days})
 
     def write_silver(self, days: Collection[date]) -> None:
+        """Overwrite the days' silver Parquet."""
         self._lake.silver.replace_days(self.lake_rows(days), self._without_records(days))
 
-    def write_files(self, days: Collection[date]) -> None:
-        """Overwrite the days' consolidated CSV and silver Parquet."""
-        side_by_side(self._lake.spark, lambda: self.write_csv(days), lambda: self.write_silver(days))
-
     def replace_in_table(self, days: Collection[date]) -> None:
+        """Replace the days' rows in the lake table."""
         self._lake.table.replace_days(self.lake_rows(days), self._without_records(days))
 
     def report(self) -> None:
         """Log what each day holds, and add the bad files to the list that :func:`bad_files` reads."""
         for day, found in self.days.items():
-            log.info("%s: %d records in %d files, %d unreadable", day, found.records, found.files, found.unreadable_files)
+            log.info("%s: %d files, %d unreadable, %d records", day, found.files, found.unreadable_files, found.records)
         if count := sum(found.bad_files for found in self.days.values()):
-            reason = F.when(F.col("status") != READABLE, F.col("status")).when(F.col("long_rows") > 0, "long_rows")
-            reasons = files_of(self._rows).select("object_key", "bronze_day", reason.alias("reason")).dropna()
+            reasons = self._rows.select("object_key", "bronze_day", _flaw().alias("reason"))
             folder = self._lake.state / "bad_files"
-            reasons.write.mode("append").parquet(folder.uri)
+            folder.append_rows(reasons.dropna(subset="reason").distinct())
             log.warning("%d files are unreadable or have surplus cells; they are listed in %s", count, folder)
 
     def _without_records(self, days: Collection[date]) -> list[date]:
         return [day for day in days if not self.days[day].records]
 
     def _summarise(self) -> dict[date, DaySummary]:
-        files = self._rows.groupBy("bronze_day", "object_key").agg(
-            F.max(F.col("status") != READABLE).alias("unreadable"),
-            F.max((F.col("status") != READABLE) | (F.col("row_cells") > F.col("header_cells"))).alias("bad"),
-            F.count("row_no").alias("records"),
-            F.sum(sum(F.zeroifnull(F.octet_length(name)) + 1 for name in RECORD_COLUMNS)).alias("text_bytes"),
+        """Good files are summed up by day straight away, so only bad files keep a row of their own."""
+        bad_key = F.when(_flaw().isNotNull(), F.col("object_key")).alias("bad_key")
+        totals = {
+            "files": F.count_if(F.coalesce("row_no", F.lit(1)) == 1),
+            "unreadable_files": F.count_if(F.col("status") != READABLE),
+            "records": F.count("row_no"),
+            "text_bytes": F.sum(text_bytes() + len(RECORD_COLUMNS)),
+        }
+        parts = self._rows.groupBy("bronze_day", bad_key).agg(*[total.alias(name) for name, total in totals.items()])
+        summary = F.struct(
+            F.count("bad_key").alias("bad_files"),
+            F.min("bad_key").alias("first_bad_key"),
+            *[F.sum(name).alias(name) for name in totals],
         )
-        days = files.groupBy("bronze_day").agg(
-            F.count("*"),
-            F.count_if("unreadable"),
-            F.count_if("bad"),
-            F.min(F.when(F.col("bad"), F.col("object_key"))),
-            F.sum("records"),
-            F.sum("text_bytes"),
-        )
-        return {day: DaySummary(*figures) for day, *figures in sorted(days.collect())}
+        days = parts.groupBy("bronze_day").agg(summary)
+        return {day: DaySummary(**figures.asDict()) for day, figures in sorted(days.collect())}
+
+
+def _flaw() -> Column:
+    """Why a parsed row makes its file a bad one; null if it does not."""
+    unreadable, too_long = F.col("status") != READABLE, F.col("row_cells") > F.col("header_cells")
+    return F.when(unreadable, F.col("status")).when(too_long, "long_rows")
 
 
 def bad_files(lake: Lakehouse) -> DataFrame:
     """Every file that a load found unreadable or with surplus cells, and the reason."""
-    folder = lake.state / "bad_files"
-    return lake.spark.read.schema(BAD_FILE_SCHEMA).parquet(*[folder.uri] * folder.exists()).distinct()
+    return (lake.state / "bad_files").read_rows(BAD_FILE_SCHEMA).distinct()
 
 
 class LoadTimes:

@@ -4,21 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakeward.functions.days import day_range, on_days, target_day
+from lakeward.functions.days import day_range, distinct_days, target_day
 from lakeward.functions.keys import DATA_NAME, bronze_folder
-from lakeward.jobs.bronze_load import BronzeLoad, DaySummary, LoadTimes, bronze_files
+from lakeward.jobs.bronze_load import BronzeLoad, DaySummary, LoadTimes
 from lakeward.jobs.ingest import ingest
 from lakeward.lakehouse import Lakehouse
-from lakeward.reports.runs import successful_loads
-from lakeward.scratch import local_table, stage
+from lakeward.scratch import local_table
 from lakeward.session import side_by_side
-from lakeward.sources.bronze_csv import BronzeCsv, data_files
-from lakeward.sources.csv_blocks import READABLE
-from lakeward.sources.day_store import count_by_day
+from lakeward.sources.bronze_csv import data_files
 
 Summary = dict[date, DaySummary]
 
@@ -41,13 +38,14 @@ def consolidate(
     """
     lake.table.create()
     listed_at = datetime.now(UTC)
-    load = BronzeLoad(lake, bronze_files(lake, days), lake.table.record_columns())
+    load = BronzeLoad(lake, lake.bronze_files(days), lake.table.record_columns())
     chosen = choose(load)
-    side_by_side(lake.spark, load.report, lambda: load.write_files(chosen))
-    # The table comes last: a run that fails earlier can be repeated without doubling anything.
+    repeatable = [load.report, partial(load.write_csv, chosen), partial(load.write_silver, chosen)]
     if replace:
-        load.replace_in_table(chosen)
+        side_by_side(lake.spark, *repeatable, partial(load.replace_in_table, chosen))
     else:
+        # The append comes last: a run that fails earlier can be repeated without doubling anything.
+        side_by_side(lake.spark, *repeatable)
         lake.table.append(load.lake_rows(chosen))
     LoadTimes(lake).record(chosen, listed_at)
     return load.days
@@ -88,39 +86,7 @@ def consolidate_strict(lake: Lakehouse, first: date | None = None, last: date |
         [(day, *_strict_outcome(summary.get(day))) for day in dates],
         "bronze_day date, outcome string, files bigint, bad_files bigint, first_bad_key string",
     )
-    return _with_row_counts(outcomes, lake, dates, "rows_loaded")
-
-
-def consolidate_late_days(lake: Lakehouse, runs: DataFrame | None = None) -> DataFrame:
-    """Reload just the days that were never loaded or have files newer than their last load.
-
-    The lake remembers its own loads; ``runs`` adds the history of a scheduler that loaded it before.
-    Returns what was decided for each day with a readable file.
-    """
-    loads = local_table(lake.spark, LoadTimes(lake).read().items(), "bronze_day date, started_at timestamp_ltz")
-    if runs is not None:
-        loads = loads.union(successful_loads(runs, lake.settings).select("target_day", "started_at"))
-    last_loads = loads.groupBy("bronze_day").agg(F.max("started_at").alias("last_loaded_at"))
-
-    never_loaded = F.col("last_loaded_at").isNull()
-    files = data_files(bronze_files(lake).listing(), lake.settings)
-    days = (
-        files.join(F.broadcast(last_loads), "bronze_day", "left")
-        .groupBy("bronze_day", "last_loaded_at")
-        .agg(F.count_if(never_loaded | (F.col("last_modified") > F.col("last_loaded_at"))).alias("new_files"))
-    )
-    action = F.when(never_loaded, "first_load").when(F.col("new_files") > 0, "reload").otherwise("skip")
-    decided = stage(days.withColumn("action", action))
-    actions = dict(decided.select("bronze_day", "action").collect())
-    decided = stage(_with_row_counts(decided, lake, actions, "rows_before"))
-
-    due = [day for day, action in actions.items() if action != "skip"]
-    summary = consolidate(lake, due, replace=True)
-    loaded = [day for day, found in summary.items() if found.files > found.unreadable_files]
-    skipped = BronzeCsv(bronze_files(lake, actions.keys() - due), lake.settings).blocks
-    readable = skipped.where(F.col("status") == READABLE).select("bronze_day").distinct()
-    readable = readable.union(local_table(lake.spark, [(day,) for day in loaded], "bronze_day date"))
-    return _with_row_counts(decided.join(readable, "bronze_day", "left_semi"), lake, actions, "rows_after")
+    return lake.table.with_row_counts(outcomes, dates, "rows_loaded")
 
 
 def upload_to_lake(lake: Lakehouse, replace: bool = False) -> Summary:
@@ -134,7 +100,7 @@ def add_column(lake: Lakehouse, name: str) -> None:
     Older days are not rewritten and show null. Later consolidations fill the column by themselves.
     """
     lake.table.add_text_column(name)
-    load = BronzeLoad(lake, bronze_files(lake), lake.table.record_columns())
+    load = BronzeLoad(lake, lake.bronze_files(), lake.table.record_columns())
     side_by_side(lake.spark, load.report, lambda: load.replace_in_table(load.readable_days()))
 
 
@@ -144,17 +110,11 @@ def _days_between(lake: Lakehouse, first: date | None, last: date | None) -> lis
         return day_range(first, last)
     if not first and not last:
         return None
-    present = data_files(bronze_files(lake).listing(), lake.settings).select("bronze_day").distinct().collect()
-    return [day for (day,) in present if (first or day) <= day <= (last or day)]
+    present = distinct_days(data_files(lake.bronze_files().listing(), lake.settings), "bronze_day")
+    return [day for day in present if (first or date.min) <= day <= (last or date.max)]
 
 
 def _strict_outcome(found: DaySummary | None) -> tuple[str, int, int, str | None]:
     if found is None:
         return "no_files", 0, 0, None
     return "failed" if found.bad_files else "loaded", found.files, found.bad_files, found.first_bad_key
-
-
-def _with_row_counts(report: DataFrame, lake: Lakehouse, days: Collection[date], name: str) -> DataFrame:
-    lake.table.create()
-    counts = count_by_day(lake.table.read().where(on_days(days)), "bronze_day", name)
-    return report.join(counts, "bronze_day", "left").fillna(0, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from lakeward.functions import keys
 from lakeward.functions.days import local_day
 from lakeward.functions.records import iso_time_sql
-from lakeward.jobs import log
-from lakeward.jobs.batches import batch_files, outermost
 from lakeward.jobs.moves import Move, Mover, dest_stem
 from lakeward.lakehouse import Lakehouse
+from lakeward.operators.batches import batch_files, outermost
 from lakeward.operators.joins import lookup_join
 from lakeward.scratch import stage
 
+log = logging.getLogger(__name__)
+
 MAX_KEY_LENGTH = 1024
 
 
@@ -25,9 +27,9 @@ def ingest(lake: Lakehouse) -> Move:
     landing = lake.settings.required("landing_prefix")
     mover = Mover(lake)
     resumed = mover.resume()
-    move = mover.move(batch_files(lake.store.files(landing).listing(), lake.settings), landing)
+    move = mover.move(batch_files(lake.landing_files().listing(), lake.settings), landing)
     if resumed:
-        move = Move(resumed.files.unionByName(move.files), sorted({*resumed.days, *move.days}), move.entry)
+        move = Move(resumed.files.unionByName(move.files), sorted({*resumed.days, *move.days}))
     log.info("moved batches into %d bronze days", len(move.days))
     return move
 
@@ -40,13 +42,13 @@ def copied_per_batch(moved: DataFrame) -> DataFrame:
 
 def moved_batches(lake: Lakehouse) -> DataFrame:
     """:func:`copied_per_batch` for every move so far, counting only the copies that bronze holds now."""
-    stored = lake.store.files(lake.settings.bronze_prefix).listing().withColumnRenamed("object_key", "new_key")
+    stored = lake.bronze_files().listing().withColumnRenamed("object_key", "new_key")
     return copied_per_batch(stored.join(Mover(lake).history().drop("size"), "new_key"))
 
 
 def read_back(lake: Lakehouse, move: Move) -> DataFrame:
     """Each moved file with the size and SHA-256 of the bytes now stored under its new key."""
-    stored = Mover(lake).bronze_files(move.days).checksums().withColumnRenamed("object_key", "new_key")
+    stored = lake.bronze_files(move.days).checksums().withColumnRenamed("object_key", "new_key")
     return stored.join(move.files.drop("size", "last_modified"), "new_key").select(
         "old_key",
         "source_prefix",

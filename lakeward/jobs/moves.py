@@ -7,21 +7,19 @@ markers that defined its batches are already gone.
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import OwnFolder
+from lakeward.filesystem import OwnFolder, read_parquet
 from lakeward.functions import keys
 from lakeward.functions.days import distinct_days
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.joins import lookup_join
 from lakeward.scratch import stage
 from lakeward.sources.commit_log import Entry, Journal
-from lakeward.sources.object_store import FileSet
 
 MOVE_SCHEMA = (
     "source_prefix string, marker_time timestamp_ltz, bronze_day date, tick bigint, dest_prefix string, "
@@ -35,11 +33,11 @@ class MoveError(RuntimeError):
 
 @dataclass(frozen=True)
 class Move:
-    """A journaled move: one row of ``MOVE_SCHEMA`` per file, and the bronze days it touches."""
+    """One row of ``MOVE_SCHEMA`` per file, the bronze days they go to, and the journal entry unless there are none."""
 
     files: DataFrame
     days: list[date]
-    entry: Entry
+    entry: Entry | None = None
 
 
 def dest_stem(bronze_prefix: str) -> Column:
@@ -49,6 +47,8 @@ def dest_stem(bronze_prefix: str) -> Column:
 
 
 class Mover:
+    """Plans, carries out and resumes the moves of one lake, one at a time."""
+
     def __init__(self, lake: Lakehouse):
         self._lake = lake
         self._store = lake.store
@@ -62,66 +62,79 @@ class Mover:
         ``tick`` that launched it if a watcher did.
         """
         move = self.begin(files, within)
-        self._store.copy(move.files, within)
-        self._delete_originals(move)
+        self.carry_out(move)
         return move
 
     def begin(self, files: DataFrame, within: str) -> Move:
         """Choose the destinations and write the plan to the journal; nothing is copied yet."""
-        files = stage(files.withColumn("dest_prefix", self._destination(attempt=0)))
-        days = distinct_days(files, "bronze_day")
-        plan = self._without_clashes(files, days).withColumnRenamed("object_key", "old_key")
-        plan = plan.withColumn("new_key", F.concat("dest_prefix", keys.relative_to("source_prefix", "old_key")))
-        folder = OwnFolder(self._plans, "plan")
-        if "tick" not in plan.columns:
-            plan = plan.withColumn("tick", F.lit(None).cast("long"))
-        plan.select(self._read_plans().columns).write.parquet(folder.uri)
-        return self._as_move(self._journal.begin(plan=folder.name, within=within, days=[str(day) for day in days]))
-
-    def resume(self) -> Move | None:
-        """Finish the move that an earlier run began, if there is one."""
+        if "tick" not in files.columns:
+            files = files.withColumn("tick", F.lit(None).cast("long"))
+        attempt = 0
+        files = files.withColumnRenamed("object_key", "old_key")
+        plan = self._write_plan(files.withColumn("dest_prefix", self._destination(attempt)))
+        planned = self._read_plans(plan.name)
+        days = distinct_days(planned, "bronze_day")
+        if not days:
+            plan.remove()
+            return Move(self._read_plans(), days)
+
+        while not (contested := self._contested(planned, days)).isEmpty():
+            attempt += 1
+            superseded, plan = plan, self._write_plan(self._redrawn(planned, contested, attempt))
+            superseded.remove()
+            planned = self._read_plans(plan.name)
+        return Move(planned, days, self._journal.begin(plan=plan.name, within=within, days=[str(day) for day in days]))
+
+    def carry_out(self, move: Move) -> None:
+        """Copy the files of a move that was just begun, then delete their originals."""
+        if move.entry:
+            self._store.copy(move.files, move.entry["within"])
+            self._delete_originals(move)
+
+    def unfinished(self) -> Move | None:
+        """The move that an earlier run began and did not finish."""
         entry = self._journal.unfinished()
         if entry is None:
             return None
-        move = self._as_move(entry)
-        self._store.copy(self._with_original(self._without_copy(move), move), entry["within"])
-        self._delete_originals(move)
+        return Move(self._read_plans(entry["plan"]), [date.fromisoformat(day) for day in entry["days"]], entry)
+
+    def resume(self) -> Move | None:
+        """Make the copies that the unfinished move lacks, if there is one, then delete its originals."""
+        move = self.unfinished()
+        if move:
+            self._store.copy(self._with_original(self._without_copy(move), move), move.entry["within"])
+            self._delete_originals(move)
         return move
 
     def history(self) -> DataFrame:
-        """The files of every move ever begun."""
+        """The files of every move ever begun, for audits."""
         return self._read_plans(*{entry["plan"] for entry in self._journal.entries()})
 
-    def bronze_files(self, days: list[date]) -> FileSet:
-        """What the store now holds under the given days."""
-        bronze_prefix = self._lake.settings.bronze_prefix
-        return self._store.files(*[keys.bronze_folder(bronze_prefix, day) for day in days or [date.min]])
-
     def _destination(self, attempt: int) -> Column:
         """The uid is a hash, so that a task that is run again arrives at the same folder."""
         seed = F.concat_ws("|", "source_prefix", F.unix_micros("marker_time"), F.lit(attempt))
         uid = F.left(F.sha2(seed, 256), F.lit(keys.UID_DIGITS))
         return F.concat(dest_stem(self._lake.settings.bronze_prefix), uid, F.lit("/"))
 
-    def _without_clashes(self, files: DataFrame, days: list[date]) -> DataFrame:
-        """Draw new uids until every batch has a folder of its own that does not exist yet.
+    def _contested(self, planned: DataFrame, days: list[date]) -> DataFrame:
+        """The destinations that several batches drew or that exist already, with the ``owner`` that may keep each.
 
         Six hex digits collide once a few thousand folders of one day share a name.
         """
-        folder_depth = self._lake.settings.bronze_prefix.count("/") + 4
-        taken = self.bronze_files(days).listing().select(keys.leading_folder("object_key", folder_depth), F.lit(""))
-        for attempt in itertools.count(1):
-            claims = files.select("dest_prefix", "source_prefix").union(taken)
-            owners = claims.groupBy("dest_prefix").agg(
-                F.min("source_prefix").alias("owner"), F.max("source_prefix").alias("rival")
-            )
-            contested = owners.where(F.col("owner") != F.col("rival")).drop("rival")
-            if contested.isEmpty():
-                return files
-            lost = F.col("owner") != F.col("source_prefix")
-            redrawn = F.when(lost, self._destination(attempt)).otherwise(F.col("dest_prefix"))
-            judged = lookup_join(files, contested, "dest_prefix", "left")
-            files = stage(judged.withColumn("dest_prefix", redrawn).drop("owner"))
+        folder = keys.bronze_batch_folder(self._lake.settings.bronze_prefix)
+        # An existing folder claims itself under the empty prefix, which sorts ahead of every batch.
+        existing = self._lake.bronze_files(days).listing().select(folder, F.lit(""))
+        claims = planned.select("dest_prefix", "source_prefix").union(existing)
+        owners = claims.groupBy("dest_prefix").agg(
+            F.min("source_prefix").alias("owner"), F.max("source_prefix").alias("rival")
+        )
+        return owners.where(F.col("owner") != F.col("rival")).drop("rival")
+
+    def _redrawn(self, planned: DataFrame, contested: DataFrame, attempt: int) -> DataFrame:
+        """The plan with a new destination for every batch that lost its own."""
+        lost = F.col("owner") != F.col("source_prefix")
+        destination = F.when(lost, self._destination(attempt)).otherwise(F.col("dest_prefix"))
+        return lookup_join(planned, contested, "dest_prefix", "left").withColumn("dest_prefix", destination)
 
     def _delete_originals(self, move: Move) -> None:
         """Delete the originals of the batches whose copies are all found in a fresh listing."""
@@ -136,7 +149,7 @@ class Mover:
         self._journal.finish(move.entry)
 
     def _without_copy(self, move: Move) -> DataFrame:
-        arrived = self.bronze_files(move.days).listing().select(F.col("object_key").alias("new_key"), "size")
+        arrived = self._lake.bronze_files(move.days).listing().select(F.col("object_key").alias("new_key"), "size")
         return move.files.join(arrived, ["new_key", "size"], "left_anti")
 
     def _with_original(self, files: DataFrame, move: Move) -> DataFrame:
@@ -144,8 +157,11 @@ class Mover:
         present = self._store.files(move.entry["within"]).listing()
         return files.join(present.withColumnRenamed("object_key", "old_key"), ["old_key", "last_modified"], "left_semi")
 
-    def _as_move(self, entry: Entry) -> Move:
-        return Move(self._read_plans(entry["plan"]), [date.fromisoformat(day) for day in entry["days"]], entry)
+    def _write_plan(self, files: DataFrame) -> OwnFolder:
+        new_key = F.concat("dest_prefix", keys.relative_to("source_prefix", "old_key"))
+        plan = OwnFolder(self._plans, "plan")
+        files.withColumn("new_key", new_key).select(self._read_plans().columns).write.parquet(plan.uri)
+        return plan
 
     def _read_plans(self, *names: str) -> DataFrame:
-        return self._lake.spark.read.schema(MOVE_SCHEMA).parquet(*[(self._plans / name).uri for name in names])
+        return read_parquet(self._lake.spark, MOVE_SCHEMA, [self._plans / name for name in names])

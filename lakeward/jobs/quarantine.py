@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.days import partition_of
 from lakeward.functions.json_fields import is_json_object
 from lakeward.functions.records import LAKE_SCHEMA, RECORD_COLUMNS, record_time
-from lakeward.jobs.bronze_load import BronzeLoad, bronze_files
+from lakeward.jobs.bronze_load import BronzeLoad
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import stage
 from lakeward.session import side_by_side
@@ -48,7 +48,7 @@ def load_valid_records(lake: Lakehouse, days: Collection[date] | None = None) ->
     quarantine.create(f"object_key string, row_no bigint, verdict string, {LAKE_SCHEMA}")
 
     columns = lake.table.record_columns()
-    load = BronzeLoad(lake, bronze_files(lake, days), columns)
+    load = BronzeLoad(lake, lake.bronze_files(days), columns)
     judged = stage(load.records(load.days).withColumn("verdict", verdict()))
     accepted = F.col("verdict") == ACCEPTED
     filled = set(map(tuple, judged.select("bronze_day", accepted).distinct().collect()))

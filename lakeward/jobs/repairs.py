@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from datetime import date
 from functools import partial
@@ -46,8 +47,8 @@ def withdraw_device(lake: Lakehouse, device: str) -> DataFrame:
 
 def _delete_device(store: DayStore, device: str) -> DataFrame:
     store.recover()
-    counted = _mark_device(store.read(), device).groupBy(lake_day()).agg(F.count("*"), F.count_if("withdrawn"))
-    counts = counted.collect()
+    days = _mark_device(store.read(), device).groupBy(lake_day())
+    counts = days.agg(F.count("*"), F.count_if("withdrawn")).collect()
     if affected := [day for day, _, withdrawn in counts if withdrawn]:
         marked = _mark_device(store.read().where(on_days(affected)), device)
         emptied = [day for day, rows, withdrawn in counts if rows == withdrawn]
@@ -96,11 +97,18 @@ def _fragmented(days: dict[date, tuple[int, int]], target_bytes: int) -> dict[da
 
 
 def _into_files(wanted: dict[date, int], rows: DataFrame) -> DataFrame:
-    files = F.broadcast(local_table(rows.sparkSession, wanted.items(), "lake_day date, files bigint"))
+    """Give every wanted file a task of its own, and deal each day's rows evenly to its tasks.
+
+    Rows are dealt by their position in the stored input, so even identical ones spread out.
+    """
+    first_tasks = itertools.accumulate(wanted.values(), initial=0)
+    days = zip(wanted, wanted.values(), first_tasks, strict=False)
+    # One row per day, so the calendar bounds the broadcast.
+    tasks = F.broadcast(local_table(rows.sparkSession, days, "lake_day date, files int, first_task int"))
     numbered = rows.withColumns({"lake_day": lake_day(), "position": F.monotonically_increasing_id()})
-    tasks = min(sum(wanted.values()), max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles())))
-    dealt = numbered.join(files, "lake_day").withColumn("file", F.pmod(F.xxhash64("position"), F.col("files")))
-    return dealt.repartition(tasks, "lake_day", "file").select(rows.columns)
+    task = F.col("first_task") + F.pmod(F.xxhash64("position"), F.col("files"))
+    dealt = numbered.join(tasks, "lake_day").repartitionById(sum(wanted.values()), task.cast("int"))
+    return dealt.select(rows.columns)
 
 
 def expire_versions(table: VersionedTable, keep: int) -> DataFrame:

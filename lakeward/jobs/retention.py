@@ -11,7 +11,6 @@ from lakeward.functions.days import distinct_days, lake_day, on_days, target_day
 from lakeward.functions.keys import path_day
 from lakeward.functions.records import fingerprint
 from lakeward.functions.sql_text import one_of
-from lakeward.jobs.bronze_load import bronze_files
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.multiset import count_copies
 from lakeward.scratch import local_table, stage
@@ -26,7 +25,7 @@ def expire_bronze(lake: Lakehouse, today: date | None = None, retention_days: in
     Returns what was decided and deleted for each day.
     """
     oldest_kept = (today or target_day(None, 0, lake.settings.time_zone)) - timedelta(days=retention_days)
-    files = bronze_files(lake)
+    files = lake.bronze_files()
     listing = _dated(files.listing(), lake)
     days = distinct_days(listing, "bronze_day")
 
@@ -47,7 +46,7 @@ def expire_bronze(lake: Lakehouse, today: date | None = None, retention_days: in
         "bronze_day date, action string, unloaded_records bigint",
     )
     gone = deleted.groupBy("bronze_day").agg(F.count("*").alias("deleted_files"), F.sum("size").alias("deleted_bytes"))
-    left = _dated(bronze_files(lake).listing(), lake).groupBy("bronze_day").agg(F.count("*").alias("remaining_files"))
+    left = _dated(lake.bronze_files().listing(), lake).groupBy("bronze_day").agg(F.count("*").alias("remaining_files"))
     return decisions.join(gone, "bronze_day", "left").join(left, "bronze_day", "left").fillna(0)
 
 

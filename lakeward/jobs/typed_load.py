@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.csv_text import DECIMAL, EMPTY, INTEGER, TEXT, value_kind
-from lakeward.functions.days import on_days, partition_of
+from lakeward.functions.days import partition_of
 from lakeward.functions.records import CONTENT_COLUMNS
-from lakeward.jobs.bronze_load import BronzeLoad, bronze_files
+from lakeward.jobs.bronze_load import BronzeLoad
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import local_table, stage
 from lakeward.session import side_by_side
-from lakeward.sources.day_store import count_by_day
 
 # A column without any value is stored as text, which can take whatever comes later.
 TYPE_OF_KIND = {EMPTY: "string", INTEGER: "bigint", DECIMAL: "double", TEXT: "string"}
@@ -31,7 +30,7 @@ Kinds = dict[str, int]
 
 def load_with_inferred_types(lake: Lakehouse, days: Collection[date] | None = None) -> DataFrame:
     """Replace the given bronze days, or all, in the table. Reports types and outcome per day and column."""
-    load = BronzeLoad(lake, bronze_files(lake, days))
+    load = BronzeLoad(lake, lake.bronze_files(days), by_day=False)
     files = load.records(load.days).groupBy("object_key", "bronze_day")
     file_kinds = stage(files.agg(*[F.max(_storable_kind(name)).alias(f"{name}_kind") for name in CONTENT_COLUMNS]))
     widest = file_kinds.groupBy("bronze_day").max(*[f"{name}_kind" for name in CONTENT_COLUMNS])
@@ -55,8 +54,7 @@ def load_with_inferred_types(lake: Lakehouse, days: Collection[date] | None = No
         ],
         "bronze_day date, column_name string, day_type string, table_type string, outcome string",
     )
-    counts = count_by_day(lake.table.read().where(on_days(fitting)), "bronze_day", "rows_loaded")
-    return report.join(counts, "bronze_day", "left").fillna(0, "rows_loaded")
+    return lake.table.with_row_counts(report, fitting, "rows_loaded")
 
 
 def _storable_kind(name: str) -> Column:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from lakeward.functions.keys import bronze_folder
 from lakeward.session import configure
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.daily_csv import DailyCsv
 from lakeward.sources.file_store import FileStore
 from lakeward.sources.lake_table import LakeTable
-from lakeward.sources.object_store import ObjectStore
+from lakeward.sources.object_store import FileSet, ObjectStore
 from lakeward.sources.silver_zone import SilverZone
 
 
@@ -29,6 +32,19 @@ class Lakehouse:
         """The lake whose zones are folders below ``root``, such as ``s3a://bucket``."""
         return cls(FileStore(spark, root, settings.store_options), settings)
 
+    def landing_files(self) -> FileSet:
+        """The files that wait in the landing zone."""
+        return self.store.files(self.settings.required("landing_prefix"))
+
+    def bronze_files(self, days: Collection[date] | None = None) -> FileSet:
+        """The files of the given bronze days, by default of all. No other day is listed."""
+        prefix = self.settings.bronze_prefix
+        if days is None:
+            return self.store.files(prefix)
+        if not days:
+            return self.store.no_files()
+        return self.store.files(*[bronze_folder(prefix, day) for day in days])
+
     @cached_property
     def table(self) -> LakeTable:
         return LakeTable(self.settings, self.state / "tables" / f"{self.settings.database}.{self.settings.table}")

@@ -25,6 +25,7 @@ class CurrentRecords:
         return self._table.read()
 
     def build(self, rows: DataFrame) -> None:
+        """Store the latest row of each id in ``rows``."""
         self._table.upsert(_winners(rows).select("record_id", "winner.*", F.lit("kept").alias("action")))
 
     def merge(self, rows: DataFrame) -> None:
@@ -32,8 +33,8 @@ class CurrentRecords:
         stored = self.read().select("record_id", F.struct("lake_day", *CONTENT_COLUMNS).alias("stored"))
         supersedes = (F.col("winner.lake_day") >= F.col("stored.lake_day")) & (F.col("winner") != F.col("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(supersedes, "updated")
-        judged = _winners(rows).join(stored, "record_id", "left").select("record_id", "winner.*", action.alias("action"))
-        self._table.upsert(judged.dropna(subset="action"))
+        judged = _winners(rows).join(stored, "record_id", "left").withColumn("action", action)
+        self._table.upsert(judged.select("record_id", "winner.*", "action").dropna(subset="action"))
 
 
 def _winners(rows: DataFrame) -> DataFrame:

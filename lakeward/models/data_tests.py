@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.days import distinct_days, on_days
 from lakeward.functions.records import RECORD_COLUMNS, with_fields
-from lakeward.reports.runs import successful_loads
 from lakeward.scratch import local_table
 from lakeward.session import side_by_side
 from lakeward.settings import DEFAULTS, Settings
+from lakeward.sources.run_history import successful_loads
 
 ACCEPTED_STATUSES = ("ok", "low", "error")
 

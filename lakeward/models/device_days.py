@@ -9,7 +9,7 @@ from lakeward.filesystem import Location
 from lakeward.functions.days import distinct_days, local_day
 from lakeward.functions.records import is_error, measured_value, with_fields
 from lakeward.functions.sql_text import one_of
-from lakeward.reports.cameras import readings
+from lakeward.reports.cameras import readings, with_device
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.keyed_table import KeyedTable
@@ -22,6 +22,8 @@ _SCHEMA = (
 
 
 class DeviceDays:
+    """One row per ``device`` and ``local_day`` of capture, stored in ``folder``."""
+
     def __init__(self, folder: Location, settings: Settings = DEFAULTS):
         self._table = KeyedTable(folder, _SCHEMA, _KEY)
         self._local_day = local_day("record_time", settings.time_zone).alias("local_day")
@@ -30,6 +32,7 @@ class DeviceDays:
         return self._table.read()
 
     def build(self, rows: DataFrame) -> None:
+        """Store the summary of all ``rows``."""
         self._table.upsert(self._summarise(rows))
 
     def refresh(self, rows: DataFrame, loaded: DataFrame) -> None:
@@ -38,20 +41,28 @@ class DeviceDays:
         Adding to the stored counts would be wrong, because a load may repeat earlier readings.
         Rows of other capture days are dropped on their time alone, before any shuffle or JSON parsing.
         """
-        parsed = with_fields(loaded, "device", "record_time")
-        touched = stage(parsed.select("device", self._local_day).dropna().distinct())
+        sightings = with_fields(loaded, "record_time").select("intrinsics", self._local_day).dropna().distinct()
+        touched = stage(with_device(sightings).select(_KEY).distinct())
         dated = with_fields(rows, "record_time").select("*", self._local_day)
         same_days = dated.where(one_of("local_day", distinct_days(touched, "local_day")))
         self._table.upsert(self._summarise(same_days).join(touched, _KEY, "left_semi"))
 
     def _summarise(self, rows: DataFrame) -> DataFrame:
         timed = readings(rows, "record_time", "status", "value").dropna(subset="record_time")
-        return timed.groupBy("device", self._local_day).agg(
+        parts = timed.groupBy("intrinsics", self._local_day).agg(
             F.count("*").alias("readings"),
             F.count_if(is_error()).alias("errors"),
             F.count(measured_value()).alias("measured"),
-            F.avg(measured_value()).alias("mean_value"),
+            F.sum(measured_value()).alias("value_sum"),
             F.min(measured_value()).alias("min_value"),
             F.max(measured_value()).alias("max_value"),
             F.max("record_time").alias("last_time"),
         )
+        days = with_device(parts).groupBy(_KEY)
+        return days.agg(
+            *[F.sum(name).alias(name) for name in ("readings", "errors", "measured")],
+            F.try_divide(F.sum("value_sum"), F.sum("measured")).alias("mean_value"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.max("last_time").alias("last_time"),
+        )

@@ -12,6 +12,7 @@ table. The same goes for the functions that :func:`create_functions` defines.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -23,14 +24,16 @@ from typing import NamedTuple
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from lakeward.functions import json_fields
 from lakeward.functions.days import local_day_sql
-from lakeward.functions.records import record_time_sql
-from lakeward.jobs import log
+from lakeward.functions.json_fields import fields_sql
+from lakeward.functions.records import JSON_COLUMNS, record_time_sql
 from lakeward.lakehouse import Lakehouse
 from lakeward.models.history import History
+from lakeward.scratch import stage
 from lakeward.session import side_by_side
 
+log = logging.getLogger(__name__)
+
 STANDARD_PROJECT = resources.files(__package__) / "standard"
 
 _REF = re.compile(r"""\{\{\s*ref\(\s*['"](\w+)['"]\s*\)\s*\}\}""")
@@ -54,14 +57,11 @@ def run_sql(lake: Lakehouse, statement: str, parameters: Mapping[str, object] |
 
 def create_functions(lake: Lakehouse) -> None:
     """Give SQL the same strict readers of times and JSON that the jobs use."""
-    member = f"document {json_fields.DOCUMENT_TYPE}, name STRING"
     functions = {
         "record_time": ("written STRING", record_time_sql("written")),
         "local_day": ("instant TIMESTAMP_LTZ", local_day_sql("instant", lake.settings.time_zone)),
-        "json_document": ("written STRING", json_fields.document_sql("written")),
-        "json_string": (member, json_fields.string_sql("document", "name")),
-        "json_number": (member, json_fields.number_sql("document", "name")),
-        "json_length": (member, json_fields.length_sql("document", "name")),
+        "read_intrinsics": ("written STRING", fields_sql("written", JSON_COLUMNS["intrinsics"])),
+        "read_results": ("written STRING", fields_sql("written", JSON_COLUMNS["results"])),
     }
     lake.table.create_database()
     for name, (arguments, body) in functions.items():
@@ -69,6 +69,8 @@ def create_functions(lake: Lakehouse) -> None:
 
 
 class Project:
+    """The statements in ``folder``, to be built on ``lake``."""
+
     def __init__(self, lake: Lakehouse, folder: Traversable = STANDARD_PROJECT):
         self._lake = lake
         self._views, self._tests, self._snapshots = (
@@ -101,12 +103,9 @@ class Project:
             outcomes.append(_attempt("view", name, self._views[name], broken, self._create_view))
             if outcomes[-1].status != "ok":
                 broken.add(name)
-        steps = [
-            partial(_attempt, kind, name, statement, broken, action)
-            for kind, statements, action in (("test", self._tests, self._test), ("snapshot", self._snapshots, self._snap))
-            for name, statement in statements.items()
-        ]
-        return outcomes + side_by_side(self._lake.spark, *steps)
+        tests = [partial(_attempt, "test", *test, broken, self._test) for test in self._tests.items()]
+        snapshots = [partial(_attempt, "snapshot", *each, broken, self._snap) for each in self._snapshots.items()]
+        return outcomes + side_by_side(self._lake.spark, *tests, *snapshots)
 
     def _in_order(self, wanted: list[str]) -> list[str]:
         needs: dict[str, list[str]] = {}
@@ -133,7 +132,7 @@ class Project:
 
     def _snap(self, name: str) -> int:
         history = self.history(name)
-        history.merge(run_sql(self._lake, self._snapshots[name]))
+        history.merge(stage(run_sql(self._lake, self._snapshots[name])))
         return history.read().count()
 
 

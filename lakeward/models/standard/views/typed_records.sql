@@ -4,22 +4,14 @@ SELECT
     lake_day,
     record_time,
     {{ ref('local_day') }}(record_time) AS local_day,
-    {{ ref('json_string') }}(calibration, 'device') AS device,
-    {{ ref('json_number') }}(calibration, 'fx') AS fx,
-    {{ ref('json_number') }}(calibration, 'fy') AS fy,
-    {{ ref('json_number') }}(calibration, 'cx') AS cx,
-    {{ ref('json_number') }}(calibration, 'cy') AS cy,
-    {{ ref('json_string') }}(measurement, 'status') AS status,
-    {{ ref('json_string') }}(measurement, 'model') AS model,
-    {{ ref('json_number') }}(measurement, 'value') AS value,
-    {{ ref('json_number') }}(measurement, 'confidence') AS confidence,
-    {{ ref('json_length') }}(measurement, 'points') AS point_count
+    calibration.*,
+    measurement.*
 FROM (
     SELECT
         record_id,
         make_date(year, month, day) AS lake_day,
         {{ ref('record_time') }}(`timestamp`) AS record_time,
-        {{ ref('json_document') }}(intrinsics) AS calibration,
-        {{ ref('json_document') }}(results) AS measurement
+        {{ ref('read_intrinsics') }}(intrinsics) AS calibration,
+        {{ ref('read_results') }}(results) AS measurement
     FROM {{ ref('lake') }}
 )

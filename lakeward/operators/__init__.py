@@ -1 +1 @@
-"""General relational operators that stay balanced when one key holds a large share of the rows."""
+"""Relational building blocks that stay balanced when one key holds a large share of the rows."""

@@ -1,54 +1,49 @@
 """A Bloom filter held as a table, so that neither building nor probing needs it in one place.
 
-All bits of a key fall into one 64-bit word (Putze et al., "Cache-, Hash- and Space-Efficient Bloom
-Filters", 2007). Building is then an aggregation by word and probing one equality join.
+A key falls into one block of a few 64-bit words and sets one bit in each of them (Putze et al.,
+"Cache-, Hash- and Space-Efficient Bloom Filters", 2007). Building is then a single aggregation by
+block, and probing one equality join.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# About 0.6% false positives at under two bytes per key.
-BITS_PER_KEY = 14
-BITS_SET = 6
-SHARD_WORDS = 256
+# About 0.4% false positives at a byte and a half per key.
+BITS_PER_KEY = 12
+BLOCK_WORDS = 8
 
 
 def build_filter(keys: DataFrame) -> DataFrame:
-    """The filter of the non-null values in the only column of ``keys``: ``(shard, shards, words)``."""
+    """The filter of the non-null values in the only column of ``keys``: ``(block, blocks, words)``."""
     keys = keys.dropna()
     key = keys.columns[0]
-    distinct = keys.agg(F.approx_count_distinct(key, 0.04)).first()[0]
-    shards = max(1, math.ceil(distinct * BITS_PER_KEY / (64 * SHARD_WORDS)))
-
-    words = keys.groupBy(*_address(key, shards)).agg(F.bit_or(_mask(key)).alias("bits"))
-    filled = words.groupBy("shard").agg(F.map_from_entries(F.collect_list(F.struct("slot", "bits"))).alias("filled"))
-    slots = F.sequence(F.lit(0), F.lit(SHARD_WORDS - 1))
-    dense = F.transform(slots, lambda slot: F.coalesce(F.try_element_at("filled", slot), F.lit(0)))
-    return filled.select("shard", F.lit(shards).cast("long").alias("shards"), dense.alias("words"))
+    distinct = keys.agg(F.approx_count_distinct(key, 0.05)).first()[0]
+    blocks = max(1, math.ceil(distinct * BITS_PER_KEY / (64 * BLOCK_WORDS)))
+    words = F.array(*[F.bit_or(bit) for bit in _bits(key)])
+    return keys.groupBy(_block(key, blocks)).agg(F.lit(blocks).cast("long").alias("blocks"), words.alias("words"))
 
 
 def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, result: str) -> DataFrame:
     """Add the column ``result``: false only if ``key`` is certainly not in the filter."""
-    any_shard = bloom.select("shards").first()
-    addressed = rows.select("*", *_address(key, any_shard.shards if any_shard else 1))
-    joined = addressed.join(bloom.select("shard", "words"), "shard", "left")
-    found = F.get("words", F.col("slot")).bitwiseAND(_mask(key)).eqNullSafe(_mask(key))
-    return joined.select(*rows.columns, found.alias(result))
+    any_block = bloom.select("blocks").first()
+    addressed = rows.select("*", _block(key, any_block.blocks if any_block else 1))
+    joined = addressed.join(bloom.select("block", "words"), "block", "left")
+    hits = [F.col("words")[word].bitwiseAND(bit).eqNullSafe(bit) for word, bit in enumerate(_bits(key))]
+    return joined.select(*rows.columns, reduce(operator.and_, hits).alias(result))
 
 
-def _address(key: str, shards: int) -> list[Column]:
-    return [
-        F.pmod(F.xxhash64(F.lit("shard"), key), F.lit(shards)).alias("shard"),
-        F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(SHARD_WORDS)).cast("int").alias("slot"),
-    ]
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(blocks)).alias("block")
 
 
-def _mask(key: str) -> Column:
+def _bits(key: str) -> list[Column]:
+    """The key's bit in each word of its block, chosen by successive six-bit pieces of one hash."""
     digest = F.xxhash64(F.lit("bits"), key)
-    places = [F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_SET)]
-    return reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    places = [F.shiftrightunsigned(digest, 6 * word).bitwiseAND(63).cast("int") for word in range(BLOCK_WORDS)]
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]

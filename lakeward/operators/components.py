@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     edges = stage(edges.distinct())
     while not _only_stars(edges):
-        edges = stage(_large_star(stage(_small_star(edges))))
+        edges = stage(_large_star(_small_star(edges)))
     return edges.toDF("node", "component")
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lakeward.scratch import stage
 
-TASK_ROWS = 5_000_000
+# The most rows that one window is given.
+TASK_ROWS = 1_000_000
 
 # Aggregate name: how to aggregate rows, and how to merge two partial results that may be null.
 _AGGREGATES = {
@@ -73,7 +74,7 @@ def _over_ranges(
     of_totals = {f"_{name}": (kind, f"_{name}") for name, (kind, _) in aggregates.items()}
     carried = _over_window(totals, keys, ["_range"], of_totals | {"_pieces": ("sum", F.lit(1))})
     # Only the first and last group of a range can reach into another: at most two rows per range.
-    carried = F.broadcast(carried.where(F.col("_pieces_total") > 1))
+    carried = carried.where(F.col("_pieces_total") > 1)
 
     local = _over_window(ranged, piece, order, aggregates)
     merged = {}

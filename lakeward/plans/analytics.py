@@ -53,17 +53,17 @@ def record_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_key_census(spark: SparkSession, folder: str) -> DataFrame:
     """The members and types found in the two JSON columns."""
-    return lake.member_census(Snapshot(spark, folder).spread("lake_records"))
+    return lake.member_census(Snapshot(spark, folder).table("lake_records"))
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, cameras and measurement quality by day, month, year and overall."""
-    return lake.period_totals(Snapshot(spark, folder).spread("lake_records"))
+    return lake.period_totals(Snapshot(spark, folder).table("lake_records"))
 
 
 def calibration_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Which calibration each camera had when."""
-    return cameras.calibration_history(Snapshot(spark, folder).spread("lake_records"))
+    return cameras.calibration_history(Snapshot(spark, folder).table("lake_records"))
 
 
 def capture_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,26 +85,28 @@ def approx_distinct_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of measured values per month and model."""
-    return sketches.value_quantiles(Snapshot(spark, folder).spread("lake_records"))
+    return sketches.value_quantiles(Snapshot(spark, folder).table("lake_records"))
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The record ids and cameras that dominate the table."""
-    return sketches.hot_keys(Snapshot(spark, folder).spread("lake_records"))
+    return sketches.hot_keys(Snapshot(spark, folder).table("lake_records"))
 
 
 def approx_already_loaded(spark: SparkSession, folder: str) -> DataFrame:
     """Silver's record ids, screened against a stored Bloom filter of the table's."""
     snapshot, stored = Snapshot(spark, folder), new_folder(spark, "id-filter")
     sketches.store_id_filter(snapshot.table("lake_records"), stored)
-    return sketches.screen_ids(snapshot.table("silver_records"), stored).withColumnRenamed("incoming_rows", "silver_rows")
+    screened = sketches.screen_ids(snapshot.table("silver_records"), stored)
+    return screened.withColumnRenamed("incoming_rows", "silver_rows")
 
 
 def calibration_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct calibration with its learned camera type and its distance from it."""
-    calibrations, stored = distinct_calibrations(Snapshot(spark, folder).table("lake_records")), new_folder(spark, "types")
-    CameraTypes(stored).learn(calibrations)
-    return CameraTypes(stored).assign(calibrations)
+    calibrations = distinct_calibrations(Snapshot(spark, folder).table("lake_records"))
+    types = CameraTypes(new_folder(spark, "types"))
+    types.learn(calibrations)
+    return types.assign(calibrations)
 
 
 def ingest_duration_model(

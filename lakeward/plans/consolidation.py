@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.jobs import consolidation, quarantine, typed_load
-from lakeward.jobs.bronze_load import BronzeLoad, bronze_files
+from lakeward.jobs import catch_up, consolidation, quarantine, typed_load
+from lakeward.jobs.bronze_load import BronzeLoad
 from lakeward.plans.working_copy import working_copy
 from lakeward.settings import DEFAULTS
 from lakeward.sources.snapshot import Snapshot
@@ -35,7 +35,7 @@ def consolidate_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def consolidate_late_days(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the days that were missed or got files after their load; one row per day with the decision."""
     snapshot = Snapshot(spark, folder)
-    return consolidation.consolidate_late_days(working_copy(snapshot, table=True), snapshot.table("consolidation_runs"))
+    return catch_up.consolidate_late_days(working_copy(snapshot, table=True), snapshot.table("consolidation_runs"))
 
 
 def consolidate_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def upload_to_lake(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every bronze CSV file with its file, place and day."""
     lake = working_copy(Snapshot(spark, folder))
-    load = BronzeLoad(lake, bronze_files(lake))
+    load = BronzeLoad(lake, lake.bronze_files(), by_day=False)
     load.report()
     return load.records(load.days)
 
@@ -77,14 +77,14 @@ def bronze_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def consolidated_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each bronze day as one ordered CSV and return what the written files hold."""
     lake = working_copy(Snapshot(spark, folder))
-    load = BronzeLoad(lake, bronze_files(lake))
+    load = BronzeLoad(lake, lake.bronze_files(), by_day=False)
     return lake.daily_csv.read(load.write_csv(load.readable_days()))
 
 
 def silver_overwrite_days(spark: SparkSession, folder: str) -> DataFrame:
     """Write each bronze day over its silver folder and return the whole zone."""
     lake = working_copy(Snapshot(spark, folder), silver=True)
-    load = BronzeLoad(lake, bronze_files(lake))
+    load = BronzeLoad(lake, lake.bronze_files())
     load.write_silver(load.readable_days())
     return lake.silver.read()
 

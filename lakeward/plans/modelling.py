@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import lake_day
-from lakeward.jobs import log
 from lakeward.models.current_records import CurrentRecords
 from lakeward.models.data_tests import check_lake
 from lakeward.models.device_days import DeviceDays
@@ -18,6 +18,8 @@ from lakeward.plans.working_copy import reading_copy
 from lakeward.scratch import local_table, new_folder
 from lakeward.sources.snapshot import Snapshot
 
+log = logging.getLogger(__name__)
+
 MONTHLY_REPEATS = """
 SELECT year, month, days, row_count, repeated_rows, rows_without_id
 FROM (
@@ -62,7 +64,7 @@ def models_build(spark: SparkSession, folder: str) -> DataFrame:
 def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the data tests of the lake table; one row per test with its failing rows."""
     snapshot = Snapshot(spark, folder)
-    findings = check_lake(snapshot.spread("lake_records"), snapshot.table("consolidation_runs"))
+    findings = check_lake(snapshot.table("lake_records"), snapshot.table("consolidation_runs"))
     log.info("data tests %s", "passed" if findings.passed else "failed")
     return findings.as_table(spark)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ _DECLARED = ("device", *CALIBRATION)
 
 def batch_audit(files: FileSet, settings: Settings = DEFAULTS) -> DataFrame:
     """Per bronze folder: its size, the state of its marker, and the records that contradict the marker."""
-    batch_prefix = keys.leading_folder("object_key", settings.bronze_prefix.count("/") + 4).alias("batch_prefix")
+    batch_prefix = keys.bronze_batch_folder(settings.bronze_prefix).alias("batch_prefix")
     dated = keys.path_day(settings.bronze_prefix).isNotNull()
     files = files.where(dated & ~batch_prefix.endswith(f"/{keys.CONSOLIDATED_FOLDER}"))
 
@@ -37,7 +38,7 @@ def batch_audit(files: FileSet, settings: Settings = DEFAULTS) -> DataFrame:
     # A folder's records mostly share one calibration text, which is then parsed only once.
     texts = BronzeCsv(files, settings).records(["intrinsics"]).groupBy("object_key", "intrinsics").count()
     recorded = with_fields(texts.select(batch_prefix, "intrinsics", "count"), *_DECLARED)
-    differs = reduce(lambda a, b: a | b, [F.col(name) != F.col(f"declared.{name}") for name in _DECLARED])
+    differs = reduce(operator.or_, [F.col(name) != F.col(f"declared.{name}") for name in _DECLARED])
     records = (
         recorded.join(markers, "batch_prefix", "left")
         .groupBy("batch_prefix")
@@ -123,17 +124,17 @@ def _excess(more: str, fewer: str) -> Column:
 
 def lineage(files: FileSet, lake_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every distinct lake row with the bronze files of its day that hold it, and the first place they do."""
-    records = BronzeCsv(files, settings).records()
-    in_files = records.groupBy(F.col("bronze_day").alias("lake_day"), fingerprint().alias("record"), "object_key")
-    sources = (
-        in_files.agg(F.min("row_no").alias("row_no"))
-        .groupBy("lake_day", "record")
-        .agg(
-            F.count("*").alias("source_files"),
-            F.min("object_key").alias("source_key"),
-            F.min_by("row_no", "object_key").alias("source_row"),
-        )
+    # Both sides are grouped and joined on the same keys, so each is shuffled by them only once. Within
+    # a struct null equals null, and the leading hash settles nearly every comparison of the sort.
+    row = ["hash", "lake_day", "record"]
+    keyed = {"hash": F.xxhash64(*RECORD_COLUMNS), "record": F.struct(*RECORD_COLUMNS)}
+    records = BronzeCsv(files, settings).records().withColumns(keyed | {"lake_day": F.col("bronze_day")})
+    in_files = records.groupBy(*row, "object_key").agg(F.min("row_no").alias("row_no"))
+    sources = in_files.groupBy(row).agg(
+        F.count("*").alias("source_files"),
+        F.min("object_key").alias("source_key"),
+        F.min_by("row_no", "object_key").alias("source_row"),
     )
-    distinct = lake_rows.groupBy(*RECORD_COLUMNS, lake_day().alias("lake_day")).agg(F.count("*").alias("lake_copies"))
-    traced = distinct.withColumn("record", fingerprint()).join(sources, ["lake_day", "record"], "left")
-    return traced.select(*distinct.columns, "source_files", "source_key", "source_row").fillna(0, "source_files")
+    stored = lake_rows.withColumns(keyed | {"lake_day": lake_day()}).groupBy(row).agg(F.count("*").alias("lake_copies"))
+    traced = stored.join(sources, row, "left").fillna(0, "source_files")
+    return traced.select("record.*", "lake_day", "lake_copies", "source_files", "source_key", "source_row")

@@ -20,21 +20,33 @@ OUTLIER_SCORE = 3.5
 
 
 def readings(rows: DataFrame, *fields: str) -> DataFrame:
-    """The distinct records that name a device, with ``fields``; repeats count once, also across days."""
-    return with_fields(rows.select(*RECORD_COLUMNS).distinct(), "device", *fields).dropna(subset="device")
+    """The distinct records with ``fields``; repeats count once, also across days."""
+    return with_fields(rows.select(*RECORD_COLUMNS).distinct(), *fields)
+
+
+def with_device(rows: DataFrame) -> DataFrame:
+    """The rows whose ``intrinsics`` name a ``device``.
+
+    A camera repeats that text on every row. Aggregating by it first leaves few rows to parse.
+    """
+    return with_fields(rows, "device").dropna(subset="device")
 
 
 def working_sessions(rows: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each camera's stretches of readings with no pause longer than ``gap``, regardless of midnight."""
     timed = readings(rows, "record_time", "status", "value").dropna(subset="record_time")
     totals = {
-        "readings": F.lit(1),
-        "errors": F.when(is_error(), 1).otherwise(0),
-        "value_sum": measured_value(),
-        "values": measured_value().isNotNull().cast("int"),
+        "readings": F.count("*"),
+        "errors": F.count_if(is_error()),
+        "value_sum": F.sum(measured_value()),
+        "values": F.count(measured_value()),
     }
-    events = timed.withColumns({"session_start": F.col("record_time"), "session_end": F.col("record_time"), **totals})
-    sessions = merge_sessions(events, "device", "session_start", "session_end", gap, list(totals))
+    spans = timed.groupBy("intrinsics", floor_time("record_time", gap).alias("slot")).agg(
+        F.min("record_time").alias("session_start"),
+        F.max("record_time").alias("session_end"),
+        *[total.alias(name) for name, total in totals.items()],
+    )
+    sessions = merge_sessions(with_device(spans), "device", "session_start", "session_end", gap, list(totals))
     return sessions.withColumn("mean_value", F.try_divide("value_sum", "values")).drop("value_sum", "values")
 
 
@@ -94,7 +106,7 @@ def _slot_openings(runs: DataFrame) -> DataFrame:
 
 def outlying_values(rows: DataFrame, limit: float = OUTLIER_SCORE) -> DataFrame:
     """Good measurements that lie far from their camera's exact median, in units of its median deviation."""
-    measured = readings(rows, "status", "value").where(measured_value().isNotNull())
+    measured = with_device(readings(rows, "status", "value").where(measured_value().isNotNull()))
     values = stage(measured.select("record_id", "timestamp", "device", "value"))
 
     medians = stage(ranked_values(values, ["device"], "value").groupBy("device").agg(median().alias("median_value")))

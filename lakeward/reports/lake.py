@@ -8,20 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import PARTITION_COLUMNS, PERIOD_FORMATS, lake_day, local_day, periods
-from lakeward.functions.json_fields import json_members, json_type
+from lakeward.functions.json_fields import json_members, json_outline, json_type
 from lakeward.functions.records import (
     CONTENT_COLUMNS,
     RECORD_COLUMNS,
     fingerprint,
     is_error,
     measured_value,
+    text_bytes,
     with_fields,
 )
-from lakeward.reports.runs import successful_loads, with_target_day
 from lakeward.session import configure
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.bronze_csv import data_files
 from lakeward.sources.day_store import count_by_day
+from lakeward.sources.run_history import successful_loads, with_target_day
 
 # Euclid's algorithm needs at most this many steps for 64-bit numbers.
 _EUCLID_STEPS = 92
@@ -41,11 +42,10 @@ def daily_volumes(rows: DataFrame) -> DataFrame:
 
 def day_contents(rows: DataFrame) -> DataFrame:
     """Per partition: rows, distinct rows and bytes of text. No rewrite of a day's files may change these."""
-    text_bytes = sum(F.zeroifnull(F.octet_length(name)).cast("long") for name in RECORD_COLUMNS)
     return rows.groupBy(*PARTITION_COLUMNS).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(fingerprint()).alias("distinct_rows"),
-        F.sum(text_bytes).alias("text_bytes"),
+        F.sum(text_bytes()).alias("text_bytes"),
     )
 
 
@@ -54,6 +54,7 @@ def double_loads(rows: DataFrame, runs: DataFrame, settings: Settings = DEFAULTS
 
     A second load doubles every row, whereas stray repeats leave the common divisor at 1.
     """
+    # Among n rows there are fewer than sqrt(2n) different numbers of copies, which bounds the list below.
     histogram = copies_per_day(rows).groupBy("lake_day", "copies").count()
     days = histogram.groupBy("lake_day").agg(
         F.sum(F.col("copies") * F.col("count")).alias("row_count"),
@@ -111,7 +112,8 @@ def missing_days(
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per month and text column: nulls, distinct values, lengths and the commonest value."""
     group = ["year", "month", "column_name"]
-    values = rows.unpivot(["year", "month"], list(RECORD_COLUMNS), "column_name", "value").groupBy(*group, "value").count()
+    cells = rows.unpivot(["year", "month"], list(RECORD_COLUMNS), "column_name", "value")
+    values = cells.groupBy(*group, "value").count()
     present, copies, length = F.col("value").isNotNull(), F.col("count"), F.length("value")
     return values.groupBy(group).agg(
         F.sum(copies).alias("row_count"),
@@ -167,16 +169,23 @@ def arrival_lag(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def member_census(rows: DataFrame) -> DataFrame:
     """The top-level members and types that the two JSON columns hold, and when each was first and last seen."""
     configure(rows.sparkSession)
-    totals = {"row_count": F.sum, "first_day": F.min, "last_day": F.max}
-    combined = [total(name).alias(name) for name, total in totals.items()]
-
-    def cells(column: str) -> DataFrame:
-        return rows.select(F.lit(column), column, F.lit(1), lake_day(), lake_day()).toDF("column_name", "text", *totals)
-
-    # A camera repeats its calibration on every row, so each such text is parsed only once.
-    texts = cells("intrinsics").groupBy("column_name", "text").agg(*combined).union(cells("results"))
-    members = texts.select("*", F.explode(json_members("text")).alias("member", "value"))
-    return members.groupBy("column_name", "member", json_type("value").alias("json_type")).agg(*combined)
+    totals = [
+        F.sum("row_count").alias("row_count"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    ]
+    # A camera repeats its calibration on every row, and measurements differ mostly in their numbers.
+    # Counting equal texts first therefore leaves few to parse.
+    texts = F.create_map(F.lit("intrinsics"), "intrinsics", F.lit("results"), json_outline("results"))
+    cells = rows.select(
+        F.explode(texts).alias("column_name", "text"),
+        F.lit(1).alias("row_count"),
+        lake_day().alias("first_day"),
+        lake_day().alias("last_day"),
+    )
+    shapes = cells.groupBy("column_name", "text").agg(*totals)
+    members = shapes.select("*", F.explode(json_members("text")).alias("member", "value"))
+    return members.groupBy("column_name", "member", json_type("value").alias("json_type")).agg(*totals)
 
 
 def period_totals(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions import keys
-from lakeward.jobs.batches import BATCH_COLUMNS, batch_files, is_folder_marker, marker_folders
+from lakeward.operators.batches import BATCH_COLUMNS, batch_files, is_folder_marker, marker_folders
 from lakeward.operators.joins import join_enclosing, lookup_join
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
@@ -92,9 +92,10 @@ def orphan_folders(
         F.max("last_modified").alias("newest"),
         F.max(keys.is_data_name()).alias("has_data"),
     )
-    marked = files.where(is_folder_marker(settings)).select(keys.folder_of().alias("outer"), F.lit("marker").alias("by"))
+    marked = files.where(is_folder_marker(settings)).select(keys.folder_of(), F.lit("marker"))
     moved = runs.where(F.col("status") == "SUCCESS").select("source_prefix", F.lit("run"))
-    above = join_enclosing(folders, "folder", marked.union(moved).distinct(), "outer", how="left")
+    claims = marked.union(moved).toDF("outer", "by").distinct()
+    above = join_enclosing(folders, "folder", claims, "outer", how="left")
     judged = above.groupBy(folders.columns).agg(
         F.max(F.col("by").eqNullSafe("marker")).alias("covered"),
         F.max(F.col("by").eqNullSafe("run")).alias("ingested_before"),
@@ -144,8 +145,9 @@ def early_markers(notices: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     landing = settings.required("landing_prefix")
     created = notices.where((F.col("event_type") == "created") & keys.in_subfolder(landing) & keys.is_file())
     markers = created.where(keys.is_marker()).groupBy(keys.folder_of().alias("folder"))
+    marked = markers.agg(F.min("event_time").alias("marker_at"))
     arrivals = created.where(~keys.is_marker()).groupBy("object_key").agg(F.min("event_time").alias("arrival"))
-    below = join_enclosing(arrivals, "object_key", markers.agg(F.min("event_time").alias("marker_at")), "folder", landing)
+    below = join_enclosing(arrivals, "object_key", marked, "folder", landing)
     return (
         below.where(F.col("arrival") > F.col("marker_at"))
         .groupBy("folder", "marker_at")

@@ -12,20 +12,11 @@ from lakeward.functions.days import floor_time, local_day, micros, seconds_betwe
 from lakeward.operators.running import percentile, ranked_values, running
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.bronze_csv import data_files
+from lakeward.sources.run_history import with_target_day
 
 HOUR = timedelta(hours=1)
 
 
-def with_target_day(consolidation_runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The runs that started, with the day each one took."""
-    day = F.date_add(local_day("started_at", settings.time_zone), F.col("day_offset"))
-    return consolidation_runs.where(F.col("started_at").isNotNull()).withColumn("target_day", day)
-
-
-def successful_loads(consolidation_runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    return with_target_day(consolidation_runs, settings).where(F.col("status") == "SUCCESS")
-
-
 def consolidation_targets(runs: DataFrame, listing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per consolidation run: its day and paths, whether it slipped past midnight, and the files it could see.
 

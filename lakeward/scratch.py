@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeward.filesystem import Location, OwnFolder
+from lakeward.session import is_one_machine
 from lakeward.settings import ConfigurationError
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -26,7 +27,7 @@ def shared_root(spark: SparkSession) -> Location:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Location(spark, configured)
-    if not context.master.startswith("local"):
+    if not is_one_machine(spark):
         raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="lakeward-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -21,7 +21,7 @@ TUNING_OPTIONS = {
     # much more work than Spark's defaults assume.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
-    # The JVM never compiles a longer method, and reading many JSON fields at once would generate one.
+    # The JVM never compiles a longer method, so Spark should not generate one for a wide stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
@@ -45,14 +45,30 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare any session for the jobs. Tuning options that the session sets itself are left alone."""
     for name, value in REQUIRED_OPTIONS.items():
         spark.conf.set(name, value)
-    # By default Spark starts one task for every day folder it lists.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    for name, value in (TUNING_OPTIONS | listing).items():
+    for name, value in (TUNING_OPTIONS | _sized_options(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _sized_options(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    if is_one_machine(spark):
+        return {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            # Cut a large day early: with few cores, idle ones cost more than smaller files do.
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        }
+    # Start wide and let adaptive execution merge what turns out to be small; it cannot split an aggregation.
+    return {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+
+
 def session_options(settings: Settings = DEFAULTS) -> dict[str, str]:
     """Every Spark option that ``settings`` imply: store access, metastore and catalog."""
     options = START_OPTIONS | REQUIRED_OPTIONS

@@ -6,6 +6,7 @@ import itertools
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from lakeward.filesystem import Location, OwnFolder
 from lakeward.functions.keys import CONSOLIDATED_CSV, CONSOLIDATED_FOLDER, bronze_folder
 from lakeward.functions.records import RECORD_COLUMNS
 from lakeward.functions.sql_text import one_of
+from lakeward.scratch import stage
+from lakeward.session import side_by_side
 from lakeward.sources.object_store import ObjectStore
 
 # A day beyond this size is written as consecutive parts, each by its own task.
@@ -46,23 +49,30 @@ class DailyCsv:
         drafts = OwnFolder(self._store.state, "csv")
         in_order = self._split(records, day_bytes).sortWithinPartitions("bronze_day", "object_key", "row_no")
         in_order.select("bronze_day", *RECORD_COLUMNS).write.partitionBy("bronze_day").csv(drafts.uri, **_DIALECT)
-        keys = [key for day in sorted(day_bytes) for key in self._publish(day, drafts / f"bronze_day={day}")]
+        publications = [partial(self._publish, day, drafts / f"bronze_day={day}") for day in sorted(day_bytes)]
+        published = side_by_side(self._store.spark, *publications)
         drafts.remove()
-        return keys
+        return [key for keys in published for key in keys]
 
     def read(self, keys: Sequence[str]) -> DataFrame:
         """``(bronze_day, row_no, *record)`` from written files, numbered through all parts of a day."""
         reader = self._store.spark.read.schema(", ".join(f"{name} string" for name in RECORD_COLUMNS))
-        rows = reader.csv([(self._store.root / key).uri for key in keys], multiLine=True, **_DIALECT).select(
-            "*", F.col("_metadata.file_path").alias("part"), F.monotonically_increasing_id().alias("position")
-        )
+        files = reader.csv([(self._store.root / key).uri for key in keys], multiLine=True, **_DIALECT)
+        # One task reads a whole part, so its positions are consecutive and need no sort to become numbers.
+        part, position = F.col("_metadata.file_path"), F.monotonically_increasing_id()
+        rows = stage(files.select("*", part.alias("part"), position.alias("position")))
+
         day_text = F.regexp_extract("part", r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+/[^/]+\z", 1)
-        parts = rows.groupBy("part").count().withColumn("bronze_day", F.translate(day_text, "/", "-").cast("date"))
-        rows_before = F.sum("count").over(Window.partitionBy("bronze_day").orderBy("part")) - F.col("count")
-        numbered = rows.withColumn("in_part", F.row_number().over(Window.partitionBy("part").orderBy("position")))
-        return numbered.join(parts.withColumn("rows_before", rows_before), "part").select(
-            "bronze_day", (F.col("rows_before") + F.col("in_part")).alias("row_no"), *RECORD_COLUMNS
+        parts = rows.groupBy("part").agg(
+            F.translate(day_text, "/", "-").cast("date").alias("bronze_day"),
+            F.count("*").alias("rows"),
+            F.max("position").alias("last_position"),
         )
+        last_row_no = F.sum("rows").over(Window.partitionBy("bronze_day").orderBy("part"))
+        shifts = parts.select("part", "bronze_day", (last_row_no - F.col("last_position")).alias("shift"))
+        row_no = F.col("position") + F.col("shift")
+        # One row for each of ``keys``, which bounds the broadcast.
+        return rows.join(F.broadcast(shifts), "part").select("bronze_day", row_no.alias("row_no"), *RECORD_COLUMNS)
 
     def _split(self, records: DataFrame, day_bytes: Mapping[date, int]) -> DataFrame:
         """Keep each small day within one task and cut the large ones into consecutive ranges."""

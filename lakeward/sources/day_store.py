@@ -44,7 +44,13 @@ class DayStore(ABC):
         """All rows. Filters on the partition columns keep other days from being read."""
 
     @abstractmethod
-    def _overwrite(self, rows: DataFrame, emptied: Collection[date]) -> None: ...
+    def _overwrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
+        """Put ``rows`` in the place of the days they fall on, and nothing in the place of ``emptied``."""
+
+    def with_row_counts(self, report: DataFrame, days: Collection[date], name: str) -> DataFrame:
+        """Add the column ``name`` with the stored rows of each ``bronze_day``. Only ``days`` are read."""
+        counts = count_by_day(self.read().where(on_days(days)), "bronze_day", name)
+        return report.join(counts, "bronze_day", "left").fillna(0, name)
 
     def replace_days(self, rows: DataFrame, emptied: Collection[date] = ()) -> None:
         """Replace the days that occur in ``rows`` and clear the days in ``emptied``."""

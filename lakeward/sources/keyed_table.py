@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeward.filesystem import Location, OwnFolder
+from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.sources.commit_log import CommitLog, Entry
 
 DELETED = "_deleted"
@@ -25,7 +25,7 @@ class KeyedTable:
     def __init__(self, folder: Location, schema: str, key: Sequence[str], fold_after: int = 8):
         self.spark = folder.spark
         self._folder = folder
-        self._schema = StructType.fromDDL(f"{schema}, {DELETED} boolean")
+        self._schema = f"{schema}, {DELETED} boolean"
         self._key = list(key)
         self._fold_after = fold_after
         self._log = CommitLog(folder / "log")
@@ -36,6 +36,7 @@ class KeyedTable:
         return self._log.latest().get("position")
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self._merge(self._log.latest().get("layers", []))
 
     def upsert(self, changes: DataFrame, position: int | None = None) -> None:
@@ -52,7 +53,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame) -> str:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         layer = OwnFolder(self._folder, "layer")
-        flagged.to(self._schema).write.parquet(layer.uri)
+        flagged.to(StructType.fromDDL(self._schema)).write.parquet(layer.uri)
         self._written_here[layer.name] = layer
         return layer.name
 
@@ -64,16 +65,20 @@ class KeyedTable:
             self._written_here.pop(name).remove()
 
     def _merge(self, layers: list[str]) -> DataFrame:
+        """The base, which is the first layer, with each key's newest change laid over it."""
         rows = self._scan(*layers[:1])
         if len(layers) > 1:
-            numbered = [self._scan(layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers[1:])]
-            newest = reduce(DataFrame.unionByName, numbered)
-            if len(numbered) > 1:
-                newest = newest.groupBy(self._key).agg(F.max_by(F.struct(rows.columns), "_layer").alias("row"))
-                newest = newest.select("row.*")
-            changes = newest.select(rows.columns)
+            changes = self._newest(layers[1:])
             rows = changes.unionByName(rows.join(changes, self._key, "left_anti"))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def _newest(self, layers: list[str]) -> DataFrame:
+        if len(layers) == 1:
+            return self._scan(*layers)
+        numbered = [self._scan(layer).withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers)]
+        changes = reduce(DataFrame.unionByName, numbered)
+        newest = F.max_by(F.struct(changes.drop("_layer").columns), "_layer")
+        return changes.groupBy(self._key).agg(newest.alias("row")).select("row.*")
+
     def _scan(self, *layers: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*[(self._folder / layer).uri for layer in layers])
+        return read_parquet(self.spark, self._schema, [self._folder / layer for layer in layers])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location
 from lakeward.functions.keys import is_file
 from lakeward.functions.sql_text import one_of
+from lakeward.scratch import local_table
 
 STATE_FOLDER = "_lakeward"
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
@@ -67,21 +68,22 @@ class ObjectStore(ABC):
 
     def files(self, *prefixes: str) -> FileSet:
         """The files below the given folders, or in the whole store."""
-        found = self._list(prefixes or [""])
-        markers = self._state_table("deleted", _VERSION_SCHEMA)
-        if markers is None:
-            return found
-        relevant = markers.where(_under_any(prefixes or [""]))
-        return replace(found, rows=found.rows.join(relevant, _VERSION_COLUMNS, "left_anti"))
+        prefixes = prefixes or [""]
+        found = self._list(prefixes)
+        markers = self._delete_markers().where(_under_any(prefixes))
+        return replace(found, rows=found.rows.join(markers, _VERSION_COLUMNS, "left_anti"))
+
+    def no_files(self) -> FileSet:
+        """An empty set, for a job that has nothing to look at."""
+        return TableFiles(local_table(self.spark, [], OBJECT_SCHEMA))
 
     def delete(self, files: DataFrame) -> None:
         """Delete the versions given by ``(object_key, last_modified)``. Safe to repeat."""
-        files.select(_VERSION_COLUMNS).write.mode("append").parquet((self.state / "deleted").uri)
+        (self.state / "deleted").append_rows(files.select(_VERSION_COLUMNS))
 
     def purgeable(self) -> DataFrame:
         """The listing rows of deleted files whose bytes are still stored. A newer upload is never among them."""
-        stored, markers = self._list([""]).listing(), self._state_table("deleted", _VERSION_SCHEMA)
-        return stored.limit(0) if markers is None else stored.join(markers, _VERSION_COLUMNS, "left_semi")
+        return self._list([""]).listing().join(self._delete_markers(), _VERSION_COLUMNS, "left_semi")
 
     @abstractmethod
     def announced(self, arrivals: DataFrame) -> FileSet:
@@ -95,9 +97,8 @@ class ObjectStore(ABC):
     def _list(self, prefixes: Sequence[str]) -> FileSet:
         """The files below ``prefixes``, deleted ones included."""
 
-    def _state_table(self, name: str, schema: str) -> DataFrame | None:
-        folder = self.state / name
-        return self.spark.read.schema(schema).parquet(folder.uri) if folder.exists() else None
+    def _delete_markers(self) -> DataFrame:
+        return (self.state / "deleted").read_rows(_VERSION_SCHEMA)
 
 
 class TableFiles(FileSet):
@@ -111,7 +112,7 @@ class TableFiles(FileSet):
 
     def pieces(self, piece_bytes: int) -> DataFrame:
         # Latin-1 maps bytes to characters one to one, whatever the file's real encoding.
-        lines = F.lit(rf"(?s).{{1,{piece_bytes}}}+[^\n]*+\n?")
+        lines = F.lit(rf"(?s).{{1,{piece_bytes}}}+[^\n]*\n?")
         cut = F.regexp_extract_all(F.decode("body", "ISO-8859-1"), lines, 0)
         pieces = self.rows.select("object_key", F.posexplode(cut).alias("piece", "body"))
         return pieces.withColumn("body", F.encode("body", "ISO-8859-1")).hint("rebalance")
@@ -136,11 +137,10 @@ class TableStore(ObjectStore):
         copies = sources.select(
             F.col("new_key").alias("object_key"), "size", F.current_timestamp().alias("last_modified"), "body"
         )
-        copies.write.mode("append").parquet((self.state / "objects").uri)
+        (self.state / "objects").append_rows(copies)
 
     def _list(self, prefixes: Sequence[str]) -> FileSet:
-        added = self._state_table("objects", OBJECT_SCHEMA)
-        objects = self._objects if added is None else self._objects.unionByName(added)
+        objects = self._objects.unionByName((self.state / "objects").read_rows(OBJECT_SCHEMA))
         return TableFiles(objects.where(is_file() & _under_any(prefixes)))
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import Location
+from lakeward.filesystem import Location, read_parquet
 from lakeward.functions.days import PARTITION_COLUMNS
 from lakeward.functions.records import LAKE_SCHEMA, RECORD_COLUMNS
 from lakeward.functions.sql_text import literal
@@ -19,15 +19,16 @@ _DIGITS = {"year": 4, "month": 2, "day": 2}
 
 
 class SilverZone(DayStore):
+    """The day folders under ``folder``. ``state`` holds the journal of rewrites."""
+
     def __init__(self, folder: Location, state: Location):
         super().__init__(state)
         self.folder = folder
 
     def read(self) -> DataFrame:
         """The day folders only, so that a warehouse kept in the same folder does no harm."""
-        years = [child.uri for child in self.folder.children() if child.name.startswith("year=")]
-        reader = self.spark.read.schema(LAKE_SCHEMA)
-        return reader.option("basePath", self.folder.uri).parquet(*years) if years else reader.parquet()
+        years = [child for child in self.folder.children() if child.name.startswith("year=")]
+        return read_parquet(self.spark, LAKE_SCHEMA, years, basePath=self.folder.uri)
 
     def register(self, table: str) -> None:
         """Expose the folders, in place, as the partitioned ``table``. Call again to pick up new days."""

@@ -9,20 +9,21 @@ from lakeward.functions.keys import is_file
 from lakeward.functions.records import LAKE_SCHEMA
 from lakeward.session import configure
 from lakeward.sources.object_store import OBJECT_SCHEMA, FileSet, TableFiles
+from lakeward.sources.run_history import CONSOLIDATION_RUN_SCHEMA, INGEST_RUN_SCHEMA
 
-_RUN_TIMES = "status string, created_at timestamp_ltz, started_at timestamp_ltz, ended_at timestamp_ltz"
+NOTICE_SCHEMA = (
+    "event_id bigint, event_type string, object_key string, size bigint, "
+    "event_time timestamp_ltz, queued_at timestamp_ltz"
+)
 
 SCHEMAS = {
     "upload_objects": OBJECT_SCHEMA,
     "bronze_objects": OBJECT_SCHEMA,
     "lake_records": LAKE_SCHEMA,
     "silver_records": LAKE_SCHEMA,
-    "upload_events": (
-        "event_id bigint, event_type string, object_key string, size bigint, "
-        "event_time timestamp_ltz, queued_at timestamp_ltz"
-    ),
-    "ingest_runs": f"run_id bigint, run_key string, source_prefix string, marker_time string, {_RUN_TIMES}",
-    "consolidation_runs": f"run_id bigint, launched_by string, day_offset int, {_RUN_TIMES}",
+    "upload_events": NOTICE_SCHEMA,
+    "ingest_runs": INGEST_RUN_SCHEMA,
+    "consolidation_runs": CONSOLIDATION_RUN_SCHEMA,
 }
 
 
@@ -37,14 +38,9 @@ class Snapshot:
         return f"{self._folder}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
+        """One of ``SCHEMAS``, with its declared schema."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def spread(self, table: str) -> DataFrame:
-        """The table for work that is heavy per row: dealt over all cores if its scan would not fill them."""
-        rows = self.table(table)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
-
     def files(self, table: str, prefix: str = "") -> FileSet:
         """The files of an object table, or only those below ``prefix``."""
         return TableFiles(self.table(table).where(is_file() & F.col("object_key").startswith(prefix)))

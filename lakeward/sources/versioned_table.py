@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import Location, OwnFolder
+from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.functions.days import PARTITION_COLUMNS, lake_day
 from lakeward.functions.records import LAKE_COLUMNS, LAKE_SCHEMA
 from lakeward.functions.sql_text import one_of
@@ -33,10 +33,12 @@ class VersionedTable:
         self._written_here: dict[str, OwnFolder] = {}
 
     def append(self, rows: DataFrame) -> int:
+        """Add ``rows`` to those of the newest version."""
         current = self._versions.latest()
         return self._commit(current, "append", [*current.get("slices", []), *self._write(rows)])
 
     def replace_days(self, rows: DataFrame) -> int:
+        """Replace the days that occur in ``rows``; earlier versions keep their own."""
         current = self._versions.latest()
         written = self._write(rows)
         replaced = {_day_of(piece) for piece in written}
@@ -111,10 +113,9 @@ class VersionedTable:
         return set(self._versions.entry(version)["slices"])
 
     def _scan(self, slices: set[Slice]) -> DataFrame:
-        folders = sorted({(self._loads / f"load={_load_of(piece)}").uri for piece in slices})
-        reader = self.spark.read.schema(f"{LAKE_SCHEMA}, load string").option("basePath", self._loads.uri)
-        rows = reader.parquet(*folders).withColumn("slice", F.concat_ws("/", "load", lake_day()))
-        return rows.where(one_of("slice", slices))
+        folders = [self._loads / f"load={load}" for load in sorted(set(map(_load_of, slices)))]
+        rows = read_parquet(self.spark, f"{LAKE_SCHEMA}, load string", folders, basePath=self._loads.uri)
+        return rows.withColumn("slice", F.concat_ws("/", "load", lake_day())).where(one_of("slice", slices))
 
     def _remove(self, piece: Slice) -> bool:
         folder = self._written_here.get(_load_of(piece))

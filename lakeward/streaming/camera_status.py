@@ -13,7 +13,9 @@ from lakeward.streaming.live_table import LiveTable
 class CameraStatus(LiveTable):
     """``last_time`` ignores times after the row's own lake day, which come from clocks that run ahead."""
 
-    schema = "device string, row_count bigint, error_rows bigint, first_day date, last_day date, last_time timestamp_ltz"
+    schema = (
+        "device string, row_count bigint, error_rows bigint, first_day date, last_day date, last_time timestamp_ltz"
+    )
     key = ("device",)
 
     def updates(self, stream: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location
 from lakeward.functions import keys
 from lakeward.functions.days import floor_time, local_day, micros
-from lakeward.jobs.batches import is_folder_marker
+from lakeward.operators.batches import is_folder_marker
 from lakeward.operators.sessions import merge_sessions
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
@@ -115,7 +115,7 @@ class UploadBursts(LiveTable):
         named = keys.in_subfolder(landing) & ~F.col("object_key").startswith(f"{landing}/")
         uploads = stream.where(is_created() & keys.is_file() & named).dropDuplicates(["event_id"])
         return uploads.select(
-            keys.leading_folder("object_key", landing.count("/") + 1).alias("top_folder"),
+            keys.child_folder(landing).alias("top_folder"),
             F.col("event_time").alias("burst_start"),
             F.col("event_time").alias("burst_end"),
             F.lit(1).alias("files"),

@@ -36,8 +36,8 @@ class BatchReadiness(LiveTable):
         self._seen = KeyedTable(folder / "notices", schema, self.key)
 
     def updates(self, stream: DataFrame) -> DataFrame:
-        relevant = keys.in_subfolder(self.settings.required("landing_prefix")) & (keys.is_marker() | keys.is_data_name())
-        return stream.where(is_created() & relevant).select(
+        in_folder = keys.in_subfolder(self.settings.required("landing_prefix"))
+        return stream.where(is_created() & in_folder & (keys.is_marker() | keys.is_data_name())).select(
             "event_id",
             keys.folder_of().alias("source_prefix"),
             F.unix_micros("event_time").alias("at"),

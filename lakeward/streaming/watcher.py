@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.errors import StreamingQueryException
@@ -10,15 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions import keys
-from lakeward.jobs import log
-from lakeward.jobs.batches import batch_files, is_folder_marker
-from lakeward.jobs.moves import Mover
+from lakeward.jobs.moves import Move, Mover
 from lakeward.lakehouse import Lakehouse
+from lakeward.operators.batches import batch_files, is_folder_marker
 from lakeward.operators.joins import lookup_join
 from lakeward.operators.running import running
 from lakeward.scratch import stage
 from lakeward.streaming.runner import start_stream
 
+log = logging.getLogger(__name__)
+
+LAUNCH_SCHEMA = "run_key string, move bigint, tick bigint"
+# Markers under more top-level folders than this are looked for in one listing of the whole zone.
+NARROW_LISTING_FOLDERS = 1000
+
 
 class UploadWatcher:
     """Launches each folder's run key at most once, ever, and no more than ``folders_per_tick`` per tick.
@@ -33,6 +39,7 @@ class UploadWatcher:
         self._arrivals = arrivals
         self._earlier_runs = earlier_runs
         self._mover = Mover(lake)
+        self._state = lake.state / "watcher"
 
     def drain(self) -> None:
         """Move everything that is waiting, then stop."""
@@ -55,42 +62,71 @@ class UploadWatcher:
                 log.exception("a tick failed; restarting from the checkpoint")
                 time.sleep(self._lake.settings.poll_seconds)
 
+    def launches(self) -> DataFrame:
+        """Every ``run_key`` launched so far, with the number of its ``move`` and its ``tick`` in that backlog."""
+        return (self._state / "launches").read_rows(LAUNCH_SCHEMA).distinct()
+
     def _start(self, stream: DataFrame, poll_seconds: int | None) -> StreamingQuery:
         def on_batch(batch: DataFrame, _: int) -> None:
             self._launch(None if self._arrivals is None else batch, paced=poll_seconds is not None)
 
-        name = "clock" if self._arrivals is None else "arrivals"
-        return start_stream(stream, on_batch, self._lake.state / "watcher" / name, poll_seconds)
+        checkpoint = self._state / ("clock" if self._arrivals is None else "arrivals")
+        return start_stream(stream, on_batch, checkpoint, poll_seconds)
 
     def _launch(self, arrived: DataFrame | None, paced: bool) -> None:
         """Polling moves one tick at a time. A drain has no pauses between ticks, so they share one move."""
-        self._mover.resume()
-        files = stage(self._waiting_files(arrived))
-        if files.isEmpty():
+        if interrupted := self._mover.unfinished():
+            self._remember(interrupted)
+            self._mover.resume()
+        batches = self._batches(self._landing) if arrived is None else self._announced_batches(arrived)
+        if batches is None or (waiting := stage(self._never_launched(batches))).isEmpty():
             return
-        ticked = self._with_ticks(files)
+        ticked = self._with_ticks(waiting)
         if not paced:
-            self._mover.move(ticked, self._landing)
+            self._move(ticked)
             return
         ticked = stage(ticked)
         for tick in range(ticked.agg(F.max("tick")).first()[0] + 1):
             time.sleep(self._lake.settings.poll_seconds if tick else 0)
-            self._mover.move(ticked.where(F.col("tick") == tick), self._landing)
-
-    def _waiting_files(self, arrived: DataFrame | None) -> DataFrame:
-        """What is a batch is decided from the store and not from the arrivals, whose order is arbitrary."""
-        settings = self._lake.settings
-        files = batch_files(self._lake.store.files(self._landing).listing(), settings)
-        if arrived is not None:
-            marked = arrived.where(is_folder_marker(settings)).select(keys.folder_of().alias("source_prefix"))
-            files = lookup_join(files, marked.distinct(), "source_prefix", "left_semi")
-        launched = self._mover.history().select(keys.run_key("source_prefix").alias("run_key"))
+            self._move(ticked.where(F.col("tick") == tick))
+
+    def _batches(self, *folders: str) -> DataFrame:
+        return batch_files(self._lake.store.files(*folders).listing(), self._lake.settings)
+
+    def _announced_batches(self, arrived: DataFrame) -> DataFrame | None:
+        """The files of the batches whose marker is among ``arrived``; ``None`` if no marker is.
+
+        What is a batch is decided from the store and not from the arrivals, whose order is arbitrary.
+        Only the top-level folders that got a marker are listed, so the cost follows the arrivals.
+        """
+        markers = arrived.where(is_folder_marker(self._lake.settings))
+        top_folders = markers.select(keys.child_folder(self._landing)).distinct().take(NARROW_LISTING_FOLDERS + 1)
+        if not top_folders:
+            return None
+        listed = [self._landing] if len(top_folders) > NARROW_LISTING_FOLDERS else [row[0] for row in top_folders]
+        marked = markers.select(keys.folder_of().alias("source_prefix"))
+        return self._batches(*listed).join(marked, "source_prefix", "left_semi")
+
+    def _never_launched(self, files: DataFrame) -> DataFrame:
+        launched = (self._state / "launches").read_rows(LAUNCH_SCHEMA).select("run_key")
         if self._earlier_runs is not None:
             launched = launched.union(self._earlier_runs.select("run_key"))
         keyed = files.withColumn("run_key", keys.run_key("source_prefix"))
         return lookup_join(keyed, launched.distinct(), "run_key", "left_anti")
 
     def _with_ticks(self, files: DataFrame) -> DataFrame:
+        """Number the folders in key order and cut them into ticks."""
         folders = running(files.select("source_prefix").distinct(), [], ["source_prefix"], {"place": ("sum", F.lit(1))})
         tick = F.floor((F.col("place") - 1) / self._lake.settings.folders_per_tick)
         return lookup_join(files, folders.select("source_prefix", tick.alias("tick")), "source_prefix")
+
+    def _move(self, files: DataFrame) -> None:
+        move = self._mover.begin(files, self._landing)
+        self._remember(move)
+        self._mover.carry_out(move)
+
+    def _remember(self, move: Move) -> None:
+        """Run keys are stored once their move is journaled, so a remembered folder is sure to be moved."""
+        number = F.lit(move.entry["number"]).cast("long")
+        launches = move.files.select(keys.run_key("source_prefix").alias("run_key"), number.alias("move"), "tick")
+        (self._state / "launches").append_rows(launches.distinct())

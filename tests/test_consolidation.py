@@ -6,12 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeward.jobs.bronze_load import bad_files
+from lakeward.jobs.catch_up import consolidate_late_days
 from lakeward.jobs.consolidation import (
     NoDataError,
     add_column,
     backfill,
     consolidate_day,
-    consolidate_late_days,
     consolidate_strict,
     upload_to_lake,
 )

@@ -8,7 +8,7 @@ import pytest
 
 from lakeward.functions.csv_text import MISSING_TOKENS
 from lakeward.functions.records import RECORD_COLUMNS
-from lakeward.jobs.bronze_load import BronzeLoad, bronze_files
+from lakeward.jobs.bronze_load import BronzeLoad
 from lakeward.sources.bronze_csv import BronzeCsv, files_of
 from lakeward.sources.daily_csv import DailyCsv
 from tests.awkward import CSV_BODIES
@@ -92,7 +92,7 @@ def test_a_day_is_one_ordered_file_with_a_fixed_name(new_lake):
             "data/2025/03/02/a/data.csv": HEADER,
         }
     )
-    load = BronzeLoad(lake, bronze_files(lake))
+    load = BronzeLoad(lake, lake.bronze_files())
     load.write_csv(load.days)
     load.write_csv(load.days)
     root = Path(lake.store.root.uri)
@@ -106,7 +106,7 @@ def test_a_day_is_one_ordered_file_with_a_fixed_name(new_lake):
 def test_any_values_read_back_unchanged_and_in_order(new_lake, part_bytes):
     files = scrambled_files(600)
     lake = new_lake(files | {"data/2025/03/02/a/data.csv": csv_of("small")})
-    load = BronzeLoad(lake, bronze_files(lake))
+    load = BronzeLoad(lake, lake.bronze_files())
     daily = DailyCsv(lake.store, "data/", part_bytes)
     keys = daily.write(load.records(load.days), {day: found.text_bytes for day, found in load.days.items()})
 
@@ -118,7 +118,7 @@ def test_any_values_read_back_unchanged_and_in_order(new_lake, part_bytes):
 
 def test_parts_that_a_shrunken_day_no_longer_needs_hold_no_records(new_lake):
     lake = new_lake({"data/2025/03/01/a/data.csv": csv_of(*map(str, range(100)))})
-    load = BronzeLoad(lake, bronze_files(lake))
+    load = BronzeLoad(lake, lake.bronze_files())
     parts = DailyCsv(lake.store, "data/", 300).write(load.records(load.days), {march(1): 900})
     load.write_csv(load.days)
     assert len(parts) == 3
