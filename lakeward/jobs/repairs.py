@@ -97,18 +97,19 @@ def _fragmented(days: dict[date, tuple[int, int]], target_bytes: int) -> dict[da
 
 
 def _into_files(wanted: dict[date, int], rows: DataFrame) -> DataFrame:
-    """Give every wanted file a task of its own, and deal each day's rows evenly to its tasks.
+    """Deal each day's rows evenly to as many different tasks as it should have files.
 
     Rows are dealt by their position in the stored input, so even identical ones spread out.
     """
-    first_tasks = itertools.accumulate(wanted.values(), initial=0)
-    days = zip(wanted, wanted.values(), first_tasks, strict=False)
+    spark = rows.sparkSession
+    days = zip(wanted, wanted.values(), itertools.accumulate(wanted.values(), initial=0), strict=False)
     # One row per day, so the calendar bounds the broadcast.
-    tasks = F.broadcast(local_table(rows.sparkSession, days, "lake_day date, files int, first_task int"))
-    numbered = rows.withColumns({"lake_day": lake_day(), "position": F.monotonically_increasing_id()})
-    task = F.col("first_task") + F.pmod(F.xxhash64("position"), F.col("files"))
-    dealt = numbered.join(tasks, "lake_day").repartitionById(sum(wanted.values()), task.cast("int"))
-    return dealt.select(rows.columns)
+    layout = F.broadcast(local_table(spark, days, "lake_day date, files int, first_file int"))
+    placed = rows.withColumns({"lake_day": lake_day(), "position": F.monotonically_increasing_id()})
+    file_number = F.col("first_file") + F.pmod(F.xxhash64("position"), F.col("files"))
+    # Days of a single file may be tiny, so they share tasks.
+    tasks = sum(wanted.values()) - len(wanted) + min(len(wanted), spark.sparkContext.defaultParallelism)
+    return placed.join(layout, "lake_day").repartitionById(tasks, file_number.cast("int")).select(rows.columns)
 
 
 def expire_versions(table: VersionedTable, keep: int) -> DataFrame:

@@ -20,10 +20,16 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    return with_parts((_FOLDER / f"{name}.sql").read_text("utf-8"))
+    """The result of the query ``name``."""
+    return _with_parts((_FOLDER / f"{name}.sql").read_text("utf-8"))
 
 
-def with_parts(text: str) -> str:
+def part(name: str) -> str:
+    """One part on its own, to check what is certain about a query that may answer in several ways."""
+    return _with_parts(f"-- uses: {name}\nSELECT * FROM {name}")
+
+
+def _with_parts(text: str) -> str:
     """``text`` as one self-contained statement."""
     parts: dict[str, str] = {}
 
@@ -31,10 +37,10 @@ def with_parts(text: str) -> str:
         for use in (use for line in _USES.findall(using) for use in line.split(", ")):
             name, _, replacement = use.partition("=")
             if name not in parts:
-                part = (_FOLDER / "parts" / f"{replacement or name}.sql").read_text("utf-8")
-                gather(part)
-                parts[name] = part
+                body = (_FOLDER / "parts" / f"{replacement or name}.sql").read_text("utf-8")
+                gather(body)
+                parts[name] = body
 
     gather(text)
-    prelude = ",\n".join(f"{name} AS (\n{part})" for name, part in parts.items())
+    prelude = ",\n".join(f"{name} AS (\n{body})" for name, body in parts.items())
     return f"WITH {prelude}\nSELECT * FROM (\n{text}\n)" if parts else text

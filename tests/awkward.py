@@ -124,7 +124,17 @@ FOLDERS = [
     "tmp/uploads/a/",
     "",
 ]
-NAMES = ["intrinsics.json", "INTRINSICS.JSON", "data.csv", "Data.CSV", "olddata.csv", "intrinsics.json.tmp", "_ok", "b", ""]
+NAMES = [
+    "intrinsics.json",
+    "INTRINSICS.JSON",
+    "data.csv",
+    "Data.CSV",
+    "olddata.csv",
+    "intrinsics.json.tmp",
+    "_ok",
+    "b",
+    "",
+]
 EDGES = ["2025-03-28T22:59:59.999999", "2025-03-28T23:00:00", "2025-03-30T01:00:00", "2025-03-30T21:59:00"]
 EDGES += ["2025-03-30T21:59:00.000001", "2025-03-30T22:00:00", "2025-04-06T00:00:00"]
 STATUSES = ["SUCCESS", "SUCCESS", "FAILURE", "FAILURE", "QUEUED", "success"]
@@ -208,7 +218,8 @@ def _bronze(random: Random, records: list[tuple], uploads: dict) -> dict:
 def _notices(random: Random) -> list[tuple]:
     notices = []
     for event_id in range(900):
-        time = utc("2025-03-28T22:00:00") + timedelta(minutes=5 * random.randrange(30), microseconds=random.randrange(2))
+        delay = timedelta(minutes=5 * random.randrange(30), microseconds=random.randrange(2))
+        time = utc("2025-03-28T22:00:00") + delay
         key = random.choice(FOLDERS) + random.choice(NAMES)
         notices.append(
             (

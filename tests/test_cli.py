@@ -2,10 +2,12 @@
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from lakeward.cli import main
-from tests.builders import HEADER, write_files
+from lakeward.cli.reports import REPORTS, Inputs
+from tests.builders import HEADER, NOON, arrow_table, write_files
 
 ROW = '1,1741600000,"{""device"":""cam-1""}","{""value"":2.5}"\n'
 
@@ -13,7 +15,7 @@ ROW = '1,1741600000,"{""device"":""cam-1""}","{""value"":2.5}"\n'
 @pytest.fixture
 def run(spark, tmp_path, capsys):
     write_files(tmp_path / "store", {"uploads/a/intrinsics.json": "{}", "uploads/a/data.csv": HEADER + ROW})
-    shared = ["--root", f"{tmp_path}/store", "--warehouse", f"{tmp_path}/tables", "--database", f"d{uuid.uuid4().hex}"]
+    shared = ["--root", f"{tmp_path}/store", "--database", f"d{uuid.uuid4().hex}"]
 
     def command(*arguments: str, exit_code: int = 0) -> str:
         assert main([*shared, *arguments]) == exit_code
@@ -55,6 +57,34 @@ def test_the_other_ways_to_load(run):
     assert "data.csv" not in run("bad-files")
 
 
+def test_a_run_history_drives_retries_reports_and_tests(run, tmp_path):
+    failed_move = (7, None, "uploads/a/", NOON.isoformat(), "FAILURE", NOON, NOON, NOON)
+    pq.write_table(arrow_table("ingest_runs", [failed_move]), moves := f"{tmp_path}/moves.parquet")
+    load = (1, "manual", 0, "SUCCESS", NOON, NOON, NOON)
+    pq.write_table(arrow_table("consolidation_runs", [load]), loads := f"{tmp_path}/loads.parquet")
+
+    assert "|moved" in run("retry", moves)
+    run("add-column", "operator")
+    assert "day_has_run ok 0" in run("test", loads)
+    run("--save", f"{tmp_path}/report", "report", "double-loads", "--runs", loads)
+    (day,) = pq.read_table(tmp_path / "report").to_pylist()
+    assert (day["lake_day"], day["row_count"], day["successful_runs"]) == (NOON.date(), 1, 1)
+    assert list((tmp_path / "store/warehouse").rglob("day=10/*.parquet"))
+
+
+def test_following_notices_picks_up_where_it_stopped(run, tmp_path):
+    (inbox := tmp_path / "notices").mkdir()
+    for number, change in enumerate(["created", "removed"]):
+        notice = (number, change, "uploads/b/data.csv", 5, NOON, NOON)
+        pq.write_table(arrow_table("upload_events", [notice]), inbox / f"{number}.parquet")
+        assert ("uploads/b/data.csv" in run("follow", "inventory", str(inbox), "--drain")) == (change == "created")
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_copes_with_an_empty_lake(new_lake, name):
+    assert REPORTS[name](Inputs(new_lake())).count() == (28 if name == "forecast" else 0)
+
+
 def test_expected_failures_end_with_an_exit_code(run):
     run("consolidate", "--run-time", "2025-01-01T12:00Z", exit_code=1)
     run("--landing-prefix", "", "ingest", exit_code=1)

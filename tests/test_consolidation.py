@@ -111,6 +111,12 @@ def test_only_a_day_with_a_late_file_is_loaded_again(new_lake, tmp_path):
     assert files_under(tmp_path / "warehouse", "day=1/*.parquet") == untouched != []
 
 
+def test_a_skipped_day_is_reported_even_if_its_first_file_is_unreadable(new_lake):
+    lake = new_lake({"data/2025/03/01/a/data.csv": b"", "data/2025/03/01/b/data.csv": csv_of("1")})
+    consolidate_day(lake, EVENING)
+    assert bag(consolidate_late_days(lake).select("action", "rows_before", "rows_after")) == bag([("skip", 1, 1)])
+
+
 def test_the_whole_flow_on_real_files_loads_only_the_days_it_touched(new_lake):
     uploads = {"uploads/_new/intrinsics.json": (b"", EVENING), "uploads/_new/data.csv": csv_of("9")}
     lake = new_lake(BRONZE | uploads, on_disk=True)

@@ -42,10 +42,8 @@ def read_by_character(body: bytes) -> tuple[str, list[list[str]]]:
 def expected_records(key: str, body: bytes) -> list[tuple]:
     header, *rows = read_by_character(body)[1] or [[]]
     named = [dict(reversed(list(zip(header, row, strict=False)))) for row in rows]
-    return [
-        (key, row_no, march(1), *[None if cells.get(name, "") in MISSING_TOKENS else cells[name] for name in RECORD_COLUMNS])
-        for row_no, cells in enumerate(named, 1)
-    ]
+    filled = [{name: cell for name, cell in cells.items() if cell not in MISSING_TOKENS} for cells in named]
+    return [(key, row_no, march(1), *map(cells.get, RECORD_COLUMNS)) for row_no, cells in enumerate(filled, 1)]
 
 
 def scrambled_files(count: int) -> dict[str, bytes]:

@@ -17,22 +17,6 @@ from lakeward.sources.snapshot import Snapshot
 from tests.builders import lake_rows, march, record, utc
 from tests.comparison import assert_same_table, expected_table
 
-MEASURED_MOVES = """
-WITH moves AS (
-    SELECT run_id, created_at, source_prefix, started_at, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds
-    FROM ingest_runs
-    WHERE status = 'SUCCESS' AND ends_with(source_prefix, '/') AND ended_at >= started_at
-), sizes AS (
-    SELECT run_id, object_key, max(size) AS size
-    FROM moves JOIN upload_events ON starts_with(object_key, source_prefix) AND event_time <= started_at
-    WHERE event_type = 'created' AND NOT ends_with(object_key, '/')
-    GROUP BY ALL
-)
-SELECT run_id, count(object_key) AS files, coalesce(sum(size), 0)::BIGINT AS bytes, seconds AS actual_seconds, created_at
-FROM moves LEFT JOIN sizes USING (run_id)
-GROUP BY ALL
-"""
-
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
 def snapshot(request) -> str:
@@ -41,7 +25,7 @@ def snapshot(request) -> str:
 
 @pytest.fixture(scope="module")
 def typed(snapshot) -> list[dict]:
-    return expected_table(sql.with_parts("-- uses: typed_rows\nSELECT * FROM typed_rows"), snapshot).to_pylist()
+    return expected_table(sql.part("typed_rows"), snapshot).to_pylist()
 
 
 def test_distinct_ids_are_within_five_percent(spark, snapshot, typed):
@@ -99,8 +83,7 @@ def test_a_key_at_the_threshold_is_found_among_many_rare_ones(spark):
 def test_screening_never_calls_a_loaded_id_new(spark, snapshot, typed):
     loaded = {row["record_id"] for row in typed}
     result = analytics.approx_already_loaded(spark, snapshot).toArrow()
-    counts = "SELECT record_id, count(*) AS silver_rows FROM silver_records WHERE record_id IS NOT NULL GROUP BY ALL"
-    assert_same_table(result.drop("maybe_loaded"), expected_table(counts, snapshot))
+    assert_same_table(result.drop("maybe_loaded"), expected_table(sql.part("silver_rows_per_id"), snapshot))
     answers = Counter((row["record_id"] in loaded, row["maybe_loaded"]) for row in result.to_pylist())
     assert answers[True, False] == 0
     assert answers[False, True] <= 0.02 * (answers[False, True] + answers[False, False]) + 5
@@ -129,7 +112,7 @@ def test_camera_types_are_as_tight_as_the_best_of_many_restarts(spark, snapshot,
 
 
 def test_move_durations_on_held_out_runs(spark, snapshot):
-    moves = expected_table(MEASURED_MOVES, snapshot)
+    moves = expected_table(sql.part("measured_moves"), snapshot)
     held_out = np.array([created >= utc("2025-03-26") for created in moves["created_at"].to_pylist()])
     result = analytics.ingest_duration_model(spark, snapshot).toArrow()
     assert_same_table(result.drop("predicted_seconds"), moves.filter(held_out).drop("created_at"))
@@ -145,8 +128,7 @@ def test_move_durations_on_held_out_runs(spark, snapshot):
 
 def test_the_forecast_beats_weekday_medians_without_seeing_the_future(spark, sample):
     first = date(2025, 2, 5)
-    counts = "SELECT make_date(year, month, day) AS d, count(*) AS n FROM (SELECT DISTINCT * FROM lake_records) GROUP BY 1"
-    volumes = {row["d"]: row["n"] for row in expected_table(counts, sample).to_pylist()}
+    volumes = {row["lake_day"]: row["volume"] for row in expected_table(sql.part("day_volumes"), sample).to_pylist()}
     result = sorted(analytics.daily_volume_forecast(spark, sample).collect())
     assert [row[:2] for row in result] == [(day, volumes.get(day)) for day in (first + timedelta(n) for n in range(28))]
 

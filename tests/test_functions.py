@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.functions import days, keys
-from lakeward.functions.json_fields import is_json_object
+from lakeward.functions.json_fields import is_json_object, json_outline
 from lakeward.functions.records import FIELDS, fingerprint, with_fields
 from lakeward.functions.sql_text import one_of
 from lakeward.scratch import local_table, stage
@@ -29,7 +29,7 @@ def strict_object(text):
     return parsed if isinstance(parsed, dict) else None
 
 
-def test_json_fields_agree_with_a_strict_parser_on_damaged_text(spark):
+def damaged_texts():
     # Deliberately corrupted text, made up for the test.
     random, texts = Random(3), set(JSON_TEXTS)
     whole = [text for text in JSON_TEXTS if text] + ['{"status":"ok","value":-1.5e3,"points":[[1,2],[3,4]]}'] * 20
@@ -39,6 +39,11 @@ def test_json_fields_agree_with_a_strict_parser_on_damaged_text(spark):
             at = random.randrange(len(text) + 1)
             text = text[:at] + random.choice(["", *'{}[]",: \n\t\\0e.-+x']) + text[at + random.randrange(2) :]
         texts.add(text)
+    return texts
+
+
+def test_json_fields_agree_with_a_strict_parser_on_damaged_text(spark):
+    texts = damaged_texts()
 
     def expected(text):
         members = strict_object(text)
@@ -56,6 +61,18 @@ def test_json_fields_agree_with_a_strict_parser_on_damaged_text(spark):
     assert bag(parsed) == bag(map(expected, texts))
 
 
+def test_an_outline_keeps_the_members_and_their_types(spark):
+    def types(text):
+        members = strict_object(text)
+        return members and {name: type(value) for name, value in members.items()}
+
+    alike = ['{"a":-1.5,"b":":[1] \\":2","c":[[1, 2]]}', '{"a": 7,"b":":[3] \\":4","c":[5]}']
+    rows = stage(local_table(spark, [(text,) for text in [*damaged_texts(), *alike]], "text string"))
+    outlines = dict(rows.select("text", json_outline("text")).collect())
+    assert [text for text, outline in outlines.items() if types(text) != types(outline)] == []
+    assert outlines[alike[0]] == outlines[alike[1]]
+
+
 def test_a_filter_on_fields_does_not_read_the_json_again(spark):
     rows = stage(local_table(spark, [("{}", "{}")], "intrinsics string, results string"))
     parsed = with_fields(rows, *FIELDS)

@@ -41,17 +41,6 @@ MOVED = STAYING | {
     "data/2025/03/31/50% [b]=é_UID/data.csv": b"rows",
 }
 
-MOVED_FILES = """-- uses: batch_files
-SELECT object_key AS old_key, source_prefix, relative_key, bronze_day,
-    strftime(bronze_day, 'data/%Y/%m/%d/') || batch_name || '_' AS dest_stem, size, sha256(body) AS sha256
-FROM batch_files"""
-
-NEW_BATCHES = """-- uses: batch_files
-SELECT source_prefix, 'ingest_' || source_prefix AS run_key, marker_time, bronze_day,
-    count(*) AS files, sum(size)::BIGINT AS bytes
-FROM batch_files b ANTI JOIN ingest_runs r ON r.run_key = 'ingest_' || b.source_prefix
-GROUP BY ALL"""
-
 both_stores = pytest.mark.parametrize("on_disk", [False, True])
 both_snapshots = pytest.mark.parametrize("snapshot", ["sample", "awkward"])
 
@@ -66,7 +55,7 @@ def assert_all_moved(lake: Lakehouse) -> None:
 def test_every_file_of_every_batch_arrives_unchanged(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
     moved = ingest_uploads(spark, folder).toArrow()
-    assert_same_table(moved.drop("new_key"), expected_table(sql.with_parts(MOVED_FILES), folder))
+    assert_same_table(moved.drop("new_key"), expected_table(sql.part("moved_files"), folder))
     destinations = set()
     for row in moved.to_pylist():
         pattern = f"({re.escape(row['dest_stem'])}[0-9a-f]{{6}})/{re.escape(row['relative_key'])}"
@@ -78,7 +67,7 @@ def test_every_file_of_every_batch_arrives_unchanged(spark, request, snapshot):
 def test_the_watcher_moves_the_batches_that_were_never_launched(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
     moved = ingest_uploads_stream(spark, folder).toArrow()
-    assert_same_table(moved.drop("dest_prefix"), expected_table(sql.with_parts(NEW_BATCHES), folder))
+    assert_same_table(moved.drop("dest_prefix"), expected_table(sql.part("new_batches"), folder))
     assert len(moved["dest_prefix"].unique()) == moved.num_rows > 0
 
 
@@ -146,7 +135,8 @@ def test_an_existing_bronze_folder_is_never_reused(new_lake, tmp_path):
 
 
 def test_prefixes_are_settings(new_lake):
-    lake = new_lake({"in/box/a/intrinsics.json": b"", "in/box/intrinsics.json": b""}, landing_prefix="in/box", bronze_prefix="x/y")
+    files = {"in/box/a/intrinsics.json": b"", "in/box/intrinsics.json": b""}
+    lake = new_lake(files, landing_prefix="in/box", bronze_prefix="x/y")
     ingest(lake)
     assert [key[:-22] for key in stored(lake, "x/")] == ["x/y/2025/03/10/a_"]
 
@@ -193,6 +183,27 @@ def test_the_watcher_launches_a_folder_only_once_but_a_manual_run_takes_it_again
     assert ingest(lake).days == [march(11)]
 
 
+def test_only_the_folders_that_got_a_marker_are_listed(new_lake, folder, monkeypatch):
+    lake = new_lake(UPLOADS)
+    real, listed = lake.store.files, []
+    monkeypatch.setattr(lake.store, "files", lambda *folders: listed.append(folders) or real(*folders))
+    UploadWatcher(lake, announce(lake, folder, "uploads/a-b/data.csv")).drain()
+    assert listed == []
+    UploadWatcher(lake, announce(lake, folder, "uploads/a/intrinsics.json")).drain()
+    assert listed[0] == ("uploads/a/",)
+
+
+def test_a_drain_launches_in_ticks_and_remembers_them_across_a_stop(new_lake, monkeypatch):
+    lake = new_lake({f"uploads/{n}/intrinsics.json": b"" for n in range(5)}, folders_per_tick=2)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(UploadWatcher, "_remember", stop)
+        UploadWatcher(lake).drain()
+    UploadWatcher(lake).drain()
+    launches = UploadWatcher(lake).launches().select("run_key", "tick")
+    assert bag(launches) == bag((f"ingest_uploads/{n}/", n // 2) for n in range(5))
+    assert not stored(lake, "uploads/")
+
+
 def test_polling_moves_no_more_folders_per_tick_than_allowed(new_lake, monkeypatch):
     lake = new_lake({f"uploads/{n}/intrinsics.json": b"" for n in range(5)}, folders_per_tick=2, poll_seconds=1)
     real, ticks = lake.store.delete, []

@@ -19,22 +19,6 @@ from lakeward.sources.snapshot import SCHEMAS, Snapshot
 from tests.builders import NOON, bag, fill_table, lake_rows, march, record, write_files
 from tests.comparison import assert_same_table, expected_table
 
-STANDARD_COUNTS = """-- uses: typed_rows
-WITH days AS (
-    SELECT device, lake_day, last(fx ORDER BY record_time NULLS FIRST, fx) AS fx
-    FROM typed_rows WHERE device IS NOT NULL AND fx IS NOT NULL GROUP BY ALL
-), versions AS (
-    SELECT 1 FROM days QUALIFY fx IS DISTINCT FROM lag(fx) OVER (PARTITION BY device ORDER BY lake_day)
-), doubled AS (
-    SELECT 1 FROM lake_rows GROUP BY lake_day
-    HAVING count(*) >= 2 * count(DISTINCT [record_id, "timestamp", intrinsics, results])
-)
-SELECT
-    (SELECT count(*) FROM doubled) AS day_is_not_doubled,
-    (SELECT count(*) - count(record_id) FROM lake_rows) AS record_id_is_present,
-    (SELECT count(*) FROM versions) AS focal_lengths
-"""
-
 
 def test_a_view_stores_nothing_and_shows_later_loads(spark, new_lake):
     lake = new_lake()
@@ -103,7 +87,7 @@ def test_the_standard_project(spark, request, snapshot):
     steps = models_build(spark, folder).collect()
     assert {row.status for row in steps if row.kind != "test"} == {"ok"}
     counts = {row.name: row.row_count for row in steps if row.kind != "view"}
-    assert [counts] == expected_table(sql.with_parts(STANDARD_COUNTS), folder).to_pylist()
+    assert [counts] == expected_table(sql.part("standard_project_counts"), folder).to_pylist()
 
 
 def test_data_tests_give_an_overall_verdict(spark):
@@ -118,7 +102,8 @@ def test_a_history_built_day_by_day_equals_one_built_at_once(spark, awkward, fol
     for day in distinct_days(rows, "lake_day"):
         History(folder).merge(rows.where(F.col("lake_day") == day))
     History(folder).merge(rows)
-    assert_same_table(History(folder).read().toArrow(), expected_table(sql.statement("model_snapshot_history"), awkward))
+    at_once = expected_table(sql.statement("model_snapshot_history"), awkward)
+    assert_same_table(History(folder).read().toArrow(), at_once)
 
 
 def test_merging_and_refreshing_twice_changes_nothing(spark, awkward, folder):

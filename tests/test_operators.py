@@ -110,7 +110,7 @@ def test_components_of_long_chains_stars_and_a_random_graph(spark):
 
 
 def test_a_bloom_filter_misses_nothing_and_rarely_errs(spark):
-    ids = spark.range(200_000).select(F.format_string("%011d", "id").alias("key"), (F.col("id") % 2 == 0).alias("known"))
+    ids = spark.range(200_000).selectExpr("format_string('%011d', id) AS key", "id % 2 = 0 AS known")
     bloom = stage(build_filter(ids.where("known").select("key")))
     rates = dict(probe_filter(ids, "key", bloom, "hit").groupBy("known").agg(F.avg(F.col("hit").cast("int"))).collect())
     assert rates[True] == 1 and rates[False] < 0.01

@@ -52,12 +52,17 @@ def stop_after(patch, owner, method: str, when=lambda *_: True) -> None:
         (CameraStatus, "lake_records", "stream_device_status"),
     ],
 )
-def test_shuffled_parts_with_stops_after_storing(spark, awkward, tmp_path, folder, monkeypatch, live_table, source, query):
+def test_shuffled_parts_with_stops_after_storing(
+    spark, awkward, tmp_path, folder, monkeypatch, live_table, source, query
+):
+    def is_time_to_stop(table, *_):
+        """First stop after whatever is stored first, then after the result itself."""
+        return part == 0 or table.position() == part
+
     for part, stream in enumerate(deliveries(spark, awkward, source, tmp_path)):
         if part < 2:
-            # First stop after whatever is stored first, then after the result itself.
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                stop_after(patch, KeyedTable, "upsert", lambda table, *_, part=part: not part or table.position() == part)
+                stop_after(patch, KeyedTable, "upsert", is_time_to_stop)
                 live_table(folder).drain(stream)
         result = live_table(folder).drain(stream)
     assert_same_table(result.toArrow(), expected_table(sql.statement(query), awkward))
