@@ -10,13 +10,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from lakeward.cli.reports import REPORTS, Inputs
+from lakeward.filesystem import Location
 from lakeward.jobs import catch_up, consolidation, ingest, quarantine, repairs, retention, silver_loads, typed_load
 from lakeward.jobs.bronze_load import bad_files
 from lakeward.lakehouse import Lakehouse
 from lakeward.models.data_tests import check_lake
 from lakeward.models.project import STANDARD_PROJECT, Project, run_sql
 from lakeward.reports.landing import pending_batches
-from lakeward.sources.snapshot import NOTICE_SCHEMA
+from lakeward.sources.notices import NOTICE_SCHEMA
 from lakeward.streaming.notices import HourlyRates, MarkedFolders, ObjectInventory, UploadBursts
 from lakeward.streaming.readiness import BatchReadiness
 from lakeward.streaming.watcher import UploadWatcher
@@ -237,6 +238,6 @@ def _sql(lake: Lakehouse, options: Namespace) -> DataFrame:
 def _follow(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Keep a live table of the landing zone current from the store's change notices."""
     table = _LIVE_TABLES[options.name](lake.state / "live" / options.name, lake.settings)
-    notices = lake.spark.readStream.schema(NOTICE_SCHEMA).option("maxFileAge", "36500d").parquet(options.notices)
+    notices = Location(lake.spark, options.notices).stream_rows(NOTICE_SCHEMA)
     table.start(notices, None if options.drain else lake.settings.poll_seconds).awaitTermination()
     return table.read()

@@ -11,7 +11,18 @@ from lakeward.filesystem import Location, read_parquet
 from lakeward.functions.days import target_day
 from lakeward.lakehouse import Lakehouse
 from lakeward.learning.daily_volume import forecast_volume
-from lakeward.reports import bronze, cameras, csv_quality, lake, landing, runs, sketches, storage
+from lakeward.reports import (
+    bronze,
+    cameras,
+    csv_quality,
+    lake,
+    landing,
+    reconciliation,
+    runs,
+    sketches,
+    stalled,
+    storage,
+)
 from lakeward.sources.bronze_csv import BronzeCsv
 from lakeward.sources.object_store import FileSet
 from lakeward.sources.run_history import CONSOLIDATION_RUN_SCHEMA, INGEST_RUN_SCHEMA
@@ -66,6 +77,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "orphans": lambda of: landing.orphan_folders(
         of.landing().listing(), of.ingest_runs(), datetime.now(UTC), of.settings
     ),
+    "stuck": lambda of: stalled.spent_run_keys(of.landing().listing(), of.ingest_runs(), of.settings),
     "half-moved": lambda of: landing.half_moved_batches(of.landing(), of.bronze(), of.settings),
     "day-manifest": lambda of: storage.day_manifest(of.bronze().listing(), of.settings),
     "late-files": lambda of: storage.late_files(of.bronze().listing(), of.settings),
@@ -75,7 +87,8 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "bronze-folders": lambda of: bronze.batch_audit(of.bronze(), of.settings),
     "duplicate-files": lambda of: bronze.duplicate_files(of.bronze(), of.settings),
     "resends": lambda of: bronze.overlapping_files(of.bronze(), of.settings),
-    "reconcile": lambda of: bronze.reconcile(of.bronze(), of.rows(), of.settings),
+    "bronze-vs-table": lambda of: reconciliation.with_bronze(of.bronze(), of.rows(), of.settings),
+    "silver-vs-table": lambda of: reconciliation.with_silver(of.silver(), of.rows()),
     "lineage": lambda of: bronze.lineage(of.bronze(), of.rows(), of.settings),
     "missing-days": lambda of: lake.missing_days(
         of.rows(), of.consolidation_runs(), of.silver(), of.bronze().listing(), of.day(-1), of.settings

@@ -1,62 +1,55 @@
 """Strict, typed access to JSON held in text columns.
 
-``from_json`` and ``get_json_object`` accept trailing text and cannot tell a quoted number from a
-bare one. Here a cell counts only if all of it is one strict JSON object, and a member only if it
-has the type that was asked for. Of a repeated member the last one counts.
-
-Nearly all cells are *plain*: one line, one level of members, and the wanted members of the wanted
-type and without escapes. A single pattern proves that of a text and cuts all wanted members out of
-it in the same pass, which is cheaper than strict parsing. Any other text is parsed into a variant.
-The expressions are SQL, so that jobs and stored views share them.
+A cell counts only if all of it is one strict JSON object, and a member only if it has the type that
+was asked for. Of a repeated member the last one counts.
+
+``from_json`` is quick but lenient in two ways: it ignores text after the object, and it turns a
+value of any type into a string. Cheap checks rule both out for nearly all cells, and only the others
+are parsed into a variant. The expressions are SQL, so that jobs and stored views share them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _list_of(item: str) -> str:
-    return rf"\[{item}(?:, ?+{item})*+\]"
-
-
-_CHARACTERS = r'[^"\\\x00-\x1f]*'
-_ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
-# Short enough to be finite as a double.
-_NUMBER = r"-?+(?!0\d)\d{1,99}+(?:\.\d+)?+"
-_VECTOR = _list_of(_NUMBER)
-_ANY_VALUE = rf'{_NUMBER}|"{_CHARACTERS}(?:{_ESCAPE}{_CHARACTERS})*+"|{_VECTOR}|{_list_of(_VECTOR)}|null|true|false'
-_IN_BRACES = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
-
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_unread')"
+# A failed parse is slow, so text that is cut off or single-quoted is turned away before it.
+_LOOKS_LIKE_OBJECT = r'(?s)\A[ \t\r\n]*\{[ \t\r\n]*(?:".*)?\}[ \t\r\n]*\z'
 _TYPE_NAMES = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
 
 
 class Reading(NamedTuple):
-    """How a member is read: its pattern in a plain text, and SQL that converts that text or a variant ``{0}``."""
+    """How a member of one JSON type is read. In each piece of SQL, ``{0}`` stands for its value."""
 
-    pattern: str
-    from_text: str
+    quick_type: str
+    from_quick: str
     from_variant: str
+    # When the value that ``from_json`` gave cannot have been of another JSON type.
+    is_certain: str = "true"
 
 
 STRING = Reading(
-    f'"{_CHARACTERS}"',
-    """btrim({0}, '"')""",
-    "if(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)",
+    quick_type="STRING",
+    from_quick="{0}",
+    from_variant="if(schema_of_variant({0}) = 'STRING', CAST({0} AS STRING), NULL)",
+    is_certain="({0} IS NULL OR {0} NOT IN ('true', 'false') AND NOT contains('-0123456789[{{\"', left({0}, 1)))",
 )
 NUMBER = Reading(
-    _NUMBER,
-    "CAST({0} AS DOUBLE)",
-    """if(schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') AND abs(try_cast({0} AS DOUBLE)) < double('Infinity'),
+    quick_type="DOUBLE",
+    from_quick="{0}",
+    from_variant="""if(
+        schema_of_variant({0}) NOT IN ('STRING', 'BOOLEAN') AND abs(try_cast({0} AS DOUBLE)) < double('Infinity'),
         try_cast({0} AS DOUBLE), NULL)""",
+    is_certain="({0} IS NULL OR abs({0}) < double('Infinity'))",
 )
 ARRAY_LENGTH = Reading(
-    f"{_VECTOR}|{_list_of(_VECTOR)}",
-    "json_array_length({0})",
-    "array_size(try_cast({0} AS ARRAY<VARIANT>))",
+    quick_type="ARRAY<STRING>",
+    from_quick="array_size({0})",
+    from_variant="array_size(try_cast({0} AS ARRAY<VARIANT>))",
 )
 
 
@@ -69,28 +62,35 @@ class Field(NamedTuple):
 
 def fields_sql(text: str, fields: Mapping[str, Field]) -> str:
     """A struct of ``fields`` read from the SQL expression ``text``; null unless it is one strict JSON object."""
-    from_text, from_variant = [], []
-    for place, (name, (member, reading)) in enumerate(fields.items(), 1):
-        value = f"cut[{place}]"
-        from_text.append(f"'{name}', if({value} IN ('', 'null'), NULL, {reading.from_text.format(value)})")
-        from_variant.append(f"'{name}', " + reading.from_variant.format(f"variant_get(parsed, '$.{member}')"))
-    by_parsing = _let("parsed", f"try_parse_json({text})", f"named_struct({', '.join(from_variant)})")
+    certain, from_quick, from_variant = ["quick IS NOT NULL", "quick._unread IS NULL"], [], []
+    for name, (member, reading) in fields.items():
+        certain.append(reading.is_certain.format(f"quick.{member}"))
+        from_quick += [f"'{name}'", reading.from_quick.format(f"quick.{member}")]
+        from_variant += [f"'{name}'", reading.from_variant.format(f"variant_get(parsed, '$.{member}')")]
+    by_variant = _let("parsed", f"try_parse_json({text})", f"named_struct({', '.join(from_variant)})")
     either_way = f"""CASE
-        WHEN cut[0] != '' THEN named_struct({", ".join(from_text)})
-        WHEN {_is_object_sql(text)} THEN {by_parsing}
+        WHEN {" AND ".join(certain)} THEN named_struct({", ".join(from_quick)})
+        WHEN {_is_object_sql(text)} THEN {by_variant}
         END"""
-    return _let("cut", _cut_sql(text, list(fields.values())), either_way)
+    return _let("quick", _quick_sql(text, fields.values()), either_way)
 
 
 def is_json_object(text: str) -> Column:
     """Whether the column ``text`` is one strict JSON object; false for null."""
-    return F.expr(f"coalesce({text} RLIKE r'{_plain_pattern([])}' OR {_is_object_sql(text)}, false)")
+    return F.expr(fields_sql(text, {"any": Field("any_member", STRING)})).isNotNull()
 
 
 def json_outline(text: str) -> Column:
-    """The column ``text`` with numbers and arrays blanked if it is plain, so that like objects come out equal."""
-    zeroed = F.regexp_replace(F.regexp_replace(text, r'": ?\[[-\d.,\[\] ]*\]', '":[]'), r'": ?[-\d.]+', '":0')
-    return F.when(F.col(text).rlike(_plain_pattern([])), zeroed).otherwise(F.col(text))
+    """The column ``text`` with its members' numbers, strings and arrays of numbers set to 0, "0" and [0].
+
+    Objects of one shape come out equal. Names, types and any flaw in the text stay as they are.
+    """
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
+    characters = r'[^"\\\x00-\x1f]*'
+    string = rf'("){characters}(?:\\["\\/bfnrt]{characters})*+"'
+    element = rf"(?:{number}|\[{number}(?:, ?{number})*+\])"
+    array = rf"(\[){element}(?:, ?{element})*+(\])"
+    return F.regexp_replace(text, rf':(?<=\w":) ?(?:{number}|{string}|{array})(?=[,}}])', r":$1$2\0$3$1")
 
 
 def json_members(text: str) -> Column:
@@ -104,18 +104,15 @@ def json_type(value: Column | str) -> Column:
     return F.coalesce(F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
-def _plain_pattern(fields: Sequence[Field]) -> str:
-    """Matches a plain object, with a group for the value of each field and a last one for the closing brace."""
-    wanted = [rf'{member}": ?+({reading.pattern}|null)' for member, reading in fields]
-    not_wanted = "".join(f'(?!{member}")' for member, _ in fields)
-    member = "|".join([*wanted, rf'{not_wanted}\w+": ?+(?:{_ANY_VALUE})'])
-    return rf'\A\{{(?:"(?:{member})(?:, ?+(?=")|(?=\}})))++(\}})\z'
+def _quick_sql(text: str, fields: Iterable[Field]) -> str:
+    """``from_json`` of a text whose only closing brace is its last character, so that nothing trails the object.
 
-
-def _cut_sql(text: str, fields: Sequence[Field]) -> str:
-    """An array of the closing brace, empty unless ``text`` is plain, followed by each field's value as written."""
-    lines = r"\n".join(f"${group}" for group in (len(fields) + 1, *range(1, len(fields) + 1)))
-    return rf"split(regexp_replace({text}, r'(?s){_plain_pattern(fields)}|\A.*', '{lines}'), '\n')"
+    The member ``_unread`` is set if the text is malformed or a value does not fit its type.
+    """
+    schema = ", ".join([*(f"{member} {reading.quick_type}" for member, reading in fields), "_unread STRING"])
+    closes_last = f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1"
+    opens = rf"startswith({text}, '{{') AND NOT startswith({text}, '{{\'')"
+    return f"if({opens} AND {closes_last}, from_json({text}, '{schema}', {_STRICT}), NULL)"
 
 
 def _is_object_sql(text: str) -> str:
@@ -126,7 +123,7 @@ def _is_object_sql(text: str) -> str:
     """
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', CAST({seal} AS STRING), ']'))"
-    return f"{text} RLIKE r'{_IN_BRACES}' AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal}"
+    return f"{text} RLIKE r'{_LOOKS_LIKE_OBJECT}' AND try_variant_get({sealed}, '$[1]', 'BIGINT') = {seal}"
 
 
 def _let(name: str, value: str, body: str) -> str:

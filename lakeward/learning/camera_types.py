@@ -24,6 +24,7 @@ class CameraTypes:
         self._fits = CommitLog(folder)
 
     def learn(self, calibrations: DataFrame, types: int = 4) -> None:
+        """Split :func:`distinct_calibrations` into ``types`` clusters and store their centres."""
         self._fits.append(self._fits.latest(), centres=fit_centres(calibrations.select(*CALIBRATION), types))
 
     def assign(self, calibrations: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from lakeward.operators.joins import join_enclosing
 from lakeward.operators.running import running
 from lakeward.scratch import stage
 from lakeward.sources.commit_log import CommitLog
+from lakeward.sources.notices import is_created
 
 FEATURES = ("files", "bytes")
 
@@ -47,7 +48,7 @@ def measured_moves(runs: DataFrame, notices: DataFrame) -> DataFrame:
 
 def _growth(notices: DataFrame) -> DataFrame:
     """What each upload adds: a file if its key is new, and the bytes by which the key's greatest size rises."""
-    created = notices.where((F.col("event_type") == "created") & is_file())
+    created = notices.where(is_created() & is_file())
     writes = created.groupBy("object_key", F.col("event_time").alias("at")).agg(F.max("size").alias("size"))
     sized = running(writes, ["object_key"], ["at"], {"greatest": ("max", "size"), "writes": ("sum", F.lit(1))})
     return sized.select(
@@ -65,6 +66,7 @@ class MoveDuration:
         self._fits = CommitLog(folder)
 
     def learn(self, moves: DataFrame) -> None:
+        """Fit the line to :func:`measured_moves` and store it."""
         self._fits.append(self._fits.latest(), line=regression.fit_line(moves, FEATURES, "actual_seconds"))
 
     def predict(self, folders: DataFrame) -> DataFrame:

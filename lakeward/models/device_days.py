@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.filesystem import Location
-from lakeward.functions.days import distinct_days, local_day
-from lakeward.functions.records import is_error, measured_value, with_fields
+from lakeward.functions.days import distinct_days, lake_day, local_day, on_days
+from lakeward.functions.records import RECORD_COLUMNS, is_error, measured_value, with_fields
 from lakeward.functions.sql_text import one_of
-from lakeward.reports.cameras import readings, with_device
+from lakeward.reports.cameras import with_device
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.keyed_table import KeyedTable
@@ -17,19 +17,22 @@ from lakeward.sources.keyed_table import KeyedTable
 _KEY = ["device", "local_day"]
 _SCHEMA = (
     "device string, local_day date, readings bigint, errors bigint, measured bigint, "
-    "mean_value double, min_value double, max_value double, last_time timestamp_ltz"
+    "mean_value double, min_value double, max_value double, last_time timestamp_ltz, lake_days array<date>"
 )
 
 
 class DeviceDays:
-    """One row per ``device`` and ``local_day`` of capture, stored in ``folder``."""
+    """One row per ``device`` and ``local_day`` of capture, stored in ``folder``.
+
+    Each row remembers the lake days that hold its readings, so that a refresh opens no others.
+    """
 
     def __init__(self, folder: Location, settings: Settings = DEFAULTS):
         self._table = KeyedTable(folder, _SCHEMA, _KEY)
         self._local_day = local_day("record_time", settings.time_zone).alias("local_day")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("lake_days")
 
     def build(self, rows: DataFrame) -> None:
         """Store the summary of all ``rows``."""
@@ -39,17 +42,22 @@ class DeviceDays:
         """Recompute the device days that occur in ``loaded``, however old, from all ``rows`` after that load.
 
         Adding to the stored counts would be wrong, because a load may repeat earlier readings.
-        Rows of other capture days are dropped on their time alone, before any shuffle or JSON parsing.
         """
-        sightings = with_fields(loaded, "record_time").select("intrinsics", self._local_day).dropna().distinct()
-        touched = stage(with_device(sightings).select(_KEY).distinct())
-        dated = with_fields(rows, "record_time").select("*", self._local_day)
+        timed = with_fields(loaded, "record_time")
+        sightings = timed.select("intrinsics", self._local_day, lake_day().alias("lake_day")).dropna().distinct()
+        touched = stage(with_device(sightings).select(*_KEY, "lake_day").distinct())
+        earlier = self._table.read().join(touched, _KEY, "left_semi").select(F.explode("lake_days"))
+        holding = rows.where(on_days(distinct_days(touched.select("lake_day").union(earlier), "lake_day")))
+
+        # Rows of other capture days are dropped on their time alone, before any shuffle or JSON parsing.
+        dated = with_fields(holding, "record_time").select("*", self._local_day)
         same_days = dated.where(one_of("local_day", distinct_days(touched, "local_day")))
         self._table.upsert(self._summarise(same_days).join(touched, _KEY, "left_semi"))
 
     def _summarise(self, rows: DataFrame) -> DataFrame:
-        timed = readings(rows, "record_time", "status", "value").dropna(subset="record_time")
-        parts = timed.groupBy("intrinsics", self._local_day).agg(
+        readings = rows.groupBy(*RECORD_COLUMNS).agg(F.max(lake_day()).alias("lake_day"))
+        timed = with_fields(readings, "record_time", "status", "value").dropna(subset="record_time")
+        parts = timed.groupBy("intrinsics", self._local_day, "lake_day").agg(
             F.count("*").alias("readings"),
             F.count_if(is_error()).alias("errors"),
             F.count(measured_value()).alias("measured"),
@@ -65,4 +73,5 @@ class DeviceDays:
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
             F.max("last_time").alias("last_time"),
+            F.collect_set("lake_day").alias("lake_days"),
         )

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.plans.working_copy import SNAPSHOT_TIME
-from lakeward.reports import bronze, csv_quality, landing, runs, storage
+from lakeward.reports import bronze, csv_quality, landing, reconciliation, runs, stalled, storage
 from lakeward.settings import DEFAULTS
 from lakeward.sources.bronze_csv import BronzeCsv
 from lakeward.sources.snapshot import Snapshot
@@ -52,6 +52,18 @@ def orphan_uploads(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TI
     return landing.orphan_folders(snapshot.files("upload_objects").listing(), snapshot.table("ingest_runs"), now)
 
 
+def stuck_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete upload folders that the watcher will never launch again, and why."""
+    snapshot = Snapshot(spark, folder)
+    return stalled.spent_run_keys(snapshot.files("upload_objects").listing(), snapshot.table("ingest_runs"))
+
+
+def notice_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of the landing zone on which the store and its change notices disagree."""
+    snapshot = Snapshot(spark, folder)
+    return stalled.lost_notices(snapshot.files("upload_objects").listing(), snapshot.table("upload_events"))
+
+
 def interrupted_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Upload folders that a crashed move already copied, wholly or partly."""
     snapshot = Snapshot(spark, folder)
@@ -106,7 +118,13 @@ def resend_groups(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_lake_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per bronze day, the records that the table lacks or has in excess."""
     snapshot = Snapshot(spark, folder)
-    return bronze.reconcile(snapshot.files("bronze_objects"), snapshot.table("lake_records"))
+    return reconciliation.with_bronze(snapshot.files("bronze_objects"), snapshot.table("lake_records"))
+
+
+def silver_lake_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per silver day, the rows that the table lacks or has in excess."""
+    snapshot = Snapshot(spark, folder)
+    return reconciliation.with_silver(snapshot.table("silver_records"), snapshot.table("lake_records"))
 
 
 def record_lineage(spark: SparkSession, folder: str) -> DataFrame:

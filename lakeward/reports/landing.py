@@ -13,6 +13,7 @@ from lakeward.operators.batches import BATCH_COLUMNS, batch_files, is_folder_mar
 from lakeward.operators.joins import join_enclosing, lookup_join
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
+from lakeward.sources.notices import is_created
 from lakeward.sources.object_store import FileSet
 
 
@@ -143,7 +144,7 @@ def half_moved_batches(landing: FileSet, bronze: FileSet, settings: Settings = D
 def early_markers(notices: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Folders whose marker arrived before some of their files, so that a move could take them incomplete."""
     landing = settings.required("landing_prefix")
-    created = notices.where((F.col("event_type") == "created") & keys.in_subfolder(landing) & keys.is_file())
+    created = notices.where(is_created() & keys.in_subfolder(landing) & keys.is_file())
     markers = created.where(keys.is_marker()).groupBy(keys.folder_of().alias("folder"))
     marked = markers.agg(F.min("event_time").alias("marker_at"))
     arrivals = created.where(~keys.is_marker()).groupBy("object_key").agg(F.min("event_time").alias("arrival"))

@@ -25,6 +25,14 @@ TUNING_OPTIONS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# No notice is ever too late, so stream state only grows and must not live on the heap.
+STREAM_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 START_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,11 +41,7 @@ START_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job of many steps generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # No notice is ever too late, so stream state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAM_STATE_OPTIONS,
 }
 
 
@@ -66,7 +70,7 @@ def _sized_options(spark: SparkSession) -> dict[str, str]:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         }
     # Start wide and let adaptive execution merge what turns out to be small; it cannot split an aggregation.
-    return {"spark.sql.shuffle.partitions": str(max(200, 4 * cores))}
+    return {"spark.sql.shuffle.partitions": str(max(200, 4 * cores)), **STREAM_STATE_OPTIONS}
 
 
 def session_options(settings: Settings = DEFAULTS) -> dict[str, str]:

@@ -14,8 +14,9 @@ from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.csv_blocks import blocks_of_files, blocks_of_pieces
 from lakeward.sources.object_store import FileSet
 
-# Larger files are cut into pieces of this size and parsed by many tasks.
-PIECE_BYTES = 16 << 20
+# A file up to this size is parsed by one task. A larger one is cut into pieces for many.
+WHOLE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 
 
 def is_data_file(settings: Settings = DEFAULTS) -> Column:
@@ -36,8 +37,14 @@ class BronzeCsv:
     records, and its ``status`` says why.
     """
 
-    def __init__(self, files: FileSet, settings: Settings = DEFAULTS, piece_bytes: int = PIECE_BYTES):
-        blocks = _read_blocks(files.where(is_data_file(settings)), piece_bytes)
+    def __init__(
+        self,
+        files: FileSet,
+        settings: Settings = DEFAULTS,
+        whole_bytes: int = WHOLE_BYTES,
+        piece_bytes: int = PIECE_BYTES,
+    ):
+        blocks = _read_blocks(files.where(is_data_file(settings)), whole_bytes, piece_bytes)
         self.blocks = blocks.withColumn("header", split_cells("header_row")).select(
             "object_key",
             path_day(settings.bronze_prefix).alias("bronze_day"),
@@ -93,14 +100,14 @@ def files_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def _read_blocks(files: FileSet, piece_bytes: int) -> DataFrame:
+def _read_blocks(files: FileSet, whole_bytes: int, piece_bytes: int) -> DataFrame:
     total, largest = files.listing().agg(F.sum("size"), F.max("size")).first()
-    contents = files.where(F.col("size") <= piece_bytes).contents()
+    contents = files.where(F.col("size") <= whole_bytes).contents()
     cores = contents.sparkSession.sparkContext.defaultParallelism
-    if (total or 0) < cores * PIECE_BYTES:
+    if (total or 0) < cores * WHOLE_BYTES:
         # So little text packs into one or two scan tasks, which would leave the other cores idle.
         contents = contents.repartition(cores, "object_key")
     blocks = blocks_of_files(contents)
-    if (largest or 0) > piece_bytes:
-        blocks = blocks.unionByName(blocks_of_pieces(files.where(F.col("size") > piece_bytes).pieces(piece_bytes)))
+    if (largest or 0) > whole_bytes:
+        blocks = blocks.unionByName(blocks_of_pieces(files.where(F.col("size") > whole_bytes).pieces(piece_bytes)))
     return blocks

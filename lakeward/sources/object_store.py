@@ -111,11 +111,18 @@ class TableFiles(FileSet):
         return self.rows.select("object_key", "body")
 
     def pieces(self, piece_bytes: int) -> DataFrame:
-        # Latin-1 maps bytes to characters one to one, whatever the file's real encoding.
-        lines = F.lit(rf"(?s).{{1,{piece_bytes}}}+[^\n]*\n?")
-        cut = F.regexp_extract_all(F.decode("body", "ISO-8859-1"), lines, 0)
-        pieces = self.rows.select("object_key", F.posexplode(cut).alias("piece", "body"))
-        return pieces.withColumn("body", F.encode("body", "ISO-8859-1")).hint("rebalance")
+        starts = F.sequence(F.lit(0), F.greatest(F.col("size").cast("int") - 1, F.lit(0)), F.lit(piece_bytes))
+        ranges = self.rows.select("object_key", "body", F.posexplode(starts).alias("piece", "start"))
+        first = F.when(F.col("piece") > 0, _next_line_start(F.col("start"))).otherwise(0)
+        lines = F.substr("body", first + 1, _next_line_start(F.col("start") + piece_bytes) - first)
+        return ranges.select("object_key", "piece", lines.alias("body")).hint("rebalance")
+
+
+def _next_line_start(offset: Column) -> Column:
+    """The first position of ``body``, counted from 0 and not before ``offset``, that follows a line end."""
+    nearby = F.substr("body", offset, F.lit(1 << 16)).cast("string")
+    ahead = F.when(nearby.contains("\n"), nearby).otherwise(F.substr("body", offset).cast("string"))
+    return offset + F.octet_length(F.substring_index(ahead, "\n", 1))
 
 
 class TableStore(ObjectStore):

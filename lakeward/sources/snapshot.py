@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.filesystem import Location
 from lakeward.functions.keys import is_file
 from lakeward.functions.records import LAKE_SCHEMA
 from lakeward.session import configure
+from lakeward.sources.notices import NOTICE_SCHEMA
 from lakeward.sources.object_store import OBJECT_SCHEMA, FileSet, TableFiles
 from lakeward.sources.run_history import CONSOLIDATION_RUN_SCHEMA, INGEST_RUN_SCHEMA
 
-NOTICE_SCHEMA = (
-    "event_id bigint, event_type string, object_key string, size bigint, "
-    "event_time timestamp_ltz, queued_at timestamp_ltz"
-)
-
 SCHEMAS = {
     "upload_objects": OBJECT_SCHEMA,
     "bronze_objects": OBJECT_SCHEMA,
@@ -48,4 +45,4 @@ class Snapshot:
     def stream(self, table: str) -> DataFrame:
         """The table as a stream; if it is a folder, files added later arrive as new batches."""
         # Spark streams a lone file only when it is named by a pattern.
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.path(f"{{{table}}}"))
+        return Location(self.spark, self.path(f"{{{table}}}")).stream_rows(SCHEMAS[table])

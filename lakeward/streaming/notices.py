@@ -1,14 +1,10 @@
-"""Live views of the landing zone, fed by the store's change notices instead of by listing it.
-
-A notice is ``(event_id, event_type, object_key, size, event_time, queued_at)``. It may be delivered
-late, out of order and more than once.
-"""
+"""Live views of the landing zone, fed by the store's change notices instead of by listing it."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.filesystem import Location
@@ -19,20 +15,13 @@ from lakeward.operators.sessions import merge_sessions
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.keyed_table import DELETED, KeyedTable
+from lakeward.sources.notices import file_changes, is_created
 from lakeward.streaming.live_table import LiveTable
 
 LATE_AFTER = timedelta(minutes=10)
 BURST_GAP = timedelta(minutes=5)
 
 
-def is_created() -> Column:
-    return F.col("event_type") == "created"
-
-
-def _file_changes(notices: DataFrame) -> DataFrame:
-    return notices.where(F.col("event_type").isin("created", "removed") & keys.is_file())
-
-
 class MarkedFolders(LiveTable):
     """Every folder that got a marker, dated by its earliest one, and one run request per folder, ever."""
 
@@ -75,7 +64,7 @@ class HourlyRates(LiveTable):
 
     def updates(self, stream: DataFrame) -> DataFrame:
         in_zone = F.col("object_key").startswith(self.settings.required("landing_prefix"))
-        events = _file_changes(stream).where(in_zone).dropDuplicates(["event_id"])
+        events = file_changes(stream).where(in_zone).dropDuplicates(["event_id"])
         delay = F.unix_micros("queued_at") - F.unix_micros("event_time")
         return events.groupBy(floor_time("event_time", timedelta(hours=1)).alias("hour_start")).agg(
             F.count_if(is_created()).alias("created_files"),
@@ -94,7 +83,7 @@ class ObjectInventory(LiveTable):
 
     def updates(self, stream: DataFrame) -> DataFrame:
         event = F.struct(F.col("event_time").alias("last_modified"), "event_id", "size", (~is_created()).alias(DELETED))
-        deciding = _file_changes(stream).groupBy("object_key").agg(F.max(event).alias("event"))
+        deciding = file_changes(stream).groupBy("object_key").agg(F.max(event).alias("event"))
         return deciding.select("object_key", "event.*")
 
 

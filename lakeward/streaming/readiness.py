@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.filesystem import Location
@@ -14,8 +14,8 @@ from lakeward.operators.running import running
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.keyed_table import KeyedTable
+from lakeward.sources.notices import is_created
 from lakeward.streaming.live_table import LiveTable
-from lakeward.streaming.notices import is_created
 
 MATCH_WITHIN = timedelta(minutes=10)
 _REACH = micros(MATCH_WITHIN)
@@ -62,7 +62,7 @@ def _judge(notices: DataFrame) -> DataFrame:
     """
     at = F.col("at")
 
-    def point(time, step: int, data_at=None):
+    def point(time: Column, step: int, data_at: Column | None = None) -> Column:
         return F.struct(time.alias("time"), F.lit(step).alias("step"), F.lit(data_at).cast("long").alias("data_at"))
 
     reach = F.array(point(at + _REACH, 1, at), point(at - _REACH, -1))

@@ -21,7 +21,7 @@ from lakeward.jobs.typed_load import load_with_inferred_types
 from lakeward.plans import sql
 from lakeward.plans.consolidation import consolidate_inferred_types
 from tests.builders import HEADER, Stop, bag, csv_of, fill_table, march, record, stop, stored, utc, write_files
-from tests.comparison import expected_table
+from tests.comparison import assert_same_table, expected_table
 
 BRONZE = {
     "data/2025/03/01/a/data.csv": csv_of("1", "1"),
@@ -126,6 +126,13 @@ def test_the_whole_flow_on_real_files_loads_only_the_days_it_touched(new_lake):
     assert not stored(lake, "uploads/")
 
 
+def test_the_whole_flow_gives_the_same_rows_from_a_snapshot_laid_out_as_real_files(new_lake, sample):
+    objects = pq.read_table([f"{sample}/upload_objects.parquet", f"{sample}/bronze_objects.parquet"]).to_pylist()
+    lake = new_lake({row["object_key"]: (row["body"], row["last_modified"]) for row in objects}, on_disk=True)
+    upload_to_lake(lake)
+    assert_same_table(lake.table.read().toArrow(), expected_table(sql.statement("upload_to_lake"), sample))
+
+
 def test_an_added_column_leaves_old_files_alone_and_is_filled_by_later_loads(new_lake, tmp_path):
     lake = new_lake({"data/2025/03/01/a/data.csv": "operator,record_id\nnight shift,1\n"})
     fill_table(lake, record("old", 9))

@@ -59,7 +59,7 @@ def scrambled_files(count: int) -> dict[str, bytes]:
 @pytest.mark.parametrize(("on_disk", "piece_bytes"), [(False, 1 << 20), (False, 1), (False, 23), (True, 7), (True, 90)])
 def test_any_text_reads_the_same_however_files_are_cut(new_lake, on_disk, piece_bytes):
     files = scrambled_files(600)
-    csv = BronzeCsv(new_lake(files, on_disk).store.files(), piece_bytes=piece_bytes)
+    csv = BronzeCsv(new_lake(files, on_disk).store.files(), whole_bytes=piece_bytes, piece_bytes=piece_bytes)
     assert bag(csv.records()) == bag(row for key, body in files.items() for row in expected_records(key, body))
     statuses = bag((key, read_by_character(body)[0]) for key, body in files.items())
     assert bag(files_of(csv.rows()).select("object_key", "status")) == statuses
@@ -67,7 +67,7 @@ def test_any_text_reads_the_same_however_files_are_cut(new_lake, on_disk, piece_
 
 def test_a_cell_may_span_many_pieces(new_lake):
     key, body = "data/2025/03/01/f/data.csv", CSV_BODIES[-1] + b"after,,,\n"
-    csv = BronzeCsv(new_lake({key: body}).store.files(), piece_bytes=1000)
+    csv = BronzeCsv(new_lake({key: body}).store.files(), whole_bytes=1000, piece_bytes=1000)
     assert bag(csv.records()) == bag(expected_records(key, body))
 
 

@@ -119,6 +119,20 @@ def test_merging_and_refreshing_twice_changes_nothing(spark, awkward, folder):
         assert_same_table(model.read().toArrow(), expected_table(sql.statement(query), awkward))
 
 
+def test_a_refresh_opens_only_the_days_that_hold_touched_readings(spark, new_lake, folder, tmp_path):
+    def reading(name, captured, loaded):
+        return (name, f"2025-03-0{captured} 12:00:00", '{"device":"cam"}', None, 2025, 3, loaded)
+
+    lake, summary, late = new_lake(), DeviceDays(folder), [reading("a", 1, 9), reading("late", 1, 9)]
+    fill_table(lake, reading("a", 1, 1), reading("b", 1, 2), reading("c", 3, 3))
+    summary.build(lake.table.read())
+    fill_table(lake, *late)
+    for file in tmp_path.rglob("day=3/*.parquet"):
+        file.write_bytes(b"made-up bytes that no reader would accept")
+    summary.refresh(lake.table.read(), lake_rows(spark, *late))
+    assert bag(summary.read().select("local_day", "readings")) == bag([(march(1), 3), (march(3), 1)])
+
+
 def test_a_refresh_writes_only_the_device_days_that_the_load_touches(spark, folder, monkeypatch):
     def reading(device, day):
         return ("id", f"2025-03-0{day} 12:00:00", f'{{"device":"{device}"}}', None, 2025, 3, 9)
