@@ -55,21 +55,26 @@ def _settings(options: argparse.Namespace) -> Settings:
     return Settings(**given)
 
 
+def _from_environment(name: str, default: object) -> object:
+    return os.environ.get(f"LAKEWARD_{name.upper()}", default)
+
+
 def _absolute(root: str) -> str:
     return os.path.abspath(root) if root and "://" not in root else root
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lakeward", description=__doc__)
-    parser.add_argument("--root", required=True, type=_absolute, help="the store, such as s3a://bucket or /mnt/lake")
+    root = _from_environment("root", None)
+    parser.add_argument("--root", default=root, required=not root, type=_absolute, help="the store: a bucket or folder")
     parser.add_argument("--conf", help="a Spark option", **PAIRS)
     parser.add_argument("--store-option", dest="store_options", help="a Hadoop file system option", **PAIRS)
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how much of a report to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole report as Parquet to this new folder")
     for name, default in vars(DEFAULTS).items():
         if name != "store_options":
-            option = f"--{name.replace('_', '-')}"
-            parser.add_argument(option, default=default, type=type(default or ""), help="default: %(default)s")
+            option, kind = f"--{name.replace('_', '-')}", int if isinstance(default, int) else str
+            parser.add_argument(option, default=_from_environment(name, default), type=kind, help="now: %(default)s")
 
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, own_options) in COMMANDS.items():

@@ -18,6 +18,9 @@ from lakeward.models.data_tests import check_lake
 from lakeward.models.project import STANDARD_PROJECT, Project, run_sql
 from lakeward.reports.landing import pending_batches
 from lakeward.sources.notices import NOTICE_SCHEMA
+from lakeward.sources.object_store import LISTING_SCHEMA
+from lakeward.streaming.camera_status import CameraStatus
+from lakeward.streaming.loader import start_loader
 from lakeward.streaming.notices import HourlyRates, MarkedFolders, ObjectInventory, UploadBursts
 from lakeward.streaming.readiness import BatchReadiness
 from lakeward.streaming.watcher import UploadWatcher
@@ -39,6 +42,8 @@ PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALU
 _FLAG = {"action": "store_true"}
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _RUNS = {"help": "a Parquet export of the scheduler's run history"}
+_INBOX = {"help": "a folder in which they arrive as Parquet files"}
+_DRAIN = {"--drain": _FLAG | {"help": "stop when nothing is waiting"}}
 _SOME_DAYS = {"--day": _DAY | {"action": "append", "help": "repeatable; by default all bronze days"}}
 _REPLACE = {"--replace": _FLAG | {"help": "replace the table's rows of a day instead of appending"}}
 _PROJECT = {"--project": {"type": Path, "default": STANDARD_PROJECT, "help": "a folder of SQL models"}}
@@ -73,7 +78,7 @@ def _ingest(lake: Lakehouse, options: Namespace) -> DataFrame:
     return ingest.copied_per_batch(ingest.ingest(lake).files)
 
 
-@_command("watch", {"--drain": _FLAG | {"help": "stop when nothing is waiting"}, "--runs": _RUNS})
+@_command("watch", {"--runs": _RUNS, **_DRAIN})
 def _watch(lake: Lakehouse, options: Namespace) -> None:
     """Poll the landing zone and move each new folder once."""
     watcher = UploadWatcher(lake, earlier_runs=Inputs(lake, options.runs).ingest_runs())
@@ -227,17 +232,30 @@ def _sql(lake: Lakehouse, options: Namespace) -> DataFrame:
     return run_sql(lake, options.statement, dict(options.parameter))
 
 
-@_command(
-    "follow",
-    {
-        "name": {"choices": list(_LIVE_TABLES)},
-        "notices": {"help": "a folder in which the store's change notices arrive as Parquet files"},
-        "--drain": _FLAG | {"help": "stop when no notice is waiting, and report the table"},
-    },
-)
+@_command("follow", {"name": {"choices": list(_LIVE_TABLES)}, "notices": _INBOX, **_DRAIN})
 def _follow(lake: Lakehouse, options: Namespace) -> DataFrame:
     """Keep a live table of the landing zone current from the store's change notices."""
     table = _LIVE_TABLES[options.name](lake.state / "live" / options.name, lake.settings)
     notices = Location(lake.spark, options.notices).stream_rows(NOTICE_SCHEMA)
-    table.start(notices, None if options.drain else lake.settings.poll_seconds).awaitTermination()
+    table.start(notices, _poll_seconds(lake, options)).awaitTermination()
     return table.read()
+
+
+@_command("follow-bronze", {"landed": _INBOX, **_DRAIN})
+def _follow_bronze(lake: Lakehouse, options: Namespace) -> None:
+    """Append each CSV file to the table as a listing row announces it, instead of once a night."""
+    landed = Location(lake.spark, options.landed).stream_rows(LISTING_SCHEMA)
+    start_loader(lake, landed, _poll_seconds(lake, options)).awaitTermination()
+
+
+@_command("follow-cameras", _DRAIN)
+def _follow_cameras(lake: Lakehouse, options: Namespace) -> DataFrame:
+    """Keep each camera's freshness and error count current from a table that is only appended to."""
+    lake.table.create()
+    status = CameraStatus(lake.state / "live" / "cameras", lake.settings)
+    status.start(lake.table.read_appends(), _poll_seconds(lake, options)).awaitTermination()
+    return status.read()
+
+
+def _poll_seconds(lake: Lakehouse, options: Namespace) -> int | None:
+    return None if options.drain else lake.settings.poll_seconds

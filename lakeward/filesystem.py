@@ -52,9 +52,9 @@ class Location:
         """The Parquet rows in this folder; none if it is absent."""
         return read_parquet(self.spark, schema, [self] if self.exists() else [])
 
-    def stream_rows(self, schema: str) -> DataFrame:
-        """The Parquet rows here as a stream. No file is too old; Spark would skip those a week behind the newest."""
-        return self.spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(self.uri)
+    def stream_rows(self, schema: str, file_format: str = "parquet") -> DataFrame:
+        """The rows here as a stream. No file is too old; Spark would skip those a week behind the newest."""
+        return self.spark.readStream.load(self.uri, file_format, schema, maxFileAge="36500d")
 
     def append_rows(self, rows: DataFrame) -> None:
         """Add ``rows`` to this folder as Parquet."""

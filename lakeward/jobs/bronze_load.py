@@ -76,6 +76,7 @@ class BronzeLoad:
     def write_silver(self, days: Collection[date]) -> None:
         """Overwrite the days' silver Parquet."""
         self._lake.silver.replace_days(self.lake_rows(days), self._without_records(days))
+        self._lake.silver.name_single_files(days)
 
     def replace_in_table(self, days: Collection[date]) -> None:
         """Replace the days' rows in the lake table."""

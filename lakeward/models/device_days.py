@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location
 from lakeward.functions.days import distinct_days, lake_day, local_day, on_days
 from lakeward.functions.records import RECORD_COLUMNS, is_error, measured_value, with_fields
-from lakeward.functions.sql_text import one_of
 from lakeward.reports.cameras import with_device
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
@@ -51,7 +50,8 @@ class DeviceDays:
 
         # Rows of other capture days are dropped on their time alone, before any shuffle or JSON parsing.
         dated = with_fields(holding, "record_time").select("*", self._local_day)
-        same_days = dated.where(one_of("local_day", distinct_days(touched, "local_day")))
+        # One row per date, so the calendar bounds the broadcast.
+        same_days = dated.join(F.broadcast(touched.select("local_day").distinct()), "local_day", "left_semi")
         self._table.upsert(self._summarise(same_days).join(touched, _KEY, "left_semi"))
 
     def _summarise(self, rows: DataFrame) -> DataFrame:

@@ -41,6 +41,8 @@ START_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job of many steps generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars of its own, and a class loader per session makes each one compile its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     **STREAM_STATE_OPTIONS,
 }
 

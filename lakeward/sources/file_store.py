@@ -20,7 +20,7 @@ from lakeward.functions.keys import is_file
 from lakeward.scratch import stage
 from lakeward.settings import ConfigurationError
 from lakeward.sources import file_tasks
-from lakeward.sources.object_store import STATE_FOLDER, FileSet, ObjectStore
+from lakeward.sources.object_store import LISTING_SCHEMA, STATE_FOLDER, FileSet, ObjectStore
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
@@ -28,11 +28,11 @@ cloudpickle.register_pickle_by_value(file_tasks)
 TASK_BYTES = 128 << 20
 OPEN_COST_BYTES = 64 << 10
 
-_LISTING_SCHEMA = "object_key string, size bigint, last_modified timestamp_ltz"
-
 
 @dataclass(frozen=True)
 class StoredFiles(FileSet):
+    """Listing rows whose bytes the tasks fetch from ``system``."""
+
     system: fs.FileSystem
 
     def checksums(self) -> DataFrame:
@@ -77,7 +77,7 @@ class FileStore(ObjectStore):
         waiting, budget, files = len(prefixes), 64, None
         while waiting:
             walk = partial(file_tasks.walk, self._system, budget=budget, skipped=STATE_FOLDER)
-            found = stage(folders.repartition(min(waiting, cores)).mapInArrow(walk, _LISTING_SCHEMA))
+            found = stage(folders.repartition(min(waiting, cores)).mapInArrow(walk, LISTING_SCHEMA))
             files = found if files is None else files.unionByName(found)
             folders = found.where(~is_file()).select("object_key")
             waiting, budget = folders.count(), min(budget * 16, 4096)

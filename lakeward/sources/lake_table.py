@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from lakeward.filesystem import Location, OwnFolder, partition_path
 from lakeward.functions.days import PARTITION_COLUMNS, between_days, distinct_days, lake_day
 from lakeward.functions.records import LAKE_SCHEMA
 from lakeward.functions.sql_text import literal, quoted
+from lakeward.session import side_by_side
 from lakeward.settings import ConfigurationError, Settings
 from lakeward.sources.commit_log import Entry, Journal
 from lakeward.sources.day_store import DayStore
@@ -73,6 +75,12 @@ class LakeTable(DayStore):
         """The rows from ``first`` through ``last``; no other day's files are opened."""
         return self.read().where(between_days(first, last))
 
+    def read_appends(self) -> DataFrame:
+        """The table's rows as a stream. In a table of plain files, a rewritten day arrives like a new append."""
+        if not self._is_files:
+            return self.spark.readStream.table(self.name)
+        return self._location().stream_rows(self.read().schema.toDDL(), self._settings.table_format)
+
     def file_sizes(self) -> DataFrame:
         """``(year, month, day, bytes)`` for each data file; none is opened."""
         if not self._is_files:
@@ -122,10 +130,13 @@ class LakeTable(DayStore):
 
     def _adopt_files(self, drafts: Location) -> None:
         """Rename finished files into their days. A repeat finds only those that are still left."""
-        days = drafts.days()
-        for day in days:
+
+        def adopt(day: date) -> None:
             for draft in (drafts / partition_path(day)).children():
                 draft.rename(drafts.parent / partition_path(day) / draft.name)
+
+        days = drafts.days()
+        side_by_side(self.spark, *[partial(adopt, day) for day in days])
         if days:
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition_spec, days))}")
             self.spark.catalog.refreshTable(self.name)

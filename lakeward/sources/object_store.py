@@ -20,7 +20,8 @@ from lakeward.scratch import local_table
 
 STATE_FOLDER = "_lakeward"
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
-OBJECT_SCHEMA = "object_key string, size bigint, last_modified timestamp_ltz, body binary"
+LISTING_SCHEMA = "object_key string, size bigint, last_modified timestamp_ltz"
+OBJECT_SCHEMA = f"{LISTING_SCHEMA}, body binary"
 
 _VERSION_COLUMNS = ["object_key", "last_modified"]
 _VERSION_SCHEMA = "object_key string, last_modified timestamp_ltz"
@@ -67,7 +68,7 @@ class ObjectStore(ABC):
         self.state = root / STATE_FOLDER
 
     def files(self, *prefixes: str) -> FileSet:
-        """The files below the given folders, or in the whole store."""
+        """The files below the given folders, each ending in a slash, or in the whole store."""
         prefixes = prefixes or [""]
         found = self._list(prefixes)
         markers = self._delete_markers().where(_under_any(prefixes))
@@ -151,7 +152,11 @@ class TableStore(ObjectStore):
         return TableFiles(objects.where(is_file() & _under_any(prefixes)))
 
 
-def _under_any(prefixes: Sequence[str]) -> Column:
-    """One set lookup per prefix length, after a common prefix that Parquet can prune by."""
-    lookups = [one_of(f"left(object_key, {length})", prefixes) for length in set(map(len, prefixes))]
-    return F.col("object_key").startswith(os.path.commonprefix(list(prefixes))) & reduce(operator.or_, lookups)
+def _under_any(folders: Sequence[str]) -> Column:
+    """One set lookup per depth of folder, after a common prefix that Parquet can prune by."""
+    common = os.path.commonprefix(list(folders))
+    if common in folders:
+        return F.col("object_key").startswith(common)
+    depths = sorted({folder.count("/") for folder in folders})
+    lookups = [one_of(f"left(object_key, length(substring_index(object_key, '/', {n})) + 1)", folders) for n in depths]
+    return F.col("object_key").startswith(common) & reduce(operator.or_, lookups)

@@ -80,6 +80,20 @@ def test_following_notices_picks_up_where_it_stopped(run, tmp_path):
         assert ("uploads/b/data.csv" in run("follow", "inventory", str(inbox), "--drain")) == (change == "created")
 
 
+def test_landed_files_flow_through_the_table_into_the_camera_status(run, tmp_path):
+    assert "cam-1" not in run("follow-cameras", "--drain")
+    run("ingest")
+    run("--save", f"{tmp_path}/landed", "report", "files")
+    for _ in range(2):
+        run("follow-bronze", f"{tmp_path}/landed", "--drain")
+        assert "|cam-1|1|0|2025-03-10|" in run("follow-cameras", "--drain").replace(" ", "")
+
+
+def test_settings_may_come_from_the_environment(run, monkeypatch):
+    monkeypatch.setenv("LAKEWARD_BRONZE_PREFIX", "raw")
+    assert "raw/2025/03/10/" in run("ingest", "--dry-run")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_copes_with_an_empty_lake(new_lake, name):
     assert REPORTS[name](Inputs(new_lake())).count() == (28 if name == "forecast" else 0)

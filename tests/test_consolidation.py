@@ -48,7 +48,7 @@ def test_a_second_nightly_run_replaces_the_files_but_appends_again(new_lake, tmp
     assert bag(lake.table.read()) == bag(FIRST_DAY * 2)
     assert (tmp_path / "store/data/2025/03/01/_consolidated/data_consolidated.csv").read_text() == csv_of("1", "1", "2")
     (silver,) = files_under(tmp_path / "store/silver")
-    assert silver.startswith("year=2025/month=03/day=01/")
+    assert silver == "year=2025/month=03/day=01/data_consolidated.parquet"
     written = pq.ParquetFile(tmp_path / "store/silver" / silver).metadata
     assert (written.num_rows, written.num_columns, written.row_group(0).column(0).compression) == (3, 4, "SNAPPY")
 
