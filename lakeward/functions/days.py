@@ -16,10 +16,12 @@ PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM", "year": "yyyy", "all"
 
 
 def micros(span: timedelta) -> int:
+    """A span in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
 def local_day_sql(instant: str, time_zone: str) -> str:
+    """:func:`local_day` as SQL text, for stored functions."""
     wall_clock = f"from_utc_timestamp({instant}, '{ZoneInfo(time_zone).key}')"
     return f"date_from_unix_date(CAST(floor(unix_seconds({wall_clock}) / 86400) AS INT))"
 
@@ -49,6 +51,7 @@ def floor_time(instant: Column | str, width: timedelta) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The seconds from ``start`` to ``end``, with their fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
 
 

@@ -38,6 +38,7 @@ class DaySummary:
 
     @property
     def is_readable(self) -> bool:
+        """Whether at least one of the day's files could be read."""
         return self.files > self.unreadable_files
 
 
@@ -132,10 +133,12 @@ class LoadTimes:
         self._log = CommitLog(lake.state / "load_times")
 
     def read(self) -> dict[date, datetime]:
+        """The time of each day that was ever loaded."""
         loads = self._log.latest().get("loads", {})
         return {date.fromisoformat(day): datetime.fromisoformat(time) for day, time in loads.items()}
 
     def record(self, days: Collection[date], listed_at: datetime) -> None:
+        """Note that ``days`` now hold all files that had landed by ``listed_at``."""
         latest = self._log.latest()
         loads = {str(day): listed_at.astimezone(UTC).isoformat() for day in days}
         self._log.append(latest, loads=latest.get("loads", {}) | loads)

@@ -37,6 +37,8 @@ def consolidate(
     ``choose`` picks the days to write once all files are parsed.
     """
     lake.table.create()
+    if days is not None and not days:
+        return {}
     listed_at = datetime.now(UTC)
     load = BronzeLoad(lake, lake.bronze_files(days), lake.table.record_columns())
     chosen = choose(load)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions import keys
@@ -105,7 +105,7 @@ def retry_failed(lake: Lakehouse, runs: DataFrame, now: datetime | None = None,
 
 def _failed_runs(runs: DataFrame) -> DataFrame:
     """Failures that are the latest run of their folder, and all failures that name no folder."""
-    named = F.coalesce(F.col("source_prefix") != "", F.lit(False))
+    named = _has_prefix()
     run = F.struct("created_at", "run_id", "status", "marker_time")
     latest = runs.where(named).groupBy("source_prefix").agg(F.max(run).alias("run"))
     candidates = latest.unionByName(runs.where(~named).select("source_prefix", run.alias("run")))
@@ -113,11 +113,18 @@ def _failed_runs(runs: DataFrame) -> DataFrame:
 
 
 def _check_tags(runs: DataFrame, now: datetime, time_zone: str) -> DataFrame:
+    """Each run with its ``bronze_day``, or else with the ``refusal`` that says which tag is unusable."""
     time = F.when(F.col("marker_time") != "", F.expr(iso_time_sql("marker_time"))).otherwise(F.lit(now))
-    no_prefix = F.coalesce(F.col("source_prefix") == "", F.lit(True))
-    refusal = F.when(no_prefix, "no_prefix").when(F.col("marker_time").isNull(), "bad_time")
-    timed = runs.select("run_id", "source_prefix", time.alias("marker_time")).withColumn("refusal", refusal)
-    return timed.withColumn("bronze_day", F.when(F.col("refusal").isNull(), local_day("marker_time", time_zone)))
+    timed = runs.select("run_id", "source_prefix", time.alias("marker_time"))
+    day = local_day("marker_time", time_zone)
+    # A bronze folder has four digits for the year.
+    has_folder = F.year(day).between(1, 9999).eqNullSafe(True)
+    refusal = F.when(~_has_prefix(), "no_prefix").when(~has_folder, "bad_time")
+    return timed.withColumns({"refusal": refusal, "bronze_day": F.when(refusal.isNull(), day)})
+
+
+def _has_prefix() -> Column:
+    return F.coalesce(F.col("source_prefix") != "", F.lit(False))
 
 
 def _files_starting_with(listing: DataFrame, runs: DataFrame) -> DataFrame:

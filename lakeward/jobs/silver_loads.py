@@ -17,7 +17,8 @@ from lakeward.sources.day_store import cluster_by_day
 
 def append_silver(lake: Lakehouse) -> None:
     """Append every silver day as it is. A day that the table already has gets its rows again."""
-    _prepare(lake)
+    if not _prepare(lake):
+        raise NoDataError(f"no day folders under {lake.silver.folder}")
     lake.table.append(lake.silver.read())
 
 
@@ -45,9 +46,6 @@ def register_silver(lake: Lakehouse, name: str = "silver") -> DataFrame:
 def _prepare(lake: Lakehouse) -> list[date]:
     """The silver days, once both sides are in a settled state and the table exists."""
     lake.silver.recover()
-    days = lake.silver.folder.days()
-    if not days:
-        raise NoDataError(f"no day folders under {lake.silver.folder}")
     lake.table.create()
     lake.table.recover()
-    return days
+    return lake.silver.folder.days()

@@ -47,12 +47,15 @@ class Lakehouse:
 
     @cached_property
     def table(self) -> LakeTable:
+        """The lake table. It exists only once a job has created it."""
         return LakeTable(self.settings, self.state / "tables" / f"{self.settings.database}.{self.settings.table}")
 
     @cached_property
     def silver(self) -> SilverZone:
+        """The silver zone."""
         return SilverZone(self.store.root / self.settings.required("silver_prefix"), self.state / "silver")
 
     @cached_property
     def daily_csv(self) -> DailyCsv:
+        """The consolidated CSV files of the bronze days."""
         return DailyCsv(self.store, self.settings.bronze_prefix)

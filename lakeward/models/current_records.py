@@ -22,6 +22,7 @@ class CurrentRecords:
         self._table = KeyedTable(folder, f"{RECORD_STATE}, lake_day date, action string", ["record_id"])
 
     def read(self) -> DataFrame:
+        """Each id's latest texts with their ``lake_day`` and ``action``."""
         return self._table.read()
 
     def build(self, rows: DataFrame) -> None:

@@ -25,9 +25,11 @@ class Findings:
 
     @property
     def passed(self) -> bool:
+        """Whether no test has a failing row."""
         return not any(self.failures.values())
 
     def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per test."""
         rows = [(name, count, count == 0) for name, count in self.failures.items()]
         return local_table(spark, rows, "test_name string, failures bigint, passed boolean")
 

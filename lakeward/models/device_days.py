@@ -31,6 +31,7 @@ class DeviceDays:
         self._local_day = local_day("record_time", settings.time_zone).alias("local_day")
 
     def read(self) -> DataFrame:
+        """The summary as of the last build or refresh."""
         return self._table.read().drop("lake_days")
 
     def build(self, rows: DataFrame) -> None:

@@ -23,6 +23,7 @@ class History:
         self._table = KeyedTable(folder, schema, [self._key, "version"])
 
     def read(self) -> DataFrame:
+        """Every version of every key; the current one has no ``valid_to``."""
         is_current = F.col("valid_to").isNull().alias("is_current")
         return self._table.read().select(self._key, "version", *self._values, "valid_from", "valid_to", is_current)
 

@@ -29,6 +29,7 @@ def fit_line(rows: DataFrame, features: Sequence[str], target: str, passes: int
 
 
 def predict(line: Sequence[float], features: Sequence[str]) -> Column:
+    """The value of a fitted ``line`` at each row's ``features``."""
     return sum((slope * F.col(name) for slope, name in zip(line[1:], features, strict=True)), F.lit(line[0]))
 
 

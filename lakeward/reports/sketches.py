@@ -39,10 +39,12 @@ class DistinctIds:
         self._table.upsert(days.withColumn("lake_day", lake_day()))
 
     def per_period(self, levels: Sequence[str] = ("day", "month", "all")) -> DataFrame:
+        """Rows and estimated distinct ids of every period of the given levels."""
         days = self._table.read().select("row_count", "sketch", F.inline(periods("lake_day", levels)))
         return self._merge(days, "level", "period")
 
     def between(self, first: date, last: date) -> DataFrame:
+        """Rows and estimated distinct ids of the days from ``first`` through ``last``."""
         return self._merge(self._table.read().where(F.col("lake_day").between(first, last)))
 
     @staticmethod

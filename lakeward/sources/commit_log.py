@@ -26,11 +26,13 @@ class CommitLog:
         return bisect.bisect_left(range(1, beyond), True, key=lambda number: not self._exists(number))
 
     def entry(self, number: int) -> Entry:
+        """One entry, which is read from the store only once."""
         if number not in self._known:
             self._known[number] = json.loads(self._file(number).read_text())
         return self._known[number]
 
     def entries(self) -> list[Entry]:
+        """All entries, oldest first."""
         return [self.entry(number) for number in range(1, self.count() + 1)]
 
     def latest(self) -> Entry:
@@ -56,14 +58,17 @@ class Journal(CommitLog):
     """Work that is written down before it starts, so that the next run can finish it."""
 
     def begin(self, **details: Any) -> Entry:
+        """Write down work that is about to start. The work before it must be finished."""
         latest = self.latest()
         if not latest.get("finished", True):
             raise RuntimeError(f"entry {latest['number']} of {self._folder} is not finished")
         return self.append(latest, finished=False, **details)
 
     def finish(self, entry: Entry) -> None:
+        """Mark the work of ``entry`` as done."""
         self.append(entry, finished=True)
 
     def unfinished(self) -> Entry | None:
+        """The work that was begun and not finished, if any."""
         latest = self.latest()
         return None if latest.get("finished", True) else latest

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeward.filesystem import Location, OwnFolder
+from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.functions.days import PARTITION_COLUMNS, distinct_days, lake_day, on_days
 from lakeward.sources.commit_log import Entry, Journal
 
@@ -27,6 +27,14 @@ def count_by_day(rows: DataFrame, day: str, count: str) -> DataFrame:
     return rows.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias(count)).select(lake_day().alias(day), count)
 
 
+def file_sizes(folder: Location) -> DataFrame:
+    """``(year, month, day, bytes)`` for each data file in the day folders below ``folder``; none is opened."""
+    files = folder.spark.read.format("binaryFile").load(folder.uri)
+    if "day" not in files.columns:
+        return read_parquet(folder.spark, "year int, month int, day int, bytes bigint", [])
+    return files.select(*PARTITION_COLUMNS, F.col("length").alias("bytes"))
+
+
 class DayStore(ABC):
     """Rows partitioned by ``year``, ``month`` and ``day``, with one writer at a time.
 

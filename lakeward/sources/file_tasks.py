@@ -66,6 +66,7 @@ def _bounded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def read(system: fs.FileSystem, row: dict) -> bytes:
+    """All bytes of the file."""
     with system.open_input_file(row["object_key"]) as source:
         return source.read()
 
@@ -81,11 +82,13 @@ def read_lines(system: fs.FileSystem, row: dict) -> bytes:
 
 
 def checksum(system: fs.FileSystem, row: dict) -> str:
+    """The file's SHA-256 in hex, without holding it in memory."""
     with system.open_input_file(row["object_key"]) as source:
         return hashlib.file_digest(source, "sha256").hexdigest()
 
 
 def copy(system: fs.SubTreeFileSystem, row: dict) -> bool:
+    """Copy ``old_key`` over ``new_key``; a bucket does so without sending the bytes through the task."""
     if system.base_fs.type_name not in ("s3", "gcs"):
         system.create_dir(posixpath.dirname(row["new_key"]))
     system.copy_file(row["old_key"], row["new_key"])

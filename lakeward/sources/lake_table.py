@@ -16,7 +16,7 @@ from lakeward.functions.sql_text import literal, quoted
 from lakeward.session import side_by_side
 from lakeward.settings import ConfigurationError, Settings
 from lakeward.sources.commit_log import Entry, Journal
-from lakeward.sources.day_store import DayStore
+from lakeward.sources.day_store import DayStore, file_sizes
 
 # Formats that are plain folders of files. Any other, such as Iceberg, commits atomically by itself.
 FILE_FORMATS = ("parquet", "orc")
@@ -42,6 +42,7 @@ class LakeTable(DayStore):
         return f"{self.database}.{quoted(name)}"
 
     def create_database(self) -> None:
+        """Create the database unless it exists."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} {_location_clause(self._warehouse)}")
 
     def create(self, schema: str = LAKE_SCHEMA) -> None:
@@ -66,6 +67,7 @@ class LakeTable(DayStore):
         self._note_schema()
 
     def exists(self) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
@@ -85,10 +87,7 @@ class LakeTable(DayStore):
         """``(year, month, day, bytes)`` for each data file; none is opened."""
         if not self._is_files:
             raise ConfigurationError(f"{self._settings.table_format} manages its own files")
-        files = self.spark.read.format("binaryFile").load(self._location().uri)
-        if "day" not in files.columns:
-            return self.read().select(*PARTITION_COLUMNS, F.lit(0).alias("bytes")).limit(0)
-        return files.select(*PARTITION_COLUMNS, F.col("length").alias("bytes"))
+        return file_sizes(self._location())
 
     def record_columns(self) -> list[str]:
         """The four record columns and any that were added since."""

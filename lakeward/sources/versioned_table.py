@@ -17,6 +17,7 @@ from lakeward.functions.records import LAKE_COLUMNS, LAKE_SCHEMA
 from lakeward.functions.sql_text import one_of
 from lakeward.operators.multiset import count_copies
 from lakeward.sources.commit_log import CommitLog, Entry
+from lakeward.sources.day_store import file_sizes
 
 # One day of one load, written "<load>/<YYYY-MM-DD>".
 Slice = str
@@ -92,9 +93,8 @@ class VersionedTable:
         return {piece: self._remove(piece) for piece in sorted(freed)}
 
     def stored_files(self) -> DataFrame:
-        """``(lake_day, file, bytes)`` of all Parquet files present, whichever versions use them."""
-        files = self.spark.read.format("binaryFile").option("basePath", self._loads.uri).load(self._loads.uri)
-        return files.select(lake_day().alias("lake_day"), F.col("path").alias("file"), F.col("length").alias("bytes"))
+        """``(lake_day, bytes)`` of all Parquet files present, whichever versions use them."""
+        return file_sizes(self._loads).select(lake_day().alias("lake_day"), "bytes")
 
     def _write(self, rows: DataFrame) -> list[Slice]:
         folder = OwnFolder(self._loads, "load=id")

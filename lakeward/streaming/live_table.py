@@ -31,9 +31,11 @@ class LiveTable(ABC):
         self._table = KeyedTable(folder / "table", self.schema, self.key)
 
     def read(self) -> DataFrame:
+        """The table as of the last stored batch."""
         return self._table.read()
 
     def start(self, stream: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
+        """Follow ``stream`` every ``poll_seconds``; without them, until its backlog is worked off."""
         return start_stream(self.updates(stream), self._store, self._folder / "checkpoint", poll_seconds, "update")
 
     def drain(self, stream: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeward import ConfigurationError, Lakehouse
-from lakeward.jobs.ingest import copied_per_batch, ingest, moved_batches, trace_files
+from lakeward.jobs.ingest import copied_per_batch, ingest, moved_batches, retry_failed, trace_files
 from lakeward.jobs.moves import MoveError
 from lakeward.plans import sql
 from lakeward.plans.ingest import ingest_uploads, ingest_uploads_stream
 from lakeward.scratch import local_table
+from lakeward.sources.run_history import INGEST_RUN_SCHEMA
 from lakeward.streaming.watcher import UploadWatcher
-from tests.builders import Stop, bag, march, stop, stored, utc, write_files
+from tests.builders import NOON, Stop, bag, march, stop, stored, utc, write_files
 from tests.comparison import assert_same_table, expected_table
 
 STAYING = {
@@ -148,6 +149,14 @@ def test_nothing_moves_without_a_landing_prefix(new_lake):
     assert not stored(lake, "data/")
 
 
+def test_a_retry_dated_outside_the_calendar_is_refused_and_stops_no_other(spark, new_lake):
+    tags = {"a": "0001-01-01T00:00:00Z", "b": "9999-12-31T23:59:59Z", "c": NOON.isoformat()}
+    lake = new_lake({f"uploads/{name}/data.csv": b"" for name in tags})
+    runs = [(n, None, f"uploads/{name}/", tags[name], "FAILURE", NOON, None, None) for n, name in enumerate(tags)]
+    outcomes = retry_failed(lake, local_table(spark, runs, INGEST_RUN_SCHEMA)).orderBy("run_id")
+    assert [row.outcome for row in outcomes.collect()] == ["bad_time", "bad_time", "moved"]
+
+
 def announce(lake, folder, *keys):
     local_table(lake.spark, [(key,) for key in keys], "object_key string").write.mode("append").parquet(folder.uri)
     return lake.spark.readStream.schema("object_key string").parquet(folder.uri)

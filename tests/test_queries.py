@@ -1,10 +1,14 @@
-"""Every query whose result SQL can state is compared with that SQL."""
+"""Every query whose result SQL can state is compared with that SQL, and every query meets empty tables."""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from lakeward.jobs.consolidation import NoDataError
 from lakeward.plans import analytics, consolidation, ingest, modelling, sql, streams, upkeep, zones
+from tests.builders import write_snapshot
 from tests.comparison import assert_same_table, expected_table
 
 QUERIES = {
@@ -13,18 +17,63 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__
 }
+REFUSING_EMPTY_INPUT = ("consolidate_day", "lake_append_silver")
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_matches_sql_on_realistic_data(spark, sample, name):
-    expected = expected_table(sql.statement(name), sample)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, sample).toArrow(), expected)
+def run_selected(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Start the queries of all selected tests that use the fixture. One query alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_matches_sql_on_edge_cases_in_any_session_time_zone(spark, spark_options, awkward, name):
-    spark_options({"spark.sql.session.timeZone": "America/St_Johns"})
-    expected = expected_table(sql.statement(name), awkward)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, awkward).toArrow(), expected)
+@pytest.fixture(scope="class")
+def sample_results(request, spark, sample):
+    yield from run_selected(request, spark, sample)
+
+
+@pytest.fixture(scope="class")
+def awkward_results(request, spark, awkward):
+    usual_zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    yield from run_selected(request, spark, awkward)
+    spark.conf.set("spark.sql.session.timeZone", usual_zone)
+
+
+@pytest.fixture(scope="class")
+def empty(tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, spark, empty):
+    yield from run_selected(request, spark, empty)
+
+
+class TestRealisticData:
+    @pytest.mark.parametrize("name", sql.names())
+    def test_matches_sql(self, sample_results, sample, name):
+        expected = expected_table(sql.statement(name), sample)
+        assert expected.num_rows > 0
+        assert_same_table(sample_results[name].result(), expected)
+
+
+class TestEdgeCases:
+    @pytest.mark.parametrize("name", sql.names())
+    def test_matches_sql_in_any_session_time_zone(self, awkward_results, awkward, name):
+        expected = expected_table(sql.statement(name), awkward)
+        assert expected.num_rows > 0
+        assert_same_table(awkward_results[name].result(), expected)
+
+
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(REFUSING_EMPTY_INPUT)))
+    def test_runs(self, empty_results, empty, name):
+        result = empty_results[name].result()
+        if name in sql.names():
+            assert_same_table(result, expected_table(sql.statement(name), empty))
+
+    @pytest.mark.parametrize("name", REFUSING_EMPTY_INPUT)
+    def test_is_refused(self, empty_results, name):
+        assert isinstance(empty_results[name].exception(), NoDataError)
