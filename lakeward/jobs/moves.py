@@ -25,6 +25,8 @@ MOVE_SCHEMA = (
     "source_prefix string, marker_time timestamp_ltz, bronze_day date, tick bigint, dest_prefix string, "
     "old_key string, new_key string, size bigint, last_modified timestamp_ltz"
 )
+# Every move leaves delete markers that all later listings would have to read.
+MOVES_BETWEEN_TIDYING = 100
 
 
 class MoveError(RuntimeError):
@@ -83,7 +85,9 @@ class Mover:
             superseded, plan = plan, self._write_plan(self._redrawn(planned, contested, attempt))
             superseded.remove()
             planned = self._read_plans(plan.name)
-        return Move(planned, days, self._journal.begin(plan=plan.name, within=within, days=[str(day) for day in days]))
+        number = self._journal.latest().get("move", 0) + 1
+        entry = self._journal.begin(move=number, plan=plan.name, within=within, days=[str(day) for day in days])
+        return Move(planned, days, entry)
 
     def carry_out(self, move: Move) -> None:
         """Copy the files of a move that was just begun, then delete their originals."""
@@ -147,6 +151,8 @@ class Mover:
         if failed:
             raise MoveError(f"copies are missing for {failed} batches; run the ingest again to finish them")
         self._journal.finish(move.entry)
+        if move.entry["move"] % MOVES_BETWEEN_TIDYING == 0:
+            self._store.forget_purged(move.entry["within"])
 
     def _without_copy(self, move: Move) -> DataFrame:
         arrived = self._lake.bronze_files(move.days).listing().select(F.col("object_key").alias("new_key"), "size")

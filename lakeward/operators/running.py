@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from lakeward.scratch import stage
 
-# The most rows that one window is given.
+# The most rows that one window is given, and the fewest that are worth sharing out.
 TASK_ROWS = 1_000_000
+FEW_ROWS = 100_000
 
 # Aggregate name: how to aggregate rows, and how to merge two partial results that may be null.
 _AGGREGATES = {
@@ -39,13 +40,14 @@ def running(
     ``aggregates`` maps a name to ``("sum" | "min" | "max", column)``. Each gives three columns:
     ``name`` up to and including the row, ``name_before`` without it (null on the first row) and
     ``name_total`` over the whole group. ``keys`` must not be null, and ``order`` must be unique
-    within a group, so aggregate equal rows first.
+    within a group, so aggregate equal rows first. Without keys, all rows form one group.
     """
     rows = stage(rows)
-    count = rows.count()
-    if count <= task_rows or rows.groupBy(*keys).count().where(F.col("count") > task_rows).isEmpty():
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    fair_share = min(task_rows, max(FEW_ROWS, count // cores))
+    if keys and (count <= fair_share or rows.groupBy(*keys).count().where(F.col("count") > fair_share).isEmpty()):
         return _over_window(rows, keys, order, aggregates)
-    return _over_ranges(rows, keys, order, aggregates, math.ceil(count / task_rows))
+    return _over_ranges(rows, keys, order, aggregates, max(cores, math.ceil(count / task_rows)))
 
 
 def _over_window(

@@ -13,10 +13,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import Location
+from lakeward.filesystem import Location, OwnFolder
 from lakeward.functions.keys import is_file
 from lakeward.functions.sql_text import one_of
 from lakeward.scratch import local_table
+from lakeward.sources.commit_log import CommitLog
 
 STATE_FOLDER = "_lakeward"
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
@@ -66,6 +67,7 @@ class ObjectStore(ABC):
         self.spark = root.spark
         self.root = root
         self.state = root / STATE_FOLDER
+        self._marker_folders = CommitLog(self.state / "deleted" / "log")
 
     def files(self, *prefixes: str) -> FileSet:
         """The files below the given folders, each ending in a slash, or in the whole store."""
@@ -80,12 +82,24 @@ class ObjectStore(ABC):
 
     def delete(self, files: DataFrame) -> None:
         """Delete the versions given by ``(object_key, last_modified)``. Safe to repeat."""
-        (self.state / "deleted").append_rows(files.select(_VERSION_COLUMNS))
+        self._marker_folder().append_rows(files.select(_VERSION_COLUMNS))
 
     def purgeable(self) -> DataFrame:
         """The listing rows of deleted files whose bytes are still stored. A newer upload is never among them."""
         return self._list([""]).listing().join(self._delete_markers(), _VERSION_COLUMNS, "left_semi")
 
+    def forget_purged(self, within: str) -> None:
+        """Go on without the delete markers below ``within`` whose bytes are gone, and with the rest in few files.
+
+        This keeps the cost of a listing tied to what is stored rather than to all that ever was.
+        Nothing else may delete at the same time.
+        """
+        markers, inside = self._delete_markers(), F.col("object_key").startswith(within)
+        unpurged = markers.where(inside).join(self._list([within]).listing(), _VERSION_COLUMNS, "left_semi")
+        folder = OwnFolder(self.state / "deleted", "markers")
+        folder.append_rows(unpurged.unionByName(markers.where(~inside)).hint("rebalance"))
+        self._marker_folders.append(self._marker_folders.latest(), folder=folder.name)
+
     @abstractmethod
     def announced(self, arrivals: DataFrame) -> FileSet:
         """The files that one batch of a stream of this store's new objects stands for."""
@@ -99,7 +113,10 @@ class ObjectStore(ABC):
         """The files below ``prefixes``, deleted ones included."""
 
     def _delete_markers(self) -> DataFrame:
-        return (self.state / "deleted").read_rows(_VERSION_SCHEMA)
+        return self._marker_folder().read_rows(_VERSION_SCHEMA)
+
+    def _marker_folder(self) -> Location:
+        return self.state / "deleted" / self._marker_folders.latest().get("folder", "markers")
 
 
 class TableFiles(FileSet):

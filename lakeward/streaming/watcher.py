@@ -79,9 +79,13 @@ class UploadWatcher:
             self._remember(interrupted)
             self._mover.resume()
         batches = self._batches(self._landing) if arrived is None else self._announced_batches(arrived)
-        if batches is None or (waiting := stage(self._never_launched(batches))).isEmpty():
+        if batches is None:
             return
-        ticked = self._with_ticks(waiting)
+        files = stage(batches)
+        folders = self._never_launched(files)
+        if folders.isEmpty():
+            return
+        ticked = lookup_join(files, self._ticks(folders), "source_prefix")
         if not paced:
             self._move(ticked)
             return
@@ -108,17 +112,20 @@ class UploadWatcher:
         return self._batches(*listed).join(marked, "source_prefix", "left_semi")
 
     def _never_launched(self, files: DataFrame) -> DataFrame:
+        """The folders of ``files`` whose run key is unused. While these are few, past keys are only scanned."""
         launched = (self._state / "launches").read_rows(LAUNCH_SCHEMA).select("run_key")
         if self._earlier_runs is not None:
             launched = launched.union(self._earlier_runs.select("run_key"))
-        keyed = files.withColumn("run_key", keys.run_key("source_prefix"))
-        return lookup_join(keyed, launched.distinct(), "run_key", "left_anti")
+        markers = files.where(F.col("object_key") == F.col("marker_key"))
+        folders = markers.select("source_prefix", keys.run_key("source_prefix").alias("run_key"))
+        spent = launched.join(folders, "run_key", "left_semi").distinct()
+        return folders.join(spent, "run_key", "left_anti").drop("run_key")
 
-    def _with_ticks(self, files: DataFrame) -> DataFrame:
+    def _ticks(self, folders: DataFrame) -> DataFrame:
         """Number the folders in key order and cut them into ticks."""
-        folders = running(files.select("source_prefix").distinct(), [], ["source_prefix"], {"place": ("sum", F.lit(1))})
+        numbered = running(folders, [], ["source_prefix"], {"place": ("sum", F.lit(1))})
         tick = F.floor((F.col("place") - 1) / self._lake.settings.folders_per_tick)
-        return lookup_join(files, folders.select("source_prefix", tick.alias("tick")), "source_prefix")
+        return numbered.select("source_prefix", tick.alias("tick"))
 
     def _move(self, files: DataFrame) -> None:
         move = self._mover.begin(files, self._landing)
@@ -127,6 +134,6 @@ class UploadWatcher:
 
     def _remember(self, move: Move) -> None:
         """Run keys are stored once their move is journaled, so a remembered folder is sure to be moved."""
-        number = F.lit(move.entry["number"]).cast("long")
+        number = F.lit(move.entry["move"]).cast("long")
         launches = move.files.select(keys.run_key("source_prefix").alias("run_key"), number.alias("move"), "tick")
         (self._state / "launches").append_rows(launches.distinct())

@@ -135,6 +135,20 @@ def test_an_existing_bronze_folder_is_never_reused(new_lake, tmp_path):
     assert len({key.split("/")[4] for key in stored(lake, "data/")}) == 2
 
 
+def test_markers_of_purged_files_are_forgotten_and_all_others_kept(new_lake, monkeypatch, tmp_path):
+    monkeypatch.setattr("lakeward.jobs.moves.MOVES_BETWEEN_TIDYING", 2)
+    lake = new_lake({"uploads/a/intrinsics.json": b"", "uploads/a/purged": b"", "other/deleted": b""}, on_disk=True)
+    lake.store.delete(lake.store.files("other/").listing())
+    ingest(lake)
+    (tmp_path / "store/uploads/a/purged").unlink()
+    write_files(tmp_path / "store", {"uploads/b/intrinsics.json": b""})
+    ingest(lake)
+    assert not stored(lake, "uploads/", "other/")
+
+    write_files(tmp_path / "store", {"uploads/a/purged": b"the very same version"})
+    assert list(stored(lake, "uploads/")) == ["uploads/a/purged"]
+
+
 def test_prefixes_are_settings(new_lake):
     files = {"in/box/a/intrinsics.json": b"", "in/box/intrinsics.json": b""}
     lake = new_lake(files, landing_prefix="in/box", bronze_prefix="x/y")
