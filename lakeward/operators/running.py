@@ -42,10 +42,13 @@ def running(
     ``name_total`` over the whole group. ``keys`` must not be null, and ``order`` must be unique
     within a group, so aggregate equal rows first. Without keys, all rows form one group.
     """
+    if not keys:
+        ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return _over_ranges(rows, keys, order, aggregates, ranges)
     rows = stage(rows)
     count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     fair_share = min(task_rows, max(FEW_ROWS, count // cores))
-    if keys and (count <= fair_share or rows.groupBy(*keys).count().where(F.col("count") > fair_share).isEmpty()):
+    if count <= fair_share or rows.groupBy(*keys).count().where(F.col("count") > fair_share).isEmpty():
         return _over_window(rows, keys, order, aggregates)
     return _over_ranges(rows, keys, order, aggregates, max(cores, math.ceil(count / task_rows)))
 

@@ -91,15 +91,6 @@ def records_of(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("row_no").isNotNull()).drop("status", "header_cells", "row_cells")
 
 
-def files_of(rows: DataFrame) -> DataFrame:
-    """:meth:`BronzeCsv.rows` summed up per file: its status, records, short rows and long rows."""
-    return rows.groupBy("object_key", "bronze_day", "status").agg(
-        F.count("row_no").alias("records"),
-        F.count_if(F.col("row_cells") < F.col("header_cells")).alias("short_rows"),
-        F.count_if(F.col("row_cells") > F.col("header_cells")).alias("long_rows"),
-    )
-
-
 def _read_blocks(files: FileSet, whole_bytes: int, piece_bytes: int) -> DataFrame:
     total, largest = files.listing().agg(F.sum("size"), F.max("size")).first()
     contents = files.where(F.col("size") <= whole_bytes).contents()

@@ -91,7 +91,8 @@ class DailyCsv:
 
     def _publish(self, day: date, drafts: Location) -> list[str]:
         root = self._store.root
-        parts = drafts.children()
+        # Spark pads task numbers to five digits only, so a longer name comes later.
+        parts = sorted(drafts.children(), key=lambda part: (len(part.name), part.name))
         for number, part in enumerate(parts):
             part.rename(root / self._key(day, number), replace=True)
         # A day without records still gets its header, and parts that are no longer needed are emptied.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
 
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,6 @@ from lakeward.functions import keys
 from lakeward.jobs.moves import Move, Mover
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.batches import batch_files, is_folder_marker
-from lakeward.operators.joins import lookup_join
 from lakeward.operators.running import running
 from lakeward.scratch import stage
 from lakeward.streaming.runner import start_stream
@@ -82,17 +82,18 @@ class UploadWatcher:
         if batches is None:
             return
         files = stage(batches)
-        folders = self._never_launched(files)
-        if folders.isEmpty():
+        folders = stage(self._never_launched(files))
+        ticks = math.ceil(folders.count() / self._lake.settings.folders_per_tick)
+        if ticks == 0:
             return
-        ticked = lookup_join(files, self._ticks(folders), "source_prefix")
+        ticked = self._cut_into_ticks(folders) if ticks > 1 else folders.withColumn("tick", F.lit(0).cast("long"))
+        launched = files.join(ticked, "source_prefix")
         if not paced:
-            self._move(ticked)
+            self._move(launched)
             return
-        ticked = stage(ticked)
-        for tick in range(ticked.agg(F.max("tick")).first()[0] + 1):
+        for tick in range(ticks):
             time.sleep(self._lake.settings.poll_seconds if tick else 0)
-            self._move(ticked.where(F.col("tick") == tick))
+            self._move(launched.where(F.col("tick") == tick))
 
     def _batches(self, *folders: str) -> DataFrame:
         return batch_files(self._lake.store.files(*folders).listing(), self._lake.settings)
@@ -121,8 +122,8 @@ class UploadWatcher:
         spent = launched.join(folders, "run_key", "left_semi").distinct()
         return folders.join(spent, "run_key", "left_anti").drop("run_key")
 
-    def _ticks(self, folders: DataFrame) -> DataFrame:
-        """Number the folders in key order and cut them into ticks."""
+    def _cut_into_ticks(self, folders: DataFrame) -> DataFrame:
+        """Give each folder its ``tick``, counted from 0, in key order."""
         numbered = running(folders, [], ["source_prefix"], {"place": ("sum", F.lit(1))})
         tick = F.floor((F.col("place") - 1) / self._lake.settings.folders_per_tick)
         return numbered.select("source_prefix", tick.alias("tick"))

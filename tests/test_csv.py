@@ -9,7 +9,7 @@ import pytest
 from lakeward.functions.csv_text import MISSING_TOKENS
 from lakeward.functions.records import RECORD_COLUMNS
 from lakeward.jobs.bronze_load import BronzeLoad
-from lakeward.sources.bronze_csv import BronzeCsv, files_of
+from lakeward.sources.bronze_csv import BronzeCsv
 from lakeward.sources.daily_csv import DailyCsv
 from tests.awkward import CSV_BODIES
 from tests.builders import HEADER, bag, csv_of, march, plan_of
@@ -62,7 +62,7 @@ def test_any_text_reads_the_same_however_files_are_cut(new_lake, on_disk, piece_
     csv = BronzeCsv(new_lake(files, on_disk).store.files(), whole_bytes=piece_bytes, piece_bytes=piece_bytes)
     assert bag(csv.records()) == bag(row for key, body in files.items() for row in expected_records(key, body))
     statuses = bag((key, read_by_character(body)[0]) for key, body in files.items())
-    assert bag(files_of(csv.rows()).select("object_key", "status")) == statuses
+    assert bag(csv.rows().select("object_key", "status").distinct()) == statuses
 
 
 def test_a_cell_may_span_many_pieces(new_lake):
