@@ -37,7 +37,7 @@ def folder_of(key: Key = "object_key") -> Column:
 
 def folder_name(folder: Key) -> Column:
     """The last segment of a folder, without slashes."""
-    return file_name(F.rtrim(folder, F.lit("/")))
+    return file_name(F.btrim(folder, F.lit("/")))
 
 
 def relative_to(prefix: Key, key: Key = "object_key") -> Column:

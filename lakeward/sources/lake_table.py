@@ -55,16 +55,18 @@ class LakeTable(DayStore):
             return
         self.create_database()
         folder = self._warehouse / self._settings.table if self._warehouse else None
-        if folder and (folder / _SCHEMA_FILE).exists():
+        takes_over = folder is not None and folder.exists()
+        if takes_over and (folder / _SCHEMA_FILE).exists():
             schema = (folder / _SCHEMA_FILE).read_text()
+        else:
+            self._note_schema(schema)
         options = "OPTIONS (compression 'snappy')" if self._is_files else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING {quoted(self._settings.table_format)} "
             f"{options} {PARTITIONED_BY} {_location_clause(folder)}"
         )
-        if folder and folder.exists():
+        if takes_over:
             self.spark.catalog.recoverPartitions(self.name)
-        self._note_schema()
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -97,7 +99,7 @@ class LakeTable(DayStore):
         """Extend the schema. No file is rewritten: older ones read as null."""
         if name not in self.read().columns:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({quoted(name)} string)")
-            self._note_schema()
+            self._note_schema(self.read().schema.toDDL())
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name. Appending them again stores them again."""
@@ -152,9 +154,9 @@ class LakeTable(DayStore):
             nulls = ", ".join("NULL" for _ in self.record_columns())
             self.spark.sql(f"INSERT OVERWRITE {self.name} {_partition_spec(day)} SELECT {nulls} WHERE false")
 
-    def _note_schema(self) -> None:
+    def _note_schema(self, schema: str) -> None:
         if self._warehouse:
-            (self._warehouse / self._settings.table / _SCHEMA_FILE).write_text(self.read().schema.toDDL(), replace=True)
+            (self._warehouse / self._settings.table / _SCHEMA_FILE).write_text(schema, replace=True)
 
     def _location(self) -> Location:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()

@@ -45,16 +45,16 @@ class BatchReadiness(LiveTable):
         )
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Keep the new notices, and judge again the markers that are within reach of one of them."""
+        """Keep the new notices, and match again the markers that are within reach of one of them."""
         arrived = stage(batch.distinct(), self.spark)
         self._seen.upsert(arrived)
         spans = arrived.groupBy("source_prefix").agg(F.min("at").alias("first"), F.max("at").alias("last"))
         distance = F.greatest(F.col("first") - F.col("at"), F.col("at") - F.col("last"))
         nearby = self._seen.read().join(spans.hint("rebalance"), "source_prefix")
-        return _judge(nearby.where(distance <= F.when(F.col("is_marker"), _REACH).otherwise(2 * _REACH)))
+        return _match(nearby.where(distance <= F.when(F.col("is_marker"), _REACH).otherwise(2 * _REACH)))
 
 
-def _judge(notices: DataFrame) -> DataFrame:
+def _match(notices: DataFrame) -> DataFrame:
     """Count matches without pairing notices, by sweeping through each folder's time line backwards.
 
     A CSV notice comes into reach ten minutes after its time and drops out ten minutes before it. At
