@@ -61,6 +61,16 @@ def test_json_fields_agree_with_a_strict_parser_on_damaged_text(spark):
     assert bag(parsed) == bag(map(expected, texts))
 
 
+def test_a_string_is_told_from_the_value_that_it_spells(spark):
+    spellings = ["12", "-1.5", "true", "false", "null", "[1]", "{}", "NaN", "Infinity"]
+    quoted = {f'{{"_unread":1,"status":"{text}","value":"{text}"}}': (text, None) for text in spellings}
+    alone = {f'{{"status":"{text}"}}': (text, None) for text in spellings}
+    bare = {f'{{"status":{text},"value":1}}': (None, 1.0) for text in spellings[:-2]}
+    expected = quoted | alone | bare
+    rows = stage(local_table(spark, [(text,) for text in expected], "results string"))
+    assert {row.results: row[1:] for row in with_fields(rows, "status", "value").collect()} == expected
+
+
 def test_an_outline_keeps_the_members_and_their_types(spark):
     def types(text):
         members = strict_object(text)
