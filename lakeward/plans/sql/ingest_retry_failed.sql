@@ -8,7 +8,10 @@ WITH latest AS (
         run_id,
         source_prefix,
         CASE WHEN coalesce(marker_time, '') = '' THEN TIMESTAMPTZ '2025-04-07 00:00:00+00' ELSE iso_time END AS dated,
-        CASE WHEN coalesce(source_prefix, '') = '' THEN 'no_prefix' WHEN dated IS NULL THEN 'bad_time' END AS refusal
+        CASE
+            WHEN coalesce(source_prefix, '') = '' THEN 'no_prefix'
+            WHEN dated IS NULL OR year(timezone('Europe/Madrid', dated)) NOT BETWEEN 1 AND 9999 THEN 'bad_time'
+        END AS refusal
     FROM latest
     LEFT JOIN times ON text = marker_time
     WHERE status = 'FAILURE'
