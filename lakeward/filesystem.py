@@ -97,6 +97,11 @@ class Location:
         else:
             raise FileExistsError(target.uri)
 
+    def hadoop_options(self, prefix: str) -> dict[str, str]:
+        """The session's file system options whose names start with ``prefix``."""
+        found = self.spark._jsc.hadoopConfiguration().getPropsWithPrefix(prefix)
+        return {prefix + name: value for name, value in found.items()}
+
     def _java(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
