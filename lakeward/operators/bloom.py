@@ -19,12 +19,15 @@ BITS_PER_KEY = 12
 BLOCK_WORDS = 8
 
 
-def build_filter(keys: DataFrame) -> DataFrame:
-    """The filter of the non-null values in the only column of ``keys``: ``(block, blocks, words)``."""
+def build_filter(keys: DataFrame, max_blocks: float = math.inf) -> DataFrame:
+    """The filter of the non-null values in the only column of ``keys``: ``(block, blocks, words)``.
+
+    If ``max_blocks`` are too few for the keys, there are more false positives and still no false negatives.
+    """
     keys = keys.dropna()
     key = keys.columns[0]
     distinct = keys.agg(F.approx_count_distinct(key, 0.05)).first()[0]
-    blocks = max(1, math.ceil(distinct * BITS_PER_KEY / (64 * BLOCK_WORDS)))
+    blocks = max(1, math.ceil(min(max_blocks, distinct * BITS_PER_KEY / (64 * BLOCK_WORDS))))
     words = F.array(*[F.bit_or(bit) for bit in _bits(key)])
     return keys.groupBy(_block(key, blocks)).agg(F.lit(blocks).cast("long").alias("blocks"), words.alias("words"))
 
