@@ -44,7 +44,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         *[F.regexp_count("letters", F.lit(pattern)).alias(name) for name, pattern in _CHARACTERS.items()],
         F.size("lines").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        _repeat_words(F.col("words")).alias("n_repeat_words"),
+        let(F.col("words"), _repeat_words).alias("n_repeat_words"),
     )
     counts = counts.withColumns({name: F.col(name).cast("long") for name in counts.columns[1:]})
     return counts.withColumns({name: F.coalesce(F.try_divide(*ratio), F.lit(0.0)) for name, ratio in RATIOS.items()})
