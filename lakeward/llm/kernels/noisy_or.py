@@ -1,4 +1,8 @@
-"""A text as a bag of sentences, each scored by logistic regression and combined by noisy-or."""
+"""A text as a bag of sentences, each scored by logistic regression and combined by noisy-or.
+
+The odds that a text offends without any known term are shared out among its sentences, so that
+length alone, or a doubtful word now and then, does not make a long text toxic.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,17 @@ from lakeward.llm.kernels.hashing import word_hashes
 
 _SENTENCE = re.compile(r"\w[^.!?。！？\n]*[.!?。！？]*")
 _WORD = re.compile(r"\w+")
-# The odds of a sentence without any known term never fall below this, so that the fit stays finite.
-_LOWEST_BIAS = -12.0
+# Besides a longer word, its first letters are a term, which its other forms share.
+_STEM_LETTERS = 5
+# The log-odds of a text without any known term never fall below this, so that the fit stays finite.
+_LOWEST_BIAS = -5.0
 
 
 def sentence_terms(text: str) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of sentences, and for every word the number of its sentence and its lower-cased hash."""
+    """The number of sentences, and for every lower-cased word and stem the number of its sentence and its hash."""
     sentences = [_WORD.findall(sentence.lower()) for sentence in _SENTENCE.findall(text)]
+    for words in sentences:
+        words += [f"{word[:_STEM_LETTERS]}-" for word in words if len(word) > _STEM_LETTERS]
     terms = word_hashes([word for words in sentences for word in words]).view(np.int64)
     return len(sentences), np.repeat(np.arange(len(sentences)), list(map(len, sentences))), terms
 
@@ -40,7 +48,7 @@ def bag(vocabulary: np.ndarray, text: str) -> dict:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """A weight for each term of the sorted ``vocabulary``, and the log-odds of a sentence with none of them."""
+    """A weight for each term of the sorted ``vocabulary``, and the log-odds of a text with none of them."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -49,8 +57,8 @@ class SentenceModel:
     def judge(self, text: str, sentence_threshold: float) -> dict:
         """The chance that any sentence offends, and the sentences that reach the threshold by themselves."""
         found = bag(self.vocabulary, text)
-        logits = self.bias + np.bincount(found["sentences"], self.weights[found["terms"]], found["count"])
-        hazards = np.logaddexp(0, logits)
+        evidence = np.bincount(found["sentences"], self.weights[found["terms"]], found["count"])
+        hazards = np.logaddexp(0, self.bias - np.log(found["count"] or 1) + evidence)
         scores = -np.expm1(-hazards)
         offending = np.flatnonzero(scores >= sentence_threshold)
         places = list(_SENTENCE.finditer(text)) if len(offending) else []
@@ -79,12 +87,13 @@ def fit(
     plain = counts - np.bincount(owners, minlength=len(labels))
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[terms], len(keys)))
-        background = np.logaddexp(0, bias)
+        shares = bias - np.log(counts.clip(1))
+        hazards = np.logaddexp(0, shares[owners] + np.bincount(sentences, weights[terms], len(keys)))
+        background = np.logaddexp(0, shares)
         totals = np.bincount(owners, hazards, len(labels)) + plain * background
         by_total = np.where(labels, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() - (by_total @ plain) * np.expm1(-background)
+        by_bias = by_logit.sum() - (by_total * plain) @ np.expm1(-background)
         return np.append(np.bincount(terms, by_logit[sentences], len(prior)) + penalty * (weights - prior), by_bias)
 
     floor = np.append(np.zeros(len(prior)), _LOWEST_BIAS)

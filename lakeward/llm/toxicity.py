@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning: labels say which documents offend, the model finds the sentences.
 
 A document offends if any of its sentences does, so its score is the noisy-or of their scores. One
-offending sentence therefore counts as much in a long text as in a short one.
+plainly offending sentence therefore suffices, where an average would lose it in a long text.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ from lakeward.scratch import scope, stage
 
 THRESHOLD = 0.3
 
+# A term is a candidate if toxic texts use it this many times as often as clean ones.
+_MIN_RATIO = 10
+# A text that repeats one word without end counts for no more uses than this.
+_MAX_USES = 3
+
 
 def train(
     docs: DataFrame,
@@ -28,13 +33,13 @@ def train(
     label: str = "toxic",
     max_examples: int = 30_000,
     max_terms: int = 5_000,
-    penalty: float = 0.02,
-    steps: int = 200,
+    penalty: float = 0.1,
+    steps: int = 150,
 ) -> SentenceModel:
     """Learn sentence scores from at most ``max_examples`` documents whose ``label`` is 0 or 1.
 
-    Spark counts the words of that sample and picks the ``max_terms`` that lean most to label 1. Only
-    the places of those terms are then gathered for the fit. Without any document of label 1, the
+    Spark counts the words and stems of that sample and picks the ``max_terms`` that lean most to label 1.
+    Only the places of those terms are then gathered for the fit. Without any document of label 1, the
     model finds nothing toxic.
     """
     with scope():
@@ -45,7 +50,8 @@ def train(
         bags = examples.select("label", bag("text").alias("bag")).select("label", "bag.*").toArrow()
     columns = pc.list_parent_indices(bags["terms"]), pc.list_flatten(bags["sentences"]), pc.list_flatten(bags["terms"])
     entries = tuple(np.asarray(column, np.int64) for column in columns)
-    prior = terms["leaning"].to_numpy()
+    # One sentence explains a label, so the fit alone would leave the text's other insults without weight.
+    prior = 3 * terms["leaning"].to_numpy()
     weights, bias = noisy_or.fit(bags["label"].to_numpy(), bags["count"].to_numpy(), entries, prior, penalty, steps)
     return SentenceModel(vocabulary[weights > 0], weights[weights > 0], bias)
 
@@ -70,20 +76,21 @@ def _judged(model: SentenceModel, sentence_threshold: float) -> Column:
 
 
 def _leaning_terms(examples: DataFrame, max_terms: int) -> DataFrame:
-    """``(term, leaning)``: how many times more often, as a logarithm, toxic texts use a term than clean ones.
+    """``(term, leaning)``: the logarithm of how far a candidate exceeds the ratio that makes it one.
 
     A term must occur in two toxic texts, and every term is credited with one clean use.
     """
     counts = text_function(noisy_or.term_counts, "term array<long>, uses array<long>")
     uses = examples.select("label", counts("text").alias("counts"))
     uses = uses.select("label", F.inline(F.arrays_zip("counts.term", "counts.uses")))
+    uses = uses.withColumn("uses", F.least("uses", F.lit(_MAX_USES)))
     toxic = F.col("label") * F.col("uses")
     terms = uses.groupBy("term").agg(
         F.sum("label").alias("texts"), F.sum(toxic).alias("toxic"), F.sum(F.col("uses") - toxic).alias("clean")
     )
     terms = stage(terms)
     all_toxic, all_clean = terms.agg(F.sum("toxic"), F.sum("clean")).first()
-    leaning = F.log(F.col("toxic") / (F.col("clean") + 1) * (all_clean or 1) / (all_toxic or 1))
-    leaning_terms = terms.withColumn("leaning", leaning).where((F.col("texts") >= 2) & (F.col("leaning") > 1))
+    leaning = F.log(F.col("toxic") / (F.col("clean") + 1) * (all_clean or 1) / (all_toxic or 1) / _MIN_RATIO)
+    leaning_terms = terms.withColumn("leaning", leaning).where((F.col("texts") >= 2) & (F.col("leaning") > 0))
     ranked = leaning_terms.orderBy((F.col("toxic") * F.col("leaning")).desc(), "term")
     return ranked.limit(max_terms).select("term", "leaning")
