@@ -9,11 +9,14 @@ from itertools import chain, repeat
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeward.operators.bloom import build_filter, probe_filter
 from lakeward.operators.joins import lookup_join
-from lakeward.scratch import new_folder, scope
+from lakeward.scratch import new_folder, scope, stage
 from lakeward.session import configure
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# 32 MB, which bounds the broadcast. Beyond some 20 million documents the filter gradually passes more.
+_FILTER_BLOCKS = 1 << 19
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +43,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``(document, text)`` of each ``document`` in ``wanted``, once. Most other texts are not even shuffled."""
+    documents = wanted.select("document")
+    bloom = F.broadcast(stage(build_filter(documents, _FILTER_BLOCKS)))
+    likely = probe_filter(texts, "document", bloom, "likely").where("likely").drop("likely")
+    return likely.dropDuplicates(["document"]).join(documents, "document", "left_semi")
+
+
 def with_recounted_characters(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, if they have that column, set to the length of the text as it is now."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs

@@ -2,8 +2,8 @@
 
 Near repeats are found by a segment-partition edit join (Li et al., "Pass-Join", 2011). A line is cut
 into one segment more than the edits allowed, so a line within reach holds one of them untouched, at
-almost the same place. Every distinct line indexes its segments under its length, and looks up those
-of its substrings that a line of its own or a slightly smaller length could have as a segment.
+almost the same place. Every distinct line indexes its segments under its class of lengths, and looks
+up those of its substrings that a line of its own or a slightly smaller length could have as a segment.
 
 Only hashes are shuffled for that. Texts are fetched for the lines that meet in a bucket, and each is
 verified against the earliest members only, a few at a time, until it has a partner or none is left.
@@ -16,7 +16,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.corpus import document_key, first_in_buckets, keyed_rows, let, pivot_counts, staged
+from lakeward.llm.corpus import document_key, first_in_buckets, keyed_rows, let, pivot_counts, staged, texts_of
 from lakeward.llm.kernels import edits
 from lakeward.llm.text_functions import text_function
 from lakeward.operators.joins import lookup_join
@@ -67,14 +67,14 @@ def _repeats(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """``(document, exact_lines, near_lines)`` for the documents that lose any."""
     texts = docs.select(document_key(), "text")
     lines = _lines(texts).select("*", F.length("line").alias("length"))
-    keys = F.when(F.col("length") >= min_length, F.array(*_substring_keys(max_edits)))
-    hashed = lines.select("spot", F.unhex(F.md5("line")).alias("digest"), keys.alias("keys"))
+    keys = F.when(F.col("length") >= min_length, _substring_keys(max_edits))
+    hashed = lines.select("spot", "length", F.unhex(F.md5("line")).alias("digest"), keys.alias("keys"))
     hashed = stage(hashed.withColumn("id", F.monotonically_increasing_id()))
 
-    spots = hashed.select("id", "spot", "digest")
+    spots = hashed.drop("keys")
     ends = spots.groupBy("digest").agg(F.min("spot").alias("first"), F.max("spot").alias("last"))
     copied = ends.where(F.col("first") != F.col("last")).select("digest", "first")
-    exact = stage(lookup_join(spots, copied, "digest").where(F.col("spot") != F.col("first")).select("id", "spot"))
+    exact = stage(lookup_join(spots, copied, "digest").where("spot != first").select("id", "spot"))
     members = stage(_bucket_members(hashed.select("id", "keys").join(exact, "id", "left_anti"), spots, max_edits))
     near = _near_repeats(texts, members, max_edits)
 
@@ -92,39 +92,50 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "")
 
 
-def _substring_keys(max_edits: int) -> list[Column]:
+def _substring_keys(max_edits: int) -> Column:
     """The keys that a line looks up. The first ``max_edits + 1`` are those of its own segments.
 
-    If a line ``shorter`` by some characters is within reach, one of its segments is untouched and has
-    no more edits before it than segments, nor after it. That bounds the ``shift`` from both sides.
+    Of a line within reach, one segment is untouched and has no more edits before it than segments,
+    nor after it. That bounds its shift, and pins the first segment to the start and the last to the end.
     """
-    keys = []
-    for shorter in range(max_edits + 1):
-        length = F.col("length") - shorter
-        cuts = [F.floor(length.cast("long") * n / (max_edits + 1)).cast("int") for n in range(max_edits + 2)]
-        for segment in range(max_edits + 1):
-            after = max_edits - segment
-            for shift in range(max(-segment, shorter - after), min(segment, shorter + after) + 1):
-                substring = F.substring("line", cuts[segment] + shift + 1, cuts[segment + 1] - cuts[segment])
-                keys.append(F.xxhash64(length, F.lit(segment), substring))
-    return keys
+
+    def keys_in(length_class: Column) -> Column:
+        size = F.floor(length_class / (max_edits + 1)).cast("int")
+
+        def key(segment: int, shift: int) -> Column:
+            start = segment * size + shift if segment < max_edits else F.col("length") - size
+            return F.xxhash64(length_class, F.lit(segment), F.substring("line", start + 1, size))
+
+        own = [key(segment, 0) for segment in range(max_edits + 1)]
+        return F.array(*own, *[key(n, shift) for n in range(max_edits) for shift in range(-n, n + 1) if shift])
+
+    classes = F.array(*[_length_class(F.col("length") - shorter) for shorter in range(max_edits + 1)])
+    return F.flatten(F.transform(F.array_distinct(classes), keys_in))
+
+
+def _length_class(length: Column) -> Column:
+    """The length cut to four binary digits. Lines of one class are cut alike, so one set of keys finds them all."""
+    return length - length % F.pow(2, F.greatest(F.length(F.bin(length)) - 4, F.lit(0))).cast("int")
 
 
 def _bucket_members(distinct: DataFrame, spots: DataFrame, max_edits: int) -> DataFrame:
-    """``(key, spot, indexed)`` for each segment that a second line looks up: its owners and its visitors."""
+    """``(key, spot, indexed)`` with a bucket for each segment and length: its owners and their visitors."""
     probes = distinct.select("id", F.posexplode("keys").alias("place", "key"))
     probes = probes.select("key", "id", (F.col("place") <= max_edits).alias("indexed"))
     index = probes.where("indexed").groupBy("key").agg(F.min("id").alias("owner"))
     hits = lookup_join(probes, index, "key").where(F.col("id") != F.col("owner"))
     owner = F.struct(F.col("owner").alias("id"), F.lit(True).alias("indexed"))
     members = hits.select("key", F.inline(F.array(F.struct("id", "indexed"), owner)))
-    return members.join(spots, "id").groupBy("key", "spot").agg(F.bool_or("indexed").alias("indexed"))
+    shorter = F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("shorter")
+    by_length = members.join(spots, "id").select("*", shorter)
+    buckets = by_length.groupBy(F.xxhash64("key", F.col("length") - F.col("shorter")).alias("key"), "spot")
+    return buckets.agg(F.bool_or(F.col("indexed") & (F.col("shorter") == 0)).alias("indexed"))
 
 
 def _near_repeats(texts: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
     """The spots of the ``members`` that are within ``max_edits`` of an earlier member of one of their buckets."""
-    holders = texts.join(members.select("spot.document"), "document", "left_semi")
-    lines = stage(_lines(holders).join(members, "spot", "left_semi").dropDuplicates(["spot"]))
+    members = stage(_in_open_buckets(members.withColumn("open", F.lit(True))))
+    lines = stage(_lines(texts_of(members.select("spot.document"), texts)).join(members, "spot", "left_semi"))
 
     # Lines of one template all share a segment; the views split such a bucket without losing a pair.
     views = text_function(partial(edits.alphabet_views, limit=max_edits), "array<long>")
