@@ -52,11 +52,12 @@ def _differing_parts(a: str, b: str) -> tuple[str, str]:
     return a[start : len(a) - end], b[start : len(b) - end]
 
 
-def alphabet_views(line: str, limit: int) -> list[int]:
-    """Hashes of the line as seen through each of ``2 * limit + 1`` parts of the alphabet.
+def outline(line: str, parts: int) -> dict:
+    """Hashes of the line as seen through each of ``parts`` parts of the alphabet, and its characters' parities.
 
-    An edit changes at most two views, so lines within ``limit`` edits agree on at least one.
+    An edit takes out one character and puts in one, so it changes at most two views and two parity bits.
     """
     points = np.frombuffer(line.encode("utf-32-le"), np.uint32)
-    parts = points % (2 * limit + 1)
-    return [xxhash.xxh32_intdigest(points[parts == part].tobytes(), part) for part in range(2 * limit + 1)]
+    part_of = points % parts
+    views = [xxhash.xxh32_intdigest(points[part_of == part].tobytes(), part) for part in range(parts)]
+    return {"views": views, "parity": np.bitwise_xor.reduce(np.int64(1) << points % 63)}

@@ -12,6 +12,7 @@ verified against the earliest members only, a few at a time, until it has a part
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from lakeward.scratch import stage
 MAX_EDITS = 2
 MIN_LENGTH = 20
 
+# A bucket of up to this many lines is settled in one pass.
+_UNCROWDED = 8
+
 
 def deduplicated_texts(docs: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
     """``(doc_id, text, exact_lines, near_lines)`` for every row: what is left, and the lines removed, from 0.
@@ -136,13 +140,7 @@ def _near_repeats(texts: DataFrame, members: DataFrame, max_edits: int) -> DataF
     """The spots of the ``members`` that are within ``max_edits`` of an earlier member of one of their buckets."""
     members = stage(_in_open_buckets(members.withColumn("open", F.lit(True))))
     lines = stage(_lines(texts_of(members.select("spot.document"), texts)).join(members, "spot", "left_semi"))
-
-    # Lines of one template all share a segment; the views split such a bucket without losing a pair.
-    views = text_function(partial(edits.alphabet_views, limit=max_edits), "array<long>")
-    viewed = members.join(lines.select("spot", views("line").alias("views")), "spot")
-    viewed = viewed.select("*", F.explode("views").alias("view"))
-    waiting = stage(viewed.select(F.xxhash64("key", "view").alias("key"), "spot", "indexed", F.lit(True).alias("open")))
-
+    waiting = stage(_split_crowded(members, lines, max_edits))
     found = [waiting.select("spot").limit(0)]
     for count in pivot_counts():
         waiting = stage(_in_open_buckets(waiting))
@@ -152,20 +150,33 @@ def _near_repeats(texts: DataFrame, members: DataFrame, max_edits: int) -> DataF
         found.append(stage(_within_reach(waiting.where("open"), pivots, lines, max_edits)))
         settled = found[-1].withColumn("settled", F.lit(True))
         rest = waiting.join(pivots, ["key", "spot"], "left_anti").join(settled, "spot", "left")
-        waiting = rest.select("key", "spot", "indexed", (F.col("open") & F.isnull("settled")).alias("open"))
+        waiting = rest.withColumn("open", F.col("open") & F.isnull("settled")).drop("settled", "members")
+
+
+def _split_crowded(members: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """Lines of one template all share a segment. Two within reach also share two views, which splits their bucket."""
+    parts = 2 * max_edits + 2
+    outline = text_function(partial(edits.outline, parts=parts), "views array<long>, parity long")
+    outlined = members.join(lines.select("spot", outline("line").alias("outline")), "spot").select("*", "outline.*")
+    finer = [F.xxhash64("key", F.col("views")[a], F.col("views")[b]) for a, b in combinations(range(parts), 2)]
+    keys = F.when(F.col("members") > _UNCROWDED, F.array(*finer)).otherwise(F.array("key"))
+    return outlined.select(F.explode(keys).alias("key"), "spot", "indexed", "open", "parity")
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets in which a line without a partner comes after another line."""
-    undecided = F.max(F.when(F.col("open"), F.col("spot"))) > F.min("spot")
-    buckets = members.groupBy("key").agg((undecided & F.bool_or("indexed")).alias("undecided"))
-    return lookup_join(members, buckets.where("undecided").select("key"), "key", "left_semi")
+    """The members of the buckets in which a line without a partner comes after another line, with their number."""
+    undecided = (F.max(F.when(F.col("open"), F.col("spot"))) > F.min("spot")) & F.bool_or("indexed")
+    buckets = members.groupBy("key").agg(undecided.alias("undecided"), F.count("*").alias("members"))
+    return lookup_join(members, buckets.where("undecided").drop("undecided"), "key")
 
 
 def _within_reach(seekers: DataFrame, pivots: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """The spots of the ``seekers`` that are within ``max_edits`` of an earlier pivot of their bucket."""
-    pairs = lookup_join(seekers, pivots.select("key", F.struct("spot", "indexed").alias("pivot")), "key")
-    pairs = pairs.where((F.col("pivot.spot") < F.col("spot")) & (F.col("indexed") | F.col("pivot.indexed")))
+    pairs = lookup_join(seekers, pivots.select("key", F.struct("*").alias("pivot")), "key").where(
+        (F.col("pivot.spot") < F.col("spot"))
+        & (F.col("indexed") | F.col("pivot.indexed"))
+        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("pivot.parity"))) <= 2 * max_edits)
+    )
     pairs = pairs.select("spot", F.col("pivot.spot").alias("earlier")).distinct()
     both = pairs.join(lines, "spot").join(lines.toDF("earlier", "earlier_line"), "earlier")
     distance = text_function(partial(edits.banded_distance, limit=max_edits), "int")
