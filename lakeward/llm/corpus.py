@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import wraps
 from itertools import chain, repeat
 
@@ -61,24 +62,27 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job of many steps run at once and leave only its result in the shared folder.
+@contextmanager
+def dropping_finished_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free a step's shuffle files when it ends, for jobs in which no later step reads them."""
+    before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
+    spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
+
 
-    Each step reads what the one before it wrote, so a step's shuffle files are dropped when it ends.
-    """
+def staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of many steps run at once and leave only its result in the shared folder."""
 
     @wraps(job)
     def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
         spark = configure(rows.sparkSession)
         folder = new_folder(spark, "result")
-        before = spark.conf.get(_DROP_FINISHED_SHUFFLES)
-        spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
-        try:
-            with scope():
-                result = job(rows, *arguments, **options)
-                result.write.parquet(folder.uri)
-        finally:
-            spark.conf.set(_DROP_FINISHED_SHUFFLES, before)
+        with scope(), dropping_finished_shuffles(spark):
+            result = job(rows, *arguments, **options)
+            result.write.parquet(folder.uri)
         return spark.read.schema(result.schema).parquet(folder.uri)
 
     return run

@@ -81,7 +81,7 @@ def learn_shard(
     for batch in batches:
         for text, label in zip(batch["text"].cast(pa.large_binary()), batch["label"].to_pylist(), strict=True):
             learner.update(z, n, *hasher.vector(text.as_py().decode(errors="replace")), label)
-    z, n = z - state[0], n - state[1]
+    z, n = (np.array([z, n]) - state).astype(np.float32)
     touched = np.flatnonzero(z)
     yield pa.record_batch({"coordinate": touched, "z": z[touched], "n": n[touched]})
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.corpus import labelled_sample
+from lakeward.llm.corpus import dropping_finished_shuffles, labelled_sample
 from lakeward.llm.kernels.ftrl import Ftrl, NgramHasher, learn_shard
 from lakeward.llm.text_functions import text_function
 from lakeward.scratch import scope, stage
@@ -42,19 +42,16 @@ def train(
     partitioning or on retried tasks. Without examples every text scores 0.5.
     """
     state = np.zeros((2, hasher.size), np.float32)
-    with scope():
+    with scope(), dropping_finished_shuffles(docs.sparkSession):
         examples = stage(labelled_sample(docs, labels, label, max_examples))
         count = max(1, math.ceil(examples.count() / shard_examples))
         order = F.xxhash64("text", "label")
-        shards = examples.repartitionById(count, F.pmod(order, count).cast("int")).sortWithinPartitions(order).persist()
-        try:
-            for _ in range(epochs):
-                learn = partial(learn_shard, hasher=hasher, learner=learner, state=state)
-                added = shards.mapInArrow(learn, "coordinate long, z double, n double")
-                coordinates, z, n = added.groupBy("coordinate").sum("z", "n").toArrow().columns
-                state[:, coordinates.to_numpy()] += np.array([z, n]) / count
-        finally:
-            shards.unpersist()
+        shards = examples.repartitionById(count, F.pmod(order, count).cast("int")).sortWithinPartitions(order)
+        for _ in range(epochs):
+            learn = partial(learn_shard, hasher=hasher, learner=learner, state=state)
+            added = shards.mapInArrow(learn, "coordinate long, z float, n float")
+            coordinates, z, n = added.groupBy("coordinate").sum("z", "n").toArrow().columns
+            state[:, coordinates.to_numpy()] += np.array([z, n]) / count
     return QualityModel(hasher, learner.weights(*state))
 
 
