@@ -2,53 +2,71 @@
 
 from __future__ import annotations
 
-import struct
+import os
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-_KNOWN_WORDS = 500_000
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ~ "
 _PIECES_PER_BATCH = 1024
 _PIECES = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
 
 
 def packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.array(ids, "<u4").tobytes()
 
 
-class Encoder(dict):
-    """Encodes UTF-8 text. As a mapping, it holds the ids of a bounded number of words seen lately."""
+class Encoder:
+    """Gives the ids of each text of a batch."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator = self._ids(_SEPARATOR)
 
-    def whole(self, text: bytes) -> bytes:
-        return packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([packed(self._ids(text.as_py())) for text in texts], pa.binary())
 
-    def word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def word_by_word(self, texts: pa.Array) -> pa.Array:
+        """Encodes each distinct word of the batch once."""
+        words = pc.ascii_split_whitespace(texts)
+        offsets, words = words.offsets, words.values.dictionary_encode()
+        starts = range(0, len(words.dictionary) + 1, _WORDS_PER_CALL)
+        ids = pa.concat_arrays([self._together(words.dictionary.slice(start, _WORDS_PER_CALL)) for start in starts])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(words.indices)), b"")
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        ids = self[word] = self.whole(word)
-        return ids
+    def _together(self, words: pa.Array) -> pa.Array:
+        """One call for many words costs half as much, unless one of them has the separator's id among its own."""
+        ids = np.array(self._ids(_SEPARATOR.join([*words.to_pylist(), ""])), "<u4")
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) != len(words):
+            return self.whole(words)
+        offsets = np.append(0, (ends - np.arange(len(ends))) * ID_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def cut_pieces(
     batches: Iterable[pa.RecordBatch], definition: str, word_by_word: bool, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     """The ids of each ``(doc_id, text)`` and then ``end_id``, in pieces of ``capacity`` and a last shorter one."""
+    # A task has one core, and the tokenizer would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = Encoder(definition)
     encode = encoder.word_by_word if word_by_word else encoder.whole
     pieces = []
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-            ids = encode(text.as_py() or b"") + packed([end_id])
+        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
+            ids = encoded.as_py() + packed([end_id])
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                 pieces.append((doc_id, piece, start, len(part) // ID_BYTES, part))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.llm.corpus import whole_text
 from lakeward.llm.kernels import bins, tokens
 from lakeward.scratch import stage
 from lakeward.settings import ConfigurationError
@@ -32,12 +33,12 @@ def token_pieces(
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file; executors need no copy of it. ``ids`` are
     little-endian unsigned 32-bit numbers. An empty text is one piece with ``end_id`` alone, and a
-    repeated row gives its pieces again. ``word_by_word`` encodes each word once and remembers it, which
+    repeated row gives its pieces again. ``word_by_word`` encodes each word of a batch only once, which
     is several times faster but right only for a tokenizer that drops white space.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
     cut = partial(tokens.cut_pieces, definition=definition, word_by_word=word_by_word, end_id=end_id, capacity=capacity)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
