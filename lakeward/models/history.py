@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeward.filesystem import Location
-from lakeward.sources.keyed_table import KeyedTable
+from lakeward.functions.sql_text import one_of
+from lakeward.scratch import stage
+from lakeward.sources.commit_log import CommitLog
+from lakeward.sources.keyed_table import DELETED, KeyedTable
 
 RECORD_STATE = "record_id string, timestamp string, intrinsics string, results string"
 
@@ -20,7 +21,9 @@ class History:
     def __init__(self, folder: Location, state: str = RECORD_STATE):
         self._key, *self._values = StructType.fromDDL(state).names
         schema = f"{state}, version int, valid_from date, valid_to date"
-        self._table = KeyedTable(folder, schema, [self._key, "version"])
+        self._table = KeyedTable(folder / "versions", schema, [self._key, "version"])
+        self._days = KeyedTable(folder / "days", f"{state}, valid_from date", [self._key, "valid_from"])
+        self._merged = CommitLog(folder / "merged")
 
     def read(self) -> DataFrame:
         """Every version of every key; the current one has no ``valid_to``."""
@@ -28,36 +31,43 @@ class History:
         return self._table.read().select(self._key, "version", *self._values, "valid_from", "valid_to", is_current)
 
     def merge(self, rows: DataFrame) -> None:
-        """Take in the rows whose ``lake_day`` is after the last one merged; earlier days are ignored.
+        """Take in ``rows`` by their ``lake_day``. They may come in any order and any number of times.
 
         A key's state on a day is its greatest row of that day. A state that differs from the one
-        before closes that version and opens the next. Absence on a day ends nothing.
+        before closes that version and opens the next. Absence on a day ends nothing. Days that are as
+        they were at the last merge are only scanned; the versions of the keys on other days are rebuilt.
         """
-        merged_through = self._table.position()
-        if merged_through is not None:
-            rows = rows.where(F.col("lake_day") > date.fromordinal(merged_through))
-        last_day = rows.agg(F.max("lake_day")).first()[0]
-        if last_day is None:
+        keyed, latest = rows.dropna(subset=[self._key, "lake_day"]), self._merged.latest()
+        digests = self._digests(keyed)
+        changed = [day for day, digest in digests.items() if latest.get("days", {}).get(day) != digest]
+        if not changed:
             return
+        arrived = keyed.where(one_of("string(lake_day)", changed))
+        fresh = stage(self._states(arrived.select(self._key, *self._values, F.col("lake_day").alias("valid_from"))))
+        states = self._states(self._of_keys(self._days, fresh).unionByName(fresh))
+
+        versions = stage(self._versions(states))
+        surplus = self._of_keys(self._table, fresh).join(versions, [self._key, "version"], "left_anti")
+        changes = versions.withColumn(DELETED, F.lit(False)).unionByName(surplus.withColumn(DELETED, F.lit(True)))
+        self._days.upsert(states.where(one_of("string(valid_from)", changed)))
+        self._table.upsert(changes)
+        self._merged.append(latest, days=latest.get("days", {}) | digests)
+
+    def _digests(self, rows: DataFrame) -> dict[str, str]:
+        """For each day, a text that changes when its rows do."""
+        digest = F.sum(F.xxhash64(F.to_json(F.struct(self._key, *self._values))).cast("decimal(38, 0)"))
+        return dict(rows.groupBy(F.col("lake_day").cast("string")).agg(digest.cast("string")).collect())
+
+    def _of_keys(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        return table.read().join(rows.select(self._key), self._key, "left_semi")
 
-        state = F.struct(*self._values)
-        keyed = rows.dropna(subset=self._key)
-        days = keyed.groupBy(self._key, F.col("lake_day").alias("valid_from")).agg(F.max(state).alias("state"))
-        states = days.withColumn("stored_version", F.lit(None).cast("int"))
-        if merged_through is not None:
-            current = self.read().where("is_current").join(keyed.select(self._key).distinct(), self._key, "left_semi")
-            states = states.union(current.select(self._key, "valid_from", state, "version"))
-        self._table.upsert(self._versions(states), last_day.toordinal())
+    def _states(self, rows: DataFrame) -> DataFrame:
+        greatest = rows.groupBy(self._key, "valid_from").agg(F.max(F.struct(*self._values)).alias("state"))
+        return greatest.select(self._key, "state.*", "valid_from")
 
     def _versions(self, states: DataFrame) -> DataFrame:
         """The window holds one row per key and day, however many rows a key has."""
-        in_order = Window.partitionBy(self._key).orderBy("valid_from")
-        changes = states.withColumn("same", F.col("state").eqNullSafe(F.lag("state").over(in_order))).where("NOT same")
-        versions = changes.withColumns(
-            {
-                "version": F.sum(F.coalesce("stored_version", F.lit(1))).over(in_order),
-                "valid_to": F.lead("valid_from").over(in_order),
-            }
-        )
-        new_or_closed = F.col("stored_version").isNull() | F.col("valid_to").isNotNull()
-        return versions.where(new_or_closed).select(self._key, "state.*", "version", "valid_from", "valid_to")
+        in_order, state = Window.partitionBy(self._key).orderBy("valid_from"), F.struct(*self._values)
+        marked = states.withColumn("_same", state.eqNullSafe(F.lag(state).over(in_order)))
+        numbering = {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
+        return marked.where("NOT _same").drop("_same").withColumns(numbering)

@@ -1,15 +1,16 @@
 """A Parquet table with upserts, for models and stream results.
 
 An upsert writes only the changed rows, so its cost follows the change and not the table. Reading
-lays the changes over the base, and every few upserts they are folded into a new base.
+lays the changes over the base, which is plain partitioned Parquet. Every few upserts they are folded
+into the partitions that they touch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,16 +18,29 @@ from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.sources.commit_log import CommitLog, Entry
 
 DELETED = "_deleted"
+BUCKETS = 64
+
+
+def bucket(column: str) -> Column:
+    """A partition for tables whose keys belong to no particular day."""
+    return F.pmod(F.xxhash64(column), BUCKETS)
 
 
 class KeyedTable:
-    """One row per non-null ``key`` under ``folder``. An upsert appears wholly or not at all."""
+    """One row per non-null ``key`` under ``folder``. An upsert appears wholly or not at all.
+
+    ``partition`` gives each row a whole number that never changes for its key.
+    """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], fold_after: int = 8):
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], partition: Column | None = None, fold_after: int = 8
+    ):
         self.spark = folder.spark
         self._folder = folder
         self._schema = f"{schema}, {DELETED} boolean"
         self._key = list(key)
+        self._is_partitioned = partition is not None
+        self._partition = partition if self._is_partitioned else F.lit(0)
         self._fold_after = fold_after
         self._log = CommitLog(folder / "log")
         self._written_here: dict[str, OwnFolder] = {}
@@ -35,9 +49,13 @@ class KeyedTable:
         """How far the writer had got through its input at the last upsert."""
         return self._log.latest().get("position")
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merge(self._log.latest().get("layers", []))
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` would fall into."""
+        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current row of every key, or of those in ``partitions``; no other partition is opened."""
+        return self._merge(self._log.latest(), partitions)
 
     def upsert(self, changes: DataFrame, position: int | None = None) -> None:
         """Insert or replace one row per key, or delete it where the optional ``_deleted`` column is true.
@@ -45,30 +63,47 @@ class KeyedTable:
         ``position`` is a rising number such as a stream's batch id, stored with the change so that
         a restarted writer can tell what it has already applied.
         """
-        current = self._log.latest()
-        entry = self._log.append(current, layers=[*current.get("layers", []), self._write(changes)], position=position)
-        if len(entry["layers"]) > self._fold_after:
+        if not (current := self._log.latest()).get("base"):
+            self._log.append(current, base=self._write_base(changes), layers=[], position=position)
+            return
+        layer = self._new_folder()
+        self._conformed(changes).write.parquet(layer.uri)
+        entry = self._log.append(current, layers=[*current["layers"], layer.name], position=position)
+        if len(entry["layers"]) >= self._fold_after:
             self._fold(entry)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _new_folder(self) -> OwnFolder:
+        folder = OwnFolder(self._folder, "layer")
+        self._written_here[folder.name] = folder
+        return folder
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        layer = OwnFolder(self._folder, "layer")
-        flagged.to(StructType.fromDDL(self._schema)).write.parquet(layer.uri)
-        self._written_here[layer.name] = layer
-        return layer.name
+        return flagged.to(StructType.fromDDL(self._schema))
+
+    def _write_base(self, rows: DataFrame) -> dict[str, str]:
+        """Returns the folder that now holds each partition of ``rows``."""
+        folder, placed = self._new_folder(), self._conformed(rows).withColumn("part", self._partition)
+        gathered = placed.hint("rebalance", "part") if self._is_partitioned else placed
+        gathered.write.partitionBy("part").parquet(folder.uri)
+        return {child.name.removeprefix("part="): folder.name for child in folder.children()}
 
     def _fold(self, entry: Entry) -> None:
-        """Write a new base. The layers it replaces stay until the next fold, for reads in progress."""
-        base = self._write(self._merge(entry["layers"]))
-        self._log.append(entry, layers=[base])
-        for name in self._written_here.keys() - {base, *entry["layers"]}:
+        """Write the touched partitions anew. What they replace stays until the next fold, for reads in progress."""
+        touched = self.partitions_of(self._scan(*entry["layers"]))
+        untouched = {part: name for part, name in entry["base"].items() if int(part) not in touched}
+        base = untouched | self._write_base(self._merge(entry, touched))
+        self._log.append(entry, base=base, layers=[])
+        for name in self._written_here.keys() - {*base.values(), *entry["base"].values(), *entry["layers"]}:
             self._written_here.pop(name).remove()
 
-    def _merge(self, layers: list[str]) -> DataFrame:
-        """The base, which is the first layer, with each key's newest change laid over it."""
-        rows = self._scan(*layers[:1])
-        if len(layers) > 1:
-            changes = self._newest(layers[1:])
+    def _merge(self, entry: Entry, partitions: Collection[int] | None) -> DataFrame:
+        """The base with each key's newest change laid over it."""
+        parts = [part for part in entry.get("base", {}) if partitions is None or int(part) in partitions]
+        rows = self._scan(*[f"{entry['base'][part]}/part={part}" for part in parts])
+        if entry.get("layers"):
+            wanted = F.lit(True) if partitions is None else self._partition.isin(list(partitions))
+            changes = self._newest(entry["layers"]).where(wanted)
             rows = changes.unionByName(rows.join(changes, self._key, "left_anti"))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.filesystem import Location
@@ -28,7 +28,7 @@ class LiveTable(ABC):
         self.spark = folder.spark
         self.settings = settings
         self._folder = folder
-        self._table = KeyedTable(folder / "table", self.schema, self.key)
+        self._table = KeyedTable(folder / "table", self.schema, self.key, self.partition())
 
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
@@ -43,6 +43,10 @@ class LiveTable(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def partition(self) -> Column | None:
+        """How a table that keeps growing is divided, so that a batch reads and rewrites only its own share."""
+        return None
+
     @abstractmethod
     def updates(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, run in update mode."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.filesystem import Location
@@ -14,7 +14,7 @@ from lakeward.operators.batches import is_folder_marker
 from lakeward.operators.sessions import merge_sessions
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
-from lakeward.sources.keyed_table import DELETED, KeyedTable
+from lakeward.sources.keyed_table import DELETED, KeyedTable, bucket
 from lakeward.sources.notices import file_changes, is_created
 from lakeward.streaming.live_table import LiveTable
 
@@ -31,7 +31,10 @@ class MarkedFolders(LiveTable):
     def __init__(self, folder: Location, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
         schema = "source_prefix string, run_key string, marker_time timestamp_ltz, batch_id bigint"
-        self._requests = KeyedTable(folder / "run_requests", schema, self.key)
+        self._requests = KeyedTable(folder / "run_requests", schema, self.key, self.partition())
+
+    def partition(self) -> Column:
+        return bucket("source_prefix")
 
     def run_requests(self) -> DataFrame:
         """Each folder as it was first announced; a notice with an earlier time does not announce it again."""
@@ -48,7 +51,8 @@ class MarkedFolders(LiveTable):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         folders = stage(batch, self.spark)
-        unknown = folders.join(self.run_requests(), "source_prefix", "left_anti")
+        requested = self._requests.read(self._requests.partitions_of(folders))
+        unknown = folders.join(requested, "source_prefix", "left_anti")
         self._requests.upsert(unknown.withColumn("batch_id", F.lit(batch_id)))
         return folders
 
@@ -81,6 +85,9 @@ class ObjectInventory(LiveTable):
     schema = "object_key string, size bigint, last_modified timestamp_ltz, event_id bigint"
     key = ("object_key",)
 
+    def partition(self) -> Column:
+        return bucket("object_key")
+
     def updates(self, stream: DataFrame) -> DataFrame:
         event = F.struct(F.col("event_time").alias("last_modified"), "event_id", "size", (~is_created()).alias(DELETED))
         deciding = file_changes(stream).groupBy("object_key").agg(F.max(event).alias("event"))
@@ -96,6 +103,9 @@ class UploadBursts(LiveTable):
     )
     key = ("top_folder", "burst_start")
 
+    def partition(self) -> Column:
+        return bucket("top_folder")
+
     def read(self) -> DataFrame:
         return super().read().withColumn("has_marker", F.col("markers") > 0).drop("markers")
 
@@ -115,7 +125,8 @@ class UploadBursts(LiveTable):
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Spark's session windows emit a burst only once a watermark closes it, so they are merged here."""
         uploads = stage(batch, self.spark)
-        stored = self._table.read().join(uploads.select("top_folder").distinct(), "top_folder", "left_semi")
+        nearby = self._table.read(self._table.partitions_of(uploads))
+        stored = nearby.join(uploads.select("top_folder").distinct(), "top_folder", "left_semi")
         spans = uploads.withColumn("fresh", F.lit(1)).unionByName(stored.withColumn("fresh", F.lit(0)))
         totals = ["files", "bytes", "markers", "fresh"]
         bursts = stage(merge_sessions(spans, "top_folder", "burst_start", "burst_end", BURST_GAP, totals))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeward.filesystem import Location
 from lakeward.functions import keys
 from lakeward.functions.days import micros
+from lakeward.operators.joins import lookup_join
 from lakeward.operators.running import running
 from lakeward.scratch import stage
 from lakeward.settings import DEFAULTS, Settings
@@ -33,7 +34,10 @@ class BatchReadiness(LiveTable):
     def __init__(self, folder: Location, settings: Settings = DEFAULTS):
         super().__init__(folder, settings)
         schema = "event_id bigint, source_prefix string, at bigint, is_marker boolean"
-        self._seen = KeyedTable(folder / "notices", schema, self.key)
+        self._seen = KeyedTable(folder / "notices", schema, self.key, _day_number(F.col("at")))
+
+    def partition(self) -> Column:
+        return _day_number(F.unix_micros("marker_time"))
 
     def updates(self, stream: DataFrame) -> DataFrame:
         in_folder = keys.in_subfolder(self.settings.required("landing_prefix"))
@@ -48,10 +52,22 @@ class BatchReadiness(LiveTable):
         """Keep the new notices, and match again the markers that are within reach of one of them."""
         arrived = stage(batch.distinct(), self.spark)
         self._seen.upsert(arrived)
-        spans = arrived.groupBy("source_prefix").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        distance = F.greatest(F.col("first") - F.col("at"), F.col("at") - F.col("last"))
-        nearby = self._seen.read().join(spans.hint("rebalance"), "source_prefix")
-        return _match(nearby.where(distance <= F.when(F.col("is_marker"), _REACH).otherwise(2 * _REACH)))
+        # A marker within reach of a new notice needs the notices within reach of itself.
+        around = arrived.select("source_prefix", "at", F.explode(F.lit([-2, -1, 0, 1, 2])).alias("steps"))
+        around = around.withColumn("at", F.col("at") + F.col("steps") * _REACH)
+        slots = around.groupBy("source_prefix", _slot()).agg(F.min(F.abs("steps")).alias("steps"))
+        seen = self._seen.read(self._seen.partitions_of(around)).select("*", _slot())
+        nearby = lookup_join(seen, slots, ["source_prefix", "slot"])
+        return _match(nearby.where(~F.col("is_marker") | (F.col("steps") <= 1)))
+
+
+def _day_number(at: Column) -> Column:
+    return F.floor(at / micros(timedelta(days=1)))
+
+
+def _slot() -> Column:
+    """The start of the ten minutes that ``at`` falls into."""
+    return (F.col("at") - F.pmod("at", F.lit(_REACH))).alias("slot")
 
 
 def _match(notices: DataFrame) -> DataFrame:
