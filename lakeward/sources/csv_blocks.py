@@ -35,28 +35,25 @@ def blocks_of_pieces(pieces: DataFrame) -> DataFrame:
     """Blocks for files that come as ``(object_key, piece, body)``, cut after any line end."""
     body = F.when(F.col("piece") == 0, without_byte_order_mark(F.col("body"))).otherwise(F.col("body"))
     texts = stage(pieces.select("object_key", "piece", text_of(body).alias("text")))
-    aligned = _align_to_rows(texts.join(_quote_states(texts), ["object_key", "piece"]))
-    blocks = stage(aligned.select("object_key", "piece", "broken", split_rows("text").alias("lines")))
+    states = stage(_quote_states(texts))
+    # After a quote that never closes, the rest of the file would be gathered as one row.
+    is_flawed = F.col("not_utf8") | F.col("open_quote")
+    aligned = _align_to_rows(texts.join(states.where(~is_flawed), ["object_key", "piece"]))
+    blocks = stage(aligned.select("object_key", "piece", split_rows("text").alias("lines")))
 
     in_order = Window.partitionBy("object_key").orderBy("piece")
     whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     outlines = blocks.select(
-        "object_key",
-        "piece",
-        "broken",
-        F.array_size("lines").alias("line_count"),
-        F.get("lines", 0).alias("first_line"),
-        ends_inside_quotes("lines").alias("open"),
+        "object_key", "piece", F.array_size("lines").alias("line_count"), F.get("lines", 0).alias("first_line")
     )
     described = outlines.select(
         "object_key",
         "piece",
-        F.max("broken").over(whole_file).alias("not_utf8"),
-        F.max("open").over(whole_file).alias("open_quote"),
         F.first("first_line", ignorenulls=True).over(whole_file).alias("header_row"),
         (F.sum("line_count").over(in_order) - F.col("line_count")).alias("lines_before"),
     )
-    return _as_blocks(blocks.join(described, ["object_key", "piece"]))
+    flawed = states.where(is_flawed & (F.col("piece") == 0)).select("object_key", "not_utf8", "open_quote")
+    return _as_blocks(blocks.join(described, ["object_key", "piece"]).unionByName(flawed, allowMissingColumns=True))
 
 
 def _as_blocks(described: DataFrame) -> DataFrame:
@@ -86,11 +83,12 @@ def _quote_states(texts: DataFrame) -> DataFrame:
 
     Every piece is read under both assumptions. Where both end alike, the state after the piece is
     known outright; any other piece keeps or flips the state. That leaves a running parity over a
-    few flags per piece.
+    few flags per piece. ``not_utf8`` and ``open_quote`` describe the piece's whole file.
     """
     ends = texts.withColumn("continued", _rows_if_inside_quotes()).select(
         "object_key",
         "piece",
+        F.isnull("text").alias("broken"),
         ends_inside_quotes(split_rows("text")).alias("opens"),
         ends_inside_quotes("continued").alias("stays_open"),
         (F.array_size("continued") == 1).alias("one_row"),
@@ -104,7 +102,15 @@ def _quote_states(texts: DataFrame) -> DataFrame:
     )
     begins_a_row = ~(F.col("inside") & F.col("one_row") & F.col("stays_open"))
     row_began = F.max(F.when(begins_a_row, F.col("piece"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return states.select("object_key", "piece", "inside", row_began.alias("row_began"))
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return states.select(
+        "object_key",
+        "piece",
+        "inside",
+        row_began.alias("row_began"),
+        F.max("broken").over(whole_file).alias("not_utf8"),
+        F.last("ends_inside").over(whole_file).alias("open_quote"),
+    )
 
 
 def _align_to_rows(pieces: DataFrame) -> DataFrame:
@@ -116,7 +122,6 @@ def _align_to_rows(pieces: DataFrame) -> DataFrame:
     )
     parts = pieces.withColumn("overhang", overhang).select("object_key", "piece", F.inline(halves))
     joined = parts.groupBy("object_key", "owner").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("piece", "part")))["part"], "").alias("text"),
-        F.max(F.col("part").isNull()).alias("broken"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("piece", "part")))["part"], "").alias("text")
     )
     return joined.withColumnRenamed("owner", "piece")
