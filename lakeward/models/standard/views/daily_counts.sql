@@ -1,4 +1,5 @@
 -- The counts to check after each load. Texts compare exactly, and null equals null.
+-- Rows are told apart by a SHA-256 of their cells and lengths, so that the long cells are not shuffled.
 SELECT
     year,
     month,
@@ -19,7 +20,15 @@ FROM (
     FROM (
         SELECT year, month, day, record_id, count(*) AS copies, count(results) AS with_results
         FROM {{ ref('lake') }}
-        GROUP BY year, month, day, record_id, `timestamp`, intrinsics, results
+        GROUP BY year, month, day, record_id, unhex(sha2(concat_ws(
+            ':',
+            coalesce(octet_length(`timestamp`), -1),
+            coalesce(octet_length(intrinsics), -1),
+            coalesce(octet_length(results), -1),
+            `timestamp`,
+            intrinsics,
+            results
+        ), 256))
     )
     GROUP BY year, month, day, record_id
 )

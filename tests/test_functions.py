@@ -83,6 +83,20 @@ def test_an_outline_keeps_the_members_and_their_types(spark):
     assert outlines[alike[0]] == outlines[alike[1]]
 
 
+@pytest.mark.parametrize(
+    ("member", "within", "beyond"),
+    [
+        (lambda n: f'"digits": {"1" * n}', 300, 1_200),
+        (lambda n: f'"nesting": {"[" * n}{"]" * n}', 900, 1_100),
+        (lambda n: f'"{"n" * n}": 1', 40_000, 60_000),
+    ],
+)
+def test_an_object_beyond_the_limits_of_sparks_parser_has_no_fields(spark, member, within, beyond):
+    texts = [(size, f'{{"status": "ok", {member(size)}}}') for size in (within, beyond)]
+    rows = with_fields(stage(local_table(spark, texts, "size int, results string")), "status")
+    assert dict(rows.select("size", "status").collect()) == {within: "ok", beyond: None}
+
+
 def test_a_filter_on_fields_does_not_read_the_json_again(spark):
     rows = stage(local_table(spark, [("{}", "{}")], "intrinsics string, results string"))
     parsed = with_fields(rows, *FIELDS)
