@@ -13,13 +13,15 @@ from lakeward.cli.reports import REPORTS, Inputs
 from lakeward.filesystem import Location
 from lakeward.jobs import catch_up, consolidation, ingest, quarantine, repairs, retention, silver_loads, typed_load
 from lakeward.jobs.bronze_load import bad_files
+from lakeward.jobs.moves import Mover
 from lakeward.lakehouse import Lakehouse
 from lakeward.models.data_tests import check_lake
 from lakeward.models.project import STANDARD_PROJECT, Project, run_sql
+from lakeward.reports.holdings import day_holdings
 from lakeward.reports.landing import pending_batches
 from lakeward.sources.notices import NOTICE_SCHEMA
 from lakeward.sources.object_store import LISTING_SCHEMA
-from lakeward.streaming.camera_status import CameraStatus
+from lakeward.streaming.camera_status import follow_cameras
 from lakeward.streaming.loader import start_loader
 from lakeward.streaming.notices import HourlyRates, MarkedFolders, ObjectInventory, UploadBursts
 from lakeward.streaming.readiness import BatchReadiness
@@ -91,6 +93,12 @@ def _retry(lake: Lakehouse, options: Namespace) -> DataFrame:
     return ingest.retry_failed(lake, Inputs(lake, options.runs).ingest_runs())
 
 
+@_command("failed-folders")
+def _failed_folders(lake: Lakehouse, _: Namespace) -> DataFrame:
+    """List the upload folders whose latest move failed, with the error."""
+    return Mover(lake).failures()
+
+
 @_command(
     "consolidate",
     {
@@ -179,19 +187,26 @@ def _withdraw(lake: Lakehouse, options: Namespace) -> DataFrame:
 
 @_command("expire-bronze", {"--today": _DAY, "--retention-days": {"type": int, "default": 7}})
 def _expire_bronze(lake: Lakehouse, options: Namespace) -> DataFrame:
-    """Delete old bronze days that the table wholly holds."""
+    """Hide old bronze days that the table wholly holds, and put their files on the purge list."""
     lake.table.create()
     return retention.expire_bronze(lake, options.today, options.retention_days)
 
 
 @_command("purge-list", {"output": {"help": "a folder that does not exist yet"}})
 def _purge_list(lake: Lakehouse, options: Namespace) -> None:
-    """Write the keys that were deleted but still take up space, as CSV for the store's own tools."""
+    """Write the keys that are hidden but still take up space, as CSV for the store's own tools."""
     lake.store.purgeable().write.csv(
         options.output, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
 
+@_command("holdings")
+def _holdings(lake: Lakehouse, _: Namespace) -> DataFrame:
+    """Count each day's rows in the table, in silver and in its CSV."""
+    lake.table.create()
+    return day_holdings(lake)
+
+
 @_command("bad-files")
 def _bad_files(lake: Lakehouse, _: Namespace) -> DataFrame:
     """List the files that loads found unreadable or with surplus cells."""
@@ -250,11 +265,9 @@ def _follow_bronze(lake: Lakehouse, options: Namespace) -> None:
 
 @_command("follow-cameras", _DRAIN)
 def _follow_cameras(lake: Lakehouse, options: Namespace) -> DataFrame:
-    """Keep each camera's freshness and error count current from a table that is only appended to."""
+    """Keep each camera's freshness and error count current from the table."""
     lake.table.create()
-    status = CameraStatus(lake.state / "live" / "cameras", lake.settings)
-    status.start(lake.table.read_appends(), _poll_seconds(lake, options)).awaitTermination()
-    return status.read()
+    return follow_cameras(lake, _poll_seconds(lake, options))
 
 
 def _poll_seconds(lake: Lakehouse, options: Namespace) -> int | None:

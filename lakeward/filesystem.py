@@ -8,6 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream works off a larger backlog in several batches, so that a failure repeats only one of them.
+STREAM_BATCH_BYTES = 16 << 30
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop file systems."""
@@ -42,11 +45,15 @@ class Location:
         names = sorted(status.getPath().getName() for status in system.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
-    def days(self) -> list[date]:
-        """The days that have a ``year=/month=/day=`` folder here."""
+    def day_folders(self) -> dict[date, str]:
+        """The ``year=/month=/day=`` folders here, as paths below this one, in the order of their days."""
         system, pattern = (self / "year=*/month=*/day=*")._resolve()
-        paths = [status.getPath().toString() for status in system.globStatus(pattern) or []]
-        return sorted(date(*[int(part.partition("=")[2]) for part in path.split("/")[-3:]]) for path in paths)
+        paths = [status.getPath().toString().split("/")[-3:] for status in system.globStatus(pattern) or []]
+        return dict(sorted((date(*[int(part.partition("=")[2]) for part in path]), "/".join(path)) for path in paths))
+
+    def days(self) -> list[date]:
+        """The days that have a folder here."""
+        return list(self.day_folders())
 
     def read_rows(self, schema: str) -> DataFrame:
         """The Parquet rows in this folder; none if it is absent."""
@@ -54,7 +61,8 @@ class Location:
 
     def stream_rows(self, schema: str, file_format: str = "parquet") -> DataFrame:
         """The rows here as a stream. No file is too old; Spark would skip those a week behind the newest."""
-        return self.spark.readStream.load(self.uri, file_format, schema, maxFileAge="36500d")
+        options = {"maxFileAge": "36500d", "maxBytesPerTrigger": STREAM_BATCH_BYTES}
+        return self.spark.readStream.load(self.uri, file_format, schema, **options)
 
     def append_rows(self, rows: DataFrame) -> None:
         """Add ``rows`` to this folder as Parquet."""
@@ -124,6 +132,16 @@ class OwnFolder(Location):
         """Remove one day of the partitioned rows that were written here."""
         self._remove(self / partition_path(day))
 
+    def remove_file(self, name: str) -> None:
+        """Remove one file that was written here."""
+        self._remove(self / name)
+
+    def remove_at_exit(self) -> None:
+        """Create this folder and have it removed when the application ends."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+
     @staticmethod
     def _remove(location: Location) -> None:
         system, path = location._resolve()

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.days import partition_of
+from lakeward.functions.days import lake_day, on_days, partition_of
 from lakeward.functions.records import RECORD_COLUMNS, text_bytes
 from lakeward.functions.sql_text import one_of
+from lakeward.jobs.ledger import FileLedger
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import stage
 from lakeward.sources.bronze_csv import BronzeCsv, records_of
 from lakeward.sources.commit_log import CommitLog
 from lakeward.sources.csv_blocks import READABLE
+from lakeward.sources.day_store import DayStore
 from lakeward.sources.object_store import FileSet
 
 log = logging.getLogger(__name__)
@@ -47,11 +49,16 @@ class BronzeLoad:
 
     The records are gathered by day, so that writing them partitioned makes few files and needs no
     further shuffle. Pass ``by_day=False`` to spare that step where nothing is written that way.
+
+    Bronze holds only the late files of a day that has expired, so such a day is never overwritten.
+    It is extended by :meth:`add_late_records` instead.
     """
 
     def __init__(self, lake: Lakehouse, files: FileSet, columns: Sequence[str] = RECORD_COLUMNS, by_day: bool = True):
         self._lake = lake
         self._columns = columns
+        self._ledger = FileLedger(lake)
+        self._expired = self._ledger.expired_days()
         parsed = BronzeCsv(files, lake.settings).rows(columns)
         if by_day:
             parsed = parsed.hint("rebalance", "bronze_day").sortWithinPartitions("bronze_day")
@@ -66,22 +73,43 @@ class BronzeLoad:
         """The records of ``days`` with their ``object_key``, ``row_no`` and ``bronze_day``."""
         return records_of(self._rows).where(one_of("bronze_day", days))
 
-    def lake_rows(self, days: Collection[date]) -> DataFrame:
-        """The same records as the lake stores them."""
-        return self.records(days).select(*self._columns, *partition_of("bronze_day"))
+    def whole(self, days: Collection[date]) -> list[date]:
+        """Those of ``days`` that have not expired, so that their files are all there is."""
+        return [day for day in days if day not in self._expired]
+
+    def lake_rows(self, records: DataFrame) -> DataFrame:
+        """``records`` as the lake stores them."""
+        return records.select(*self._columns, *partition_of("bronze_day"))
 
-    def write_csv(self, days: Collection[date]) -> list[str]:
-        """Overwrite the days' consolidated CSV, and return the keys written."""
-        return self._lake.daily_csv.write(self.records(days), {day: self.days[day].text_bytes for day in days})
+    def write_csv(self, days: Collection[date]) -> None:
+        """Overwrite the days' consolidated CSV."""
+        days = self.whole(days)
+        self._lake.daily_csv.write(self.records(days), days, sum(self.days[day].text_bytes for day in days))
 
     def write_silver(self, days: Collection[date]) -> None:
         """Overwrite the days' silver Parquet."""
-        self._lake.silver.replace_days(self.lake_rows(days), self._without_records(days))
-        self._lake.silver.name_single_files(days)
+        self._replace(self._lake.silver, self.whole(days))
 
     def replace_in_table(self, days: Collection[date]) -> None:
         """Replace the days' rows in the lake table."""
-        self._lake.table.replace_days(self.lake_rows(days), self._without_records(days))
+        self._replace(self._lake.table, self.whole(days))
+
+    def append_to_table(self, days: Collection[date]) -> None:
+        """Add the days' rows to the lake table, whatever it holds already."""
+        self._lake.table.append(self.lake_rows(self.records(self.whole(days))))
+
+    def add_late_records(self, days: Collection[date], **tables: Callable[[DataFrame], DataFrame]) -> None:
+        """Add the new files of those ``days`` that have expired, once, and publish each whole day as CSV again.
+
+        ``tables`` turn the records into rows for the lake's ``table`` and ``quarantine``. The CSV comes from
+        silver, which does not know the records' files, and is ordered by their values.
+        """
+        if not (late := self._expired.intersection(days)):
+            return
+        records = stage(self._ledger.unseen(self.records(late), late))
+        self._ledger.add(records, late, {name: rows_of(records) for name, rows_of in tables.items()})
+        stored = self._lake.silver.read().where(on_days(late)).withColumn("bronze_day", lake_day())
+        self._lake.daily_csv.write(stored, late, stored.agg(F.sum(text_bytes())).first()[0] or 0, RECORD_COLUMNS)
 
     def report(self) -> None:
         """Log what each day holds, and add the bad files to the list that :func:`bad_files` reads."""
@@ -93,8 +121,9 @@ class BronzeLoad:
             folder.append_rows(reasons.dropna(subset="reason").distinct())
             log.warning("%d files are unreadable or have surplus cells; they are listed in %s", count, folder)
 
-    def _without_records(self, days: Collection[date]) -> list[date]:
-        return [day for day in days if not self.days[day].records]
+    def _replace(self, store: DayStore, days: Collection[date]) -> None:
+        if days:
+            store.replace_days(self.lake_rows(self.records(days)), [day for day in days if not self.days[day].records])
 
     def _summarise(self) -> dict[date, DaySummary]:
         """Good files are summed up by day straight away, so only bad files keep a row of their own."""

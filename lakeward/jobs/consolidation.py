@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from lakeward.functions.days import day_range, distinct_days, target_day
 from lakeward.functions.keys import DATA_NAME, bronze_folder
 from lakeward.jobs.bronze_load import BronzeLoad, DaySummary, LoadTimes
-from lakeward.jobs.ingest import ingest
+from lakeward.jobs.ingest import move_batches
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import local_table
 from lakeward.session import side_by_side
@@ -34,6 +34,7 @@ def consolidate(
 
     The CSV and silver files of a day are always overwritten. Its table rows are replaced if
     ``replace`` is set, and otherwise appended, which doubles them when the job is run again.
+    A day whose earlier files have expired keeps its records either way, and gains those of new files.
     ``choose`` picks the days to write once all files are parsed.
     """
     lake.table.create()
@@ -48,7 +49,8 @@ def consolidate(
     else:
         # The append comes last: a run that fails earlier can be repeated without doubling anything.
         side_by_side(lake.spark, *repeatable)
-        lake.table.append(load.lake_rows(chosen))
+        load.append_to_table(chosen)
+    load.add_late_records(chosen, table=load.lake_rows)
     LoadTimes(lake).record(chosen, listed_at)
     return load.days
 
@@ -92,14 +94,20 @@ def consolidate_strict(lake: Lakehouse, first: date | None = None, last: date |
 
 
 def upload_to_lake(lake: Lakehouse, replace: bool = False) -> Summary:
-    """The whole flow: move all complete uploads, then consolidate the days they fell on."""
-    return consolidate(lake, ingest(lake).days, replace)
+    """The whole flow: move all complete uploads, then consolidate the days they fell on.
+
+    A folder that cannot be copied fails the run only after all the others are loaded.
+    """
+    move = move_batches(lake)
+    summary = consolidate(lake, move.days, replace)
+    move.checked()
+    return summary
 
 
 def add_column(lake: Lakehouse, name: str) -> None:
     """Start keeping the CSV column ``name`` in the table, and fill it for the days still in bronze.
 
-    Older days are not rewritten and show null. Later consolidations fill the column by themselves.
+    Older and expired days are not rewritten and show null. Later consolidations fill the column by themselves.
     """
     lake.table.add_text_column(name)
     load = BronzeLoad(lake, lake.bronze_files(), lake.table.record_columns())

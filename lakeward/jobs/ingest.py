@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,17 +20,20 @@ from lakeward.scratch import stage
 
 log = logging.getLogger(__name__)
 
-MAX_KEY_LENGTH = 1024
-
 
 def ingest(lake: Lakehouse) -> Move:
-    """Finish an interrupted move, then move all batches in the landing zone. Returns both together."""
+    """Move all batches in the landing zone. If any cannot be copied, raise ``MoveError`` after moving the others."""
+    return move_batches(lake).checked()
+
+
+def move_batches(lake: Lakehouse) -> Move:
+    """Finish an interrupted move, then move all batches, also those that failed before. Returns both together."""
     landing = lake.settings.required("landing_prefix")
     mover = Mover(lake)
     resumed = mover.resume()
     move = mover.move(batch_files(lake.landing_files().listing(), lake.settings), landing)
     if resumed:
-        move = Move(resumed.files.unionByName(move.files), sorted({*resumed.days, *move.days}))
+        move = replace(move, files=resumed.files.unionByName(move.files), days=sorted({*resumed.days, *move.days}))
     log.info("moved batches into %d bronze days", len(move.days))
     return move
 
@@ -80,6 +84,7 @@ def retry_failed(lake: Lakehouse, runs: DataFrame, now: datetime | None = None,
 
     A run without a folder or with an unreadable time is refused and does not stop the others. One
     without a time is dated ``now``. Files are looked for ``within`` a folder, by default the landing zone.
+    If some folders cannot be copied, the others are moved before ``MoveError`` is raised.
     """
     within = lake.settings.required("landing_prefix") if within is None else within
     retries = stage(_check_tags(_failed_runs(runs), now or datetime.now(UTC), lake.settings.time_zone))
@@ -87,7 +92,7 @@ def retry_failed(lake: Lakehouse, runs: DataFrame, now: datetime | None = None,
 
     mover = Mover(lake)
     mover.resume()
-    move = mover.move(_files_starting_with(lake.store.files(within).listing(), accepted), within)
+    move = mover.move(_files_starting_with(lake.store.files(within).listing(), accepted), within).checked()
 
     moved = copied_per_batch(move.files).select("source_prefix", "files", "bytes")
     outcomes = lookup_join(retries, moved, "source_prefix", "left").select(
@@ -134,7 +139,8 @@ def _files_starting_with(listing: DataFrame, runs: DataFrame) -> DataFrame:
     the lengths that such tags have.
     """
     lengths = runs.where(keys.is_file("source_prefix")).select(F.length("source_prefix").alias("length"))
-    cuts = [row.length for row in lengths.where(F.col("length") <= MAX_KEY_LENGTH).distinct().collect()]
+    longest_key = listing.agg(F.max(F.length("object_key"))).first()[0] or 0
+    cuts = [row.length for row in lengths.where(F.col("length") <= longest_key).distinct().collect()]
     stubs = F.array(*[F.left("object_key", F.lit(cut)) for cut in cuts]).cast("array<string>")
     starts = F.array_union(F.coalesce(keys.enclosing_folders("object_key"), stubs), stubs)
     return outermost(listing.withColumn("source_prefix", F.explode(starts)).join(runs, "source_prefix"))

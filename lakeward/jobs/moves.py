@@ -2,44 +2,62 @@
 
 A move is planned for every file and journaled before anything is copied. A run that stops at any
 point is therefore finished by the next one, with the same days and destinations, even if the
-markers that defined its batches are already gone.
+markers that defined its batches are already gone. A batch that cannot be copied fails alone: it
+keeps its originals and its destination, and the next move that includes it completes that folder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import OwnFolder, read_parquet
+from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.functions import keys
 from lakeward.functions.days import distinct_days
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.joins import lookup_join
-from lakeward.scratch import stage
 from lakeward.sources.commit_log import Entry, Journal
 
+log = logging.getLogger(__name__)
+
 MOVE_SCHEMA = (
     "source_prefix string, marker_time timestamp_ltz, bronze_day date, tick bigint, dest_prefix string, "
     "old_key string, new_key string, size bigint, last_modified timestamp_ltz"
 )
-# Every move leaves delete markers that all later listings would have to read.
-MOVES_BETWEEN_TIDYING = 100
-
-
-class MoveError(RuntimeError):
-    """Some copies did not arrive. Their batches keep all their originals."""
+FAILURE_SCHEMA = "source_prefix string, bronze_day date, dest_prefix string, old_key string, error string, move bigint"
 
 
 @dataclass(frozen=True)
 class Move:
-    """One row of ``MOVE_SCHEMA`` per file, the bronze days they go to, and the journal entry unless there are none."""
+    """One row of ``MOVE_SCHEMA`` per file, the bronze days they go to, and the journal entry unless there are none.
+
+    Once it is carried out, ``files`` are those that moved, and ``failed`` has a row of ``FAILURE_SCHEMA``
+    for each batch that did not, if there is any.
+    """
 
     files: DataFrame
     days: list[date]
     entry: Entry | None = None
+    failed: DataFrame | None = None
+
+    def checked(self) -> Move:
+        """This move, unless a batch failed."""
+        if self.failed is not None:
+            raise MoveError(self.failed)
+        return self
+
+
+class MoveError(RuntimeError):
+    """The batches in ``failed`` could not be copied and keep their originals. All others were moved."""
+
+    def __init__(self, failed: DataFrame):
+        self.failed = failed
+        first = "; ".join(f"{row.source_prefix} ({row.error})" for row in failed.orderBy("source_prefix").take(5))
+        super().__init__(f"{failed.count()} batches could not be copied and keep their originals: {first}")
 
 
 def dest_stem(bronze_prefix: str) -> Column:
@@ -54,8 +72,9 @@ class Mover:
     def __init__(self, lake: Lakehouse):
         self._lake = lake
         self._store = lake.store
-        self._plans = lake.state / "moves"
-        self._journal = Journal(self._plans / "journal")
+        self._state = lake.state / "moves"
+        self._plans = self._state / "plans"
+        self._journal = Journal(self._state / "journal")
 
     def move(self, files: DataFrame, within: str) -> Move:
         """Move ``files``, listed below the folder ``within``.
@@ -63,56 +82,73 @@ class Mover:
         Each carries its batch's ``source_prefix``, ``marker_time`` and ``bronze_day``, and the
         ``tick`` that launched it if a watcher did.
         """
-        move = self.begin(files, within)
-        self.carry_out(move)
-        return move
+        return self.carry_out(self.begin(files, within))
 
     def begin(self, files: DataFrame, within: str) -> Move:
         """Choose the destinations and write the plan to the journal; nothing is copied yet."""
         if "tick" not in files.columns:
             files = files.withColumn("tick", F.lit(None).cast("long"))
         attempt = 0
-        files = files.withColumnRenamed("object_key", "old_key")
-        plan = self._write_plan(files.withColumn("dest_prefix", self._destination(attempt)))
-        planned = self._read_plans(plan.name)
-        days = distinct_days(planned, "bronze_day")
+        drawn = files.withColumnRenamed("object_key", "old_key").withColumn("dest_prefix", self._destination(attempt))
+        plan = self._write_plan(self._with_earlier_destinations(drawn))
+        days = distinct_days(self._read(plan), "bronze_day")
         if not days:
             plan.remove()
-            return Move(self._read_plans(), days)
+            return Move(self._read(), days)
 
-        while not (contested := self._contested(planned, days)).isEmpty():
+        while not (contested := self._contested(self._read(plan), days)).isEmpty():
             attempt += 1
-            superseded, plan = plan, self._write_plan(self._redrawn(planned, contested, attempt))
+            superseded, plan = plan, self._write_plan(self._redrawn(self._read(plan), contested, attempt))
             superseded.remove()
-            planned = self._read_plans(plan.name)
         number = self._journal.latest().get("move", 0) + 1
-        entry = self._journal.begin(move=number, plan=plan.name, within=within, days=[str(day) for day in days])
-        return Move(planned, days, entry)
-
-    def carry_out(self, move: Move) -> None:
-        """Copy the files of a move that was just begun, then delete their originals."""
-        if move.entry:
-            self._store.copy(move.files, move.entry["within"])
-            self._delete_originals(move)
+        return self._journaled(self._journal.begin(move=number, plan=plan.name, within=within, days=[*map(str, days)]))
+
+    def carry_out(self, move: Move) -> Move:
+        """Copy the files of a move that was begun, then delete the originals of the batches without an error."""
+        if not (entry := move.entry):
+            return move
+        errors = self._errors(move, self._store.copy(move.files, entry["within"]))
+        failures = self._note_failures(move, errors) if entry.get("failures") or not errors.isEmpty() else None
+        if failures and not (failed := self._failures(failures).where(F.col("move") == entry["move"])).isEmpty():
+            log.error("%s", MoveError(failed))
+            moved = move.files.join(failed, "source_prefix", "left_anti")
+            move = replace(move, files=moved, days=distinct_days(moved, "bronze_day"), failed=failed)
+        self._store.delete(move.files.withColumnRenamed("old_key", "object_key"), entry["within"])
+        self._journal.finish(entry, failures=failures)
+        return move
 
     def unfinished(self) -> Move | None:
         """The move that an earlier run began and did not finish."""
         entry = self._journal.unfinished()
-        if entry is None:
-            return None
-        return Move(self._read_plans(entry["plan"]), [date.fromisoformat(day) for day in entry["days"]], entry)
+        return entry and self._journaled(entry)
 
     def resume(self) -> Move | None:
-        """Make the copies that the unfinished move lacks, if there is one, then delete its originals."""
+        """Carry out the unfinished move, if there is one. Originals that are gone by now need no copy."""
         move = self.unfinished()
-        if move:
-            self._store.copy(self._with_original(self._without_copy(move), move), move.entry["within"])
-            self._delete_originals(move)
-        return move
+        return move and self.carry_out(move)
+
+    def failures(self) -> DataFrame:
+        """One row of ``FAILURE_SCHEMA`` for each batch whose latest move failed, with its first error."""
+        return self._failures(self._journal.latest().get("failures"))
 
     def history(self) -> DataFrame:
-        """The files of every move ever begun, for audits."""
-        return self._read_plans(*{entry["plan"] for entry in self._journal.entries()})
+        """The files of every move ever begun, for audits. A copy that was tried again appears once."""
+        plans = self._plans.read_rows(f"{MOVE_SCHEMA}, move bigint")
+        latest = F.max_by(F.struct(*self._read().columns), "move")
+        return plans.groupBy("new_key").agg(latest.alias("file")).select("file.*")
+
+    def _journaled(self, entry: Entry) -> Move:
+        """A plan joins the history only once the journal names it."""
+        plan = self._plans / f"move={entry['move']}"
+        if not plan.exists():
+            (self._state / entry["plan"]).rename(plan)
+        return Move(self._read(plan), [date.fromisoformat(day) for day in entry["days"]], entry)
+
+    def _with_earlier_destinations(self, files: DataFrame) -> DataFrame:
+        """A batch that failed before goes where some of its copies already are."""
+        earlier = self.failures().select("source_prefix", F.struct("bronze_day", "dest_prefix").alias("earlier"))
+        kept = {name: F.coalesce(f"earlier.{name}", name) for name in ("bronze_day", "dest_prefix")}
+        return files.join(earlier, "source_prefix", "left").withColumns(kept)
 
     def _destination(self, attempt: int) -> Column:
         """The uid is a hash, so that a task that is run again arrives at the same folder."""
@@ -125,14 +161,20 @@ class Mover:
 
         Six hex digits collide once a few thousand folders of one day share a name.
         """
-        folder = keys.bronze_batch_folder(self._lake.settings.bronze_prefix)
-        # An existing folder claims itself under the empty prefix, which sorts ahead of every batch.
-        existing = self._lake.bronze_files(days).listing().select(folder, F.lit(""))
-        claims = planned.select("dest_prefix", "source_prefix").union(existing)
-        owners = claims.groupBy("dest_prefix").agg(
-            F.min("source_prefix").alias("owner"), F.max("source_prefix").alias("rival")
+        drawn = planned.select("dest_prefix", "source_prefix").distinct()
+        day_folders = [keys.bronze_folder(self._lake.settings.bronze_prefix, day) for day in days]
+        existing = self._store.taken(drawn.select(F.col("dest_prefix").alias("folder")), day_folders)
+        # A failed batch has the first claim to its folder, then whatever lies there, then the batches that drew it.
+        claims = (
+            self.failures()
+            .select("dest_prefix", "source_prefix", F.lit(0).alias("rank"))
+            .union(existing.select("folder", F.lit(""), F.lit(1)))
+            .union(drawn.withColumn("rank", F.lit(2)))
         )
-        return owners.where(F.col("owner") != F.col("rival")).drop("rival")
+        drawer = F.when(F.col("rank") == 2, F.col("source_prefix"))
+        owner = F.min(F.struct("rank", "source_prefix"))["source_prefix"]
+        lost = (F.min(drawer) != owner) | (F.max(drawer) != owner)
+        return claims.groupBy("dest_prefix").agg(owner.alias("owner"), lost.alias("lost")).where("lost").drop("lost")
 
     def _redrawn(self, planned: DataFrame, contested: DataFrame, attempt: int) -> DataFrame:
         """The plan with a new destination for every batch that lost its own."""
@@ -140,34 +182,28 @@ class Mover:
         destination = F.when(lost, self._destination(attempt)).otherwise(F.col("dest_prefix"))
         return lookup_join(planned, contested, "dest_prefix", "left").withColumn("dest_prefix", destination)
 
-    def _delete_originals(self, move: Move) -> None:
-        """Delete the originals of the batches whose copies are all found in a fresh listing."""
-        done, failed = move.files, 0
-        missing = self._without_copy(move)
-        if not missing.isEmpty():
-            incomplete = stage(self._with_original(missing, move).select("source_prefix").distinct())
-            done, failed = move.files.join(incomplete, "source_prefix", "left_anti"), incomplete.count()
-        self._store.delete(done.withColumnRenamed("old_key", "object_key"))
-        if failed:
-            raise MoveError(f"copies are missing for {failed} batches; run the ingest again to finish them")
-        self._journal.finish(move.entry)
-        if move.entry["move"] % MOVES_BETWEEN_TIDYING == 0:
-            self._store.forget_purged(move.entry["within"])
-
-    def _without_copy(self, move: Move) -> DataFrame:
-        arrived = self._lake.bronze_files(move.days).listing().select(F.col("object_key").alias("new_key"), "size")
-        return move.files.join(arrived, ["new_key", "size"], "left_anti")
-
-    def _with_original(self, files: DataFrame, move: Move) -> DataFrame:
-        """Leave out files that their producer has withdrawn or replaced since they were planned."""
-        present = self._store.files(move.entry["within"]).listing()
-        return files.join(present.withColumnRenamed("object_key", "old_key"), ["old_key", "last_modified"], "left_semi")
+    def _errors(self, move: Move, results: DataFrame) -> DataFrame:
+        """The planned files that the store did not confirm, each with its ``error``."""
+        answered = move.files.join(results.withColumn("answered", F.lit(True)), "old_key", "left")
+        error = F.when(F.col("answered"), F.col("error")).otherwise("the store did not confirm the copy")
+        return answered.withColumn("error", error).dropna(subset="error")
+
+    def _note_failures(self, move: Move, errors: DataFrame) -> str | None:
+        """Store the failures that are open after ``move``, and return the name of their folder if there are any."""
+        batches = errors.groupBy("source_prefix", "bronze_day", "dest_prefix")
+        new = batches.agg(F.min("old_key"), F.min_by("error", "old_key"), F.lit(move.entry["move"]))
+        folder = OwnFolder(self._state, "failures")
+        self.failures().join(move.files, "source_prefix", "left_anti").union(new).write.parquet(folder.uri)
+        return None if self._failures(folder.name).isEmpty() else folder.name
+
+    def _failures(self, name: str | None) -> DataFrame:
+        return read_parquet(self._lake.spark, FAILURE_SCHEMA, [self._state / name] if name else [])
 
     def _write_plan(self, files: DataFrame) -> OwnFolder:
         new_key = F.concat("dest_prefix", keys.relative_to("source_prefix", "old_key"))
-        plan = OwnFolder(self._plans, "plan")
-        files.withColumn("new_key", new_key).select(self._read_plans().columns).write.parquet(plan.uri)
+        plan = OwnFolder(self._state, "plan")
+        files.withColumn("new_key", new_key).select(self._read().columns).write.parquet(plan.uri)
         return plan
 
-    def _read_plans(self, *names: str) -> DataFrame:
-        return read_parquet(self._lake.spark, MOVE_SCHEMA, [self._plans / name for name in names])
+    def _read(self, *plans: Location) -> DataFrame:
+        return read_parquet(self._lake.spark, MOVE_SCHEMA, plans)

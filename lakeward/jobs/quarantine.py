@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.days import partition_of
+from lakeward.functions.days import distinct_days, lake_day, partition_of
 from lakeward.functions.json_fields import is_json_object
 from lakeward.functions.records import LAKE_SCHEMA, RECORD_COLUMNS, record_time
+from lakeward.functions.sql_text import one_of
 from lakeward.jobs.bronze_load import BronzeLoad
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import stage
@@ -32,35 +32,39 @@ def verdict() -> Column:
     )
 
 
-def quarantine_table(lake: Lakehouse) -> LakeTable:
-    """The table beside the lake table that holds the refused records."""
-    return Lakehouse(lake.store, replace(lake.settings, table=f"{lake.settings.table}_quarantine")).table
-
-
 def load_valid_records(lake: Lakehouse, days: Collection[date] | None = None) -> DataFrame:
     """Split the records of the given bronze days, or of all, between the table and the quarantine.
 
     Both are replaced day by day, so a second run doubles nothing and a repaired record leaves the
-    quarantine. Returns every record with its verdict.
+    quarantine; an expired day only gains its new files. Returns every record with its verdict.
     """
-    quarantine = quarantine_table(lake)
     lake.table.create()
-    quarantine.create(f"object_key string, row_no bigint, verdict string, {LAKE_SCHEMA}")
+    lake.quarantine.create(f"object_key string, row_no bigint, verdict string, {LAKE_SCHEMA}")
 
-    columns = lake.table.record_columns()
-    load = BronzeLoad(lake, lake.bronze_files(days), columns)
+    load = BronzeLoad(lake, lake.bronze_files(days), lake.table.record_columns())
+    whole = load.whole(load.readable_days())
     judged = stage(load.records(load.days).withColumn("verdict", verdict()))
-    accepted = F.col("verdict") == ACCEPTED
-    filled = set(map(tuple, judged.select("bronze_day", accepted).distinct().collect()))
 
-    def write(table: LakeTable, side: bool, *kept: str) -> None:
-        emptied = [day for day in load.readable_days() if (day, side) not in filled]
-        table.replace_days(judged.where(accepted == side).select(*kept, *partition_of("bronze_day")), emptied)
+    def accepted(records: DataFrame) -> DataFrame:
+        return load.lake_rows(_judged(records).where(F.col("verdict") == ACCEPTED))
+
+    def refused(records: DataFrame) -> DataFrame:
+        kept = "object_key", "row_no", "verdict", *RECORD_COLUMNS, *partition_of("bronze_day")
+        return _judged(records).where(F.col("verdict") != ACCEPTED).select(*kept)
 
+    def replace(table: LakeTable, rows: DataFrame) -> None:
+        table.replace_days(rows, set(whole).difference(distinct_days(rows, lake_day())))
+
+    current = judged.where(one_of("bronze_day", whole))
     side_by_side(
         lake.spark,
         load.report,
-        lambda: write(lake.table, True, *columns),
-        lambda: write(quarantine, False, "object_key", "row_no", "verdict", *RECORD_COLUMNS),
+        lambda: replace(lake.table, accepted(current)),
+        lambda: replace(lake.quarantine, refused(current)),
     )
+    load.add_late_records(load.readable_days(), table=accepted, quarantine=refused)
     return judged
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    return records if "verdict" in records.columns else records.withColumn("verdict", verdict())

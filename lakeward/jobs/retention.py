@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import distinct_days, lake_day, on_days, target_day
-from lakeward.functions.keys import path_day
+from lakeward.functions.keys import is_data_name, path_day
 from lakeward.functions.records import fingerprint
 from lakeward.functions.sql_text import one_of
+from lakeward.jobs.ledger import FileLedger
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.multiset import count_copies
 from lakeward.scratch import local_table, stage
@@ -22,10 +23,11 @@ def expire_bronze(lake: Lakehouse, today: date | None = None, retention_days: in
     """Delete the files of every bronze day that is past retention and wholly in the table.
 
     Unreadable data files stay, because nothing proves that their content was ever loaded.
-    Returns what was decided and deleted for each day.
+    Later loads never replace an expired day; they add its late files. Returns what was decided
+    for each day and what was ``deleted_``, or ``hidden_`` in a store that does not erase.
     """
     oldest_kept = (today or target_day(None, 0, lake.settings.time_zone)) - timedelta(days=retention_days)
-    files = lake.bronze_files()
+    ledger, files = FileLedger(lake), lake.bronze_files()
     listing = _dated(files.listing(), lake)
     days = distinct_days(listing, "bronze_day")
 
@@ -36,16 +38,19 @@ def expire_bronze(lake: Lakehouse, today: date | None = None, retention_days: in
         day: "keep_recent" if day >= oldest_kept else "keep_unloaded" if day in unloaded else "expire" for day in days
     }
 
-    expired = listing.where(one_of("bronze_day", [day for day in days if actions[day] == "expire"]))
-    deleted = stage(expired.join(parsed.where(F.col("status") != READABLE), "object_key", "left_anti"))
-    lake.store.delete(deleted)
+    expiring = [day for day in days if actions[day] == "expire"]
+    unreadable = parsed.where(F.col("status") != READABLE)
+    deleted = stage(listing.where(one_of("bronze_day", expiring)).join(unreadable, "object_key", "left_anti"))
+    ledger.expire(deleted.where(is_data_name()), expiring)
+    lake.store.delete(deleted, lake.settings.bronze_prefix)
 
     decisions = local_table(
         lake.spark,
         [(day, actions[day], unloaded.get(day, 0)) for day in days],
         "bronze_day date, action string, unloaded_records bigint",
     )
-    gone = deleted.groupBy("bronze_day").agg(F.count("*").alias("deleted_files"), F.sum("size").alias("deleted_bytes"))
+    fate = "deleted" if lake.store.erases else "hidden"
+    gone = deleted.groupBy("bronze_day").agg(F.count("*").alias(f"{fate}_files"), F.sum("size").alias(f"{fate}_bytes"))
     left = _dated(lake.bronze_files().listing(), lake).groupBy("bronze_day").agg(F.count("*").alias("remaining_files"))
     return decisions.join(gone, "bronze_day", "left").join(left, "bronze_day", "left").fillna(0)
 

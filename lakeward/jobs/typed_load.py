@@ -40,10 +40,15 @@ def load_with_inferred_types(lake: Lakehouse, days: Collection[date] | None = No
     fitting = [
         day for day, kinds in day_kinds.items() if all(kinds[name] <= KIND_OF_TYPE[types[name]] for name in kinds)
     ]
-    typed = [_typed(name, types[name]) for name in CONTENT_COLUMNS]
-    rows = load.records(fitting).join(file_kinds, ["object_key", "bronze_day"]).hint("rebalance", "bronze_day")
-    rows = rows.select("record_id", *typed, *partition_of("bronze_day"))
-    side_by_side(lake.spark, load.report, lambda: lake.table.replace_days(rows))
+
+    def typed_rows(records: DataFrame) -> DataFrame:
+        rows = records.join(file_kinds, ["object_key", "bronze_day"]).hint("rebalance", "bronze_day")
+        typed = [_typed(name, types[name]) for name in CONTENT_COLUMNS]
+        return rows.select("record_id", *typed, *partition_of("bronze_day"))
+
+    whole = typed_rows(load.records(load.whole(fitting)))
+    side_by_side(lake.spark, load.report, lambda: lake.table.replace_days(whole))
+    load.add_late_records(fitting, table=typed_rows)
 
     report = local_table(
         lake.spark,

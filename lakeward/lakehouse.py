@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
@@ -50,6 +51,11 @@ class Lakehouse:
         """The lake table. It exists only once a job has created it."""
         return LakeTable(self.settings, self.state / "tables" / f"{self.settings.database}.{self.settings.table}")
 
+    @cached_property
+    def quarantine(self) -> LakeTable:
+        """The table beside the lake table that holds refused records."""
+        return Lakehouse(self.store, replace(self.settings, table=f"{self.settings.table}_quarantine")).table
+
     @cached_property
     def silver(self) -> SilverZone:
         """The silver zone."""

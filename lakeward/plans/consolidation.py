@@ -6,10 +6,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.jobs import catch_up, consolidation, quarantine, typed_load
+from lakeward.functions.days import target_day
+from lakeward.jobs import catch_up, consolidation, ingest, quarantine, retention, typed_load
 from lakeward.jobs.bronze_load import BronzeLoad
-from lakeward.plans.working_copy import working_copy
-from lakeward.settings import DEFAULTS
+from lakeward.plans.working_copy import SNAPSHOT_TIME, copy_of_both_zones, working_copy
+from lakeward.reports.holdings import day_holdings
+from lakeward.scratch import stage
+from lakeward.sources.day_store import count_by_day
 from lakeward.sources.snapshot import Snapshot
 from lakeward.streaming.loader import start_loader
 
@@ -58,14 +61,24 @@ def consolidate_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Move the uploads, consolidate the days they fall on, and return the new table."""
-    snapshot = Snapshot(spark, folder)
-    landing = snapshot.files("upload_objects", DEFAULTS.landing_prefix).rows
-    bronze = snapshot.files("bronze_objects", DEFAULTS.bronze_prefix).rows
-    lake = working_copy(snapshot, landing.unionByName(bronze))
+    lake = copy_of_both_zones(Snapshot(spark, folder))
     consolidation.upload_to_lake(lake)
     return lake.table.read()
 
 
+def lake_lifecycle(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Load, expire old bronze days, ingest late uploads and catch up twice; what each day then holds everywhere."""
+    lake = copy_of_both_zones(Snapshot(spark, folder))
+    consolidation.backfill(lake)
+    retention.expire_bronze(lake, target_day(now, 0, lake.settings.time_zone))
+    before = stage(count_by_day(lake.table.read(), "lake_day", "rows_before"))
+    ingest.ingest(lake)
+    for _ in range(2):
+        catch_up.consolidate_late_days(lake)
+    held = day_holdings(lake)
+    return held.join(before, "lake_day", "left").fillna(0, "rows_before").select(*before.columns, *held.columns[1:])
+
+
 def bronze_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every bronze CSV file with its file, place and day."""
     lake = working_copy(Snapshot(spark, folder))
@@ -78,7 +91,8 @@ def consolidated_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write each bronze day as one ordered CSV and return what the written files hold."""
     lake = working_copy(Snapshot(spark, folder))
     load = BronzeLoad(lake, lake.bronze_files(), by_day=False)
-    return lake.daily_csv.read(load.write_csv(load.readable_days()))
+    load.write_csv(load.readable_days())
+    return lake.daily_csv.read(load.readable_days())
 
 
 def silver_overwrite_days(spark: SparkSession, folder: str) -> DataFrame:

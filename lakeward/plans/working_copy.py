@@ -11,7 +11,7 @@ from lakeward.functions.sql_text import literal
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import new_folder
 from lakeward.session import side_by_side
-from lakeward.settings import Settings
+from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.day_store import cluster_by_day
 from lakeward.sources.object_store import TableStore
 from lakeward.sources.snapshot import Snapshot
@@ -39,6 +39,12 @@ def working_copy(
     return lake
 
 
+def copy_of_both_zones(snapshot: Snapshot) -> Lakehouse:
+    """A working copy whose store holds the landing zone and the bronze zone."""
+    landing = snapshot.files("upload_objects", DEFAULTS.landing_prefix).rows
+    return working_copy(snapshot, landing.unionByName(snapshot.files("bronze_objects", DEFAULTS.bronze_prefix).rows))
+
+
 def reading_copy(snapshot: Snapshot) -> Lakehouse:
     """A working copy for jobs that only read the table, which is then registered where it lies."""
     lake = working_copy(snapshot)

@@ -19,6 +19,7 @@ from lakeward.session import is_one_machine
 from lakeward.settings import ConfigurationError
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_run_folders: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> Location:
@@ -36,13 +37,22 @@ def shared_root(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """An unused folder below the shared root."""
-    folder = OwnFolder(shared_root(spark), f"lakeward-{label}")
+    """An unused folder below the shared root. It goes when its :func:`scope` or else the application ends."""
+    folder = OwnFolder(_run_folder(spark), f"lakeward-{label}")
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder
 
 
+def _run_folder(spark: SparkSession) -> Location:
+    root = shared_root(spark)
+    if root.uri not in _run_folders:
+        folder = OwnFolder(root, "lakeward-run")
+        folder.remove_at_exit()
+        _run_folders[root.uri] = folder.uri
+    return Location(spark, _run_folders[root.uri])
+
+
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet and read them back, in the session ``spark`` if one is given.
 

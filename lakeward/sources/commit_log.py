@@ -64,9 +64,9 @@ class Journal(CommitLog):
             raise RuntimeError(f"entry {latest['number']} of {self._folder} is not finished")
         return self.append(latest, finished=False, **details)
 
-    def finish(self, entry: Entry) -> None:
+    def finish(self, entry: Entry, **outcome: Any) -> None:
         """Mark the work of ``entry`` as done."""
-        self.append(entry, finished=True)
+        self.append(entry, finished=True, **outcome)
 
     def unfinished(self) -> Entry | None:
         """The work that was begun and not finished, if any."""

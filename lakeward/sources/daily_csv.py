@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import Location, OwnFolder
+from lakeward.filesystem import OwnFolder
 from lakeward.functions.keys import CONSOLIDATED_CSV, CONSOLIDATED_FOLDER, bronze_folder
 from lakeward.functions.records import RECORD_COLUMNS
 from lakeward.functions.sql_text import one_of
 from lakeward.scratch import stage
-from lakeward.session import side_by_side
 from lakeward.sources.object_store import ObjectStore
 
-# A day beyond this size is written as consecutive parts, each by its own task.
-PART_BYTES = 1 << 30
+# One task sorts and formats about this much of the text.
+PART_BYTES = 128 << 20
+FILE_ORDER = ("object_key", "row_no")
 
 _HEADER = ",".join(RECORD_COLUMNS) + "\n"
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
@@ -34,75 +31,53 @@ _DIALECT = {
 
 
 class DailyCsv:
-    """``<bronze>/YYYY/MM/DD/_consolidated/data_consolidated.csv``, ordered by source file and row.
-
-    A day too large for one task continues in ``data_consolidated_00001.csv`` and so on.
-    """
+    """``<bronze>/YYYY/MM/DD/_consolidated/data_consolidated.csv``: one file with the whole day, at any size."""
 
     def __init__(self, store: ObjectStore, bronze_prefix: str, part_bytes: int = PART_BYTES):
         self._store = store
         self._bronze_prefix = bronze_prefix
         self._part_bytes = part_bytes
 
-    def write(self, records: DataFrame, day_bytes: Mapping[date, int]) -> list[str]:
-        """Replace the CSV of every day in ``day_bytes``, which gives its rough size. Returns the keys."""
-        drafts = OwnFolder(self._store.state, "csv")
-        in_order = self._split(records, day_bytes).sortWithinPartitions("bronze_day", "object_key", "row_no")
-        in_order.select("bronze_day", *RECORD_COLUMNS).write.partitionBy("bronze_day").csv(drafts.uri, **_DIALECT)
-        publications = [partial(self._publish, day, drafts / f"bronze_day={day}") for day in sorted(day_bytes)]
-        published = side_by_side(self._store.spark, *publications)
-        drafts.remove()
-        return [key for keys in published for key in keys]
-
-    def read(self, keys: Sequence[str]) -> DataFrame:
-        """``(bronze_day, row_no, *record)`` from written files, numbered through all parts of a day."""
-        reader = self._store.spark.read.schema(", ".join(f"{name} string" for name in RECORD_COLUMNS))
-        files = reader.csv([(self._store.root / key).uri for key in keys], multiLine=True, **_DIALECT)
-        # One task reads a whole part, so its positions are consecutive and need no sort to become numbers.
-        part, position = F.col("_metadata.file_path"), F.monotonically_increasing_id()
-        rows = stage(files.select("*", part.alias("part"), position.alias("position")))
-
-        day_text = F.regexp_extract("part", r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+/[^/]+\z", 1)
-        parts = rows.groupBy("part").agg(
-            F.translate(day_text, "/", "-").cast("date").alias("bronze_day"),
-            F.count("*").alias("rows"),
-            F.max("position").alias("last_position"),
-        )
-        last_row_no = F.sum("rows").over(Window.partitionBy("bronze_day").orderBy("part"))
-        shifts = parts.select("part", "bronze_day", (last_row_no - F.col("last_position")).alias("shift"))
-        row_no = F.col("position") + F.col("shift")
-        # One row for each of ``keys``, which bounds the broadcast.
-        return rows.join(F.broadcast(shifts), "part").select("bronze_day", row_no.alias("row_no"), *RECORD_COLUMNS)
+    def key(self, day: date) -> str:
+        return self._folder(day) + CONSOLIDATED_CSV
 
-    def _split(self, records: DataFrame, day_bytes: Mapping[date, int]) -> DataFrame:
-        """Keep each small day within one task and cut the large ones into consecutive ranges."""
-        small = [day for day, size in day_bytes.items() if size <= self._part_bytes]
-        large = [day for day, size in day_bytes.items() if size > self._part_bytes]
+    def write(self, records: DataFrame, days: Collection[date], size: int, order: Sequence[str] = FILE_ORDER) -> None:
+        """Replace the CSV of ``days``, which hold roughly ``size`` bytes together.
 
-        def parts(days: list[date]) -> int:
-            return math.ceil(sum(day_bytes[day] for day in days) / self._part_bytes)
-
-        tasks = max(1, parts(small), min(len(small), self._store.spark.sparkContext.defaultParallelism))
-        whole = records.where(one_of("bronze_day", small)).repartition(tasks, "bronze_day")
-        if not large:
-            return whole
-        cut = records.where(one_of("bronze_day", large))
-        return whole.unionByName(cut.repartitionByRange(parts(large), "bronze_day", "object_key", "row_no"))
-
-    def _publish(self, day: date, drafts: Location) -> list[str]:
-        root = self._store.root
-        # Spark pads task numbers to five digits only, so a longer name comes later.
-        parts = sorted(drafts.children(), key=lambda part: (len(part.name), part.name))
-        for number, part in enumerate(parts):
-            part.rename(root / self._key(day, number), replace=True)
-        # A day without records still gets its header, and parts that are no longer needed are emptied.
-        for number in itertools.count(len(parts)):
-            surplus = root / self._key(day, number)
-            if number > 0 and not surplus.exists():
-                break
-            surplus.write_text(_HEADER, replace=True)
-        return [self._key(day, number) for number in range(max(1, len(parts)))]
-
-    def _key(self, day: date, part: int) -> str:
-        name = CONSOLIDATED_CSV.replace(".csv", f"_{part:05d}.csv") if part else CONSOLIDATED_CSV
-        return f"{bronze_folder(self._bronze_prefix, day)}{CONSOLIDATED_FOLDER}{name}"
+        Consecutive ranges of the records are sorted and formatted side by side, and then joined.
+        """
+        if not days:
+            return
+        drafts = OwnFolder(self._store.state, "csv")
+        cores = self._store.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(size / self._part_bytes), min(len(days), cores))
+        ranges = records.repartitionByRange(tasks, "bronze_day", *order).sortWithinPartitions("bronze_day", *order)
+        try:
+            ranges.select("bronze_day", *RECORD_COLUMNS).write.partitionBy("bronze_day").csv(drafts.uri, **_DIALECT)
+            self._store.publish({self.key(day): drafts / f"bronze_day={day}" for day in days}, _HEADER.encode())
+        finally:
+            drafts.remove()
+
+    def existing(self, days: Collection[date]) -> list[date]:
+        """Those of ``days`` whose CSV is in the store."""
+        files = self._store.files(*map(self._folder, days)) if days else self._store.no_files()
+        found = files.listing().where(one_of("object_key", [self.key(day) for day in days]))
+        keys = {row.object_key for row in found.collect()}
+        return [day for day in days if self.key(day) in keys]
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        """``(bronze_day, row_no, *record)`` from the files of ``days``."""
+        reader = self._store.spark.read.schema(", ".join(f"{name} string" for name in RECORD_COLUMNS))
+        paths = [(self._store.root / self.key(day)).uri for day in days]
+        files = reader.csv(paths, header=True, multiLine=True, **_DIALECT)
+        day_text = F.regexp_extract("_metadata.file_path", r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+/[^/]+\z", 1)
+        day = F.translate(day_text, "/", "-").cast("date").alias("bronze_day")
+        # One task reads a whole file, so its positions are consecutive and need no sort to become numbers.
+        rows = stage(files.select("*", day, F.monotonically_increasing_id().alias("position")))
+        # One row per day, so the calendar bounds the broadcast.
+        starts = F.broadcast(rows.groupBy("bronze_day").agg(F.min("position").alias("start")))
+        row_no = (F.col("position") - F.col("start") + 1).alias("row_no")
+        return rows.join(starts, "bronze_day").select("bronze_day", row_no, *RECORD_COLUMNS)
+
+    def _folder(self, day: date) -> str:
+        return bronze_folder(self._bronze_prefix, day) + CONSOLIDATED_FOLDER

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.functions.days import PARTITION_COLUMNS, distinct_days, lake_day, on_days
+from lakeward.session import side_by_side
 from lakeward.sources.commit_log import Entry, Journal
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -35,6 +37,18 @@ def file_sizes(folder: Location) -> DataFrame:
     return files.select(*PARTITION_COLUMNS, F.col("length").alias("bytes"))
 
 
+def adopt_files(drafts: Location) -> list[date]:
+    """Rename the files in the day folders of ``drafts`` into those of its parent. A repeat finds only the rest."""
+
+    def adopt(day_folder: str) -> None:
+        for draft in (drafts / day_folder).children():
+            draft.rename(drafts.parent / day_folder / draft.name)
+
+    folders = drafts.day_folders()
+    side_by_side(drafts.spark, *[partial(adopt, folder) for folder in folders.values()])
+    return list(folders)
+
+
 class DayStore(ABC):
     """Rows partitioned by ``year``, ``month`` and ``day``, with one writer at a time.
 
@@ -51,6 +65,14 @@ class DayStore(ABC):
     def read(self) -> DataFrame:
         """All rows. Filters on the partition columns keep other days from being read."""
 
+    @abstractmethod
+    def draft(self, rows: DataFrame) -> OwnFolder:
+        """Store ``rows`` where no reader sees them yet."""
+
+    @abstractmethod
+    def adopt(self, draft: str) -> None:
+        """Append the rows of the draft of that name exactly once, however often this is stopped and repeated."""
+
     @abstractmethod
     def _overwrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
         """Put ``rows`` in the place of the days they fall on, and nothing in the place of ``emptied``."""

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from lakeward.filesystem import Location
+from lakeward.filesystem import Location, OwnFolder
 from lakeward.functions.keys import is_file
 from lakeward.scratch import stage
 from lakeward.settings import ConfigurationError
 from lakeward.sources import file_tasks
-from lakeward.sources.object_store import LISTING_SCHEMA, STATE_FOLDER, FileSet, ObjectStore
+from lakeward.sources.commit_log import CommitLog
+from lakeward.sources.object_store import LISTING_COLUMNS, LISTING_SCHEMA, STATE_FOLDER, FileSet, ObjectStore, under_any
 
-cloudpickle.register_pickle_by_value(file_tasks)
+log = logging.getLogger(__name__)
+
+# Every delete leaves markers that all later listings would have to read.
+DELETES_BETWEEN_TIDYING = 100
 
 # A task gets about this many bytes to read or copy; opening a file counts as some bytes too.
 TASK_BYTES = 128 << 20
@@ -52,24 +55,63 @@ class StoredFiles(FileSet):
 
 
 class FileStore(ObjectStore):
-    """The files below ``root``. Unlike Spark's file sources it also sees empty and hidden files."""
+    """The files below ``root``. Unlike Spark's file sources it also sees empty and hidden files.
+
+    Other programs wrote these files, so the library never removes one. A delete records a marker for
+    one version of a key, which hides that version from every later listing; a new upload to the key
+    is visible again. The bytes stay until the store's owner removes what :meth:`purgeable` lists.
+    """
+
+    erases = False
 
     def __init__(self, spark: SparkSession, root: str, options: Mapping[str, str] | None = None):
         if not root:
             raise ConfigurationError("the store's root is not set")
-        super().__init__(Location(spark, root))
-        system, path = fs.FileSystem.from_uri(arrow_uri(self.root.uri, options or {}))
-        self._system = fs.SubTreeFileSystem(path, system)
+        super().__init__(Location(spark, root), options)
+        self._deletes = CommitLog(self.state / "deleted" / "log")
 
     def announced(self, arrivals: DataFrame) -> FileSet:
         return StoredFiles(arrivals.where(is_file()), self._system)
 
-    def copy(self, moves: DataFrame, within: str = "") -> None:
+    def taken(self, folders: DataFrame, within: Sequence[str]) -> DataFrame:
+        probes, taken = folders.withColumn("size", F.lit(0)), pa.field("taken", pa.bool_())
+        return _for_each_file(self._system, probes, file_tasks.exists, taken).where("taken").select("folder")
+
+    def copy(self, moves: DataFrame, within: str = "") -> DataFrame:
         pairs = moves.select("old_key", "new_key", "size")
-        copied = _for_each_file(self._system, pairs, file_tasks.copy, pa.field("copied", pa.bool_()))
-        copied.write.format("noop").mode("append").save()
+        copied = _for_each_file(self._system, pairs, file_tasks.copy, pa.field("error", pa.string()))
+        return stage(copied.select("old_key", "error"))
+
+    def delete(self, files: DataFrame, within: str = "") -> None:
+        self._marker_folder().append_rows(files.select(*LISTING_COLUMNS))
+        log.warning("files below %s are hidden, not removed; they take up space until purged", self.root / within)
+        latest = self._deletes.latest()
+        if self._deletes.append(latest, untidied=latest.get("untidied", 0) + 1)["untidied"] >= DELETES_BETWEEN_TIDYING:
+            self._forget_purged(within)
+
+    def purgeable(self) -> DataFrame:
+        """The listing rows of hidden files whose bytes are still stored. A newer upload is never among them."""
+        return self._walk([""]).join(self._markers(), list(LISTING_COLUMNS), "left_semi")
+
+    def _forget_purged(self, within: str) -> None:
+        """Go on without the markers below ``within`` whose bytes are gone, and with the rest in few files."""
+        markers, inside = self._markers(), F.col("object_key").startswith(within)
+        unpurged = markers.where(inside).join(self._walk([within]), list(LISTING_COLUMNS), "left_semi")
+        folder = OwnFolder(self.state / "deleted", "markers")
+        folder.append_rows(unpurged.unionByName(markers.where(~inside)).hint("rebalance"))
+        self._deletes.append(self._deletes.latest(), folder=folder.name, untidied=0)
+
+    def _markers(self) -> DataFrame:
+        return self._marker_folder().read_rows(LISTING_SCHEMA)
+
+    def _marker_folder(self) -> Location:
+        return self.state / "deleted" / self._deletes.latest().get("folder", "markers")
 
     def _list(self, prefixes: Sequence[str]) -> FileSet:
+        hidden = self._markers().where(under_any(prefixes))
+        return StoredFiles(self._walk(prefixes).join(hidden, list(LISTING_COLUMNS), "left_anti"), self._system)
+
+    def _walk(self, prefixes: Sequence[str]) -> DataFrame:
         """Walk the tree in passes. What a task leaves unlisted is dealt out again, so that a
         subtree with most of the files ends up spread over all tasks."""
         cores = self.spark.sparkContext.defaultParallelism
@@ -81,20 +123,7 @@ class FileStore(ObjectStore):
             files = found if files is None else files.unionByName(found)
             folders = found.where(~is_file()).select("object_key")
             waiting, budget = folders.count(), min(budget * 16, 4096)
-        return StoredFiles(files.where(is_file()), self._system)
-
-
-def arrow_uri(root: str, options: Mapping[str, str]) -> str:
-    """``root`` as Arrow names it, with the endpoint, region and TLS options that Hadoop was given."""
-    parts = urlsplit(root)
-    if parts.scheme not in ("s3", "s3a"):
-        return root
-    query = {
-        "endpoint_override": options.get("fs.s3a.endpoint"),
-        "region": options.get("fs.s3a.endpoint.region"),
-        "scheme": "http" if options.get("fs.s3a.connection.ssl.enabled") == "false" else None,
-    }
-    return parts._replace(scheme="s3", query=urlencode({k: v for k, v in query.items() if v})).geturl()
+        return files.where(is_file())
 
 
 def _for_each_file(system: fs.FileSystem, files: DataFrame, action: Callable, result: pa.Field) -> DataFrame:

@@ -7,10 +7,16 @@ from __future__ import annotations
 
 import hashlib
 import io
+import os
 import posixpath
+import shutil
+import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,25 +30,51 @@ _BATCH_FILES = 1000
 _LISTING = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("last_modified", pa.timestamp("us", "UTC"))])
 
 
-def walk(system: fs.FileSystem, batches: Batches, budget: int, skipped: str) -> Iterator[pa.RecordBatch]:
-    """List the given folders and up to ``budget`` folders below them.
+def walk(system: fs.SubTreeFileSystem, batches: Batches, budget: int, skipped: str) -> Iterator[pa.RecordBatch]:
+    """List the given folders and up to ``budget`` folders below them, several at a time.
 
     Folders that were found but not listed come back as keys ending in a slash.
     """
     waiting = deque(folder for batch in batches for folder in batch["object_key"].to_pylist())
+    entries_of = partial(_disk_entries if system.base_fs.type_name == "local" else _remote_entries, system)
     found = []
-    for _ in range(len(waiting) + budget):
-        if not waiting:
-            break
-        for entry in system.get_file_info(fs.FileSelector(waiting.popleft().rstrip("/"), allow_not_found=True)):
-            if entry.is_file:
-                found.append({"object_key": entry.path, "size": entry.size, "last_modified": entry.mtime_ns // 1000})
-            elif entry.type == fs.FileType.Directory and entry.path != skipped:
-                waiting.append(f"{entry.path}/")
-        if len(found) >= _BATCH_FILES:
-            yield pa.RecordBatch.from_pylist(found, _LISTING)
-            found = []
-    yield pa.RecordBatch.from_pylist(found + [{"object_key": folder} for folder in waiting], _LISTING)
+    with ThreadPoolExecutor(_REQUESTS) as pool:
+        while waiting:
+            folders = [waiting.popleft() for _ in range(min(len(waiting), _REQUESTS))]
+            for entry in chain.from_iterable(pool.map(entries_of, folders)):
+                if (key := entry["object_key"]) == f"{skipped}/":
+                    continue
+                if key.endswith("/") and budget:
+                    waiting.append(key)
+                    budget -= 1
+                else:
+                    found.append(entry)
+                if len(found) >= _BATCH_FILES:
+                    yield pa.RecordBatch.from_pylist(found, _LISTING)
+                    found = []
+    yield pa.RecordBatch.from_pylist(found, _LISTING)
+
+
+def _disk_entries(system: fs.SubTreeFileSystem, folder: str) -> Iterator[dict]:
+    """A folder's entries one by one, so that no folder is too large. What vanishes meanwhile is left out."""
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(system.base_path + folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                if entry.is_dir():
+                    yield {"object_key": f"{folder}{entry.name}/"}
+                elif entry.is_file():
+                    yield _file_entry(folder + entry.name, entry.stat().st_size, entry.stat().st_mtime_ns)
+
+
+def _remote_entries(system: fs.FileSystem, folder: str) -> list[dict]:
+    return [
+        _file_entry(entry.path, entry.size, entry.mtime_ns) if entry.is_file else {"object_key": f"{entry.path}/"}
+        for entry in system.get_file_info(fs.FileSelector(folder.rstrip("/"), allow_not_found=True))
+    ]
+
+
+def _file_entry(key: str, size: int, modified_ns: int) -> dict:
+    return {"object_key": key, "size": size, "last_modified": modified_ns // 1000}
 
 
 def for_each_file(
@@ -87,9 +119,48 @@ def checksum(system: fs.FileSystem, row: dict) -> str:
         return hashlib.file_digest(source, "sha256").hexdigest()
 
 
-def copy(system: fs.SubTreeFileSystem, row: dict) -> bool:
-    """Copy ``old_key`` over ``new_key``; a bucket does so without sending the bytes through the task."""
+def exists(system: fs.FileSystem, row: dict) -> bool:
+    """Whether ``folder`` exists. One that the store cannot even name does not; copying to it will say why."""
+    with suppress(OSError, ValueError):
+        return not _is_absent(system, row["folder"].rstrip("/"))
+    return False
+
+
+def copy(system: fs.SubTreeFileSystem, row: dict) -> str | None:
+    """Copy ``old_key`` over ``new_key`` and return the error, if any. A bucket copies without the task's help."""
+    try:
+        _make_room(system, row["new_key"])
+        system.copy_file(row["old_key"], row["new_key"])
+    except (OSError, ValueError) as error:
+        with suppress(OSError, ValueError):
+            if _is_absent(system, row["old_key"]):
+                return None
+        return f"{type(error).__name__}: {error}"
+    return None
+
+
+def join_parts(system: fs.SubTreeFileSystem, batches: Batches, header: bytes) -> Iterator[pa.RecordBatch]:
+    """Write ``header`` and the files in the folder ``parts`` as the one file ``object_key``."""
+    for batch in batches:
+        for key, folder in zip(*batch.to_pydict().values(), strict=True):
+            files = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            # Spark pads task numbers to five digits only, so a longer name comes later.
+            parts = sorted((len(file.path), file.path) for file in files if file.base_name.startswith("part-"))
+            draft = f"{folder}.{uuid.uuid4().hex}.draft"
+            with system.open_output_stream(draft, compression=None) as target:
+                target.write(header)
+                for _, part in parts:
+                    with system.open_input_file(part) as source:
+                        shutil.copyfileobj(source, target, _BATCH_BYTES)
+            _make_room(system, key)
+            system.move(draft, key)
+        yield batch
+
+
+def _is_absent(system: fs.FileSystem, key: str) -> bool:
+    return system.get_file_info(key).type == fs.FileType.NotFound
+
+
+def _make_room(system: fs.SubTreeFileSystem, key: str) -> None:
     if system.base_fs.type_name not in ("s3", "gcs"):
-        system.create_dir(posixpath.dirname(row["new_key"]))
-    system.copy_file(row["old_key"], row["new_key"])
-    return True
+        system.create_dir(posixpath.dirname(key))

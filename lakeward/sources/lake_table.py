@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import Location, OwnFolder, partition_path
+from lakeward.filesystem import Location, OwnFolder
 from lakeward.functions.days import PARTITION_COLUMNS, between_days, distinct_days, lake_day
 from lakeward.functions.records import LAKE_SCHEMA
 from lakeward.functions.sql_text import literal, quoted
-from lakeward.session import side_by_side
 from lakeward.settings import ConfigurationError, Settings
-from lakeward.sources.commit_log import Entry, Journal
-from lakeward.sources.day_store import DayStore, file_sizes
+from lakeward.sources.commit_log import CommitLog
+from lakeward.sources.day_store import DayStore, adopt_files, file_sizes
 
 # Formats that are plain folders of files. Any other, such as Iceberg, commits atomically by itself.
 FILE_FORMATS = ("parquet", "orc")
 
 PARTITIONED_BY = f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)})"
 _SCHEMA_FILE = "_schema.sql"
+_DRAFT_PROPERTY = "lakeward-draft"
 
 
 class LakeTable(DayStore):
@@ -31,6 +30,7 @@ class LakeTable(DayStore):
     def __init__(self, settings: Settings, state: Location):
         super().__init__(state)
         self._settings = settings
+        self._overwrites = CommitLog(state / "overwrites")
         self._is_files = settings.table_format in FILE_FORMATS
         in_warehouse = settings.warehouse and self._is_files
         self._warehouse = Location(self.spark, settings.warehouse) / f"{settings.database}.db" if in_warehouse else None
@@ -79,8 +79,12 @@ class LakeTable(DayStore):
         """The rows from ``first`` through ``last``; no other day's files are opened."""
         return self.read().where(between_days(first, last))
 
+    def generation(self) -> int:
+        """A number that changes just before and just after stored rows are replaced, but not on an append."""
+        return self._overwrites.count()
+
     def read_appends(self) -> DataFrame:
-        """The table's rows as a stream. In a table of plain files, a rewritten day arrives like a new append."""
+        """The table's rows as a stream. It holds each row once only while :meth:`generation` stays the same."""
         if not self._is_files:
             return self.spark.readStream.table(self.name)
         return self._location().stream_rows(self.read().schema.toDDL(), self._settings.table_format)
@@ -106,43 +110,36 @@ class LakeTable(DayStore):
         self.recover()
         self.spark.sql(f"INSERT INTO {self.name} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
-    def append_once(self, rows: DataFrame, journal: Journal, batch_id: int) -> None:
-        """Append a stream's batch exactly once, however often it is replayed and wherever it stopped."""
-        self.recover()
-        if entry := journal.unfinished():
-            self._finish_append(rows, journal, entry)
-        if batch_id <= journal.latest().get("batch_id", -1):
-            return
+    def draft(self, rows: DataFrame) -> OwnFolder:
         if self._is_files:
             drafts = OwnFolder(self._location(), "_append")
             writer = rows.write.format(self._settings.table_format).option("compression", "snappy")
             writer.partitionBy(*PARTITION_COLUMNS).save(drafts.uri)
-            self._finish_append(rows, journal, journal.begin(batch_id=batch_id, drafts=drafts.name))
-            drafts.remove()
         else:
-            self._finish_append(rows, journal, journal.begin(batch_id=batch_id, rows_before=self.read().count()))
-
-    def _finish_append(self, rows: DataFrame, journal: Journal, entry: Entry) -> None:
-        if self._is_files:
-            self._adopt_files(self._location() / entry["drafts"])
-        elif self.read().count() == entry["rows_before"]:
-            self.append(rows)
-        journal.finish(entry)
-
-    def _adopt_files(self, drafts: Location) -> None:
-        """Rename finished files into their days. A repeat finds only those that are still left."""
+            drafts = OwnFolder(self._state, "append")
+            rows.write.parquet(drafts.uri)
+        return drafts
 
-        def adopt(day: date) -> None:
-            for draft in (drafts / partition_path(day)).children():
-                draft.rename(drafts.parent / partition_path(day) / draft.name)
-
-        days = drafts.days()
-        side_by_side(self.spark, *[partial(adopt, day) for day in days])
-        if days:
+    def adopt(self, draft: str) -> None:
+        self.recover()
+        if not self._is_files:
+            self._commit_once(draft)
+        elif days := adopt_files(self._location() / draft):
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(_partition_spec, days))}")
             self.spark.catalog.refreshTable(self.name)
 
+    def _commit_once(self, draft: str) -> None:
+        """The draft's name is committed together with its rows, so the table itself tells whether it has them."""
+        if self.spark.table(f"{self.name}.snapshots").where(F.col("summary")[_DRAFT_PROPERTY] == draft).isEmpty():
+            rows = self.spark.read.parquet((self._state / draft).uri)
+            rows.writeTo(self.name).option(f"snapshot-property.{_DRAFT_PROPERTY}", draft).append()
+
     def _overwrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
+        begun = self._overwrites.append(self._overwrites.latest())
+        self._replace(rows, emptied)
+        self._overwrites.append(begun)
+
+    def _replace(self, rows: DataFrame, emptied: Collection[date]) -> None:
         if not self._is_files:
             days = [*distinct_days(rows, lake_day()), *emptied]
             terms = [f"(year = {day.year} AND month = {day.month} AND day = {day.day})" for day in days]

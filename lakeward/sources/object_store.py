@@ -5,28 +5,30 @@ from __future__ import annotations
 import operator
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from typing import Self
+from functools import cached_property, partial, reduce
+from typing import ClassVar, Self
 
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import Location, OwnFolder
-from lakeward.functions.keys import is_file
+from lakeward.filesystem import Location, OwnFolder, read_parquet
+from lakeward.functions.keys import enclosing_folders, is_file
 from lakeward.functions.sql_text import one_of
 from lakeward.scratch import local_table
-from lakeward.sources.commit_log import CommitLog
+from lakeward.sources import file_tasks
+from lakeward.sources.store_access import open_for_tasks
+
+cloudpickle.register_pickle_by_value(file_tasks)
 
 STATE_FOLDER = "_lakeward"
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
 LISTING_SCHEMA = "object_key string, size bigint, last_modified timestamp_ltz"
 OBJECT_SCHEMA = f"{LISTING_SCHEMA}, body binary"
 
-_VERSION_COLUMNS = ["object_key", "last_modified"]
-_VERSION_SCHEMA = "object_key string, last_modified timestamp_ltz"
-
 
 @dataclass(frozen=True)
 class FileSet(ABC):
@@ -56,67 +58,61 @@ class FileSet(ABC):
 
 
 class ObjectStore(ABC):
-    """Files under keys, listed and copied by the executors.
+    """Files under keys, listed, copied and written by the executors."""
 
-    Deleting works as in a versioned bucket. It records a delete marker for one version of a key,
-    which hides that version from every later listing; a new upload to the key is visible again.
-    The bytes stay until the store's owner removes what :meth:`purgeable` lists.
-    """
+    # Whether a deleted file leaves the storage, or is only hidden from the jobs.
+    erases: ClassVar[bool]
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, options: Mapping[str, str] | None = None):
         self.spark = root.spark
         self.root = root
         self.state = root / STATE_FOLDER
-        self._marker_folders = CommitLog(self.state / "deleted" / "log")
+        self._options = options
 
     def files(self, *prefixes: str) -> FileSet:
         """The files below the given folders, each ending in a slash, or in the whole store."""
-        prefixes = prefixes or [""]
-        found = self._list(prefixes)
-        markers = self._delete_markers().where(_under_any(prefixes))
-        return replace(found, rows=found.rows.join(markers, _VERSION_COLUMNS, "left_anti"))
+        return self._list(prefixes or [""])
 
     def no_files(self) -> FileSet:
         """An empty set, for a job that has nothing to look at."""
         return TableFiles(local_table(self.spark, [], OBJECT_SCHEMA))
 
-    def delete(self, files: DataFrame) -> None:
-        """Delete the versions given by ``(object_key, last_modified)``. Safe to repeat."""
-        self._marker_folder().append_rows(files.select(_VERSION_COLUMNS))
-
-    def purgeable(self) -> DataFrame:
-        """The listing rows of deleted files whose bytes are still stored. A newer upload is never among them."""
-        return self._list([""]).listing().join(self._delete_markers(), _VERSION_COLUMNS, "left_semi")
-
-    def forget_purged(self, within: str) -> None:
-        """Go on without the delete markers below ``within`` whose bytes are gone, and with the rest in few files.
+    def publish(self, parts: Mapping[str, Location], header: bytes) -> None:
+        """Store under each key ``header`` and then the files that Spark wrote to its folder, in their order.
 
-        This keeps the cost of a listing tied to what is stored rather than to all that ever was.
-        Nothing else may delete at the same time.
+        A task streams the bytes, and the key goes from its old content to the new one in one step.
         """
-        markers, inside = self._delete_markers(), F.col("object_key").startswith(within)
-        unpurged = markers.where(inside).join(self._list([within]).listing(), _VERSION_COLUMNS, "left_semi")
-        folder = OwnFolder(self.state / "deleted", "markers")
-        folder.append_rows(unpurged.unionByName(markers.where(~inside)).hint("rebalance"))
-        self._marker_folders.append(self._marker_folders.latest(), folder=folder.name)
+        folders = [(key, folder.uri.removeprefix(f"{self.root}/")) for key, folder in parts.items()]
+        jobs = local_table(self.spark, folders, "object_key string, parts string")
+        joined = jobs.mapInArrow(partial(file_tasks.join_parts, self._system, header=header), jobs.schema)
+        joined.write.format("noop").mode("append").save()
 
     @abstractmethod
     def announced(self, arrivals: DataFrame) -> FileSet:
         """The files that one batch of a stream of this store's new objects stands for."""
 
     @abstractmethod
-    def copy(self, moves: DataFrame, within: str = "") -> None:
-        """Copy each ``old_key``, all of them below the folder ``within``, to its ``new_key``."""
+    def taken(self, folders: DataFrame, within: Sequence[str]) -> DataFrame:
+        """Those rows of the one column ``folder`` that name an existing folder. All lie below one of ``within``."""
 
     @abstractmethod
-    def _list(self, prefixes: Sequence[str]) -> FileSet:
-        """The files below ``prefixes``, deleted ones included."""
+    def copy(self, moves: DataFrame, within: str = "") -> DataFrame:
+        """Copy each ``old_key``, all of them below the folder ``within``, to its ``new_key``.
+
+        Returns ``(old_key, error)``. The error is null if the copy was made or the original is gone.
+        """
+
+    @abstractmethod
+    def delete(self, files: DataFrame, within: str = "") -> None:
+        """Delete the files of these listing rows, below ``within``, unless they changed since. Safe to repeat."""
 
-    def _delete_markers(self) -> DataFrame:
-        return self._marker_folder().read_rows(_VERSION_SCHEMA)
+    @abstractmethod
+    def _list(self, prefixes: Sequence[str]) -> FileSet:
+        """The files below ``prefixes``."""
 
-    def _marker_folder(self) -> Location:
-        return self.state / "deleted" / self._marker_folders.latest().get("folder", "markers")
+    @cached_property
+    def _system(self) -> fs.SubTreeFileSystem:
+        return open_for_tasks(self.root, self._options)
 
 
 class TableFiles(FileSet):
@@ -144,32 +140,88 @@ def _next_line_start(offset: Column) -> Column:
 
 
 class TableStore(ObjectStore):
-    """A writable copy of a table of objects.
+    """A private working copy of a table of objects, which can hold keys that no file system would accept.
 
-    The table itself never changes: new objects and delete markers are kept under ``root``. Opening
-    a copy therefore costs nothing, and any key can be held, also those no file system would accept.
+    The table itself never changes. It is read in place until the first delete, which stores the rows
+    that remain as Parquet under ``root``. Later deletes rewrite only the Parquet files they touch.
     """
 
-    def __init__(self, objects: DataFrame, root: Location):
+    erases = True
+
+    def __init__(self, objects: DataFrame, root: OwnFolder):
         super().__init__(root)
-        self._objects = objects
+        self._given: DataFrame | None = objects
+        self._stored = OwnFolder(self.state, "objects")
+        # Published files may be too large for a row, so they lie under their keys; false once deleted.
+        self._published: dict[str, bool] = {}
+
+    def put(self, objects: DataFrame) -> None:
+        """Store rows of ``OBJECT_SCHEMA`` whose keys the given table lacks, replacing earlier puts of a key."""
+        earlier = self._stored.children()
+        self._stored.append_rows(objects)
+        self._erase(earlier, objects.select("object_key"))
+
+    def publish(self, parts: Mapping[str, Location], header: bytes) -> None:
+        super().publish(parts, header)
+        self._published = self._published | dict.fromkeys(parts, True)
 
     def announced(self, arrivals: DataFrame) -> FileSet:
         return TableFiles(arrivals.where(is_file()))
 
-    def copy(self, moves: DataFrame, within: str = "") -> None:
+    def taken(self, folders: DataFrame, within: Sequence[str]) -> DataFrame:
+        existing = self._list(within).rows.select(F.explode(enclosing_folders("object_key")).alias("folder"))
+        return folders.join(existing.distinct(), "folder", "left_semi")
+
+    def copy(self, moves: DataFrame, within: str = "") -> DataFrame:
         sources = self.files(within).rows.join(moves.select("old_key", "new_key"), F.expr("object_key = old_key"))
-        copies = sources.select(
-            F.col("new_key").alias("object_key"), "size", F.current_timestamp().alias("last_modified"), "body"
-        )
-        (self.state / "objects").append_rows(copies)
+        now = F.current_timestamp().alias("last_modified")
+        self.put(sources.select(F.col("new_key").alias("object_key"), "size", now, "body"))
+        return moves.select("old_key", F.lit(None).cast("string").alias("error"))
+
+    def delete(self, files: DataFrame, within: str = "") -> None:
+        doomed = files.select(*LISTING_COLUMNS)
+        published = self._published_files([within]).join(doomed, doomed.columns, "left_semi")
+        keys, earlier = [row.object_key for row in published.select("object_key").collect()], self._stored.children()
+        if self._given is not None:
+            self._store_without(self._given, doomed)
+            self._given = None
+        self._erase(earlier, doomed)
+        for key in keys:
+            self.root.remove_file(key)
+        self._published = self._published | dict.fromkeys(keys, False)
 
     def _list(self, prefixes: Sequence[str]) -> FileSet:
-        objects = self._objects.unionByName((self.state / "objects").read_rows(OBJECT_SCHEMA))
-        return TableFiles(objects.where(is_file() & _under_any(prefixes)))
-
-
-def _under_any(folders: Sequence[str]) -> Column:
+        rows = self._stored.read_rows(OBJECT_SCHEMA)
+        if self._given is not None:
+            rows = rows.unionByName(self._given)
+        current = rows.where(is_file() & under_any(prefixes) & ~one_of("object_key", self._published))
+        return TableFiles(current.union(self._published_files(prefixes)))
+
+    def _published_files(self, prefixes: Sequence[str]) -> DataFrame:
+        keys = [key for key, exists in self._published.items() if exists and key.startswith(tuple(prefixes))]
+        if not keys:
+            return read_parquet(self.spark, OBJECT_SCHEMA, [])
+        files = self.spark.read.load([(self.root / key).uri for key in keys], "binaryFile")
+        key = F.substring_index("path", f"/{self.root.name}/", -1)
+        return files.select(key, "length", "modificationTime", "content").toDF(*LISTING_COLUMNS, "body")
+
+    def _erase(self, parts: Sequence[Location], doomed: DataFrame) -> None:
+        """Replace those of the copy's own Parquet ``parts`` that hold a ``doomed`` row."""
+        if not parts:
+            return
+        placed = read_parquet(self.spark, OBJECT_SCHEMA, parts).select(*doomed.columns, "_metadata.file_name")
+        names = {row[0] for row in placed.join(doomed, doomed.columns).select("file_name").distinct().collect()}
+        if touched := [part for part in parts if part.name in names]:
+            self._store_without(read_parquet(self.spark, OBJECT_SCHEMA, touched), doomed)
+        for part in touched:
+            self._stored.remove_file(part.name)
+
+    def _store_without(self, rows: DataFrame, doomed: DataFrame) -> None:
+        current = rows.where(~one_of("object_key", self._published))
+        self._stored.append_rows(current.join(doomed, doomed.columns, "left_anti"))
+
+
+def under_any(folders: Sequence[str]) -> Column:
     """One set lookup per depth of folder, after a common prefix that Parquet can prune by."""
     common = os.path.commonprefix(list(folders))
     if common in folders:

@@ -4,25 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from lakeward.filesystem import Location, read_parquet
+from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.functions.days import PARTITION_COLUMNS
-from lakeward.functions.keys import CONSOLIDATED_PARQUET
 from lakeward.functions.records import LAKE_SCHEMA, RECORD_COLUMNS
 from lakeward.functions.sql_text import literal
-from lakeward.session import side_by_side
-from lakeward.sources.day_store import DayStore
+from lakeward.sources.day_store import DayStore, adopt_files
 from lakeward.sources.lake_table import PARTITIONED_BY
 
 _DIGITS = {"year": 4, "month": 2, "day": 2}
 
 
 class SilverZone(DayStore):
-    """The day folders under ``folder``. ``state`` holds the journal of rewrites."""
+    """The day folders under ``folder``; a day is all files of its folder. ``state`` holds the journal of rewrites."""
 
     def __init__(self, folder: Location, state: Location):
         super().__init__(state)
@@ -41,23 +38,25 @@ class SilverZone(DayStore):
         )
         self.spark.catalog.recoverPartitions(table)
 
-    def name_single_files(self, days: Collection[date]) -> None:
-        """Call each of the days that is one file ``data_consolidated.parquet``, for readers that fetch it by key."""
+    def draft(self, rows: DataFrame) -> OwnFolder:
+        drafts = OwnFolder(self.folder, "_append")
+        _writer(rows).parquet(drafts.uri)
+        return drafts
 
-        def name(day: date) -> None:
-            files = self._day_folder(day).children()
-            if len(files) == 1 and files[0].name != CONSOLIDATED_PARQUET:
-                files[0].rename(self._day_folder(day) / CONSOLIDATED_PARQUET)
-
-        side_by_side(self.spark, *[partial(name, day) for day in days])
+    def adopt(self, draft: str) -> None:
+        self.recover()
+        adopt_files(self.folder / draft)
 
     def _day_folder(self, day: date) -> Location:
         return self.folder / f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
     def _overwrite(self, rows: DataFrame, emptied: Collection[date]) -> None:
-        padded = [F.lpad(F.col(name).cast("string"), digits, "0").alias(name) for name, digits in _DIGITS.items()]
-        writer = rows.select(*RECORD_COLUMNS, *padded).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.uri, "overwrite", list(PARTITION_COLUMNS), "snappy")
+        _writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
         for day in emptied:
             no_records = rows.select(*RECORD_COLUMNS).limit(0)
             no_records.write.parquet(self._day_folder(day).uri, "overwrite", compression="snappy")
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    padded = [F.lpad(F.col(name).cast("string"), digits, "0").alias(name) for name, digits in _DIGITS.items()]
+    return rows.select(*RECORD_COLUMNS, *padded).write.partitionBy(*PARTITION_COLUMNS).option("compression", "snappy")

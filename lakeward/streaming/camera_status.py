@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.functions.days import lake_day, local_day
 from lakeward.functions.records import is_error, with_fields
+from lakeward.lakehouse import Lakehouse
 from lakeward.streaming.live_table import LiveTable
 
 
@@ -28,3 +30,28 @@ class CameraStatus(LiveTable):
             F.max(lake_day()).alias("last_day"),
             F.max(F.when(plausible, F.col("record_time"))).alias("last_time"),
         )
+
+
+def camera_status(lake: Lakehouse) -> CameraStatus:
+    """The status that goes with the lake table as it is stored now."""
+    return CameraStatus(lake.state / "live" / "cameras" / f"generation-{lake.table.generation()}", lake.settings)
+
+
+def follow_cameras(lake: Lakehouse, poll_seconds: int | None = None) -> DataFrame:
+    """Follow the lake table every ``poll_seconds``; without them, until it is worked off, and return the status.
+
+    Replacing or compacting a day stores its rows again, and a stream would count them twice. After
+    such a change the status is therefore built afresh from the table.
+    """
+    while True:
+        generation, status = lake.table.generation(), camera_status(lake)
+        query = status.start(lake.table.read_appends(), poll_seconds)
+        try:
+            while not query.awaitTermination(lake.settings.poll_seconds):
+                if lake.table.generation() != generation:
+                    query.stop()
+        except StreamingQueryException:
+            if lake.table.generation() == generation:
+                raise
+        if lake.table.generation() == generation:
+            return status.read()

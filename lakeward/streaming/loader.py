@@ -3,26 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeward.functions.days import distinct_days
 from lakeward.jobs.bronze_load import BronzeLoad
+from lakeward.jobs.ledger import FileLedger
 from lakeward.lakehouse import Lakehouse
-from lakeward.sources.commit_log import Journal
+from lakeward.scratch import stage
+from lakeward.sources.bronze_csv import data_files, is_data_file
 from lakeward.streaming.runner import start_stream
 
 
 def start_loader(lake: Lakehouse, landed: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
     """Append the records of each data file that the stream ``landed`` announces, exactly once.
 
-    ``landed`` has one listing row per new object. Unreadable files are reported and passed over.
+    ``landed`` has a listing row for each new object, and may repeat it at any time. Unreadable files
+    are reported and passed over, and are tried again if they are announced again.
     """
-    folder = lake.state / "loader"
-    journal = Journal(folder / "journal")
     lake.table.create()
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load = BronzeLoad(lake, lake.store.announced(batch), lake.table.record_columns())
+    def load_batch(batch: DataFrame, _: int) -> None:
+        newest = F.max_by(F.struct(*batch.columns), "last_modified").alias("file")
+        announced = batch.where(is_data_file(lake.settings)).groupBy("object_key").agg(newest).select("file.*")
+        announced, ledger = stage(announced, lake.spark), FileLedger(lake)
+        fresh = ledger.unseen(announced, distinct_days(data_files(announced, lake.settings), "bronze_day"))
+        load = BronzeLoad(lake, lake.store.announced(fresh), lake.table.record_columns())
         load.report()
-        lake.table.append_once(load.lake_rows(load.days), journal, batch_id)
+        if load.days:
+            records = load.records(load.days)
+            ledger.add(records, load.days, {"table": load.lake_rows(records)})
 
-    return start_stream(landed, load_batch, folder / "checkpoint", poll_seconds)
+    return start_stream(landed, load_batch, lake.state / "loader" / "checkpoint", poll_seconds)

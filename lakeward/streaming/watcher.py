@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions import keys
-from lakeward.jobs.moves import Move, Mover
+from lakeward.jobs.moves import Move, MoveError, Mover
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.batches import batch_files, is_folder_marker
 from lakeward.operators.running import running
@@ -21,6 +23,8 @@ from lakeward.streaming.runner import start_stream
 
 log = logging.getLogger(__name__)
 
+Report = Callable[[list[DataFrame]], None]
+
 LAUNCH_SCHEMA = "run_key string, move bigint, tick bigint"
 # Markers under more top-level folders than this are looked for in one listing of the whole zone.
 NARROW_LISTING_FOLDERS = 1000
@@ -31,6 +35,7 @@ class UploadWatcher:
 
     ``arrivals`` is a stream with the ``object_key`` of each new object; without it the landing zone
     is listed on every tick. ``earlier_runs`` has the ``run_key`` of launches by another scheduler.
+    A folder that cannot be copied is logged and stays where it is, for an ingest or a retry to move.
     """
 
     def __init__(self, lake: Lakehouse, arrivals: DataFrame | None = None, earlier_runs: DataFrame | None = None):
@@ -42,11 +47,14 @@ class UploadWatcher:
         self._state = lake.state / "watcher"
 
     def drain(self) -> None:
-        """Move everything that is waiting, then stop."""
+        """Move everything that is waiting, then stop; with ``MoveError`` if a folder could not be copied."""
         if self._arrivals is None:
-            self._launch(None, paced=False)
+            failed = self._launch(None, pause=0)
         else:
-            self._start(self._arrivals, None).awaitTermination()
+            failed = []
+            self._start(self._arrivals, None, failed.extend).awaitTermination()
+        if failed:
+            raise MoveError(reduce(DataFrame.union, failed))
 
     def start(self) -> StreamingQuery:
         """Poll every ``poll_seconds`` in the background."""
@@ -66,34 +74,34 @@ class UploadWatcher:
         """Every ``run_key`` launched so far, with the number of its ``move`` and its ``tick`` in that backlog."""
         return (self._state / "launches").read_rows(LAUNCH_SCHEMA).distinct()
 
-    def _start(self, stream: DataFrame, poll_seconds: int | None) -> StreamingQuery:
+    def _start(self, stream: DataFrame, poll_seconds: int | None, report: Report | None = None) -> StreamingQuery:
         def on_batch(batch: DataFrame, _: int) -> None:
-            self._launch(None if self._arrivals is None else batch, paced=poll_seconds is not None)
+            failed = self._launch(None if self._arrivals is None else batch, pause=poll_seconds or 0)
+            if report:
+                report(failed)
 
         checkpoint = self._state / ("clock" if self._arrivals is None else "arrivals")
         return start_stream(stream, on_batch, checkpoint, poll_seconds)
 
-    def _launch(self, arrived: DataFrame | None, paced: bool) -> None:
-        """Polling moves one tick at a time. A drain has no pauses between ticks, so they share one move."""
-        if interrupted := self._mover.unfinished():
-            self._remember(interrupted)
-            self._mover.resume()
+    def _launch(self, arrived: DataFrame | None, pause: int) -> list[DataFrame]:
+        """Make one move per tick, ``pause`` seconds apart, and return the failed batches of those that had any."""
+        moves = [self._carry_out(interrupted)] if (interrupted := self._mover.unfinished()) else []
+        for tick, files in enumerate(self._ticks(arrived)):
+            time.sleep(pause if tick else 0)
+            moves.append(self._carry_out(self._mover.begin(files, self._landing)))
+        return [move.failed for move in moves if move.failed is not None]
+
+    def _ticks(self, arrived: DataFrame | None) -> Iterator[DataFrame]:
+        """The files of the folders that were never launched, one tick at a time."""
         batches = self._batches(self._landing) if arrived is None else self._announced_batches(arrived)
         if batches is None:
             return
         files = stage(batches)
         folders = stage(self._never_launched(files))
         ticks = math.ceil(folders.count() / self._lake.settings.folders_per_tick)
-        if ticks == 0:
-            return
-        ticked = self._cut_into_ticks(folders) if ticks > 1 else folders.withColumn("tick", F.lit(0).cast("long"))
-        launched = files.join(ticked, "source_prefix")
-        if not paced:
-            self._move(launched)
-            return
+        ticked = stage(self._cut_into_ticks(folders)) if ticks > 1 else folders.withColumn("tick", F.expr("0L"))
         for tick in range(ticks):
-            time.sleep(self._lake.settings.poll_seconds if tick else 0)
-            self._move(launched.where(F.col("tick") == tick))
+            yield files.join(ticked.where(F.col("tick") == tick), "source_prefix")
 
     def _batches(self, *folders: str) -> DataFrame:
         return batch_files(self._lake.store.files(*folders).listing(), self._lake.settings)
@@ -128,13 +136,12 @@ class UploadWatcher:
         tick = F.floor((F.col("place") - 1) / self._lake.settings.folders_per_tick)
         return numbered.select("source_prefix", tick.alias("tick"))
 
-    def _move(self, files: DataFrame) -> None:
-        move = self._mover.begin(files, self._landing)
+    def _carry_out(self, move: Move) -> Move:
         self._remember(move)
-        self._mover.carry_out(move)
+        return self._mover.carry_out(move)
 
     def _remember(self, move: Move) -> None:
-        """Run keys are stored once their move is journaled, so a remembered folder is sure to be moved."""
+        """Run keys are stored once their move is journaled, so a remembered folder is sure to be tried."""
         number = F.lit(move.entry["move"]).cast("long")
         launches = move.files.select(keys.run_key("source_prefix").alias("run_key"), number.alias("move"), "tick")
         (self._state / "launches").append_rows(launches.distinct())

@@ -40,6 +40,17 @@ def stop(*_: object, **__: object) -> None:
     raise Stop
 
 
+def stop_after(patch, owner, method: str, when=lambda *_: True) -> None:
+    real = getattr(owner, method)
+
+    def then_stop(*arguments, **options):
+        real(*arguments, **options)
+        if when(*arguments):
+            raise Stop
+
+    patch.setattr(owner, method, then_stop)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -75,6 +86,12 @@ def stored(lake: Lakehouse, *prefixes: str) -> dict[str, bytes]:
     return {key: bytes(body) for key, body in lake.store.files(*prefixes).contents().collect()}
 
 
+def keys_on_disk(lake: Lakehouse) -> list[str]:
+    """The keys in a working copy's Parquet files, read without the library."""
+    parts = Path(lake.store.root.uri).glob("_lakeward/objects-*/*.parquet")
+    return sorted(key for part in parts for key in pq.read_table(part)["object_key"].to_pylist())
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

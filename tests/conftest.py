@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakeward import Lakehouse, Settings, start_session
-from lakeward.filesystem import Location
+from lakeward.filesystem import Location, OwnFolder
 from lakeward.scratch import local_table
 from lakeward.sources.object_store import OBJECT_SCHEMA, TableStore
 from tests.awkward import awkward_tables
@@ -35,7 +35,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """A snapshot of realistic size and dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if not (tables := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the snapshot sf0.01", pytrace=False)
+    return str(Path(tables, "sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -60,7 +62,7 @@ def new_lake(spark: SparkSession, tmp_path: Path) -> Callable[..., Lakehouse]:
             write_files(root, files or {})
             return Lakehouse.at(spark, str(root), settings)
         objects = local_table(spark, object_rows(files or {}), OBJECT_SCHEMA)
-        return Lakehouse(TableStore(objects, Location(spark, str(root))), settings)
+        return Lakehouse(TableStore(objects, OwnFolder(Location(spark, str(root)), "copy")), settings)
 
     return build
 

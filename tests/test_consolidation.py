@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lakeward.filesystem import Location
 from lakeward.jobs.bronze_load import bad_files
 from lakeward.jobs.catch_up import consolidate_late_days
 from lakeward.jobs.consolidation import (
@@ -15,12 +16,26 @@ from lakeward.jobs.consolidation import (
     consolidate_strict,
     upload_to_lake,
 )
-from lakeward.jobs.quarantine import load_valid_records, quarantine_table
+from lakeward.jobs.quarantine import load_valid_records
 from lakeward.jobs.retention import expire_bronze
 from lakeward.jobs.typed_load import load_with_inferred_types
 from lakeward.plans import sql
 from lakeward.plans.consolidation import consolidate_inferred_types
-from tests.builders import HEADER, Stop, bag, csv_of, fill_table, march, record, stop, stored, utc, write_files
+from tests.builders import (
+    HEADER,
+    Stop,
+    bag,
+    csv_of,
+    fill_table,
+    keys_on_disk,
+    march,
+    record,
+    stop,
+    stop_after,
+    stored,
+    utc,
+    write_files,
+)
 from tests.comparison import assert_same_table, expected_table
 
 BRONZE = {
@@ -41,15 +56,14 @@ def files_under(folder: Path, pattern: str = "*.parquet") -> list[str]:
 
 
 @pytest.mark.parametrize("on_disk", [False, True])
-def test_a_second_nightly_run_replaces_the_files_but_appends_again(new_lake, tmp_path, on_disk):
+def test_a_second_nightly_run_replaces_the_files_but_appends_again(new_lake, on_disk):
     lake = new_lake(BRONZE | {"data/2025/03/01/_consolidated/data_consolidated.csv": csv_of("stale")}, on_disk)
     assert consolidate_day(lake, EVENING) == consolidate_day(lake, utc("2025-03-01T23:00"), day_offset=-1) == march(1)
 
     assert bag(lake.table.read()) == bag(FIRST_DAY * 2)
-    assert (tmp_path / "store/data/2025/03/01/_consolidated/data_consolidated.csv").read_text() == csv_of("1", "1", "2")
-    (silver,) = files_under(tmp_path / "store/silver")
-    assert silver == "year=2025/month=03/day=01/data_consolidated.parquet"
-    written = pq.ParquetFile(tmp_path / "store/silver" / silver).metadata
+    assert list(stored(lake, "data/2025/03/01/_consolidated/").values()) == [csv_of("1", "1", "2").encode()]
+    (silver,) = Path(lake.silver.folder.uri).glob("year=2025/month=03/day=01/part-*.parquet")
+    written = pq.ParquetFile(silver).metadata
     assert (written.num_rows, written.num_columns, written.row_group(0).column(0).compression) == (3, 4, "SNAPPY")
 
     consolidate_day(lake, EVENING, replace=True)
@@ -66,7 +80,7 @@ def test_prefixes_time_zone_and_table_format_are_settings(new_lake, tmp_path):
     lake = new_lake({"raw.v1/in/2025/03/02/a/data.csv": csv_of("1")}, **changes)
     consolidate_day(lake, EVENING)
     assert bag(lake.table.read()) == bag([record("1", 2)])
-    assert files_under(tmp_path / "store/fine") and files_under(tmp_path / "warehouse", "*.orc")
+    assert files_under(Path(lake.store.root.uri, "fine")) and files_under(tmp_path / "warehouse", "*.orc")
 
 
 def test_a_backfill_that_stopped_is_simply_run_again(new_lake, monkeypatch):
@@ -83,12 +97,12 @@ def test_a_backfill_that_stopped_is_simply_run_again(new_lake, monkeypatch):
     assert bag(lake.silver.read()) == bag([*FIRST_DAY, record("3", 2)])
 
 
-def test_strict_writes_nothing_of_a_failed_day_and_names_every_bad_file(new_lake, tmp_path):
+def test_strict_writes_nothing_of_a_failed_day_and_names_every_bad_file(new_lake):
     lake = new_lake(BRONZE | {"data/2025/03/05/b/data.csv": "record_id\n1,surplus\n"})
     outcomes = consolidate_strict(lake).orderBy("bronze_day").collect()
     assert [row.outcome for row in outcomes] == ["loaded", "failed", "no_files", "loaded", "failed"]
     assert bag(lake.table.read()) == bag(lake.silver.read()) == bag(FIRST_DAY)
-    assert [key[:10] for key in files_under(tmp_path / "store/data", "*.csv")] == ["2025/03/01", "2025/03/04"]
+    assert [key[:10] for key in files_under(Path(lake.store.root.uri, "data"), "*.csv")] == ["2025/03/01", "2025/03/04"]
     assert dict(bad_files(lake).select("object_key", "reason").collect()) == {
         "data/2025/03/02/b/data.csv": "not_utf8",
         "data/2025/03/05/a/data.csv": "no_header",
@@ -150,11 +164,11 @@ def test_a_repaired_record_leaves_the_quarantine(new_lake, tmp_path):
     load_valid_records(lake)
     load_valid_records(lake)
     assert bag(lake.table.read().select("record_id")) == bag([("1",)])
-    assert bag(quarantine_table(lake).read().select("object_key", "row_no", "verdict")) == bag([(key, 2, "bad_time")])
+    assert bag(lake.quarantine.read().select("object_key", "row_no", "verdict")) == bag([(key, 2, "bad_time")])
 
     write_files(tmp_path / "store", {key: HEADER + good + "2,1740800001,{},{}\n"})
     load_valid_records(lake)
-    assert lake.table.read().count() == 2 and quarantine_table(lake).read().isEmpty()
+    assert lake.table.read().count() == 2 and lake.quarantine.read().isEmpty()
 
 
 def test_the_first_day_fixes_the_types_and_a_wider_day_is_refused(new_lake):
@@ -193,3 +207,61 @@ def test_expiry_spares_recent_days_unloaded_days_and_unreadable_files(new_lake):
     report = expire_bronze(lake, today=march(11)).orderBy("bronze_day")
     assert [row.action for row in report.collect()] == ["keep_unloaded", "expire", "keep_recent", "keep_recent"]
     assert BRONZE.keys() - stored(lake).keys() == {"data/2025/03/02/a/data.csv"}
+    assert [row.hidden_files for row in report.collect()] == [0, 1, 0, 0] and "deleted_files" not in report.columns
+
+
+def test_expiry_removes_files_and_daily_csv_from_a_working_copy(new_lake):
+    lake = new_lake(BRONZE)
+    backfill(lake)
+    report = expire_bronze(lake, today=march(20)).orderBy("bronze_day")
+    assert [row.deleted_files for row in report.collect()] == [4, 2, 2, 0]
+    assert keys_on_disk(lake) == ["data/2025/03/02/b/data.csv", "data/2025/03/05/a/data.csv"]
+    assert not files_under(Path(lake.store.root.uri), "*.csv")
+
+
+@pytest.fixture
+def expired_with_late_file(new_lake, tmp_path):
+    """A loaded day that has expired, and then got a file that repeats one record and adds another."""
+    lake = new_lake({key: body for key, body in BRONZE.items() if "/01/" in key}, on_disk=True)
+    backfill(lake)
+    expire_bronze(lake, today=march(20))
+    (tmp_path / "store/data/2025/03/01/data.csv").write_text(csv_of("2", "late"))
+    return lake
+
+
+def assert_whole_day_everywhere(lake) -> None:
+    assert bag(lake.table.read()) == bag(lake.silver.read()) == bag([*FIRST_DAY, record("2", 1), record("late", 1)])
+    assert list(stored(lake, "data/2025/03/01/_consolidated/").values()) == [csv_of(*"1122", "late").encode()]
+
+
+@pytest.mark.parametrize("load", [consolidate_late_days, backfill, lambda lake: consolidate_day(lake, EVENING)])
+def test_a_late_file_of_an_expired_day_is_added_once(expired_with_late_file, load):
+    for _ in range(2):
+        load(expired_with_late_file)
+        assert_whole_day_everywhere(expired_with_late_file)
+
+
+def test_a_late_file_is_added_once_even_if_its_load_stops_half_way(expired_with_late_file, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_after(patch, Location, "rename", lambda source, *_: source.name.endswith(".parquet"))
+        backfill(expired_with_late_file)
+    backfill(expired_with_late_file)
+    assert_whole_day_everywhere(expired_with_late_file)
+
+
+def test_no_other_load_replaces_an_expired_day(expired_with_late_file):
+    lake = expired_with_late_file
+    load_valid_records(lake)
+    load_with_inferred_types(lake)
+    add_column(lake, "operator")
+    assert bag(lake.table.read().drop("operator")) == bag(FIRST_DAY)
+    assert bag(lake.quarantine.read().select("record_id")) == bag([("2",), ("late",)])
+
+
+def test_an_expired_day_that_silver_never_had_gets_the_tables_rows_too(new_lake, tmp_path):
+    lake = new_lake({"data/2025/03/01/a/data.csv": csv_of("1", "1", "2")}, on_disk=True)
+    fill_table(lake, *FIRST_DAY)
+    expire_bronze(lake, today=march(20))
+    (tmp_path / "store/data/2025/03/01/data.csv").write_text(csv_of("2", "late"))
+    backfill(lake)
+    assert_whole_day_everywhere(lake)

@@ -9,6 +9,7 @@ import pytest
 from lakeward.functions.csv_text import MISSING_TOKENS
 from lakeward.functions.records import RECORD_COLUMNS
 from lakeward.jobs.bronze_load import BronzeLoad
+from lakeward.sources import csv_blocks
 from lakeward.sources.bronze_csv import BronzeCsv
 from lakeward.sources.daily_csv import DailyCsv
 from tests.awkward import CSV_BODIES
@@ -100,24 +101,38 @@ def test_a_day_is_one_ordered_file_with_a_fixed_name(new_lake):
     }
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 4000])
-def test_any_values_read_back_unchanged_and_in_order(new_lake, part_bytes):
+@pytest.mark.parametrize(("part_bytes", "on_disk"), [(1 << 20, False), (4000, False), (4000, True)])
+def test_any_values_read_back_unchanged_and_in_order_from_one_file(new_lake, part_bytes, on_disk):
     files = scrambled_files(600)
-    lake = new_lake(files | {"data/2025/03/02/a/data.csv": csv_of("small")})
+    lake = new_lake(files | {"data/2025/03/02/a/data.csv": csv_of("small")}, on_disk)
     load = BronzeLoad(lake, lake.bronze_files())
     daily = DailyCsv(lake.store, "data/", part_bytes)
-    keys = daily.write(load.records(load.days), {day: found.text_bytes for day, found in load.days.items()})
+    daily.write(load.records(load.days), load.days, sum(found.text_bytes for found in load.days.values()))
 
-    assert (len(keys) > 3) == (part_bytes == 4000)
     in_order = [row[3:] for key in sorted(files) for row in expected_records(key, files[key])]
     expected = [(march(1), n, *row) for n, row in enumerate(in_order, 1)] + [(march(2), 1, "small", "t", "i", "r")]
-    assert bag(daily.read(keys)) == bag(expected)
+    assert bag(daily.read(load.days)) == bag(expected)
 
 
-def test_parts_that_a_shrunken_day_no_longer_needs_hold_no_records(new_lake):
-    lake = new_lake({"data/2025/03/01/a/data.csv": csv_of(*map(str, range(100)))})
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_a_day_written_in_many_parts_replaces_its_stale_file_in_the_store(new_lake, on_disk):
+    whole, key = csv_of(*map(str, range(100))), "data/2025/03/01/_consolidated/data_consolidated.csv"
+    lake = new_lake({"data/2025/03/01/a/data.csv": whole, key: csv_of("stale")}, on_disk)
     load = BronzeLoad(lake, lake.bronze_files())
-    parts = DailyCsv(lake.store, "data/", 300).write(load.records(load.days), {march(1): 900})
-    load.write_csv(load.days)
-    assert len(parts) == 3
-    assert [Path(lake.store.root.uri, key).read_text() for key in parts[1:]] == [HEADER, HEADER]
+    DailyCsv(lake.store, "data/", part_bytes=100).write(load.records(load.days), load.days, 900)
+    assert bag(lake.store.files("data/2025/03/01/_consolidated/").contents()) == bag([(key, whole.encode())])
+
+
+def test_a_large_file_with_an_open_quote_is_never_gathered(new_lake, monkeypatch):
+    real, longest = csv_blocks._align_to_rows, []
+
+    def measuring(pieces):
+        longest.append(real(pieces).selectExpr("max(length(text))").first()[0])
+        return real(pieces)
+
+    monkeypatch.setattr(csv_blocks, "_align_to_rows", measuring)
+    rows = csv_of(*map(str, range(2000)))
+    lake = new_lake({"data/2025/03/01/a/data.csv": f'"{rows}', "data/2025/03/01/b/data.csv": rows})
+    parsed = BronzeCsv(lake.bronze_files(), whole_bytes=1000, piece_bytes=1000).rows()
+    assert dict(parsed.groupBy("status").count().collect()) == {"open_quote": 1, "ok": 2000}
+    assert longest[0] < 1100

@@ -3,6 +3,7 @@
 import re
 import time
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from lakeward import ConfigurationError, Lakehouse
 from lakeward.jobs.ingest import copied_per_batch, ingest, moved_batches, retry_failed, trace_files
-from lakeward.jobs.moves import MoveError
+from lakeward.jobs.moves import MoveError, Mover
 from lakeward.plans import sql
 from lakeward.plans.ingest import ingest_uploads, ingest_uploads_stream
+from lakeward.reports.landing import half_moved_batches
 from lakeward.scratch import local_table
 from lakeward.sources.run_history import INGEST_RUN_SCHEMA
 from lakeward.streaming.watcher import UploadWatcher
-from tests.builders import NOON, Stop, bag, march, stop, stored, utc, write_files
+from tests.builders import NOON, Stop, bag, keys_on_disk, march, stop, stored, utc, write_files
 from tests.comparison import assert_same_table, expected_table
 
 STAYING = {
@@ -112,6 +114,80 @@ def test_a_batch_with_a_missing_copy_keeps_all_its_originals(new_lake, monkeypat
     assert_all_moved(lake)
 
 
+def test_a_working_copy_keeps_no_trace_of_moved_originals(new_lake):
+    lake = new_lake(UPLOADS)
+    ingest(lake)
+    assert {key for key in keys_on_disk(lake) if not key.startswith("data/")} == {*STAYING, "uploads/a/empty/"}
+
+
+def run_watcher(lake):
+    UploadWatcher(lake).drain()
+
+
+def retry_everything(lake):
+    folders = {key.rpartition("/")[0] + "/" for key in stored(lake, "uploads/")}
+    runs = [(n, None, folder, NOON.isoformat(), "FAILURE", NOON, None, None) for n, folder in enumerate(folders)]
+    retry_failed(lake, local_table(lake.spark, runs, INGEST_RUN_SCHEMA))
+
+
+@pytest.mark.parametrize("run", [ingest, run_watcher, retry_everything])
+def test_a_folder_that_cannot_be_copied_stops_no_other_and_no_later_one(new_lake, tmp_path, run):
+    too_long_with_uid = f"uploads/{'n' * 252}/"
+    lake = new_lake({f"{too_long_with_uid}intrinsics.json": b"", "uploads/first/intrinsics.json": b""}, on_disk=True)
+    with pytest.raises(MoveError, match="too long") as failure:
+        run(lake)
+    assert bag(failure.value.failed.select("source_prefix")) == bag([(too_long_with_uid,)])
+
+    write_files(tmp_path / "store", {"uploads/later/intrinsics.json": b""})
+    with suppress(MoveError):
+        run(lake)
+    assert list(stored(lake, "uploads/")) == [f"{too_long_with_uid}intrinsics.json"]
+    assert sorted(path.name[:5] for path in (tmp_path / "store/data/2025/03/10").iterdir()) == ["first", "later"]
+    assert bag(Mover(lake).failures().select("source_prefix")) == bag([(too_long_with_uid,)])
+
+
+def test_a_failed_batch_is_completed_in_its_first_destination(new_lake, monkeypatch, tmp_path):
+    lake = new_lake({"uploads/a/intrinsics.json": b"", "uploads/a/frame.bin": b"1"}, on_disk=True)
+    real = lake.store.copy
+    with monkeypatch.context() as patch, pytest.raises(MoveError):
+        patch.setattr(lake.store, "copy", lambda files, within: real(files.where("old_key LIKE '%.json'"), within))
+        ingest(lake)
+    write_files(tmp_path / "store", {"uploads/a/intrinsics.json": (b"sent again", utc("2025-03-12T12:00"))})
+    ingest(lake)
+    (destination,) = (tmp_path / "store/data").glob("*/*/*/*")
+    copies = {path.name: path.read_bytes() for path in destination.iterdir()}
+    assert copies == {"intrinsics.json": b"sent again", "frame.bin": b"1"}
+    assert Mover(lake).failures().isEmpty() and moved_batches(lake).first().files == 2
+
+
+def test_a_file_uploaded_again_after_planning_survives(new_lake, monkeypatch, tmp_path):
+    lake = new_lake({"uploads/a/intrinsics.json": b"", "uploads/a/data.csv": b"first"}, on_disk=True)
+    real = lake.store.delete
+
+    def after_a_new_upload(files, within):
+        write_files(tmp_path / "store", {"uploads/a/data.csv": (b"again", utc("2025-03-11T12:00"))})
+        real(files, within)
+
+    monkeypatch.setattr(lake.store, "delete", after_a_new_upload)
+    ingest(lake)
+    assert stored(lake, "uploads/") == {"uploads/a/data.csv": b"again"}
+
+
+def test_a_move_lists_nothing_of_bronze(new_lake, monkeypatch):
+    lake = new_lake(UPLOADS, on_disk=True)
+    real, listed = lake.store._walk, []
+    monkeypatch.setattr(lake.store, "_walk", lambda folders: listed.extend(folders) or real(folders))
+    ingest(lake)
+    assert listed == ["uploads/"]
+
+
+def test_a_retry_finds_files_under_a_prefix_of_any_length(spark, new_lake):
+    prefix = "uploads/" + "deep/" * 300 + "name"
+    lake = new_lake({f"{prefix}/data.csv": b""})
+    runs = local_table(spark, [(1, None, prefix, None, "FAILURE", NOON, None, None)], INGEST_RUN_SCHEMA)
+    assert retry_failed(lake, runs).first().outcome == "moved"
+
+
 def test_a_file_withdrawn_during_a_stop_does_not_block_later_runs(new_lake, monkeypatch, tmp_path):
     lake = new_lake(UPLOADS | {"uploads/a/draft": b"first"}, on_disk=True)
     with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -136,7 +212,7 @@ def test_an_existing_bronze_folder_is_never_reused(new_lake, tmp_path):
 
 
 def test_markers_of_purged_files_are_forgotten_and_all_others_kept(new_lake, monkeypatch, tmp_path):
-    monkeypatch.setattr("lakeward.jobs.moves.MOVES_BETWEEN_TIDYING", 2)
+    monkeypatch.setattr("lakeward.sources.file_store.DELETES_BETWEEN_TIDYING", 3)
     lake = new_lake({"uploads/a/intrinsics.json": b"", "uploads/a/purged": b"", "other/deleted": b""}, on_disk=True)
     lake.store.delete(lake.store.files("other/").listing())
     ingest(lake)
@@ -145,10 +221,17 @@ def test_markers_of_purged_files_are_forgotten_and_all_others_kept(new_lake, mon
     ingest(lake)
     assert not stored(lake, "uploads/", "other/")
 
-    write_files(tmp_path / "store", {"uploads/a/purged": b"the very same version"})
+    write_files(tmp_path / "store", {"uploads/a/purged": b""})
     assert list(stored(lake, "uploads/")) == ["uploads/a/purged"]
 
 
+def test_each_namesake_folder_is_paired_with_each_copy_that_could_be_its_own(new_lake):
+    uploads = {f"uploads/site-{n}/out/intrinsics.json": b"{}" for n in range(4)}
+    lake = new_lake(uploads | {f"data/2025/03/10/out_00000{n}/intrinsics.json": b"{}" for n in range(3)})
+    pairs = half_moved_batches(lake.landing_files(), lake.bronze_files(), lake.settings).where("state = 'complete'")
+    assert list(bag(pairs.select("source_prefix", "dest_prefix")).values()) == [1] * 12
+
+
 def test_prefixes_are_settings(new_lake):
     files = {"in/box/a/intrinsics.json": b"", "in/box/intrinsics.json": b""}
     lake = new_lake(files, landing_prefix="in/box", bronze_prefix="x/y")
@@ -216,14 +299,21 @@ def test_only_the_folders_that_got_a_marker_are_listed(new_lake, folder, monkeyp
     assert listed[0] == ("uploads/a/",)
 
 
-def test_a_drain_launches_in_ticks_and_remembers_them_across_a_stop(new_lake, monkeypatch):
+def test_markers_under_very_many_folders_are_found_by_one_listing(new_lake, folder, monkeypatch):
+    monkeypatch.setattr("lakeward.streaming.watcher.NARROW_LISTING_FOLDERS", 1)
+    lake = new_lake(UPLOADS | {"uploads/unannounced/intrinsics.json": b""})
+    UploadWatcher(lake, announce(lake, folder, *UPLOADS)).drain()
+    assert stored(lake, "uploads/").keys() - STAYING.keys() == {"uploads/unannounced/intrinsics.json"}
+
+
+def test_a_drain_makes_one_move_per_tick_and_remembers_them_across_a_stop(new_lake, monkeypatch):
     lake = new_lake({f"uploads/{n}/intrinsics.json": b"" for n in range(5)}, folders_per_tick=2)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(UploadWatcher, "_remember", stop)
         UploadWatcher(lake).drain()
     UploadWatcher(lake).drain()
-    launches = UploadWatcher(lake).launches().select("run_key", "tick")
-    assert bag(launches) == bag((f"ingest_uploads/{n}/", n // 2) for n in range(5))
+    launches = UploadWatcher(lake).launches().select("run_key", "move")
+    assert bag(launches) == bag((f"ingest_uploads/{n}/", n // 2 + 1) for n in range(5))
     assert not stored(lake, "uploads/")
 
 
@@ -231,8 +321,8 @@ def test_polling_moves_no_more_folders_per_tick_than_allowed(new_lake, monkeypat
     lake = new_lake({f"uploads/{n}/intrinsics.json": b"" for n in range(5)}, folders_per_tick=2, poll_seconds=1)
     real, ticks = lake.store.delete, []
 
-    def counting(files):
-        real(files)
+    def counting(files, within):
+        real(files, within)
         ticks.append(files.count())
 
     monkeypatch.setattr(lake.store, "delete", counting)

@@ -9,9 +9,9 @@ from lakeward import ConfigurationError, Lakehouse, Settings, scratch
 from lakeward.scratch import local_table
 from lakeward.session import configure, session_options
 from lakeward.sources.commit_log import CommitLog, Journal
-from lakeward.sources.file_store import arrow_uri
-from lakeward.sources.keyed_table import KeyedTable
-from tests.builders import NOON, Stop, bag, stop, stored
+from lakeward.sources.keyed_table import KeyedTable, bucket
+from lakeward.sources.store_access import s3_arguments
+from tests.builders import NOON, Stop, bag, keys_on_disk, stop, stored, write_files
 
 
 def test_a_listing_finds_every_file_of_a_lopsided_tree(new_lake):
@@ -21,14 +21,28 @@ def test_a_listing_finds_every_file_of_a_lopsided_tree(new_lake):
     assert bag(row.values() for row in listing) == bag((key, len(body), NOON) for key, body in files.items())
 
 
-@pytest.mark.parametrize("on_disk", [False, True])
-def test_deleting_hides_a_file_and_leaves_its_bytes_to_the_owner(new_lake, tmp_path, on_disk):
-    lake = new_lake({"a/gone": b"1", "a/kept": b"2"}, on_disk)
+def test_a_flat_folder_is_listed_in_several_batches(new_lake):
+    lake = new_lake({f"uploads/flat/{n}": b"" for n in range(2500)}, on_disk=True)
+    assert lake.store.files().listing().select("object_key").distinct().count() == 2500
+
+
+def test_a_file_of_another_program_is_hidden_and_its_bytes_left_to_the_owner(new_lake, tmp_path, caplog):
+    lake = new_lake({"a/gone": b"1", "a/kept": b"2"}, on_disk=True)
     assert lake.store.purgeable().isEmpty()
     lake.store.delete(lake.store.files().listing().where("object_key = 'a/gone'"))
     assert stored(lake) == {"a/kept": b"2"}
     assert [row.object_key for row in lake.store.purgeable().collect()] == ["a/gone"]
-    assert (tmp_path / "store/a/gone").exists() == on_disk
+    assert (tmp_path / "store/a/gone").exists() and "hidden, not removed" in caplog.text
+
+    write_files(tmp_path / "store", {"a/gone": b"longer, within the same instant"})
+    assert "a/gone" in stored(lake) and lake.store.purgeable().isEmpty()
+
+
+def test_a_working_copy_erases_what_it_deletes(new_lake):
+    lake = new_lake({"a/first": b"1", "a/second": b"2", "a/kept": b"3"})
+    for key, left in (("a/first", ["a/kept", "a/second"]), ("a/second", ["a/kept"])):
+        lake.store.delete(lake.store.files().listing().where(f"object_key = '{key}'"))
+        assert keys_on_disk(lake) == sorted(stored(lake)) == left
 
 
 def test_a_store_needs_a_root(spark):
@@ -37,11 +51,33 @@ def test_a_store_needs_a_root(spark):
 
 
 def test_bucket_options_reach_both_file_systems():
-    options = {"fs.s3a.endpoint.region": "eu-south-2", "fs.s3a.connection.ssl.enabled": "false"}
-    assert arrow_uri("s3a://bucket/lake", options) == "s3://bucket/lake?region=eu-south-2&scheme=http"
+    # The keys are made up for the test.
+    options = {
+        "fs.s3a.endpoint.region": "eu-south-2",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.access.key": "for-any-bucket",
+        "fs.s3a.bucket.lake.access.key": "for-this-bucket",
+        "fs.s3a.secret.key": "secret",
+    }
+    assert s3_arguments("lake", options) == {
+        "region": "eu-south-2",
+        "scheme": "http",
+        "endpoint_override": "s3.eu-south-2.amazonaws.com",
+        "access_key": "for-this-bucket",
+        "secret_key": "secret",
+    }
+    assert s3_arguments("lake", {"fs.s3a.endpoint": "store.example.org"})["force_virtual_addressing"]
     assert session_options(Settings(store_options=options))["spark.hadoop.fs.s3a.endpoint.region"] == "eu-south-2"
 
 
+def test_an_identity_that_tasks_cannot_take_is_refused_but_not_the_default_one(folder):
+    defaults = folder.hadoop_options("fs.s3a.")
+    assert s3_arguments("lake", defaults) == {"force_virtual_addressing": True}
+    with pytest.raises(ConfigurationError, match="OwnProvider"):
+        s3_arguments("lake", defaults | {"fs.s3a.aws.credentials.provider": "org.example.OwnProvider"})
+
+
 def test_an_iceberg_catalog_is_set_up_only_on_request():
     options = session_options(Settings(catalog="ice", table_format="iceberg", metastore_uri="thrift://host:1"))
     assert (options["spark.sql.catalog.ice.type"], options["spark.sql.catalog.ice.uri"]) == ("hive", "thrift://host:1")
@@ -87,8 +123,10 @@ def test_a_journal_admits_one_piece_of_work_at_a_time(folder):
     assert Journal(folder).unfinished() is None
 
 
-def test_a_keyed_table_follows_a_dictionary_through_folds(spark, folder):
-    table, expected = KeyedTable(folder, "key int, value string", ["key"], fold_after=3), {}
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_a_keyed_table_follows_a_dictionary_through_folds(spark, folder, partitioned):
+    partition = bucket("key") if partitioned else None
+    table, expected = KeyedTable(folder, "key int, value string", ["key"], partition, fold_after=3), {}
     assert table.read().isEmpty()
     for step in range(10):
         changes = [(key, None if key == 1 else f"v{step}", (key + step) % 3 == 0) for key in range(step % 4, 7, 2)]

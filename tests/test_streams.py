@@ -1,5 +1,6 @@
 """Streams must give the same result for any order, splitting and restart."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -9,14 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from lakeward.filesystem import Location
 from lakeward.jobs.bronze_load import bad_files
+from lakeward.jobs.ledger import FileLedger
+from lakeward.jobs.repairs import compact
 from lakeward.plans import sql
+from lakeward.scratch import local_table
 from lakeward.sources.keyed_table import KeyedTable
+from lakeward.sources.notices import NOTICE_SCHEMA
 from lakeward.sources.snapshot import Snapshot
-from lakeward.streaming.camera_status import CameraStatus
+from lakeward.streaming.camera_status import CameraStatus, follow_cameras
 from lakeward.streaming.loader import start_loader
 from lakeward.streaming.notices import HourlyRates, MarkedFolders, ObjectInventory, UploadBursts
 from lakeward.streaming.readiness import BatchReadiness
-from tests.builders import Stop, bag, csv_of, fill_table, record
+from tests.builders import NOON, bag, csv_of, fill_table, record, stop_after
 from tests.comparison import assert_same_table, expected_table
 
 
@@ -30,17 +35,6 @@ def deliveries(spark, snapshot: str, table: str, inbox: Path, parts: int = 3):
         yield Snapshot(spark, inbox).stream(table)
 
 
-def stop_after(patch, owner, method: str, when=lambda *_: True) -> None:
-    real = getattr(owner, method)
-
-    def then_stop(*arguments, **options):
-        real(*arguments, **options)
-        if when(*arguments):
-            raise Stop
-
-    patch.setattr(owner, method, then_stop)
-
-
 @pytest.mark.parametrize(
     ("live_table", "source", "query"),
     [
@@ -81,7 +75,7 @@ def test_the_loader_appends_each_file_once_wherever_it_stops(spark, new_lake, aw
     stops = [
         (Location, "rename", lambda source, *_: source.name.endswith(".parquet")),
         (Location, "rename", lambda _, target, *__: "journal" in target.uri),
-        (lake.table, "append_once"),
+        (FileLedger, "add"),
     ]
     for stream, where in zip(deliveries(spark, awkward, "bronze_objects", tmp_path), stops, strict=True):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -92,10 +86,43 @@ def test_the_loader_appends_each_file_once_wherever_it_stops(spark, new_lake, aw
     assert {"not_utf8", "open_quote", "no_header"} <= {row.reason for row in bad_files(lake).collect()}
 
 
-def test_the_loader_reads_announced_real_files_into_a_table_that_has_rows(spark, new_lake, folder):
+def test_the_loader_adds_a_real_file_once_however_often_it_is_announced(spark, new_lake, folder):
     lake = new_lake({"data/2025/03/01/a/data.csv": csv_of("new")}, on_disk=True)
     fill_table(lake, record("old", 1))
     listing = lake.store.files().listing()
-    listing.write.parquet(folder.uri)
-    start_loader(lake, spark.readStream.schema(listing.schema).parquet(folder.uri)).awaitTermination()
-    assert bag(lake.table.read()) == bag([record("old", 1), record("new", 1)])
+    for _ in range(2):
+        folder.append_rows(listing.union(listing))
+        start_loader(lake, spark.readStream.schema(listing.schema).parquet(folder.uri)).awaitTermination()
+        assert bag(lake.table.read()) == bag([record("old", 1), record("new", 1)])
+
+
+def test_compaction_does_not_count_a_cameras_rows_again(new_lake):
+    lake, row = new_lake(), record("1", 1, '{"device": "cam"}')
+    for appends in (1, 2):
+        fill_table(lake, row)
+        assert follow_cameras(lake).first().row_count == appends
+    compact(lake.table)
+    assert follow_cameras(lake).first().row_count == 2
+    fill_table(lake, row)
+    assert follow_cameras(lake).first().row_count == 3
+
+
+@pytest.mark.parametrize("live_table", [MarkedFolders, UploadBursts, BatchReadiness])
+def test_a_small_batch_neither_opens_nor_rewrites_unrelated_partitions(spark, folder, monkeypatch, live_table):
+    def announce(*days):
+        times = {n: NOON + timedelta(days=n) for n in days}
+        notices = [(n, "created", f"uploads/{n}/intrinsics.json", 1, time, time) for n, time in times.items()]
+        (folder / "inbox").append_rows(local_table(spark, notices, NOTICE_SCHEMA))
+        table.start((folder / "inbox").stream_rows(NOTICE_SCHEMA)).awaitTermination()
+
+    monkeypatch.setattr(KeyedTable.__init__, "__defaults__", (None, 1))
+    table = live_table(folder / "live")
+    announce(0, 1, 2)
+    earlier = {part: part.read_bytes() for part in Path(folder.uri, "live").rglob("part=*/*.parquet")}
+    for part in earlier:
+        # Made unreadable for the test, so that opening it fails the stream.
+        part.write_bytes(b"not Parquet")
+    announce(9)
+    for part, content in earlier.items():
+        part.write_bytes(content)
+    assert len(earlier) >= 3 and table.read().count() == 4
