@@ -59,8 +59,8 @@ def write_archives(
     if target.children():
         raise FileExistsError(f"{folder} is not empty")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = whole_text("html").cast("binary")
-    captures = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("payload"))
+    payload = whole_text("html").cast("binary").alias("payload")
+    captures = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload)
     captures = captures.withColumns({"bytes": F.length("payload"), "digest": F.sha1("payload")})
 
     write = partial(
@@ -71,16 +71,18 @@ def write_archives(
         date=date,
         index=to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA)),
     )
+    # In a fixed order every attempt of a task writes the same bytes, so the index fits whichever file stays.
+    records = _with_originals(captures, min_revisit_bytes).sortWithinPartitions("page_id", "url", "digest")
     index = target / "index"
-    _with_originals(captures, min_revisit_bytes).mapInArrow(write, INDEX_SCHEMA).write.parquet(index.uri)
+    records.mapInArrow(write, INDEX_SCHEMA).write.parquet(index.uri)
     return index.read_rows(INDEX_SCHEMA)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records in ``folder``, as ``RECORD_SCHEMA``. A revisit has no payload and ``refers_to`` a ``record_id``."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{warc_format.SUFFIX}")
-    schema = StructType.fromDDL(RECORD_SCHEMA)
-    read = partial(warc_format.read_archives, system=open_for_tasks(Location(spark, folder)), out=to_arrow_schema(schema))
+    system, schema = open_for_tasks(Location(spark, folder)), StructType.fromDDL(RECORD_SCHEMA)
+    read = partial(warc_format.read_archives, system=system, out=to_arrow_schema(schema))
     return files.select(F.substring_index("path", "/", -1).alias("file")).mapInArrow(read, schema)
 
 
