@@ -42,7 +42,7 @@ def token_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 4_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = 20_000) -> DataFrame:
     """``pieces`` with a ``sequence_id`` and the ``offset`` in that sequence, by sum-of-squares packing.
 
     They need a ``doc_id``, a ``piece`` and a ``length`` of 1 to ``capacity``. Pieces are dealt by hash into
