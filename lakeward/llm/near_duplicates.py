@@ -27,6 +27,7 @@ from lakeward.scratch import stage
 
 # Keeps a pair that lies exactly on the threshold from being lost to rounding.
 _SLACK = 1e-6
+_PARITY_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -95,17 +96,14 @@ def _components(members: DataFrame, cells: DataFrame, threshold: float) -> DataF
     components = connected_components(_similar(comparable, cells, threshold))
 
     unsettled = cells.join(_in_mixed_buckets(_grouped(followers, components)), "node", "left_semi")
-    waiting = stage(_rarest_cells(_grouped(unsettled, components), threshold))
+    waiting = stage(_rarest_cells(_profiles(_grouped(unsettled, components)), threshold))
     for count in pivot_counts():
         waiting = stage(_in_reach(waiting, threshold))
         if waiting.isEmpty():
             return components
         pivots = stage(first_in_buckets(waiting, ["rarer", "node"], count))
-        pairs = lookup_join(waiting, pivots.select("key", F.struct("*").alias("pivot")), "key").where(
-            (F.col("component") != F.col("pivot.component"))
-            & _can_reach(F.least("rest", "pivot.rest"), F.col("rarer") + F.col("pivot.rarer"), threshold)
-        )
-        links = stage(_similar(pairs, cells, threshold))
+        pairs = lookup_join(waiting, pivots.select("key", F.struct("*").alias("pivot")), "key")
+        links = stage(_similar(pairs.where(_is_candidate(threshold)), cells, threshold))
         waiting = waiting.join(pivots, ["key", "node"], "left_anti")
         if not links.isEmpty():
             components = connected_components(components.union(links))
@@ -121,22 +119,44 @@ def _similar(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     return both.where(enough).select("node", "other")
 
 
-def _rarest_cells(cells: DataFrame, threshold: float) -> DataFrame:
-    """A bucket ``key`` for every cell that could be the rarest one a node has in common with a similar node.
+def _profiles(cells: DataFrame) -> DataFrame:
+    """Each node's cells that another component has too, rarest first, as ``keys`` and as a ``parity`` bitmap.
 
-    ``rarer`` counts the node's cells before it, starting with those that no other component has,
-    and ``rest`` counts it and the cells after it.
+    Of a component's nodes with the same keys only the smallest is kept, since it is the most similar to any outsider.
     """
     each = cells.select("node", "component", F.size("cells").alias("size"), F.explode("cells").alias("key"))
-    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "key")))
-    shared = _in_mixed_buckets(each).groupBy("node", "component", "size").agg(by_rarity["key"].alias("keys"))
-    listed = shared.select("*", F.size("keys").alias("shared"))
-    listed = listed.select("node", "component", "size", "shared", F.posexplode("keys").alias("before", "key"))
-    rest = F.col("shared") - F.col("before")
-    placed = listed.select("key", "node", "component", rest.alias("rest"), (F.col("size") - rest).alias("rarer"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("key", F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright("key", 6), F.lit(_PARITY_WORDS))
+    parity = F.array(*[F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(_PARITY_WORDS)]).alias("parity")
+    keys = F.sort_array(F.collect_list(F.struct("holders", "key")))["key"].alias("keys")
+    shared = _in_mixed_buckets(each).groupBy("node", "component", "size").agg(keys, parity)
+    smallest = shared.groupBy("component", "keys").agg(F.min(F.struct("size", "node", "parity")).alias("smallest"))
+    return smallest.select("component", "keys", "smallest.*").withColumn("private", F.col("size") - F.size("keys"))
+
+
+def _rarest_cells(profiles: DataFrame, threshold: float) -> DataFrame:
+    """A bucket ``key`` for every cell that could be the rarest one a node has in common with a similar node.
+
+    ``rarer`` counts the node's cells before it, starting with its ``private`` ones, and ``rest`` all others.
+    """
+    listed = profiles.select("*", F.posexplode("keys").alias("before", "key"))
+    rarer = F.col("private") + F.col("before")
+    placed = listed.withColumns({"rarer": rarer, "rest": F.col("size") - rarer}).drop("keys", "before")
     return placed.where(_can_reach(F.col("rest"), F.col("rarer"), threshold))
 
 
+def _is_candidate(threshold: float) -> Column:
+    """Whether an entry could be similar to an earlier ``pivot``. A differing parity bit is an unshared cell."""
+    flipped = [F.bit_count(F.col("parity")[n].bitwiseXOR(F.col("pivot.parity")[n])) for n in range(_PARITY_WORDS)]
+    apart = sum(flipped, F.col("private") + F.col("pivot.private"))
+    return (
+        (F.col("component") != F.col("pivot.component"))
+        & (F.struct("rarer", "node") > F.struct("pivot.rarer", "pivot.node"))
+        & _can_reach(F.least("rest", "pivot.rest"), F.col("rarer") + F.col("pivot.rarer"), threshold)
+        & _can_reach((F.col("size") + F.col("pivot.size") - apart) / 2, apart, threshold)
+    )
+
+
 def _in_reach(entries: DataFrame, threshold: float) -> DataFrame:
     """The entries of mixed buckets that could be similar to the most promising member of theirs."""
     mixed = _in_mixed_buckets(entries, F.min("rarer").alias("fewest"))
