@@ -18,7 +18,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.corpus import document_key, first_in_buckets, in_shared_buckets, keyed_rows, pivot_counts, staged
+from lakeward.llm.corpus import (
+    document_key,
+    first_in_buckets,
+    in_shared_buckets,
+    keyed_rows,
+    pivot_counts,
+    staged,
+    texts_of,
+)
 from lakeward.llm.kernels import darts
 from lakeward.llm.text_functions import text_function
 from lakeward.operators.components import connected_components
@@ -63,7 +71,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = sketches.groupBy("digest").agg(F.min(F.struct("document", "size", "keys")).alias("first"))
     nodes = stage(nodes.select("digest", "first.*", F.monotonically_increasing_id().alias("node")))
     members = stage(in_shared_buckets(nodes.select("node", "size", F.explode("keys").alias("key"))))
-    cells = stage(_cells(texts, nodes.join(members, "node", "left_semi"), similarity.shingle_words))
+    candidates = stage(nodes.select("document", "node").join(members, "node", "left_semi"))
+    cells = stage(_cells(texts, candidates, similarity.shingle_words))
     components = _components(members, cells, similarity.threshold)
 
     rows = sketches.select("document", "digest").join(_grouped(nodes.select("digest", "node"), components), "digest")
@@ -84,7 +93,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _cells(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """``(node, cells)``: one number for each occurrence of each shingle."""
     cells = text_function(partial(darts.text_cells, shingle_words=shingle_words), "array<long>")
-    found = texts.dropDuplicates(["document"]).join(nodes.select("document", "node"), "document")
+    found = texts_of(nodes, texts).join(nodes, "document")
     return found.select("node", cells("text").alias("cells"))
 
 
