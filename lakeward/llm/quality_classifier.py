@@ -50,7 +50,8 @@ def train(
         for _ in range(epochs):
             learn = partial(learn_shard, hasher=hasher, learner=learner, state=state)
             added = shards.mapInArrow(learn, "coordinate long, z float, n float")
-            coordinates, z, n = added.groupBy("coordinate").sum("z", "n").toArrow().columns
+            totals = stage(added.groupBy("coordinate").agg(F.sum("z").alias("z"), F.sum("n").alias("n")))
+            coordinates, z, n = totals.toArrow().columns
             state[:, coordinates.to_numpy()] += np.array([z, n]) / count
     return QualityModel(hasher, learner.weights(*state))
 
