@@ -23,6 +23,8 @@ TUNING_OPTIONS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM never compiles a longer method, so Spark should not generate one for a wide stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch on its way to Python is held several times over, all of it outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # No notice is ever too late, so stream state only grows and must not live on the heap.
