@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
+# The more text is encoded together, the fewer of its words are new.
+_TEXT_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = " ~ "
 _PIECES_PER_BATCH = 1024
@@ -22,7 +25,7 @@ def packed(ids: Sequence[int]) -> bytes:
 
 
 class Encoder:
-    """Gives the ids of each text of a batch."""
+    """Gives the ids of each text."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -30,23 +33,26 @@ class Encoder:
         self._tokenizer.no_padding()
         self._separator = self._ids(_SEPARATOR)
 
-    def whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array([packed(self._ids(text.as_py())) for text in texts], pa.binary())
+    def whole(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+        return (packed(self._ids(text.as_py())) for text in texts)
 
-    def word_by_word(self, texts: pa.Array) -> pa.Array:
-        """Encodes each distinct word of the batch once."""
+    def word_by_word(self, texts: pa.ChunkedArray) -> Iterator[bytes]:
+        """Encodes each distinct word once."""
         words = pc.ascii_split_whitespace(texts)
-        offsets, words = words.offsets, words.values.dictionary_encode()
+        counts, words = pc.list_value_length(words).to_pylist(), pc.list_flatten(words).dictionary_encode()
+        words = words.combine_chunks()
         starts = range(0, len(words.dictionary) + 1, _WORDS_PER_CALL)
         ids = pa.concat_arrays([self._together(words.dictionary.slice(start, _WORDS_PER_CALL)) for start in starts])
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, ids.take(words.indices)), b"")
+        for start, end in pairwise(accumulate(counts, initial=0)):
+            own = ids.take(words.indices[start:end])
+            yield own.buffers()[2][: own.total_values_length].to_pybytes()
 
     def _together(self, words: pa.Array) -> pa.Array:
         """One call for many words costs half as much, unless one of them has the separator's id among its own."""
         ids = np.array(self._ids(_SEPARATOR.join([*words.to_pylist(), ""])), "<u4")
         ends = np.flatnonzero(np.isin(ids, self._separator))
         if len(ends) != len(words):
-            return self.whole(words)
+            return pa.array(self.whole(words), pa.binary())
         offsets = np.append(0, (ends - np.arange(len(ends))) * ID_BYTES).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, ends))]
         return pa.Array.from_buffers(pa.binary(), len(words), buffers)
@@ -64,9 +70,9 @@ def cut_pieces(
     encoder = Encoder(definition)
     encode = encoder.word_by_word if word_by_word else encoder.whole
     pieces = []
-    for batch in batches:
-        for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):
-            ids = encoded.as_py() + packed([end_id])
+    for docs in _gathered(batches):
+        for doc_id, encoded in zip(docs["doc_id"].to_pylist(), encode(docs["text"]), strict=True):
+            ids = encoded + packed([end_id])
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
                 part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
                 pieces.append((doc_id, piece, start, len(part) // ID_BYTES, part))
@@ -75,3 +81,14 @@ def cut_pieces(
                 pieces = []
     if pieces:
         yield pa.record_batch(list(zip(*pieces, strict=True)), _PIECES)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _TEXT_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
