@@ -24,6 +24,7 @@ SUFFIX = ".warc.zst"
 DICTIONARY_FRAME = struct.pack("<I", 0x184D2A5D)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_READ_BYTES = 32 << 10
 _BATCH_BYTES = 8 << 20
 _BATCH_ROWS = 10_000
 
@@ -87,8 +88,8 @@ def read_archives(batches: Iterable[pa.RecordBatch], system: fs.FileSystem, out:
     """The responses and revisits of the files named in the column ``file``, holding a bounded number of bytes."""
     records, held = [], 0
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
-        with system.open_input_file(name) as archive:
-            for fields, block in _records(archive):
+        with io.BufferedReader(system.open_input_file(name), _BATCH_BYTES) as archive:
+            for fields, block in map(_parsed, _frames(archive)):
                 if fields["warc-type"] in ("response", "revisit"):
                     records.append(_capture(fields, block))
                     held += len(block)
@@ -118,22 +119,31 @@ def _record(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+def _frames(archive: BinaryIO) -> Iterator[bytes]:
     dictionary = None
     if archive.read(4) == DICTIONARY_FRAME:
         dictionary = zstandard.ZstdCompressionDict(archive.read(*struct.unpack("<I", archive.read(4))))
     else:
         archive.seek(0)
-    stream = io.BufferedReader(zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True))
-    while version := stream.readline():
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode().partition(":")
-            fields[name.lower()] = value.strip()
-        block = stream.read(int(fields.get("content-length", 0)))
-        if not version.startswith(b"WARC/") or stream.read(4) != b"\r\n\r\n":
-            raise ValueError("a WARC record is damaged or cut short")
-        yield fields, block
+    decompressor, unread = zstandard.ZstdDecompressor(dictionary), b""
+    while unread := unread or archive.read(_READ_BYTES):
+        frame = decompressor.decompressobj()
+        parts = [frame.decompress(unread)]
+        while not frame.eof:
+            if not (unread := archive.read(_READ_BYTES)):
+                raise ValueError("the archive ends inside a record")
+            parts.append(frame.decompress(unread))
+        unread = frame.unused_data
+        yield b"".join(parts)
+
+
+def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    header, _, block = record.partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in header.decode().split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    if not record.startswith(b"WARC/") or fields.get("content-length") != str(len(block) - 4):
+        raise ValueError("a frame does not hold exactly one WARC record")
+    return fields, block[:-4]
 
 
 def _capture(fields: Mapping[str, str], block: bytes) -> dict:
