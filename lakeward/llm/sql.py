@@ -20,18 +20,18 @@ _NORMALISED_WORDS = r"""regexp_extract_all(
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_NORMALISED_WORDS} AS words FROM documents),
 items AS (SELECT coalesce(item_id::VARCHAR, '') AS item, {_NORMALISED_WORDS} AS words FROM benchmark),
-sized_items AS (SELECT item, words, least(len(words), 10) AS n FROM items WHERE len(words) > 0),
 windows AS (
-    SELECT DISTINCT item, n,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
-    FROM sized_items
-), runs AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-        unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS run
-    FROM (SELECT *, unnest((SELECT list(DISTINCT n) FROM sized_items)) AS n FROM docs)
+    SELECT DISTINCT item, unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run
+    FROM items WHERE len(words) > 0
+), places AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
 ), hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item)) AS item_ids
-    FROM (SELECT doc_id, item, unnest(range(start, start + n)) AS word FROM runs JOIN windows USING (n, run))
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list(DISTINCT item)) AS item_ids
+    FROM (
+        SELECT doc_id, item, unnest(range(place, place + len(run))) AS hit
+        FROM places JOIN windows ON word = run[1] AND ahead[:len(run)] = run
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
@@ -43,12 +43,11 @@ FROM docs LEFT JOIN hits USING (doc_id)
 FIXED_QUALITY_RULES = r"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), runs AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-        unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS run
-    FROM docs
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT word) AS n
     FROM (
