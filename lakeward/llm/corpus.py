@@ -114,6 +114,11 @@ def first_in_buckets(entries: DataFrame, order: Sequence[str], count: int) -> Da
     return entries.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
+def differing_bits(bitmap: str, words: int) -> Column:
+    """In how many bits an entry's array of 64-bit ``words`` differs from that of its ``pivot``."""
+    return sum(F.bit_count(F.col(bitmap)[n].bitwiseXOR(F.col("pivot")[bitmap][n])) for n in range(words))
+
+
 def pivot_counts() -> Iterator[int]:
     """How many members of each bucket a pass compares with the rest. Spark cuts buckets early only up to 1,000."""
     return chain([8, 64], repeat(512))

@@ -7,6 +7,10 @@ from os.path import commonprefix
 import numpy as np
 import xxhash
 
+from lakeward.llm.kernels.hashing import mix, ngram_hashes
+
+PARITY_WORDS = 4
+
 
 def banded_distance(a: str, b: str, limit: int) -> int:
     """The Levenshtein distance in code points, or ``limit + 1`` if it is greater than ``limit``.
@@ -52,12 +56,19 @@ def _differing_parts(a: str, b: str) -> tuple[str, str]:
     return a[start : len(a) - end], b[start : len(b) - end]
 
 
-def outline(line: str, parts: int) -> dict:
-    """Hashes of the line as seen through each of ``parts`` parts of the alphabet, and its characters' parities.
+def outline(line: str, limit: int) -> dict:
+    """What tells cheaply that two lines are more than ``limit`` edits apart.
 
-    An edit takes out one character and puts in one, so it changes at most two views and two parity bits.
+    ``views`` are hashes of the line as seen through each of ``2 * limit + 1`` parts of the alphabet, and
+    the bitmaps hold the parities of its ``characters`` and of its ``pairs`` of neighbours. An edit takes out
+    one character and puts in one, so it changes at most two views, two characters and four pairs.
     """
-    points = np.frombuffer(line.encode("utf-32-le"), np.uint32)
-    part_of = points % parts
-    views = [xxhash.xxh32_intdigest(points[part_of == part].tobytes(), part) for part in range(parts)]
-    return {"views": views, "parity": np.bitwise_xor.reduce(np.int64(1) << points % 63)}
+    points, parts = np.frombuffer(line.encode("utf-32-le"), np.uint32), 2 * limit + 1
+    views = [xxhash.xxh32_intdigest(points[points % parts == part].tobytes(), part) for part in range(parts)]
+    pairs = ngram_hashes(mix(points.astype(np.uint64)), 2)
+    return {"views": views, "characters": _parities(points), "pairs": _parities(pairs)}
+
+
+def _parities(values: np.ndarray) -> np.ndarray:
+    bits = 64 * PARITY_WORDS
+    return np.packbits(np.bincount((values % bits).astype(np.intp), minlength=bits) % 2).view(np.int64)

@@ -12,12 +12,20 @@ verified against the earliest members only, a few at a time, until it has a part
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.corpus import document_key, first_in_buckets, keyed_rows, let, pivot_counts, staged, texts_of
+from lakeward.llm.corpus import (
+    differing_bits,
+    document_key,
+    first_in_buckets,
+    keyed_rows,
+    let,
+    pivot_counts,
+    staged,
+    texts_of,
+)
 from lakeward.llm.kernels import edits
 from lakeward.llm.text_functions import text_function
 from lakeward.operators.joins import lookup_join
@@ -154,13 +162,13 @@ def _near_repeats(texts: DataFrame, members: DataFrame, max_edits: int) -> DataF
 
 
 def _split_crowded(members: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """Lines of one template all share a segment. Two within reach also share two views, which splits their bucket."""
-    parts = 2 * max_edits + 2
-    outline = text_function(partial(edits.outline, parts=parts), "views array<long>, parity long")
-    outlined = members.join(lines.select("spot", outline("line").alias("outline")), "spot").select("*", "outline.*")
-    finer = [F.xxhash64("key", F.col("views")[a], F.col("views")[b]) for a, b in combinations(range(parts), 2)]
-    keys = F.when(F.col("members") > _UNCROWDED, F.array(*finer)).otherwise(F.array("key"))
-    return outlined.select(F.explode(keys).alias("key"), "spot", "indexed", "open", "parity")
+    """Lines of one template all share a segment. Two within reach also share a view, which splits their bucket."""
+    returns = "views array<long>, characters array<long>, pairs array<long>"
+    outline = text_function(partial(edits.outline, limit=max_edits), returns)("line").alias("outline")
+    outlined = members.join(lines.select("spot", outline), "spot").select("*", "outline.*")
+    finer = F.transform("views", lambda view: F.xxhash64("key", view))
+    keys = F.when(F.col("members") > _UNCROWDED, finer).otherwise(F.array("key"))
+    return outlined.select(F.explode(keys).alias("key"), "spot", "indexed", "open", "characters", "pairs")
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -175,7 +183,8 @@ def _within_reach(seekers: DataFrame, pivots: DataFrame, lines: DataFrame, max_e
     pairs = lookup_join(seekers, pivots.select("key", F.struct("*").alias("pivot")), "key").where(
         (F.col("pivot.spot") < F.col("spot"))
         & (F.col("indexed") | F.col("pivot.indexed"))
-        & (F.bit_count(F.col("parity").bitwiseXOR(F.col("pivot.parity"))) <= 2 * max_edits)
+        & (differing_bits("characters", edits.PARITY_WORDS) <= 2 * max_edits)
+        & (differing_bits("pairs", edits.PARITY_WORDS) <= 4 * max_edits)
     )
     pairs = pairs.select("spot", F.col("pivot.spot").alias("earlier")).distinct()
     both = pairs.join(lines, "spot").join(lines.toDF("earlier", "earlier_line"), "earlier")
