@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.corpus import (
+    differing_bits,
     document_key,
     first_in_buckets,
     in_shared_buckets,
@@ -156,8 +157,7 @@ def _rarest_cells(profiles: DataFrame, threshold: float) -> DataFrame:
 
 def _is_candidate(threshold: float) -> Column:
     """Whether an entry could be similar to an earlier ``pivot``. A differing parity bit is an unshared cell."""
-    flipped = [F.bit_count(F.col("parity")[n].bitwiseXOR(F.col("pivot.parity")[n])) for n in range(_PARITY_WORDS)]
-    apart = sum(flipped, F.col("private") + F.col("pivot.private"))
+    apart = F.col("private") + F.col("pivot.private") + differing_bits("parity", _PARITY_WORDS)
     return (
         (F.col("component") != F.col("pivot.component"))
         & (F.struct("rarer", "node") > F.struct("pivot.rarer", "pivot.node"))
