@@ -89,7 +89,7 @@ def staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def known_labels(labels: DataFrame, label: str) -> DataFrame:
-    """``(doc_id, label)`` for the ids that are labelled 0 or 1. Ids that are null or labelled both ways are left out."""
+    """``(doc_id, label)`` for the ids that are labelled 0 or 1, except those that are null or labelled both."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("int").isin(0, 1))
     means = valid.groupBy("doc_id").agg(F.avg(F.col(label).cast("int")).alias("label"))
     return means.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))

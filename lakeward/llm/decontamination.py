@@ -26,13 +26,13 @@ _FINDING = "n_words long, n_hit long, item_ids array<string>, spans array<struct
 class Limits:
     """A run of an item's words counts if it has ``min_words`` or covers ``min_coverage`` of the item.
 
-    One automaton takes about ``automaton_bytes`` of item text and some 80 times that in memory.
+    One automaton takes about ``automaton_bytes`` of item text and some 120 times that in memory.
     More items are dealt into several automata, each with its own pass over the corpus.
     """
 
     min_words: int = 10
     min_coverage: float = 1.0
-    automaton_bytes: int = 2 << 20
+    automaton_bytes: int = 1 << 20
 
 
 def contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limits()) -> DataFrame:

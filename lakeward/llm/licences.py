@@ -21,7 +21,7 @@ from lakeward.scratch import stage
 MAX_TEMPLATE_CHARACTERS = 4_000_000
 
 _LICENCE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]+|\.(?:txt|md|rst|lesser))?$"
-_TERM = r"\p{N}+(?:\.\p{N}+)*|\p{L}[\p{L}\p{N}]*"
+_TERM = r"\p{N}+(?:\.\p{N}+)*+|\p{L}[\p{L}\p{N}]*"
 # Lines without a letter or digit, such as a bare comment sign, separate paragraphs.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 # Words that say nothing about a licence.
@@ -123,7 +123,8 @@ def _best_matches(passages: DataFrame, vectors: DataFrame, templates: int, min_s
     products = weighted.join(F.broadcast(vectors), "term").groupBy("passage", "template", "licence")
     dots = products.agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
     distance = F.round(1 - F.col("dot") / F.col("norm"), 9).alias("distance")
-    similar = dots.join(weighted.groupBy("passage").agg(_norm("weight")), "passage").where(1 - distance >= min_similarity)
+    norms = weighted.groupBy("passage").agg(_norm("weight"))
+    similar = dots.join(norms, "passage").where(1 - distance >= min_similarity)
     match = F.struct((F.col("licence") == RESERVED).alias("reserved"), distance, "licence")
     best = similar.groupBy("passage").agg(F.min(match).alias("match"))
     return passages.join(best, "passage").select("terms", "match")

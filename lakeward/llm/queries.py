@@ -87,8 +87,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words come from benchmark items, and from which."""
-    found = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    return found.select(
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return decontamination.contamination(docs, items).select(
         "doc_id",
         "n_words",
         "n_hit",

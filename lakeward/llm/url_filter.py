@@ -84,7 +84,8 @@ def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 
     url = F.concat(F.lit("://"), "address")
     parts = addresses.select("address", host_of(url).alias("host"), path_of(url).alias("path"))
-    levels = F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\.")))).alias("labels")
+    deepest = valid.agg(F.max(_labels("domain"))).first()[0] or 1
+    levels = F.explode(F.sequence(F.lit(1), F.least(_labels("host"), F.lit(deepest)))).alias("labels")
     domain = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("labels")).alias("domain")
     tried = lookup_join(parts.select("*", levels).select("address", "path", domain), lengths, "domain")
     tried = tried.withColumn("length", F.explode("lengths")).withColumn("prefix", F.left("path", "length"))
@@ -94,6 +95,10 @@ def _fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup_join(tried, valid, ["domain", "prefix"]).groupBy("address").agg(best)
 
 
+def _labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group)
 
