@@ -20,6 +20,7 @@ from lakeward.functions import keys
 from lakeward.functions.days import distinct_days
 from lakeward.lakehouse import Lakehouse
 from lakeward.operators.joins import lookup_join
+from lakeward.scratch import stage
 from lakeward.sources.commit_log import Entry, Journal
 
 log = logging.getLogger(__name__)
@@ -105,17 +106,7 @@ class Mover:
 
     def carry_out(self, move: Move) -> Move:
         """Copy the files of a move that was begun, then delete the originals of the batches without an error."""
-        if not (entry := move.entry):
-            return move
-        errors = self._errors(move, self._store.copy(move.files, entry["within"]))
-        failures = self._note_failures(move, errors) if entry.get("failures") or not errors.isEmpty() else None
-        if failures and not (failed := self._failures(failures).where(F.col("move") == entry["move"])).isEmpty():
-            log.error("%s", MoveError(failed))
-            moved = move.files.join(failed, "source_prefix", "left_anti")
-            move = replace(move, files=moved, days=distinct_days(moved, "bronze_day"), failed=failed)
-        self._store.delete(move.files.withColumnRenamed("old_key", "object_key"), entry["within"])
-        self._journal.finish(entry, failures=failures)
-        return move
+        return self._complete(move, move.files) if move.entry else move
 
     def unfinished(self) -> Move | None:
         """The move that an earlier run began and did not finish."""
@@ -123,9 +114,11 @@ class Mover:
         return entry and self._journaled(entry)
 
     def resume(self) -> Move | None:
-        """Carry out the unfinished move, if there is one. Originals that are gone by now need no copy."""
-        move = self.unfinished()
-        return move and self.carry_out(move)
+        """Carry out the unfinished move, if there is one. Originals that are gone or replaced are not copied."""
+        if not (move := self.unfinished()):
+            return None
+        present = self._store.files(move.entry["within"]).listing().withColumnRenamed("object_key", "old_key")
+        return self._complete(move, stage(move.files.join(present, present.columns, "left_semi")))
 
     def failures(self) -> DataFrame:
         """One row of ``FAILURE_SCHEMA`` for each batch whose latest move failed, with its first error."""
@@ -182,9 +175,21 @@ class Mover:
         destination = F.when(lost, self._destination(attempt)).otherwise(F.col("dest_prefix"))
         return lookup_join(planned, contested, "dest_prefix", "left").withColumn("dest_prefix", destination)
 
-    def _errors(self, move: Move, results: DataFrame) -> DataFrame:
-        """The planned files that the store did not confirm, each with its ``error``."""
-        answered = move.files.join(results.withColumn("answered", F.lit(True)), "old_key", "left")
+    def _complete(self, move: Move, to_copy: DataFrame) -> Move:
+        entry = move.entry
+        errors = self._errors(to_copy, self._store.copy(to_copy, entry["within"]))
+        failures = self._note_failures(move, errors) if entry.get("failures") or not errors.isEmpty() else None
+        if failures and not (failed := self._failures(failures).where(F.col("move") == entry["move"])).isEmpty():
+            log.error("%s", MoveError(failed))
+            moved = move.files.join(failed, "source_prefix", "left_anti")
+            move = replace(move, files=moved, days=distinct_days(moved, "bronze_day"), failed=failed)
+        self._store.delete(move.files.withColumnRenamed("old_key", "object_key"), entry["within"])
+        self._journal.finish(entry, failures=failures)
+        return move
+
+    def _errors(self, files: DataFrame, results: DataFrame) -> DataFrame:
+        """The ``files`` whose copy the store did not confirm, each with its ``error``."""
+        answered = files.join(results.withColumn("answered", F.lit(True)), "old_key", "left")
         error = F.when(F.col("answered"), F.col("error")).otherwise("the store did not confirm the copy")
         return answered.withColumn("error", error).dropna(subset="error")
 

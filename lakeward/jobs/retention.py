@@ -41,8 +41,9 @@ def expire_bronze(lake: Lakehouse, today: date | None = None, retention_days: in
     expiring = [day for day in days if actions[day] == "expire"]
     unreadable = parsed.where(F.col("status") != READABLE)
     deleted = stage(listing.where(one_of("bronze_day", expiring)).join(unreadable, "object_key", "left_anti"))
-    ledger.expire(deleted.where(is_data_name()), expiring)
-    lake.store.delete(deleted, lake.settings.bronze_prefix)
+    if expiring:
+        ledger.expire(deleted.where(is_data_name()), expiring)
+        lake.store.delete(deleted, lake.settings.bronze_prefix)
 
     decisions = local_table(
         lake.spark,

@@ -85,10 +85,15 @@ class UploadWatcher:
 
     def _launch(self, arrived: DataFrame | None, pause: int) -> list[DataFrame]:
         """Make one move per tick, ``pause`` seconds apart, and return the failed batches of those that had any."""
-        moves = [self._carry_out(interrupted)] if (interrupted := self._mover.unfinished()) else []
+        moves = []
+        if interrupted := self._mover.unfinished():
+            self._remember(interrupted)
+            moves.append(self._mover.resume())
         for tick, files in enumerate(self._ticks(arrived)):
             time.sleep(pause if tick else 0)
-            moves.append(self._carry_out(self._mover.begin(files, self._landing)))
+            begun = self._mover.begin(files, self._landing)
+            self._remember(begun)
+            moves.append(self._mover.carry_out(begun))
         return [move.failed for move in moves if move.failed is not None]
 
     def _ticks(self, arrived: DataFrame | None) -> Iterator[DataFrame]:
@@ -136,10 +141,6 @@ class UploadWatcher:
         tick = F.floor((F.col("place") - 1) / self._lake.settings.folders_per_tick)
         return numbered.select("source_prefix", tick.alias("tick"))
 
-    def _carry_out(self, move: Move) -> Move:
-        self._remember(move)
-        return self._mover.carry_out(move)
-
     def _remember(self, move: Move) -> None:
         """Run keys are stored once their move is journaled, so a remembered folder is sure to be tried."""
         number = F.lit(move.entry["move"]).cast("long")
