@@ -78,9 +78,11 @@ class FileStore(ObjectStore):
         return _for_each_file(self._system, probes, file_tasks.exists, taken).where("taken").select("folder")
 
     def copy(self, moves: DataFrame, within: str = "") -> DataFrame:
-        pairs = moves.select("old_key", "new_key", "size")
-        copied = _for_each_file(self._system, pairs, file_tasks.copy, pa.field("error", pa.string()))
-        return stage(copied.select("old_key", "error"))
+        pairs, drafts = moves.select("old_key", "new_key", "size"), OwnFolder(self.state, "copies")
+        copy = partial(file_tasks.copy, drafts=f"{STATE_FOLDER}/{drafts.name}")
+        results = stage(_for_each_file(self._system, pairs, copy, pa.field("error", pa.string())))
+        drafts.remove()
+        return results.select("old_key", "error")
 
     def delete(self, files: DataFrame, within: str = "") -> None:
         self._marker_folder().append_rows(files.select(*LISTING_COLUMNS))

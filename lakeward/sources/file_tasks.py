@@ -27,6 +27,7 @@ Batches = Iterable[pa.RecordBatch]
 _REQUESTS = 8
 _BATCH_BYTES = 32 << 20
 _BATCH_FILES = 1000
+_BUCKETS = ("s3", "gcs")
 _LISTING = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("last_modified", pa.timestamp("us", "UTC"))])
 
 
@@ -126,11 +127,18 @@ def exists(system: fs.FileSystem, row: dict) -> bool:
     return False
 
 
-def copy(system: fs.SubTreeFileSystem, row: dict) -> str | None:
-    """Copy ``old_key`` over ``new_key`` and return the error, if any. A bucket copies without the task's help."""
+def copy(system: fs.SubTreeFileSystem, row: dict, drafts: str) -> str | None:
+    """Copy ``old_key`` over ``new_key`` and return the error, if any. A bucket copies without the task's help.
+
+    Elsewhere the copy is made in the folder ``drafts`` first, so that no load ever sees half a file.
+    """
     try:
-        _make_room(system, row["new_key"])
-        system.copy_file(row["old_key"], row["new_key"])
+        if system.base_fs.type_name in _BUCKETS:
+            system.copy_file(row["old_key"], row["new_key"])
+        else:
+            system.create_dir(drafts)
+            system.copy_file(row["old_key"], draft := f"{drafts}/{uuid.uuid4().hex}")
+            _rename(system, draft, row["new_key"])
     except (OSError, ValueError) as error:
         with suppress(OSError, ValueError):
             if _is_absent(system, row["old_key"]):
@@ -140,7 +148,10 @@ def copy(system: fs.SubTreeFileSystem, row: dict) -> str | None:
 
 
 def join_parts(system: fs.SubTreeFileSystem, batches: Batches, header: bytes) -> Iterator[pa.RecordBatch]:
-    """Write ``header`` and the files in the folder ``parts`` as the one file ``object_key``."""
+    """Write ``header`` and the files in the folder ``parts`` as the one file ``object_key``.
+
+    Arrow cannot rename an object of over 5 GB in a bucket, so there each key comes back with its finished draft.
+    """
     for batch in batches:
         for key, folder in zip(*batch.to_pydict().values(), strict=True):
             files = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
@@ -152,15 +163,16 @@ def join_parts(system: fs.SubTreeFileSystem, batches: Batches, header: bytes) ->
                 for _, part in parts:
                     with system.open_input_file(part) as source:
                         shutil.copyfileobj(source, target, _BATCH_BYTES)
-            _make_room(system, key)
-            system.move(draft, key)
-        yield batch
+            if system.base_fs.type_name in _BUCKETS:
+                yield pa.record_batch([[key], [draft]], batch.schema)
+            else:
+                _rename(system, draft, key)
 
 
 def _is_absent(system: fs.FileSystem, key: str) -> bool:
     return system.get_file_info(key).type == fs.FileType.NotFound
 
 
-def _make_room(system: fs.SubTreeFileSystem, key: str) -> None:
-    if system.base_fs.type_name not in ("s3", "gcs"):
-        system.create_dir(posixpath.dirname(key))
+def _rename(system: fs.FileSystem, draft: str, key: str) -> None:
+    system.create_dir(posixpath.dirname(key))
+    system.move(draft, key)

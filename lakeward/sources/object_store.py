@@ -19,6 +19,7 @@ from lakeward.filesystem import Location, OwnFolder, read_parquet
 from lakeward.functions.keys import enclosing_folders, is_file
 from lakeward.functions.sql_text import one_of
 from lakeward.scratch import local_table
+from lakeward.session import side_by_side
 from lakeward.sources import file_tasks
 from lakeward.sources.store_access import open_for_tasks
 
@@ -80,12 +81,13 @@ class ObjectStore(ABC):
     def publish(self, parts: Mapping[str, Location], header: bytes) -> None:
         """Store under each key ``header`` and then the files that Spark wrote to its folder, in their order.
 
-        A task streams the bytes, and the key goes from its old content to the new one in one step.
+        A task streams the bytes, and the key never shows a part of them.
         """
         folders = [(key, folder.uri.removeprefix(f"{self.root}/")) for key, folder in parts.items()]
         jobs = local_table(self.spark, folders, "object_key string, parts string")
         joined = jobs.mapInArrow(partial(file_tasks.join_parts, self._system, header=header), jobs.schema)
-        joined.write.format("noop").mode("append").save()
+        renames = [partial((self.root / draft).rename, self.root / key, True) for key, draft in joined.collect()]
+        side_by_side(self.spark, *renames)
 
     @abstractmethod
     def announced(self, arrivals: DataFrame) -> FileSet:

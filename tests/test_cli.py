@@ -57,6 +57,13 @@ def test_the_other_ways_to_load(run):
     assert "data.csv" not in run("bad-files")
 
 
+def test_a_run_with_an_uncopyable_folder_loads_the_others_and_then_fails(run, tmp_path):
+    write_files(tmp_path / "store", {f"uploads/{'n' * 252}/intrinsics.json": "{}"})
+    run("run", exit_code=1)
+    assert "too long" in run("failed-folders")
+    assert "|2025-03-10|1|1|1|1|1|" in run("holdings").replace(" ", "")
+
+
 def test_a_run_history_drives_retries_reports_and_tests(run, tmp_path):
     failed_move = (7, None, "uploads/a/", NOON.isoformat(), "FAILURE", NOON, NOON, NOON)
     pq.write_table(arrow_table("ingest_runs", [failed_move]), moves := f"{tmp_path}/moves.parquet")

@@ -114,8 +114,9 @@ def test_any_values_read_back_unchanged_and_in_order_from_one_file(new_lake, par
     assert bag(daily.read(load.days)) == bag(expected)
 
 
-@pytest.mark.parametrize("on_disk", [False, True])
-def test_a_day_written_in_many_parts_replaces_its_stale_file_in_the_store(new_lake, on_disk):
+@pytest.mark.parametrize(("on_disk", "buckets"), [(False, ()), (True, ()), (True, ("local",))])
+def test_a_day_written_in_many_parts_replaces_its_stale_file_in_the_store(new_lake, monkeypatch, on_disk, buckets):
+    monkeypatch.setattr("lakeward.sources.file_tasks._BUCKETS", buckets)
     whole, key = csv_of(*map(str, range(100))), "data/2025/03/01/_consolidated/data_consolidated.csv"
     lake = new_lake({"data/2025/03/01/a/data.csv": whole, key: csv_of("stale")}, on_disk)
     load = BronzeLoad(lake, lake.bronze_files())

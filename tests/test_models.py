@@ -106,6 +106,21 @@ def test_a_history_built_day_by_day_equals_one_built_at_once(spark, awkward, fol
     assert_same_table(History(folder).read().toArrow(), at_once)
 
 
+def test_a_history_takes_in_late_days_and_late_rows(spark, folder):
+    def merged(*states):
+        rows = [(key, state, march(day)) for key, state, day in states]
+        history = History(folder, "key string, state string")
+        history.merge(local_table(spark, rows, "key string, state string, lake_day date"))
+        return bag(history.read().select("key", "version", "state", F.day("valid_from"), F.day("valid_to")))
+
+    loaded = [("a", "y", 1), ("a", "y", 3)]
+    assert merged(*loaded) == bag([("a", 1, "y", 1, None)])
+    newcomers = [("b", 1, "x", 2, None), ("c", 1, "x", 3, None)]
+    interrupted = [("a", 1, "y", 1, 2), ("a", 2, "x", 2, 3), ("a", 3, "y", 3, None)]
+    assert merged(*loaded, ("a", "x", 2), ("b", "x", 2), ("c", "x", 3)) == bag(interrupted + newcomers)
+    assert merged(("a", "y", 2)) == bag([("a", 1, "y", 1, None), *newcomers])
+
+
 def test_merging_and_refreshing_twice_changes_nothing(spark, awkward, folder):
     snapshot = Snapshot(spark, awkward)
     before, loaded = snapshot.table("lake_records"), snapshot.table("silver_records")
