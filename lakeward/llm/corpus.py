@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import wraps
-from itertools import chain, repeat
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators.bloom import build_filter, probe_filter
@@ -108,17 +108,20 @@ def in_shared_buckets(entries: DataFrame) -> DataFrame:
     return lookup_join(entries, shared, "key", "left_semi")
 
 
-def first_in_buckets(entries: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` entries of each ``key``. Spark cuts a crowded bucket down before it shuffles."""
-    place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
-    return entries.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def differing_bits(bitmap: str, words: int) -> Column:
     """In how many bits an entry's array of 64-bit ``words`` differs from that of its ``pivot``."""
     return sum(F.bit_count(F.col(bitmap)[n].bitwiseXOR(F.col("pivot")[bitmap][n])) for n in range(words))
 
 
 def pivot_counts() -> Iterator[int]:
-    """How many members of each bucket a pass compares with the rest. Spark cuts buckets early only up to 1,000."""
-    return chain([8, 64], repeat(512))
+    """About how many members of each bucket the successive passes compare with the rest."""
+    return (8**n for n in itertools.count(1))
+
+
+def last_pivot(order: Column, count: int) -> Column:
+    """Aggregates a bucket to the ``order`` of about its ``count``-th member, so that no task has to sort it.
+
+    One member in ``count`` is marked by hash, and the pivots are all members up to the first marked one.
+    """
+    marked = F.pmod(F.xxhash64(order, F.lit(count)), F.lit(count)) == 0
+    return F.coalesce(F.min(F.when(marked, order)), F.max(order)).alias("last_pivot")

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from lakeward.llm.corpus import (
     differing_bits,
     document_key,
-    first_in_buckets,
     keyed_rows,
+    last_pivot,
     let,
     pivot_counts,
     staged,
@@ -34,7 +34,7 @@ from lakeward.scratch import stage
 MAX_EDITS = 2
 MIN_LENGTH = 20
 
-# A bucket of up to this many lines is settled in one pass.
+# A bucket of up to this many lines is not worth splitting.
 _UNCROWDED = 8
 
 
@@ -146,19 +146,18 @@ def _bucket_members(distinct: DataFrame, spots: DataFrame, max_edits: int) -> Da
 
 def _near_repeats(texts: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
     """The spots of the ``members`` that are within ``max_edits`` of an earlier member of one of their buckets."""
-    members = stage(_in_open_buckets(members.withColumn("open", F.lit(True))))
+    members = stage(_in_open_buckets(members.withColumn("open", F.lit(True)), F.count("*").alias("members")))
     lines = stage(_lines(texts_of(members.select("spot.document"), texts)).join(members, "spot", "left_semi"))
     waiting = stage(_split_crowded(members, lines, max_edits))
     found = [waiting.select("spot").limit(0)]
     for count in pivot_counts():
-        waiting = stage(_in_open_buckets(waiting))
+        waiting = _in_open_buckets(waiting, last_pivot(F.col("spot"), count))
+        waiting = stage(waiting.withColumn("is_pivot", F.col("spot") <= F.col("last_pivot")).drop("last_pivot"))
         if waiting.isEmpty():
             return reduce(DataFrame.union, found)
-        pivots = stage(first_in_buckets(waiting, ["spot"], count))
-        found.append(stage(_within_reach(waiting.where("open"), pivots, lines, max_edits)))
-        settled = found[-1].withColumn("settled", F.lit(True))
-        rest = waiting.join(pivots, ["key", "spot"], "left_anti").join(settled, "spot", "left")
-        waiting = rest.withColumn("open", F.col("open") & F.isnull("settled")).drop("settled", "members")
+        found.append(stage(_within_reach(waiting.where("open"), waiting.where("is_pivot"), lines, max_edits)))
+        rest = waiting.where("NOT is_pivot").join(found[-1].withColumn("settled", F.lit(True)), "spot", "left")
+        waiting = rest.withColumn("open", F.col("open") & F.isnull("settled")).drop("settled")
 
 
 def _split_crowded(members: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
@@ -171,16 +170,16 @@ def _split_crowded(members: DataFrame, lines: DataFrame, max_edits: int) -> Data
     return outlined.select(F.explode(keys).alias("key"), "spot", "indexed", "open", "characters", "pairs")
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets in which a line without a partner comes after another line, with their number."""
+def _in_open_buckets(members: DataFrame, figure: Column) -> DataFrame:
+    """The members of the buckets in which a line without a partner follows another, with their bucket's ``figure``."""
     undecided = (F.max(F.when(F.col("open"), F.col("spot"))) > F.min("spot")) & F.bool_or("indexed")
-    buckets = members.groupBy("key").agg(undecided.alias("undecided"), F.count("*").alias("members"))
+    buckets = members.groupBy("key").agg(undecided.alias("undecided"), figure)
     return lookup_join(members, buckets.where("undecided").drop("undecided"), "key")
 
 
 def _within_reach(seekers: DataFrame, pivots: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """The spots of the ``seekers`` that are within ``max_edits`` of an earlier pivot of their bucket."""
-    pairs = lookup_join(seekers, pivots.select("key", F.struct("*").alias("pivot")), "key").where(
+    pairs = seekers.join(pivots.select("key", F.struct("*").alias("pivot")), "key").where(
         (F.col("pivot.spot") < F.col("spot"))
         & (F.col("indexed") | F.col("pivot.indexed"))
         & (differing_bits("characters", edits.PARITY_WORDS) <= 2 * max_edits)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from lakeward.llm.corpus import (
     differing_bits,
     document_key,
-    first_in_buckets,
     in_shared_buckets,
     keyed_rows,
+    last_pivot,
     pivot_counts,
     staged,
     texts_of,
@@ -100,7 +100,7 @@ def _cells(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
 
 def _components(members: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
     """``(node, component)`` by all similar pairs that share a bucket."""
-    pivots = first_in_buckets(members, ["size", "node"], 1).select("key", F.struct("node", "size").alias("pivot"))
+    pivots = members.groupBy("key").agg(F.min(F.struct("size", "node")).alias("pivot"))
     followers = stage(lookup_join(members, pivots, "key").where(F.col("node") != F.col("pivot.node")))
     comparable = followers.where(F.col("pivot.size") + _SLACK >= threshold * F.col("size"))
     components = connected_components(_similar(comparable, cells, threshold))
@@ -108,13 +108,12 @@ def _components(members: DataFrame, cells: DataFrame, threshold: float) -> DataF
     unsettled = cells.join(_in_mixed_buckets(_grouped(followers, components)), "node", "left_semi")
     waiting = stage(_rarest_cells(_profiles(_grouped(unsettled, components)), threshold))
     for count in pivot_counts():
-        waiting = stage(_in_reach(waiting, threshold))
+        waiting = stage(_in_reach(waiting, threshold, count))
         if waiting.isEmpty():
             return components
-        pivots = stage(first_in_buckets(waiting, ["rarer", "node"], count))
-        pairs = lookup_join(waiting, pivots.select("key", F.struct("*").alias("pivot")), "key")
+        pairs = waiting.join(waiting.where("is_pivot").select("key", F.struct("*").alias("pivot")), "key")
         links = stage(_similar(pairs.where(_is_candidate(threshold)), cells, threshold))
-        waiting = waiting.join(pivots, ["key", "node"], "left_anti")
+        waiting = waiting.where("NOT is_pivot")
         if not links.isEmpty():
             components = connected_components(components.union(links))
             waiting = _grouped(waiting.drop("component"), components)
@@ -166,10 +165,12 @@ def _is_candidate(threshold: float) -> Column:
     )
 
 
-def _in_reach(entries: DataFrame, threshold: float) -> DataFrame:
-    """The entries of mixed buckets that could be similar to the most promising member of theirs."""
-    mixed = _in_mixed_buckets(entries, F.min("rarer").alias("fewest"))
-    return mixed.where(_can_reach(F.col("rest"), F.col("rarer") + F.col("fewest"), threshold)).select(*entries.columns)
+def _in_reach(entries: DataFrame, threshold: float, pivots: int) -> DataFrame:
+    """The entries of mixed buckets that could be similar to the most promising one; the best get ``is_pivot``."""
+    order = F.struct("rarer", "node")
+    mixed = _in_mixed_buckets(entries, F.min("rarer").alias("fewest"), last_pivot(order, pivots))
+    hopeful = mixed.where(_can_reach(F.col("rest"), F.col("rarer") + F.col("fewest"), threshold))
+    return hopeful.withColumn("is_pivot", order <= F.col("last_pivot")).drop("holders", "fewest", "last_pivot")
 
 
 def _can_reach(common: Column, apart: Column, threshold: float) -> Column:
