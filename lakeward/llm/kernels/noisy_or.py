@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
-from lakeward.llm.kernels.hashing import word_hashes
+from lakeward.llm.kernels.hashing import combine, word_hashes
 
 _SENTENCE = re.compile(r"\w[^.!?。！？\n]*[.!?。！？]*")
 _WORD = re.compile(r"\w+")
-# Besides a longer word, its first letters are a term, which its other forms share.
-_STEM_LETTERS = 5
+# Besides a word, its first letters are terms, which its other forms share. Stems differ in length by language.
+_SHORTEST_STEM, _LONGEST_STEM = 4, 7
 # The log-odds of a text without any known term never fall below this, so that the fit stays finite.
 _LOWEST_BIAS = -5.0
 
@@ -24,10 +25,18 @@ _LOWEST_BIAS = -5.0
 def sentence_terms(text: str) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of sentences, and for every lower-cased word and stem the number of its sentence and its hash."""
     sentences = [_WORD.findall(sentence.lower()) for sentence in _SENTENCE.findall(text)]
-    for words in sentences:
-        words += [f"{word[:_STEM_LETTERS]}-" for word in words if len(word) > _STEM_LETTERS]
-    terms = word_hashes([word for words in sentences for word in words]).view(np.int64)
-    return len(sentences), np.repeat(np.arange(len(sentences)), list(map(len, sentences))), terms
+    words = list(chain.from_iterable(sentences))
+    numbers = np.repeat(np.arange(len(sentences)), list(map(len, sentences)))
+    owners, stems = _stems(words)
+    return len(sentences), np.append(numbers, numbers[owners]), np.append(word_hashes(words), stems).view(np.int64)
+
+
+def _stems(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every stem of every word, the place of the word and the hash of the stem."""
+    letters = np.array(words, f"U{_LONGEST_STEM}").view(np.uint32).reshape(-1, _LONGEST_STEM)
+    starts = combine(letters.astype(np.uint64), np.arange(_LONGEST_STEM)).cumsum(axis=1)
+    long_enough = letters[:, _SHORTEST_STEM - 1 :] > 0
+    return long_enough.nonzero()[0], starts[:, _SHORTEST_STEM - 1 :][long_enough]
 
 
 def term_counts(text: str) -> dict:

@@ -22,7 +22,7 @@ from lakeward.scratch import scope, stage
 THRESHOLD = 0.3
 
 # A term is a candidate if toxic texts use it this many times as often as clean ones.
-_MIN_RATIO = 10
+_MIN_RATIO = 7
 # A text that repeats one word without end counts for no more uses than this.
 _MAX_USES = 3
 
@@ -33,7 +33,7 @@ def train(
     label: str = "toxic",
     max_examples: int = 30_000,
     max_terms: int = 5_000,
-    penalty: float = 0.1,
+    penalty: float = 0.3,
     steps: int = 150,
 ) -> SentenceModel:
     """Learn sentence scores from at most ``max_examples`` documents whose ``label`` is 0 or 1.
@@ -51,7 +51,7 @@ def train(
     columns = pc.list_parent_indices(bags["terms"]), pc.list_flatten(bags["sentences"]), pc.list_flatten(bags["terms"])
     entries = tuple(np.asarray(column, np.int64) for column in columns)
     # One sentence explains a label, so the fit alone would leave the text's other insults without weight.
-    prior = 3 * terms["leaning"].to_numpy()
+    prior = terms["leaning"].to_numpy()
     weights, bias = noisy_or.fit(bags["label"].to_numpy(), bags["count"].to_numpy(), entries, prior, penalty, steps)
     return SentenceModel(vocabulary[weights > 0], weights[weights > 0], bias)
 

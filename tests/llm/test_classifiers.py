@@ -4,10 +4,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lakeward.llm import quality_classifier, toxicity
 from lakeward.llm.corpus import labelled_sample
 from lakeward.llm.kernels.ftrl import Ftrl
+from lakeward.llm.kernels.noisy_or import sentence_terms
 from tests.builders import bag
 from tests.llm.corpus import INSULTS, junk, labels_of, odd_documents, prose, sentence, table
 
@@ -36,6 +39,21 @@ def test_document_labels_suffice_to_find_the_one_offending_sentence(spark, toxic
         assert "".join(texts[doc_id][found.start : found.end] for found in sentences) == insults[doc_id]
 
 
+def test_an_insult_is_recognised_in_a_form_that_no_example_has(spark, toxicity_model):
+    random = Random(5)
+    forms = [insult[:7] + ending for insult in INSULTS for ending in ("s", "ishly")]
+    docs = table(spark, [(n, f"{prose(random)} {sentence(random, form)}") for n, form in enumerate(forms)])
+    assert toxicity.drop_toxic(docs, toxicity_model).isEmpty()
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("aé漢", min_size=1, max_size=9), st.text("aé漢", max_size=3), st.text("aé漢", max_size=3))
+def test_two_words_share_a_term_for_each_common_stem(start, ending, other_ending):
+    word, other = start + ending, start + other_ending
+    stems = sum(word[:n] == other[:n] for n in range(4, min(len(word), len(other), 7) + 1))
+    assert len(np.intersect1d(sentence_terms(word)[2], sentence_terms(other)[2])) == stems + (word == other)
+
+
 def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark, toxicity_model):
     docs = table(spark, [(1, f"{prose(Random(3), 4)}\n{INSULTS[0]}")])
     _, score, sentences = toxicity.score(docs, toxicity_model, sentence_threshold=0).first()
