@@ -19,7 +19,10 @@ from lakeward.llm.kernels import automaton
 from lakeward.llm.text_functions import text_function
 from lakeward.scratch import stage
 
-_FINDING = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start:int,end:int>>, rest string"
+_FINDING = (
+    "n_words long, n_hit long, item_ids array<string>, spans array<struct<start:int,end:int>>, "
+    "rest string, rejoined boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ def contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limits())
     without them. ``item_ids`` are strings in sorted order; a null id reads as the empty string. An
     item without words matches nothing.
     """
-    found = _inspected(docs, items, limits)
+    found = _inspected(docs, _blocks(items, limits.automaton_bytes), limits)
     text = F.coalesce("found.rest", "row.text").alias("text")
     return found.select("row.doc_id", "found.n_words", "found.n_hit", "found.item_ids", "found.spans", text)
 
@@ -51,16 +54,28 @@ def contamination(docs: DataFrame, items: DataFrame, limits: Limits = Limits())
 def decontaminate(
     docs: DataFrame, items: DataFrame, limits: Limits = Limits(), max_hit_share: float = 0.5
 ) -> DataFrame:
-    """``docs`` with the hit spans cut out, without the rows that lose more than ``max_hit_share`` of their words."""
-    found = _inspected(docs, items, limits).where(F.col("found.n_hit") <= max_hit_share * F.col("found.n_words"))
-    cleaned = F.col("row").withField("text", F.coalesce("found.rest", "row.text"))
-    return found.select(cleaned.alias("row")).select("row.*")
+    """``docs`` with the hit spans cut out, so that no text of the result has a hit.
 
-
-def _inspected(docs: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
+    A row goes if it loses more than ``max_hit_share`` of its words, or if the words on both sides of a cut
+    form a new hit, as when one test item was pasted into the middle of another. Rows without a hit,
+    null and empty texts among them, are unchanged.
+    """
+    blocks = _blocks(items, limits.automaton_bytes)
+    usable = (F.col("found.n_hit") <= max_hit_share * F.col("found.n_words")) & ~F.col("found.rejoined")
+    row = F.col("row").withField("text", F.coalesce("found.rest", "row.text")).alias("row")
+    cleaned = _inspected(docs, blocks, limits).where(usable).select(row, F.isnotnull("found.rest").alias("cut"))
+    if len(blocks) == 1:
+        return cleaned.select("row.*")
+    # Only the last automaton has seen the texts as they are after the cuts.
+    cleaned = stage(cleaned)
+    rechecked = _inspected(cleaned.where("cut").select("row.*"), blocks[:-1], limits).where("found.n_hit = 0")
+    return cleaned.where("NOT cut").select("row.*").union(rechecked.select("row.*"))
+
+
+def _inspected(docs: DataFrame, blocks: list[DataFrame], limits: Limits) -> DataFrame:
     """``(row, found)``. The last automaton's pass merges in what the others found."""
     rows, nothing = keyed_rows(docs), F.lit(None).cast(f"array<struct<{_FINDING}>>")
-    *others, last = _blocks(items, limits.automaton_bytes)
+    *others, last = blocks
     if not others:
         return rows.select("row", _finding(last, limits, nothing))
     passes = (rows.select("document", _finding(block, limits, nothing)) for block in others)

@@ -114,19 +114,24 @@ class ItemMatcher:
 
 
 def inspect(matcher: ItemMatcher, text: str, earlier: list[dict] | None) -> dict:
-    """All that ``matcher`` finds in ``text``, together with the ``earlier`` findings of other matchers."""
+    """All that ``matcher`` finds in ``text``, together with the ``earlier`` findings of other matchers.
+
+    ``rejoined`` says that words from both sides of a cut form a new run of one of this matcher's items.
+    """
     words = normalised_words(text)
     spans, items = matcher.find(words)
     for finding in earlier or ():
         spans += [(span["start"], span["end"]) for span in finding["spans"]]
         items.update(finding["item_ids"])
     spans = _merged(spans)
+    rest = _without(text, spans) if spans else None
     return {
         "n_words": len(words),
         "n_hit": sum(end - start for start, end in spans),
         "item_ids": sorted(items),
         "spans": spans,
-        "rest": _without(text, spans) if spans else None,
+        "rest": rest,
+        "rejoined": bool(rest and matcher.find(normalised_words(rest))[0]),
     }
 
 

@@ -65,6 +65,16 @@ def test_spans_are_cut_out_and_a_document_that_is_mostly_a_test_item_goes(spark)
     assert bag(cleaned) == bag(table(spark, [(1, f"{long_text} «é» () end"), docs[2], *odd_documents()]))
 
 
+@pytest.mark.parametrize("limits", [Limits(), Limits(automaton_bytes=150)], ids=["one automaton", "several"])
+def test_a_document_goes_if_a_cut_joins_the_halves_of_another_item(spark, limits):
+    random = Random(3)
+    items, filler = [words(random, 12) for _ in range(6)], words(random, 60)
+    nested = [(n, " ".join(filler + outer[:6] + items[n - 1] + outer[6:])) for n, outer in enumerate(items)]
+    docs = table(spark, [*nested, (9, " ".join(filler + items[0])), *odd_documents()])
+    cleaned = decontaminate(docs, table(spark, enumerate(map(" ".join, items)), ITEMS), limits)
+    assert bag(cleaned) == bag(table(spark, [(9, " ".join([*filler, ""])), *odd_documents()]))
+
+
 def test_empty_tables(spark, odd, empty):
     assert bag(decontaminate(odd, table(spark, [], ITEMS))) == bag(odd)
     assert contamination(empty, table(spark, [(1, "item")], ITEMS)).isEmpty()
