@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 
 Span = tuple[int, int]
 
@@ -48,11 +48,22 @@ class SuffixAutomaton:
             if length >= shortest:
                 yield end, length, state
 
-    def suffixes(self, state: int) -> Iterator[int]:
-        """The states of ever shorter suffixes, starting with ``state`` itself."""
-        while state > 0:
-            yield state
-            state = self.link[state]
+    def windows(self, item: Sequence[bytes], size: int) -> Iterator[int]:
+        """The state of each run of ``size`` words of one of the items."""
+        state = 0
+        for end, word in enumerate(item, 1):
+            state = self.edges[state][word]
+            while self.longest[self.link[state]] >= size:
+                state = self.link[state]
+            if end >= size:
+                yield state
+
+    def nearest(self, marked: Container[int]) -> list[int]:
+        """For each state the ``marked`` state of its longest suffix that has one, itself included; else 0."""
+        found = [0] * len(self.link)
+        for state in sorted(range(1, len(found)), key=self.longest.__getitem__):
+            found[state] = state if state in marked else found[self.link[state]]
+        return found
 
     def _extend(self, state: int, word: bytes) -> int:
         if word in self.edges[state]:
@@ -96,20 +107,21 @@ class ItemMatcher:
         for item, words in worded:
             limit = max(1, min(min_words, math.ceil(round(min_coverage * len(words), 9))))
             self._shortest = min(self._shortest, limit)
-            for _, _, state in automaton.longest_matches(words, limit):
-                while automaton.longest[automaton.link[state]] >= limit:
-                    state = automaton.link[state]
+            for state in automaton.windows(words, limit):
                 self._owners.setdefault(state, {}).setdefault(limit, set()).add(item)
+        # A repetitive item has a suffix link for each of its words, of which at most ``min_words`` have owners.
+        self._nearest_owned = automaton.nearest(self._owners)
 
     def find(self, words: Sequence[bytes]) -> tuple[list[Span], set[str]]:
         """The half-open spans of ``words`` that reach a limit, and the items they come from."""
         spans, runs = [], set()
         for end, length, state in self._automaton.longest_matches(words, self._shortest):
-            for suffix in self._automaton.suffixes(state):
-                for limit in self._owners.get(suffix, ()):
+            while state := self._nearest_owned[state]:
+                for limit in self._owners[state]:
                     if limit <= length:
                         spans.append((end - limit, end))
-                        runs.add((suffix, limit))
+                        runs.add((state, limit))
+                state = self._automaton.link[state]
         return spans, set().union(*(self._owners[state][limit] for state, limit in runs))
 
 

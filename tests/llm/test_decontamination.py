@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeward.llm.decontamination import Limits, contamination, decontaminate
-from lakeward.llm.kernels.automaton import SuffixAutomaton
+from lakeward.llm.kernels.automaton import ItemMatcher, SuffixAutomaton, inspect
 from tests.builders import bag
 from tests.llm.corpus import odd_documents, table, words
 
@@ -43,6 +43,19 @@ def test_the_automaton_tracks_the_longest_run_of_any_item(items, text):
         assert lengths.get(end, 0) == max(runs, default=0)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.text("ab", max_size=12), max_size=5), st.text("abc", max_size=25), st.integers(1, 6))
+def test_overlapping_and_nested_items_are_all_found(items, text, min_words):
+    items, text = [(str(n), " ".join(item)) for n, item in enumerate(items)], " ".join(text)
+    found = inspect(ItemMatcher(items, min_words, 1.0), text, None)
+    assert (found["n_words"], found["n_hit"], tuple(found["item_ids"])) == brute_force(text, items, Limits(min_words))
+
+
+def test_one_word_repeated_in_a_very_long_item_and_text():
+    found = inspect(ItemMatcher([("long", "0 " * 50_000), ("short", "0 0")], 10, 1.0), "0 " * 100_000, None)
+    assert (found["spans"], found["item_ids"]) == ([(0, 100_000)], ["long", "short"])
+
+
 @pytest.mark.parametrize("limits", [Limits(), Limits(min_words=7, min_coverage=0.5), Limits(automaton_bytes=300)])
 def test_hits_and_items_equal_those_of_a_search_for_every_window(spark, limits):
     random = Random(1)
