@@ -14,8 +14,8 @@ from lakeward.scratch import new_folder, scope
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents and drop those that the model rejects."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
+    """Learn toxicity from the folder's labelled documents, and drop those of ``docs`` that the model rejects."""
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,15 +47,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
-def toxicity_model(docs: DataFrame, folder: str) -> SentenceModel:
+def toxicity_model(spark: SparkSession, folder: str) -> SentenceModel:
     """Trained on three quarters of the labels; the fourth is left to measure it."""
-    return toxicity.train(docs, read_table(docs.sparkSession, folder, "labels").where(~_in_fold(2, of=4)))
+    labels = read_table(spark, folder, "labels").where(~_in_fold(2, of=4))
+    return toxicity.train(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity and offending sentences, and whether its label was held out."""
-    docs = read_table(spark, folder, "documents")
-    scores = toxicity.score(docs, toxicity_model(docs, folder))
+    scores = toxicity.score(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
     return scores.select("doc_id", _in_fold(2, of=4), "score", _predicted(toxicity.THRESHOLD), "sentences")
 
 

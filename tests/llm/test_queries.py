@@ -106,6 +106,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, larger):
     assert bag(corpus_pipeline.run(spark, larger)) == bag(pieces)
 
 
+def test_the_toxicity_stage_filters_documents_that_have_no_labels(spark, sample):
+    labelled = read_table(spark, sample, "documents").join(read_table(spark, sample, "labels"), "doc_id")
+    renumbered = labelled.withColumn("doc_id", -1 - labelled.doc_id)
+    kept = corpus_pipeline.drop_toxic_documents(spark, renumbered, sample)
+    before, after = bag(renumbered.select("toxic")), bag(kept.select("toxic"))
+    assert after[1,] <= 0.2 * before[1,] and after[0,] >= 0.98 * before[0,]
+
+
 @pytest.mark.parametrize(("docs", "left"), [(odd_documents(), {None, 903, 905, 906}), ([], set())])
 def test_the_pipeline_copes_with_odd_and_empty_tables(spark, tmp_path, docs, left):
     assert {row.doc_id for row in corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs)).collect()} == left
