@@ -20,7 +20,7 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NOT_MARKUP = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z))"
-_CANONICAL = r"""(?i)<link\s(?=[^<>]*?\brel\s*=\s*["']?canonical\b)[^<>]*?(?<![\w-])href\s*=\s*["']?\s*([^"'\s>]+)"""
+_CANONICAL = r"""(?i)<link\s(?=[^<>]*?\brel\s*=\s*["']?canonical\b)[^<>]*?(?<![\w-])href\s*=\s*+["']?\s*([^"'\s>]+)"""
 _REFRESH = r"""(?i)<meta\s(?=[^<>]*?\bhttp-equiv\s*=\s*["']?refresh\b)[^<>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -38,9 +38,10 @@ def page_links(pages: DataFrame) -> DataFrame:
     """``(source, target)`` for each page's canonical link and its refresh redirect, outside comments and scripts."""
     markup = F.regexp_replace("html", _NOT_MARKUP, "")
     references = let(markup, lambda html: F.array(*[F.regexp_extract(html, tag, 1) for tag in (_CANONICAL, _REFRESH)]))
-    found = pages.select("url", F.explode(references).alias("reference")).where(F.col("reference") != "")
-    target = _resolved(F.col("url"), F.replace("reference", F.lit("&amp;"), F.lit("&")))
-    return found.select(F.col("url").alias("source"), target.alias("target"))
+    found = F.filter(references, lambda reference: reference != "")
+    # Resolved before the explode, where the optimizer cannot copy the work into later filters.
+    targets = F.transform(found, lambda reference: _resolved(F.col("url"), F.regexp_replace(reference, "&amp;", "&")))
+    return pages.select(F.col("url").alias("source"), F.explode(targets).alias("target"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
@@ -125,9 +126,18 @@ def _resolved(base: Column, reference: Column) -> Column:
 
 
 def _without_dots(path: Column) -> Column:
-    def step(before: Column, segment: Column) -> Column:
-        parent = F.regexp_extract(before, r"^(.*)/", 1)
-        return F.when(segment == "/..", parent).when(segment == "/.", before).otherwise(F.concat(before, segment))
+    """Read from the end, each ``..`` cancels the next segment that no other has, so nothing is searched twice."""
+
+    def state(kept: Column, pending: Column) -> Column:
+        return F.struct(kept.alias("kept"), pending.alias("pending"))
+
+    def step(after: Column, segment: Column) -> Column:
+        kept, pending = after["kept"], after["pending"]
+        return (
+            F.when(segment == "/..", state(kept, pending + 1))
+            .when(pending > 0, state(kept, pending - 1))
+            .otherwise(state(F.concat(segment, kept), pending))
+        )
 
     segments = F.regexp_extract_all(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), F.lit("/[^/]*"), 0)
-    return F.aggregate(segments, F.lit(""), step)
+    return F.aggregate(F.reverse(F.array_remove(segments, "/.")), state(F.lit(""), F.lit(0)), step)["kept"]

@@ -1,5 +1,6 @@
 """URL rules, links and the decisions that aliases inherit."""
 
+from itertools import product
 from random import Random
 from urllib.parse import urljoin
 
@@ -86,3 +87,19 @@ def test_links_are_resolved_as_a_browser_would(spark, tag):
 def test_empty_tables(spark):
     assert judged(spark, []) == []
     assert judged(spark, ["http://a.net/es/"], rules=[])[0].verdict == "allow"
+
+
+def test_dot_segments_resolve_as_in_the_standard_library(spark):
+    base = "http://site.org/one/two/page"
+    paths = ["/".join(segments) for segments in product(["a", "b.c", ".", ".."], repeat=4)]
+    pages = [(f"{base}?{n}", f'<link rel=canonical href="{path}">') for n, path in enumerate(paths)]
+    expected = [(url, urljoin(base, path)) for (url, _), path in zip(pages, paths, strict=True)]
+    assert bag(page_links(table(spark, pages, "url string, html string"))) == bag(expected)
+
+
+def test_a_very_deep_path_and_a_very_long_tag(spark):
+    # Hostile markup, made up for the test.
+    references = ['"' + "a/../b/" * 20_000 + '"', " " * 500_000]
+    pages = [("http://site.org/", f"<link rel=canonical href={reference}>") for reference in references]
+    links = page_links(table(spark, pages, "url string, html string"))
+    assert bag(links) == bag([("http://site.org/", "http://site.org/" + "b/" * 20_000)])
