@@ -79,6 +79,12 @@ def test_held_out_documents_are_classified_well(spark, larger, query, label, fol
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_a_few_hundred_labels_suffice_for_toxicity(spark, sample):
+    scores = queries.toxicity_scores(spark, sample).where("held_out")
+    rows = scores.join(read_table(spark, sample, "labels"), "doc_id").collect()
+    assert sum(row.predicted == row.toxic for row in rows) >= 0.95 * len(rows)
+
+
 def test_the_layout_has_the_tokenizers_own_ids_in_almost_the_fewest_sequences(spark, sample):
     tokenizer, expected = Tokenizer.from_file(packing.tokenizer_file(queries.TOKENIZER)), []
     for doc_id, text in read_table(spark, sample, "documents").select("doc_id", "text").collect():
@@ -111,7 +117,7 @@ def test_the_toxicity_stage_filters_documents_that_have_no_labels(spark, sample)
     renumbered = labelled.withColumn("doc_id", -1 - labelled.doc_id)
     kept = corpus_pipeline.drop_toxic_documents(spark, renumbered, sample)
     before, after = bag(renumbered.select("toxic")), bag(kept.select("toxic"))
-    assert after[1,] <= 0.2 * before[1,] and after[0,] >= 0.98 * before[0,]
+    assert after[1,] <= 0.1 * before[1,] and after[0,] >= 0.98 * before[0,]
 
 
 @pytest.mark.parametrize(("docs", "left"), [(odd_documents(), {None, 903, 905, 906}), ([], set())])
