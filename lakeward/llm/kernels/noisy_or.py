@@ -1,7 +1,8 @@
 """A text as a bag of sentences, each scored by logistic regression and combined by noisy-or.
 
-The odds that a text offends without any known term are shared out among its sentences, so that
-length alone, or a doubtful word now and then, does not make a long text toxic.
+A sentence with known terms scores the same in a text of any length, so clean text around a passage
+never lowers the score. The other sentences share one background hazard, so length alone makes no text
+toxic. Insults come together and chance matches do not, so a doubtful term counts for little on its own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ _WORD = re.compile(r"\w+")
 _SHORTEST_STEM, _LONGEST_STEM = 4, 7
 # The log-odds of a text without any known term never fall below this, so that the fit stays finite.
 _LOWEST_BIAS = -5.0
+# A sentence's log-odds start this far below those of a whole text, as if it were one of some thirty.
+_SENTENCE_OFFSET = 3.5
+# Sentences at most this many places apart corroborate each other.
+_REACH = 10
 
 
 def sentence_terms(text: str) -> tuple[int, np.ndarray, np.ndarray]:
@@ -55,6 +60,23 @@ def bag(vocabulary: np.ndarray, text: str) -> dict:
     return {"count": count, "sentences": pairs >> 32, "terms": pairs & 0xFFFFFFFF}
 
 
+def _corroboration(places: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """For the sentences at the sorted ``places``, the index of the evidence that is added to their own.
+
+    It is that of the strongest other sentence within reach, or their own if that is less, so that an insult
+    does not taint its neighbours. Where no other is within reach, it is ``len(places)``.
+    """
+    own, strongest = np.arange(len(places)), np.full(len(places), len(places))
+    evidence = np.append(evidence, 0)
+    for step in range(1, _REACH + 1):
+        near = np.flatnonzero(places[step:] - places[:-step] <= _REACH)
+        if not len(near):
+            break
+        for one, other in (near, near + step), (near + step, near):
+            strongest[one] = np.where(evidence[other] > evidence[strongest[one]], other, strongest[one])
+    return np.where(evidence[strongest] < evidence[own], strongest, own)
+
+
 @dataclass(frozen=True)
 class SentenceModel:
     """A weight for each term of the sorted ``vocabulary``, and the log-odds of a text with none of them."""
@@ -67,7 +89,10 @@ class SentenceModel:
         """The chance that any sentence offends, and the sentences that reach the threshold by themselves."""
         found = bag(self.vocabulary, text)
         evidence = np.bincount(found["sentences"], self.weights[found["terms"]], found["count"])
-        hazards = np.logaddexp(0, self.bias - np.log(found["count"] or 1) + evidence)
+        known = np.flatnonzero(evidence)
+        support = np.append(evidence[known], 0)[_corroboration(known, evidence[known])]
+        hazards = np.full(found["count"], np.logaddexp(0, self.bias) / (found["count"] - len(known) or 1))
+        hazards[known] = np.logaddexp(0, self.bias - _SENTENCE_OFFSET + evidence[known] + support)
         scores = -np.expm1(-hazards)
         offending = np.flatnonzero(scores >= sentence_threshold)
         places = list(_SENTENCE.finditer(text)) if len(offending) else []
@@ -93,17 +118,19 @@ def fit(
     bags, numbers, terms = entries
     keys, sentences = np.unique(bags << 32 | numbers, return_inverse=True)
     owners = keys >> 32
-    plain = counts - np.bincount(owners, minlength=len(labels))
+    has_plain = counts > np.bincount(owners, minlength=len(labels))
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        shares = bias - np.log(counts.clip(1))
-        hazards = np.logaddexp(0, shares[owners] + np.bincount(sentences, weights[terms], len(keys)))
-        background = np.logaddexp(0, shares)
-        totals = np.bincount(owners, hazards, len(labels)) + plain * background
+        evidence = np.bincount(sentences, weights[terms], len(keys))
+        supports = _corroboration(keys, evidence)
+        hazards = np.logaddexp(0, bias - _SENTENCE_OFFSET + evidence + np.append(evidence, 0)[supports])
+        background = np.logaddexp(0, bias)
+        totals = np.bincount(owners, hazards, len(labels)) + has_plain * background
         by_total = np.where(labels, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         by_logit = by_total[owners] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() - (by_total * plain) @ np.expm1(-background)
-        return np.append(np.bincount(terms, by_logit[sentences], len(prior)) + penalty * (weights - prior), by_bias)
+        by_bias = by_logit.sum() - by_total @ has_plain * np.expm1(-background)
+        by_evidence = by_logit + np.bincount(supports, by_logit, len(keys) + 1)[:-1]
+        return np.append(np.bincount(terms, by_evidence[sentences], len(prior)) + penalty * (weights - prior), by_bias)
 
     floor = np.append(np.zeros(len(prior)), _LOWEST_BIAS)
     parameters = np.append(prior, _LOWEST_BIAS)

@@ -51,7 +51,8 @@ def train(
     columns = pc.list_parent_indices(bags["terms"]), pc.list_flatten(bags["sentences"]), pc.list_flatten(bags["terms"])
     entries = tuple(np.asarray(column, np.int64) for column in columns)
     # One sentence explains a label, so the fit alone would leave the text's other insults without weight.
-    prior = terms["leaning"].to_numpy()
+    # A term of few texts often leans by chance, and such terms add up in a long text, so one standard error comes off.
+    prior = (terms["leaning"].to_numpy() - terms["texts"].to_numpy() ** -0.5).clip(0)
     weights, bias = noisy_or.fit(bags["label"].to_numpy(), bags["count"].to_numpy(), entries, prior, penalty, steps)
     return SentenceModel(vocabulary[weights > 0], weights[weights > 0], bias)
 
@@ -76,7 +77,7 @@ def _judged(model: SentenceModel, sentence_threshold: float) -> Column:
 
 
 def _leaning_terms(examples: DataFrame, max_terms: int) -> DataFrame:
-    """``(term, leaning)``: the logarithm of how far a candidate exceeds the ratio that makes it one.
+    """``(term, texts, leaning)``: a candidate's toxic texts, and the logarithm of how far it exceeds the least ratio.
 
     A term must occur in two toxic texts, and every term is credited with one clean use.
     """
@@ -93,4 +94,4 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> DataFrame:
     leaning = F.log(F.col("toxic") / (F.col("clean") + 1) * (all_clean or 1) / (all_toxic or 1) / _MIN_RATIO)
     leaning_terms = terms.withColumn("leaning", leaning).where((F.col("texts") >= 2) & (F.col("leaning") > 0))
     ranked = leaning_terms.orderBy((F.col("toxic") * F.col("leaning")).desc(), "term")
-    return ranked.limit(max_terms).select("term", "leaning")
+    return ranked.limit(max_terms).select("term", "texts", "leaning")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from lakeward.llm import quality_classifier, toxicity
 from lakeward.llm.corpus import labelled_sample
 from lakeward.llm.kernels.ftrl import Ftrl
-from lakeward.llm.kernels.noisy_or import sentence_terms
+from lakeward.llm.kernels.noisy_or import SentenceModel, sentence_terms
 from tests.builders import bag
 from tests.llm.corpus import INSULTS, junk, labels_of, odd_documents, prose, sentence, table
 
@@ -39,6 +39,24 @@ def test_document_labels_suffice_to_find_the_one_offending_sentence(spark, toxic
         assert "".join(texts[doc_id][found.start : found.end] for found in sentences) == insults[doc_id]
 
 
+def test_clean_text_around_an_insult_lowers_neither_its_score_nor_the_documents(toxicity_model):
+    random = Random(6)
+    insult = sentence(random, INSULTS[0])
+    judged = [toxicity_model.judge(f"{insult} {prose(random, n)}", toxicity.THRESHOLD) for n in (0, 30, 3000)]
+    assert len(judged[0]["sentences"]) == 1 and all(found["sentences"] == judged[0]["sentences"] for found in judged)
+    assert judged[0]["score"] <= judged[1]["score"] == pytest.approx(judged[2]["score"])
+
+
+def test_doubtful_sentences_offend_only_near_each_other_and_do_not_taint_their_neighbours():
+    weights = {sentence_terms(word)[2][0]: weight for word, weight in {"hm": 1.0, "bah": 5.0, "ugh": 20.0}.items()}
+    model = SentenceModel(*map(np.array, zip(*sorted(weights.items()), strict=True)), bias=-5)
+    filler = prose(Random(7), 500)
+    texts = {f"Bah. {filler} Bah.": 0, f"{filler} Bah. So. Bah. {filler}": 2, "Hm. Ugh. So.": 1}
+    for text, offending in texts.items():
+        judged = model.judge(text, toxicity.THRESHOLD)
+        assert len(judged["sentences"]) == offending and (judged["score"] >= toxicity.THRESHOLD) == bool(offending)
+
+
 def test_an_insult_is_recognised_in_a_form_that_no_example_has(spark, toxicity_model):
     random = Random(5)
     forms = [insult[:7] + ending for insult in INSULTS for ending in ("s", "ishly")]

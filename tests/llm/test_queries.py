@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from itertools import cycle
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lakeward.llm import packing, queries, sql
+from lakeward.llm import packing, queries, sql, toxicity
 from lakeward.llm.corpus import read_table
 from lakeward.llm.decontamination import contamination
 from lakeward.llm.kernels.tokens import packed
@@ -79,6 +80,25 @@ def test_held_out_documents_are_classified_well(spark, larger, query, label, fol
     assert sum(right) >= 0.98 * len(right)
 
 
+def test_toxic_texts_of_every_language_are_found_inside_a_long_clean_one(spark, larger):
+    model = queries.toxicity_model(spark, larger)
+    rows = read_table(spark, larger, "documents").join(read_table(spark, larger, "labels"), "doc_id").sort("doc_id")
+    held_out = [row for row in rows.collect() if zlib.crc32(str(row.doc_id).encode()) % 4 == 2]
+
+    def flagged(*texts: str) -> bool:
+        return model.judge("\n".join(texts), toxicity.THRESHOLD)["score"] >= toxicity.THRESHOLD
+
+    for language in ("de", "en", "es", "fr"):
+        clean, toxic = ([row.text for row in held_out if (row.lang, row.toxic) == (language, n)] for n in (0, 1))
+        harmless, around = cycle(text for text in clean if not flagged(text)), []
+        while sum(len(text.split()) for text in around) < 20_000:
+            around.append(next(harmless))
+        found, middle = list(filter(flagged, toxic)), len(around) // 2
+        assert len(found) > len(toxic) / 2
+        assert all(flagged(*around[:middle], text, *around[middle:]) for text in found)
+        assert not flagged(*around)
+
+
 def test_a_few_hundred_labels_suffice_for_toxicity(spark, sample):
     scores = queries.toxicity_scores(spark, sample).where("held_out")
     rows = scores.join(read_table(spark, sample, "labels"), "doc_id").collect()
