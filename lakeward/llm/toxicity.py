@@ -32,19 +32,18 @@ def train(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 5_000,
     penalty: float = 0.3,
     steps: int = 150,
 ) -> SentenceModel:
     """Learn sentence scores from at most ``max_examples`` documents whose ``label`` is 0 or 1.
 
-    Spark counts the words and stems of that sample and picks the ``max_terms`` that lean most to label 1.
+    Spark counts the words and stems of that sample and keeps all that lean to label 1.
     Only the places of those terms are then gathered for the fit. Without any document of label 1, the
     model finds nothing toxic.
     """
     with scope():
         examples = stage(labelled_sample(docs, labels, label, max_examples))
-        terms = _leaning_terms(examples, max_terms).toArrow().sort_by("term")
+        terms = _leaning_terms(examples).toArrow().sort_by("term")
         vocabulary = terms["term"].to_numpy()
         bag = text_function(partial(noisy_or.bag, vocabulary), "count long, sentences array<long>, terms array<long>")
         bags = examples.select("label", bag("text").alias("bag")).select("label", "bag.*").toArrow()
@@ -76,7 +75,7 @@ def _judged(model: SentenceModel, sentence_threshold: float) -> Column:
     return text_function(judge, "score double, sentences array<struct<start:int,end:int,score:double>>")("text")
 
 
-def _leaning_terms(examples: DataFrame, max_terms: int) -> DataFrame:
+def _leaning_terms(examples: DataFrame) -> DataFrame:
     """``(term, texts, leaning)``: a candidate's toxic texts, and the logarithm of how far it exceeds the least ratio.
 
     A term must occur in two toxic texts, and every term is credited with one clean use.
@@ -93,5 +92,4 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> DataFrame:
     all_toxic, all_clean = terms.agg(F.sum("toxic"), F.sum("clean")).first()
     leaning = F.log(F.col("toxic") / (F.col("clean") + 1) * (all_clean or 1) / (all_toxic or 1) / _MIN_RATIO)
     leaning_terms = terms.withColumn("leaning", leaning).where((F.col("texts") >= 2) & (F.col("leaning") > 0))
-    ranked = leaning_terms.orderBy((F.col("toxic") * F.col("leaning")).desc(), "term")
-    return ranked.limit(max_terms).select("term", "texts", "leaning")
+    return leaning_terms.select("term", "texts", "leaning")

@@ -1,6 +1,7 @@
 """The toxicity and quality models, by their accuracy on documents they were not trained on."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -64,6 +65,18 @@ def test_an_insult_is_recognised_in_a_form_that_no_example_has(spark, toxicity_m
     assert toxicity.drop_toxic(docs, toxicity_model).isEmpty()
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    random = Random(8)
+    # Random letters, made up for the test, stand for insults.
+    insults = ["q" + "".join(random.choices(ascii_lowercase, k=7)) for _ in range(1200)]
+    toxic = [sentence(random, *insults[n::20] * 3) for n in range(20) for _ in range(3)]
+    texts = toxic + [prose(random, 20) for _ in range(600)]
+    labels = labels_of(spark, "toxic", [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = toxicity.train(table(spark, enumerate(texts)), labels)
+    terms = np.unique(sentence_terms(" ".join(insults))[2])
+    assert len(terms) > 5_000 and np.isin(terms, model.vocabulary).all()
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text("aé漢", min_size=1, max_size=9), st.text("aé漢", max_size=3), st.text("aé漢", max_size=3))
 def test_two_words_share_a_term_for_each_common_stem(start, ending, other_ending):
