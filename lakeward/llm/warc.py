@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,7 @@ from lakeward.filesystem import Location
 from lakeward.llm.corpus import whole_text
 from lakeward.llm.kernels import warc_format
 from lakeward.operators.joins import lookup_join
-from lakeward.scratch import stage
+from lakeward.scratch import scope, stage
 from lakeward.sources.store_access import open_for_tasks
 
 INDEX_SCHEMA = "page_id long, url string, file string, offset long, length long"
@@ -32,12 +32,15 @@ _FEWEST_SAMPLES = 8
 
 @dataclass(frozen=True)
 class Compression:
-    """The dictionary is trained on the first ``sample_bytes`` of ``samples`` records, chosen by hash."""
+    """The dictionary is trained on whole records: of ``samples`` chosen by hash, those that fit ``training_bytes``.
+
+    A page that would take more than an eighth of those bytes is passed over, to leave room for enough others.
+    """
 
     level: int = 3
     dictionary_bytes: int = 110 << 10
     samples: int = 2_000
-    sample_bytes: int = 16 << 10
+    training_bytes: int = 32 << 20
 
 
 def write_archives(
@@ -87,17 +90,31 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_dictionary(captures: DataFrame, date: str, compression: Compression) -> bytes:
-    ids = captures.select("page_id", F.xxhash64("page_id", "url").alias("order"))
-    last = ids.orderBy("order").limit(compression.samples).agg(F.max("order")).first()[0]
-    chosen = captures.where(F.xxhash64("page_id", "url") <= F.lit(last))
-    starts = chosen.withColumn("payload", F.substring("payload", 1, compression.sample_bytes))
-    sample = starts.orderBy("digest", "page_id", "url").limit(compression.samples).collect()
+    sample = _training_pages(captures, compression)
     records = [warc_format.page_record(page.asDict() | {"original": None}, date) for page in sample]
     if len(records) < _FEWEST_SAMPLES:
         return b""
     return zstandard.train_dictionary(compression.dictionary_bytes, records, k=512, d=8).as_bytes()
 
 
+def _training_pages(captures: DataFrame, compression: Compression) -> list[Row]:
+    """Pages are chosen by their sizes alone, so that no more payload is gathered than the budget allows."""
+    ordered = captures.withColumn("order", F.xxhash64("page_id", "url"))
+    last = ordered.select("order").orderBy("order").limit(compression.samples).agg(F.max("order")).first()[0]
+    fits = F.col("bytes") <= compression.training_bytes // _FEWEST_SAMPLES
+    with scope():
+        chosen = ordered.where((F.col("order") <= F.lit(last)) & fits)
+        chosen = stage(chosen.withColumn("number", F.monotonically_increasing_id()))
+        sizes = chosen.orderBy("order", "digest").select("number", "bytes").limit(compression.samples).collect()
+        numbers, room = [], compression.training_bytes
+        for number, size in sizes:
+            if size <= room:
+                numbers.append(number)
+                room -= size
+        pages = chosen.where(F.col("number").isin(numbers)).collect()
+    return sorted(pages, key=lambda page: (page.digest, page.order))
+
+
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     """Give revisits their ``original`` and drop their payload. Copies of one payload never meet in one task."""
     page = F.struct("page_id", "url")

@@ -8,7 +8,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from lakeward.llm.warc import read_archives, write_archives
+from lakeward.llm.warc import Compression, read_archives, write_archives
 from tests.builders import NOON, bag
 from tests.llm.corpus import odd_documents, prose, table
 
@@ -54,6 +54,26 @@ def test_a_record_is_read_from_its_own_frame_with_the_dictionary_of_the_leading_
         assert length < len(zstandard.compress(record)) / 2
 
 
+def test_the_dictionary_learns_from_whole_pages_within_its_budget(spark, folder, monkeypatch):
+    real, samples = zstandard.train_dictionary, []
+
+    def recording(size, records, **options):
+        samples.extend(record.split(b"\r\n\r\n")[2].decode() for record in records)
+        return real(size, records, **options)
+
+    monkeypatch.setattr(zstandard, "train_dictionary", recording)
+    random = Random(2)
+    pages = [(n, f"https://a.example.org/{n}", f"{prose(random, 600)}<footer>{n}</footer>") for n in range(30)]
+    write_archives(table(spark, pages, PAGES), (folder / "all").uri)
+    assert sorted(samples) == sorted(html for _, _, html in pages)
+
+    samples.clear()
+    with_giant = table(spark, [*pages, (30, None, "x" * 390_000)], PAGES)
+    index = write_archives(with_giant, (folder / "some").uri, compression=Compression(training_bytes=400_000))
+    assert index.count() == 31 and set(samples) < {html for _, _, html in pages}
+    assert 350_000 < len("".join(samples).encode()) <= 400_000
+
+
 @pytest.mark.parametrize("count", [0, 1, 7, 8])
 def test_very_few_and_empty_pages_are_archived_too(spark, folder, count):
     assert write_archives(table(spark, [(None, None, None)] * count, PAGES), folder.uri).count() == count
