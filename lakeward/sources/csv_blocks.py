@@ -7,6 +7,8 @@ is one block. A large file is cut into many, so that no task has to parse all of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +33,13 @@ def blocks_of_files(contents: DataFrame) -> DataFrame:
     return _as_blocks(described)
 
 
-def blocks_of_pieces(pieces: DataFrame) -> DataFrame:
-    """Blocks for files that come as ``(object_key, piece, body)``, cut after any line end."""
+def blocks_of_pieces(pieces: DataFrame, decode: Callable[[Column], Column] = text_of) -> DataFrame:
+    """Blocks for files that come as ``(object_key, piece, body)``, cut after any line end.
+
+    ``decode`` turns bytes into text whose rows end in LF, or into null unless they are valid UTF-8.
+    """
     body = F.when(F.col("piece") == 0, without_byte_order_mark(F.col("body"))).otherwise(F.col("body"))
-    texts = stage(pieces.select("object_key", "piece", text_of(body).alias("text")))
+    texts = stage(pieces.select("object_key", "piece", decode(body).alias("text")))
     states = stage(_quote_states(texts))
     # After a quote that never closes, the rest of the file would be gathered as one row.
     is_flawed = F.col("not_utf8") | F.col("open_quote")

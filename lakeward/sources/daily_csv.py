@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.filesystem import OwnFolder
+from lakeward.functions.csv_text import split_cells, unquote
 from lakeward.functions.keys import CONSOLIDATED_CSV, CONSOLIDATED_FOLDER, bronze_folder
-from lakeward.functions.records import RECORD_COLUMNS
+from lakeward.functions.records import RECORD_COLUMNS, with_computed
 from lakeward.functions.sql_text import one_of
 from lakeward.scratch import stage
+from lakeward.sources.bronze_csv import PIECE_BYTES, WHOLE_BYTES
+from lakeward.sources.csv_blocks import READABLE, blocks_of_pieces
 from lakeward.sources.object_store import ObjectStore
 
 # One task sorts and formats about this much of the text.
@@ -65,13 +68,35 @@ class DailyCsv:
         keys = {row.object_key for row in found.collect()}
         return [day for day in days if self.key(day) in keys]
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        """``(bronze_day, row_no, *record)`` from the files of ``days``."""
+    def read(self, days: Collection[date], whole_bytes: int = WHOLE_BYTES, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """``(bronze_day, row_no, *record)`` from the files of ``days``.
+
+        A file of more than ``whole_bytes`` is fetched and parsed in pieces, side by side.
+        """
+        sizes = self._store.published_sizes([self.key(day) for day in days])
+        large = {key: size for key, size in sizes.items() if size > whole_bytes}
+        rows = self._read_whole([key for key in sizes if key not in large])
+        return rows.unionByName(self._read_pieces(large, piece_bytes)) if large else rows
+
+    def _read_pieces(self, sizes: Mapping[str, int], piece_bytes: int) -> DataFrame:
+        pieces = self._store.published_pieces(sizes, piece_bytes)
+        # Rows were written with LF, so a CRLF is part of a value.
+        blocks = blocks_of_pieces(pieces, lambda body: F.try_validate_utf8(body.cast("string")))
+        damage = F.raise_error(F.concat_ws(" is unreadable: ", "object_key", "status"))
+        lines = F.when(F.col("status") == READABLE, F.col("rows")).otherwise(damage)
+        rows = blocks.select(_day_of("object_key"), "rows_before", lines.alias("rows"))
+        rows = rows.select("bronze_day", "rows_before", F.posexplode("rows").alias("place", "row"))
+        cells = with_computed(rows, {"cells": split_cells("row")})
+        quoted = cells.withColumns({name: F.get("cells", n) for n, name in enumerate(RECORD_COLUMNS)})
+        texts = quoted.withColumns({name: unquote(name) for name in RECORD_COLUMNS})
+        row_no = (F.col("rows_before") + F.col("place") + 1).alias("row_no")
+        return texts.select("bronze_day", row_no, *[F.nullif(name, F.lit("")).alias(name) for name in RECORD_COLUMNS])
+
+    def _read_whole(self, keys: Sequence[str]) -> DataFrame:
         reader = self._store.spark.read.schema(", ".join(f"{name} string" for name in RECORD_COLUMNS))
-        paths = [(self._store.root / self.key(day)).uri for day in days]
+        paths = [(self._store.root / key).uri for key in keys]
         files = reader.csv(paths, header=True, multiLine=True, **_DIALECT)
-        day_text = F.regexp_extract("_metadata.file_path", r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+/[^/]+\z", 1)
-        day = F.translate(day_text, "/", "-").cast("date").alias("bronze_day")
+        day = _day_of("_metadata.file_path")
         # One task reads a whole file, so its positions are consecutive and need no sort to become numbers.
         rows = stage(files.select("*", day, F.monotonically_increasing_id().alias("position")))
         # One row per day, so the calendar bounds the broadcast.
@@ -81,3 +106,8 @@ class DailyCsv:
 
     def _folder(self, day: date) -> str:
         return bronze_folder(self._bronze_prefix, day) + CONSOLIDATED_FOLDER
+
+
+def _day_of(path: str) -> Column:
+    day_text = F.regexp_extract(path, r"([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+/[^/]+\z", 1)
+    return F.translate(day_text, "/", "-").cast("date").alias("bronze_day")

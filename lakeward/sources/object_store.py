@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import ClassVar, Self
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -89,6 +90,23 @@ class ObjectStore(ABC):
         renames = [partial((self.root / draft).rename, self.root / key, True) for key, draft in joined.collect()]
         side_by_side(self.spark, *renames)
 
+    def published_sizes(self, keys: Sequence[str]) -> dict[str, int]:
+        """The bytes of the files that :meth:`publish` stored under ``keys``; 0 where there is none."""
+        return {key: file.size or 0 for key, file in zip(keys, self._system.get_file_info(keys), strict=True)}
+
+    def published_pieces(self, sizes: Mapping[str, int], piece_bytes: int) -> DataFrame:
+        """Published files of these ``sizes`` as in :meth:`FileSet.pieces`. A task fetches only its own ranges."""
+        ranges = [
+            (key, piece, start, piece_bytes)
+            for key, size in sizes.items()
+            for piece, start in enumerate(range(0, size, piece_bytes))
+        ]
+        schema = "object_key string, piece int, start bigint, size bigint"
+        body = pa.field("body", pa.binary())
+        read = partial(file_tasks.for_each_file, self._system, action=file_tasks.read_lines, result=body)
+        tasks = local_table(self.spark, ranges, schema).repartitionByRange(len(ranges), "object_key", "piece")
+        return tasks.mapInArrow(read, f"{schema}, body binary").drop("start", "size")
+
     @abstractmethod
     def announced(self, arrivals: DataFrame) -> FileSet:
         """The files that one batch of a stream of this store's new objects stands for."""

@@ -5,6 +5,7 @@ from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lakeward.functions.csv_text import MISSING_TOKENS
 from lakeward.functions.records import RECORD_COLUMNS
@@ -114,6 +115,31 @@ def test_any_values_read_back_unchanged_and_in_order_from_one_file(new_lake, par
     assert bag(daily.read(load.days)) == bag(expected)
 
 
+@pytest.mark.parametrize("on_disk", [False, True])
+def test_a_large_day_is_read_back_in_pieces_with_its_values_and_numbers(spark, new_lake, monkeypatch, on_disk):
+    values = [None, "NA", " a ", '"', 'a,"b"', "\\", "é\r\nz", "z\r", "\n\n", '",\n' * 300]
+    rows = [(march(1), n + 1, *(values[n // 3**place % 10] for place in range(4))) for n in range(200)]
+    rows.append((march(2), 1, "small", "t", "i", "r"))
+    schema = "bronze_day date, row_no long, record_id string, timestamp string, intrinsics string, results string"
+    store, lengths = new_lake({}, on_disk).store, []
+    daily = DailyCsv(store, "data/")
+    daily.write(spark.createDataFrame(rows, schema), [march(1), march(2)], 1, ["row_no"])
+
+    def measuring(pieces, decode):
+        lengths.extend(len(piece.body) for piece in pieces.collect())
+        return csv_blocks.blocks_of_pieces(pieces, decode)
+
+    monkeypatch.setattr("lakeward.sources.daily_csv.blocks_of_pieces", measuring)
+    assert bag(daily.read([march(1), march(2)], whole_bytes=5000, piece_bytes=5000)) == bag(rows)
+    assert len(lengths) > 10 and max(lengths) < 5100
+
+    # The damage is made up for the test: the file now ends inside quotes.
+    file = Path(store.root.uri, daily.key(march(1)))
+    file.write_bytes(file.read_bytes() + b'"')
+    with pytest.raises(SparkRuntimeException, match="open_quote"):
+        daily.read([march(1)], whole_bytes=5000).count()
+
+
 @pytest.mark.parametrize(("on_disk", "buckets"), [(False, ()), (True, ()), (True, ("local",))])
 def test_a_day_written_in_many_parts_replaces_its_stale_file_in_the_store(new_lake, monkeypatch, on_disk, buckets):
     monkeypatch.setattr("lakeward.sources.file_tasks._BUCKETS", buckets)
