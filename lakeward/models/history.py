@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from lakeward.filesystem import Location
 from lakeward.functions.sql_text import one_of
-from lakeward.scratch import stage
+from lakeward.operators.partitioning import is_hot, task_count
+from lakeward.scratch import scope, stage
 from lakeward.sources.commit_log import CommitLog
 from lakeward.sources.keyed_table import DELETED, KeyedTable
 
@@ -22,6 +23,7 @@ class History:
         self._key, *self._values = StructType.fromDDL(state).names
         schema = f"{state}, version int, valid_from date, valid_to date"
         self._table = KeyedTable(folder / "versions", schema, [self._key, "version"])
+        # States that open no version. A late day before one of them may yet make it open one.
         self._days = KeyedTable(folder / "days", f"{state}, valid_from date", [self._key, "valid_from"])
         self._merged = CommitLog(folder / "merged")
 
@@ -43,16 +45,34 @@ class History:
         if not changed:
             return
         arrived = keyed.where(one_of("string(lake_day)", changed))
-        fresh = stage(self._states(arrived.select(self._key, *self._values, F.col("lake_day").alias("valid_from"))))
-        states = self._states(self._of_keys(self._days, fresh).unionByName(fresh))
-
-        versions = stage(self._versions(states))
-        surplus = self._of_keys(self._table, fresh).join(versions, [self._key, "version"], "left_anti")
-        changes = versions.withColumn(DELETED, F.lit(False)).unionByName(surplus.withColumn(DELETED, F.lit(True)))
-        self._days.upsert(states.where(one_of("string(valid_from)", changed)))
-        self._table.upsert(changes)
+        with scope():
+            self._rebuild(arrived.select(self._key, *self._values, F.col("lake_day").alias("valid_from")))
         self._merged.append(latest, days=latest.get("days", {}) | digests)
 
+    def _rebuild(self, arrived: DataFrame) -> None:
+        """Store the versions of the keys in ``arrived`` anew.
+
+        Which of them are stored already is found from the keys alone. While those are few, the stored
+        values are only scanned.
+        """
+        stored_keys = self._table.read().where(F.col("version") == 1).select(self._key)
+        known = stage(stored_keys.join(arrived.select(self._key).distinct(), self._key, "left_semi"))
+        earlier, repeats = self._of_keys(self._table, known), self._of_keys(self._days, known)
+        stored = earlier.select(arrived.columns).unionByName(repeats)
+        states = stage(self._numbered(self._states(self._by_key(arrived, stored))))
+
+        versions = states.where(F.col("version").isNotNull()).withColumn(DELETED, F.lit(False))
+        surplus = earlier.select(self._key, "version").join(versions, [self._key, "version"], "left_anti")
+        self._days.upsert(states.where(F.col("version").isNull()).select(arrived.columns))
+        self._table.upsert(versions.unionByName(surplus.withColumn(DELETED, F.lit(True)), allowMissingColumns=True))
+
+    def _by_key(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        """The one shuffle that all later steps share. A hot key is first reduced to its state on each day."""
+        tasks = task_count(arrived.unionByName(stored))
+        hot = is_hot(arrived, self._key, tasks)
+        thinned = arrived.where(~hot).unionByName(self._states(arrived.where(hot)))
+        return thinned.unionByName(stored).repartition(tasks, self._key)
+
     def _digests(self, rows: DataFrame) -> dict[str, str]:
         """For each day, a text that changes when its rows do."""
         digest = F.sum(F.xxhash64(F.to_json(F.struct(self._key, *self._values))).cast("decimal(38, 0)"))
@@ -65,9 +85,16 @@ class History:
         greatest = rows.groupBy(self._key, "valid_from").agg(F.max(F.struct(*self._values)).alias("state"))
         return greatest.select(self._key, "state.*", "valid_from")
 
-    def _versions(self, states: DataFrame) -> DataFrame:
-        """The window holds one row per key and day, however many rows a key has."""
+    def _numbered(self, states: DataFrame) -> DataFrame:
+        """Add ``valid_to`` and ``version``, which is null where a state repeats the one before.
+
+        The window holds one row per key and day, however many rows a key has.
+        """
         in_order, state = Window.partitionBy(self._key).orderBy("valid_from"), F.struct(*self._values)
-        marked = states.withColumn("_same", state.eqNullSafe(F.lag(state).over(in_order)))
-        numbering = {"version": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
-        return marked.where("NOT _same").drop("_same").withColumns(numbering)
+        opened = F.when(~state.eqNullSafe(F.lag(state).over(in_order)), F.col("valid_from"))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        numbering = {
+            "version": F.when(F.col("_opened").isNotNull(), F.count("_opened").over(so_far).cast("int")),
+            "valid_to": F.expr("lead(_opened) IGNORE NULLS").over(in_order),
+        }
+        return states.withColumn("_opened", opened).withColumns(numbering).drop("_opened")

@@ -2,6 +2,7 @@
 
 from graphlib import CycleError
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,19 @@ def test_a_history_takes_in_late_days_and_late_rows(spark, folder):
     assert merged(("a", "y", 2)) == bag([("a", 1, "y", 1, None), *newcomers])
 
 
+def test_a_history_stores_each_state_once(spark, folder, tmp_path):
+    rows = [("hot", f"{n:02}", march(1 + n % 2)) for n in range(100)]
+    rows += [(f"key-{n}", state, march(day)) for n in range(50) for day, state in enumerate("xxy", 1)]
+    history = History(folder, "key string, state string")
+    history.merge(local_table(spark, rows, "key string, state string, lake_day date"))
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("*.parquet")) == 2 + 50 * 3
+
+    versions = [("hot", 1, "98", 1, 2), ("hot", 2, "99", 2, None)]
+    versions += [(f"key-{n}", *version) for n in range(50) for version in [(1, "x", 1, 3), (2, "y", 3, None)]]
+    periods = history.read().select("key", "version", "state", F.day("valid_from"), F.day("valid_to"))
+    assert bag(periods) == bag(versions)
+
+
 def test_merging_and_refreshing_twice_changes_nothing(spark, awkward, folder):
     snapshot = Snapshot(spark, awkward)
     before, loaded = snapshot.table("lake_records"), snapshot.table("silver_records")
