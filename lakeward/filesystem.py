@@ -68,6 +68,11 @@ class Location:
         """Add ``rows`` to this folder as Parquet."""
         rows.write.mode("append").parquet(self.uri)
 
+    def write_groups(self, rows: DataFrame) -> dict[int, Location]:
+        """Write ``rows`` here with one folder for each whole number in their column ``group``, and return those."""
+        rows.hint("rebalance", "group").write.partitionBy("group").parquet(self.uri)
+        return {int(child.name.removeprefix("group=")): child for child in self.children()}
+
     def read_text(self) -> str:
         """The content of a small file."""
         system, path = self._resolve()

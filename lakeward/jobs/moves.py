@@ -9,6 +9,7 @@ keeps its originals and its destination, and the next move that includes it comp
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -37,13 +38,14 @@ class Move:
     """One row of ``MOVE_SCHEMA`` per file, the bronze days they go to, and the journal entry unless there are none.
 
     Once it is carried out, ``files`` are those that moved, and ``failed`` has a row of ``FAILURE_SCHEMA``
-    for each batch that did not, if there is any.
+    for each batch that did not, if there is any. ``group`` is set if the store was arranged for this move.
     """
 
     files: DataFrame
     days: list[date]
     entry: Entry | None = None
     failed: DataFrame | None = None
+    group: int | None = None
 
     def checked(self) -> Move:
         """This move, unless a batch failed."""
@@ -89,24 +91,37 @@ class Mover:
         """Choose the destinations and write the plan to the journal; nothing is copied yet."""
         if "tick" not in files.columns:
             files = files.withColumn("tick", F.lit(None).cast("long"))
-        attempt = 0
-        drawn = files.withColumnRenamed("object_key", "old_key").withColumn("dest_prefix", self._destination(attempt))
-        plan = self._write_plan(self._with_earlier_destinations(drawn))
-        days = distinct_days(self._read(plan), "bronze_day")
+        plan, days = self._plan(files)
         if not days:
             plan.remove()
             return Move(self._read(), days)
+        return self._begin(plan, days, within)
 
-        while not (contested := self._contested(self._read(plan), days)).isEmpty():
-            attempt += 1
-            superseded, plan = plan, self._write_plan(self._redrawn(self._read(plan), contested, attempt))
-            superseded.remove()
-        number = self._journal.latest().get("move", 0) + 1
-        return self._journaled(self._journal.begin(move=number, plan=plan.name, within=within, days=[*map(str, days)]))
+    def begin_each_tick(self, files: DataFrame, within: str) -> Iterator[Move]:
+        """Begin one move per ``tick`` of ``files``, in order. Carry each out before asking for the next.
+
+        Whatever needs the whole backlog or the whole store is done once, so a move costs the same
+        however many others wait.
+        """
+        plan, _ = self._plan(files)
+        planned, shares = self._read(plan), OwnFolder(self._state, "ticks")
+        try:
+            days = dict(planned.groupBy("tick").agg(F.sort_array(F.collect_set("bronze_day"))).collect())
+            folders = shares.write_groups(planned.withColumn("group", F.col("tick")))
+            touched = F.explode(F.array("old_key", "new_key")).alias("object_key")
+            self._store.arrange(planned.select(touched, F.col("tick").alias("group")))
+            for tick in sorted(days):
+                share = OwnFolder(self._state, "plan")
+                folders[tick].rename(share)
+                yield replace(self._begin(share, days[tick], within), group=tick)
+        finally:
+            plan.remove()
+            shares.remove()
 
     def carry_out(self, move: Move) -> Move:
         """Copy the files of a move that was begun, then delete the originals of the batches without an error."""
-        return self._complete(move, move.files) if move.entry else move
+        with self._store.confined_to(move.group):
+            return self._complete(move, move.files) if move.entry else move
 
     def unfinished(self) -> Move | None:
         """The move that an earlier run began and did not finish."""
@@ -130,6 +145,22 @@ class Mover:
         latest = F.max_by(F.struct(*self._read().columns), "move")
         return plans.groupBy("new_key").agg(latest.alias("file")).select("file.*")
 
+    def _plan(self, files: DataFrame) -> tuple[OwnFolder, list[date]]:
+        """Store ``files`` with a destination of its own for each batch. Also returns their bronze days."""
+        attempt = 0
+        drawn = files.withColumnRenamed("object_key", "old_key").withColumn("dest_prefix", self._destination(attempt))
+        plan = self._write_plan(self._with_earlier_destinations(drawn))
+        days = distinct_days(self._read(plan), "bronze_day")
+        while days and not (contested := self._contested(self._read(plan), days)).isEmpty():
+            attempt += 1
+            superseded, plan = plan, self._write_plan(self._redrawn(self._read(plan), contested, attempt))
+            superseded.remove()
+        return plan, days
+
+    def _begin(self, plan: OwnFolder, days: list[date], within: str) -> Move:
+        number = self._journal.latest().get("move", 0) + 1
+        return self._journaled(self._journal.begin(move=number, plan=plan.name, within=within, days=[*map(str, days)]))
+
     def _journaled(self, entry: Entry) -> Move:
         """A plan joins the history only once the journal names it."""
         plan = self._plans / f"move={entry['move']}"

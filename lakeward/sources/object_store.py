@@ -5,7 +5,8 @@ from __future__ import annotations
 import operator
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from typing import ClassVar, Self
@@ -30,6 +31,8 @@ STATE_FOLDER = "_lakeward"
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
 LISTING_SCHEMA = "object_key string, size bigint, last_modified timestamp_ltz"
 OBJECT_SCHEMA = f"{LISTING_SCHEMA}, body binary"
+# The group of the rows that no move touches.
+_NO_GROUP = -1
 
 
 @dataclass(frozen=True)
@@ -107,6 +110,16 @@ class ObjectStore(ABC):
         tasks = local_table(self.spark, ranges, schema).repartitionByRange(len(ranges), "object_key", "piece")
         return tasks.mapInArrow(read, f"{schema}, body binary").drop("start", "size")
 
+    def arrange(self, keys: DataFrame) -> None:
+        """Prepare for many small moves. ``keys`` has each ``object_key`` they touch, with its move's ``group``.
+
+        A store that reaches its files by key has nothing to prepare.
+        """
+
+    def confined_to(self, group: int | None) -> AbstractContextManager[None]:
+        """A block whose copies and deletes touch only the keys of ``group`` in the last :meth:`arrange`, if given."""
+        return nullcontext()
+
     @abstractmethod
     def announced(self, arrivals: DataFrame) -> FileSet:
         """The files that one batch of a stream of this store's new objects stands for."""
@@ -164,6 +177,7 @@ class TableStore(ObjectStore):
 
     The table itself never changes. It is read in place until the first delete, which stores the rows
     that remain as Parquet under ``root``. Later deletes rewrite only the Parquet files they touch.
+    Finding those takes a scan of all keys, so ahead of many small moves the rows are partitioned by move.
     """
 
     erases = True
@@ -172,15 +186,39 @@ class TableStore(ObjectStore):
         super().__init__(root)
         self._given: DataFrame | None = objects
         self._stored = OwnFolder(self.state, "objects")
+        self._groups: dict[int, OwnFolder] = {}
+        self._group: int | None = None
+        # Whether each row still lies in its group; a change that is confined to none may take it out.
+        self._is_arranged = False
         # Published files may be too large for a row, so they lie under their keys; false once deleted.
         self._published: dict[str, bool] = {}
 
     def put(self, objects: DataFrame) -> None:
         """Store rows of ``OBJECT_SCHEMA`` whose keys the given table lacks, replacing earlier puts of a key."""
-        earlier = self._stored.children()
+        earlier = self._parts()
         self._stored.append_rows(objects)
         self._erase(earlier, objects.select("object_key"))
 
+    def arrange(self, keys: DataFrame) -> None:
+        placed = self._rows().join(keys.dropDuplicates(["object_key"]), "object_key", "left")
+        draft, groups = OwnFolder(self.state, "groups"), {}
+        for group, folder in draft.write_groups(placed.fillna({"group": _NO_GROUP})).items():
+            groups[group] = OwnFolder(self.state, "objects")
+            folder.rename(groups[group])
+        superseded = [draft, *self._folders()]
+        self._given, self._stored, self._groups = None, OwnFolder(self.state, "objects"), groups
+        self._is_arranged = True
+        for folder in superseded:
+            folder.remove()
+
+    @contextmanager
+    def confined_to(self, group: int | None) -> Iterator[None]:
+        self._group = group if self._is_arranged and group in self._groups else None
+        try:
+            yield
+        finally:
+            self._group = None
+
     def publish(self, parts: Mapping[str, Location], header: bytes) -> None:
         super().publish(parts, header)
         self._published = self._published | dict.fromkeys(parts, True)
@@ -193,29 +231,60 @@ class TableStore(ObjectStore):
         return folders.join(existing.distinct(), "folder", "left_semi")
 
     def copy(self, moves: DataFrame, within: str = "") -> DataFrame:
-        sources = self.files(within).rows.join(moves.select("old_key", "new_key"), F.expr("object_key = old_key"))
-        now = F.current_timestamp().alias("last_modified")
-        self.put(sources.select(F.col("new_key").alias("object_key"), "size", now, "body"))
+        files = self.files(within) if self._group is None else self._files(self._group_rows(), [within])
+        pairs, is_source = moves.select("old_key", "new_key"), F.expr("object_key = old_key")
+        key, now = F.col("new_key").alias("object_key"), F.current_timestamp().alias("last_modified")
+        copies = files.rows.join(pairs, is_source).select(key, "size", now, "body")
+        if self._group is None:
+            self.put(copies)
+        else:
+            # Spark can tell that a semi join stays small, which it cannot for the keys of ``copies``.
+            replaced = pairs.join(files.rows, is_source, "left_semi").select(key)
+            self._replace_group(self._group_rows().join(replaced, "object_key", "left_anti").unionByName(copies))
         return moves.select("old_key", F.lit(None).cast("string").alias("error"))
 
     def delete(self, files: DataFrame, within: str = "") -> None:
         doomed = files.select(*LISTING_COLUMNS)
         published = self._published_files([within]).join(doomed, doomed.columns, "left_semi")
-        keys, earlier = [row.object_key for row in published.select("object_key").collect()], self._stored.children()
-        if self._given is not None:
-            self._store_without(self._given, doomed)
-            self._given = None
-        self._erase(earlier, doomed)
+        keys = [row.object_key for row in published.select("object_key").collect()] if self._published else []
+        if self._group is None:
+            earlier = self._parts()
+            if self._given is not None:
+                self._store_without(self._given, doomed)
+                self._given = None
+            self._erase(earlier, doomed)
+        else:
+            self._replace_group(self._group_rows().join(doomed, doomed.columns, "left_anti"))
         for key in keys:
             self.root.remove_file(key)
         self._published = self._published | dict.fromkeys(keys, False)
 
     def _list(self, prefixes: Sequence[str]) -> FileSet:
-        rows = self._stored.read_rows(OBJECT_SCHEMA)
-        if self._given is not None:
-            rows = rows.unionByName(self._given)
+        return self._files(self._rows(), prefixes)
+
+    def _files(self, rows: DataFrame, prefixes: Sequence[str]) -> FileSet:
         current = rows.where(is_file() & under_any(prefixes) & ~one_of("object_key", self._published))
-        return TableFiles(current.union(self._published_files(prefixes)))
+        return TableFiles(current.union(self._published_files(prefixes)) if self._published else current)
+
+    def _folders(self) -> list[OwnFolder]:
+        return [folder for folder in (self._stored, *self._groups.values()) if folder.exists()]
+
+    def _parts(self) -> dict[Location, OwnFolder]:
+        """Each Parquet file of the copy, with the folder that holds it."""
+        return {part: folder for folder in self._folders() for part in folder.children()}
+
+    def _rows(self) -> DataFrame:
+        rows = read_parquet(self.spark, OBJECT_SCHEMA, self._folders())
+        return rows if self._given is None else rows.unionByName(self._given)
+
+    def _group_rows(self) -> DataFrame:
+        return read_parquet(self.spark, OBJECT_SCHEMA, [self._groups[self._group]])
+
+    def _replace_group(self, rows: DataFrame) -> None:
+        folder = OwnFolder(self.state, "objects")
+        folder.append_rows(rows)
+        superseded, self._groups[self._group] = self._groups[self._group], folder
+        superseded.remove()
 
     def _published_files(self, prefixes: Sequence[str]) -> DataFrame:
         keys = [key for key, exists in self._published.items() if exists and key.startswith(tuple(prefixes))]
@@ -225,16 +294,18 @@ class TableStore(ObjectStore):
         key = F.substring_index("path", f"/{self.root.name}/", -1)
         return files.select(key, "length", "modificationTime", "content").toDF(*LISTING_COLUMNS, "body")
 
-    def _erase(self, parts: Sequence[Location], doomed: DataFrame) -> None:
+    def _erase(self, parts: Mapping[Location, OwnFolder], doomed: DataFrame) -> None:
         """Replace those of the copy's own Parquet ``parts`` that hold a ``doomed`` row."""
+        self._is_arranged = False
         if not parts:
             return
-        placed = read_parquet(self.spark, OBJECT_SCHEMA, parts).select(*doomed.columns, "_metadata.file_name")
-        names = {row[0] for row in placed.join(doomed, doomed.columns).select("file_name").distinct().collect()}
-        if touched := [part for part in parts if part.name in names]:
+        name = F.substring_index("_metadata.file_path", "/", -2).alias("part")
+        placed = read_parquet(self.spark, OBJECT_SCHEMA, list(parts)).select(*doomed.columns, name)
+        names = {row[0] for row in placed.join(doomed, doomed.columns).select("part").distinct().collect()}
+        if touched := [part for part, folder in parts.items() if f"{folder.name}/{part.name}" in names]:
             self._store_without(read_parquet(self.spark, OBJECT_SCHEMA, touched), doomed)
         for part in touched:
-            self._stored.remove_file(part.name)
+            parts[part].remove_file(part.name)
 
     def _store_without(self, rows: DataFrame, doomed: DataFrame) -> None:
         current = rows.where(~one_of("object_key", self._published))

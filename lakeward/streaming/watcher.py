@@ -89,24 +89,26 @@ class UploadWatcher:
         if interrupted := self._mover.unfinished():
             self._remember(interrupted)
             moves.append(self._mover.resume())
-        for tick, files in enumerate(self._ticks(arrived)):
+        for tick, begun in enumerate(self._ticks(arrived)):
             time.sleep(pause if tick else 0)
-            begun = self._mover.begin(files, self._landing)
             self._remember(begun)
             moves.append(self._mover.carry_out(begun))
         return [move.failed for move in moves if move.failed is not None]
 
-    def _ticks(self, arrived: DataFrame | None) -> Iterator[DataFrame]:
-        """The files of the folders that were never launched, one tick at a time."""
+    def _ticks(self, arrived: DataFrame | None) -> Iterator[Move]:
+        """Begin to move the folders that were never launched, one tick at a time."""
         batches = self._batches(self._landing) if arrived is None else self._announced_batches(arrived)
         if batches is None:
             return
         files = stage(batches)
         folders = stage(self._never_launched(files))
         ticks = math.ceil(folders.count() / self._lake.settings.folders_per_tick)
-        ticked = stage(self._cut_into_ticks(folders)) if ticks > 1 else folders.withColumn("tick", F.expr("0L"))
-        for tick in range(ticks):
-            yield files.join(ticked.where(F.col("tick") == tick), "source_prefix")
+        if ticks == 1:
+            waiting = files.join(folders, "source_prefix").withColumn("tick", F.expr("0L"))
+            yield self._mover.begin(waiting, self._landing)
+        elif ticks:
+            backlog = files.join(stage(self._cut_into_ticks(folders)), "source_prefix")
+            yield from self._mover.begin_each_tick(backlog, self._landing)
 
     def _batches(self, *folders: str) -> DataFrame:
         return batch_files(self._lake.store.files(*folders).listing(), self._lake.settings)

@@ -317,6 +317,34 @@ def test_a_drain_makes_one_move_per_tick_and_remembers_them_across_a_stop(new_la
     assert not stored(lake, "uploads/")
 
 
+def test_a_backlog_is_planned_once_and_a_tick_opens_only_its_own_files(new_lake, monkeypatch):
+    uploads = {f"uploads/{n}/intrinsics.json": bytes([n]) for n in range(5)}
+    lake = new_lake(STAYING | uploads, folders_per_tick=2)
+    real_list, real_delete, steps = lake.store._list, lake.store.delete, []
+
+    def noting_what_waits(files, within):
+        real_delete(files, within)
+        steps.append(len(uploads.keys() & keys_on_disk(lake)))
+
+    monkeypatch.setattr(lake.store, "_list", lambda folders: steps.append("listing") or real_list(folders))
+    monkeypatch.setattr(lake.store, "_erase", stop)
+    monkeypatch.setattr(lake.store, "delete", noting_what_waits)
+    UploadWatcher(lake).drain()
+    assert steps == ["listing", "listing", 3, 1, 0]
+    assert sorted(stored(lake, "data/").values()) == list(uploads.values())
+    assert stored(lake, "uploads/", "elsewhere/") == STAYING
+
+
+@both_stores
+def test_a_backlog_that_stopped_after_a_copy_doubles_no_file(new_lake, monkeypatch, on_disk):
+    lake = new_lake(UPLOADS, on_disk, folders_per_tick=1)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(lake.store, "delete", stop)
+        UploadWatcher(lake).drain()
+    UploadWatcher(lake).drain()
+    assert_all_moved(lake)
+
+
 def test_polling_moves_no_more_folders_per_tick_than_allowed(new_lake, monkeypatch):
     lake = new_lake({f"uploads/{n}/intrinsics.json": b"" for n in range(5)}, folders_per_tick=2, poll_seconds=1)
     real, ticks = lake.store.delete, []
