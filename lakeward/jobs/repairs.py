@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from datetime import date
 from functools import partial
@@ -20,6 +19,8 @@ from lakeward.sources.lake_table import LakeTable
 from lakeward.sources.versioned_table import VersionedTable
 
 TARGET_FILE_BYTES = 128 << 20
+# Small days share a task up to this many stored bytes. It sorts their rows, which are far larger in memory.
+SHARED_TASK_BYTES = 16 << 20
 
 
 def drop_repeats(store: DayStore) -> list[date]:
@@ -72,8 +73,8 @@ def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFram
     table.recover()
     before = now = _files_by_day(table)
     # Merged files compress better, so a day may turn out to fit into even fewer of them.
-    while wanted := _fragmented(now, target_bytes):
-        table.rewrite_days(table.read().where(on_days(wanted)), layout=partial(_into_files, wanted))
+    while sizes := _fragmented(now, target_bytes):
+        table.rewrite_days(table.read().where(on_days(sizes)), layout=partial(_into_files, sizes, target_bytes))
         now = _files_by_day(table)
     return local_table(
         table.spark,
@@ -88,28 +89,33 @@ def _files_by_day(table: LakeTable) -> dict[date, tuple[int, int]]:
 
 
 def _fragmented(days: dict[date, tuple[int, int]], target_bytes: int) -> dict[date, int]:
-    """How many files each day should have, for the days whose files are on average under half the target."""
+    """The stored bytes of each day whose files are on average under half the target."""
     return {
-        day: math.ceil(size / target_bytes)
+        day: size
         for day, (files, size) in days.items()
         if files > (1 if size <= target_bytes else math.ceil(2 * size / target_bytes))
     }
 
 
-def _into_files(wanted: dict[date, int], rows: DataFrame) -> DataFrame:
+def _into_files(sizes: dict[date, int], target_bytes: int, rows: DataFrame) -> DataFrame:
     """Deal each day's rows evenly to as many different tasks as it should have files.
 
     Rows are dealt by their position in the stored input, so even identical ones spread out.
     """
     spark = rows.sparkSession
-    days = zip(wanted, wanted.values(), itertools.accumulate(wanted.values(), initial=0), strict=False)
+    shared_bytes = min(SHARED_TASK_BYTES, sum(sizes.values()) // spark.sparkContext.defaultParallelism)
+    days, tasks, room = [], 0, 0
+    for day, size in sorted(sizes.items()):
+        files = math.ceil(size / target_bytes)
+        if files > 1 or size > room:
+            tasks, room = tasks + files, shared_bytes
+        days.append((day, files, tasks - files))
+        room -= size
     # One row per day, so the calendar bounds the broadcast.
-    layout = F.broadcast(local_table(spark, days, "lake_day date, files int, first_file int"))
+    layout = F.broadcast(local_table(spark, days, "lake_day date, files int, first_task int"))
     placed = rows.withColumns({"lake_day": lake_day(), "position": F.monotonically_increasing_id()})
-    file_number = F.col("first_file") + F.pmod(F.xxhash64("position"), F.col("files"))
-    # Days of a single file may be tiny, so they share tasks.
-    tasks = sum(wanted.values()) - len(wanted) + min(len(wanted), spark.sparkContext.defaultParallelism)
-    return placed.join(layout, "lake_day").repartitionById(tasks, file_number.cast("int")).select(rows.columns)
+    task = F.col("first_task") + F.pmod(F.xxhash64("position"), F.col("files"))
+    return placed.join(layout, "lake_day").repartitionById(tasks, task.cast("int")).select(rows.columns)
 
 
 def expire_versions(table: VersionedTable, keep: int) -> DataFrame:

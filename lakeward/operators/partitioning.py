@@ -7,7 +7,6 @@ split in memory to try. Shuffling first avoids that. Only hot keys are worth com
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
@@ -30,8 +29,8 @@ def is_hot(rows: DataFrame, key: str, tasks: int) -> Column:
     return one_of(hashed, frequent.first()[0])
 
 
-def per_key(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of ``summarise(rows)``, all of whose groups and windows must include ``key``."""
+def deal_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by ``key``, and those of hot keys, which no one task should get."""
     tasks = task_count(rows)
     hot = is_hot(rows, key, tasks)
-    return summarise(rows.where(~hot).repartition(tasks, key)).unionByName(summarise(rows.where(hot)))
+    return rows.where(~hot).repartition(tasks, key), rows.where(hot)

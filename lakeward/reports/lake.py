@@ -18,6 +18,7 @@ from lakeward.functions.records import (
     text_bytes,
     with_fields,
 )
+from lakeward.operators.partitioning import deal_by_key
 from lakeward.session import configure
 from lakeward.settings import DEFAULTS, Settings
 from lakeward.sources.bronze_csv import data_files
@@ -42,10 +43,13 @@ def daily_volumes(rows: DataFrame) -> DataFrame:
 
 def day_contents(rows: DataFrame) -> DataFrame:
     """Per partition: rows, distinct rows and bytes of text. No rewrite of a day's files may change these."""
-    return rows.groupBy(*PARTITION_COLUMNS).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(fingerprint()).alias("distinct_rows"),
-        F.sum(text_bytes()).alias("text_bytes"),
+    digests = rows.select("record_id", *PARTITION_COLUMNS, fingerprint().alias("digest"), text_bytes().alias("bytes"))
+    ordinary, hot = (share.groupBy(share.columns).count() for share in deal_by_key(digests, "record_id"))
+    days = ordinary.unionByName(hot).groupBy(*PARTITION_COLUMNS)
+    return days.agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.sum(F.col("count") * F.col("bytes")).alias("text_bytes"),
     )
 
 
@@ -130,12 +134,14 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """Record ids stored more than once: a ``repeat`` if all copies agree, else a ``conflict``."""
     identified = rows.where(F.col("record_id").isNotNull())
-    sightings = identified.groupBy("record_id", fingerprint(CONTENT_COLUMNS).alias("content"), *PARTITION_COLUMNS)
-    ids = sightings.count().withColumn("lake_day", lake_day()).groupBy("record_id")
+    content = fingerprint(CONTENT_COLUMNS).alias("content")
+    sightings = _first_sightings(identified.select("record_id", content, lake_day().alias("lake_day")))
+    days = sightings.groupBy("record_id", "lake_day")
+    ids = days.agg(F.sum("count").alias("copies"), F.count_if("is_first").alias("new_contents")).groupBy("record_id")
     summary = ids.agg(
-        F.sum("count").alias("row_count"),
-        F.count_distinct("content").alias("variants"),
-        F.count_distinct("lake_day").alias("day_count"),
+        F.sum("copies").alias("row_count"),
+        F.sum("new_contents").alias("variants"),
+        F.count("lake_day").alias("day_count"),
         F.min("lake_day").alias("first_day"),
         F.max("lake_day").alias("last_day"),
     )
@@ -143,6 +149,23 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     return summary.where(F.col("row_count") > 1).withColumn("kind", kind)
 
 
+def _first_sightings(sightings: DataFrame) -> DataFrame:
+    """Mark one row of each id and content as ``is_first``; a row stands for ``count`` sightings.
+
+    Counting the marks spares a second distinct count, which would triple the rows. Ordinary ids that
+    occur once are dropped straight after their sort, so that no aggregation has to hold them.
+    """
+    ordinary, hot = deal_by_key(sightings, "record_id")
+    by_content = Window.partitionBy("record_id").orderBy("content")
+    neighbours = {"before": F.lag("content").over(by_content), "after": F.lead("content").over(by_content)}
+    repeated = ordinary.withColumns(neighbours).where(F.coalesce("before", "after").isNotNull())
+    marked = repeated.withColumns({"count": F.lit(1), "is_first": ~F.equal_null("content", "before")})
+
+    by_day = Window.partitionBy("record_id", "content").orderBy("lake_day")
+    combined = hot.groupBy(hot.columns).count().withColumn("is_first", F.row_number().over(by_day) == 1)
+    return combined.unionByName(marked.drop(*neighbours))
+
+
 def arrival_lag(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day: how many days before it its records were captured, to choose a safe look-back."""
     days_late = F.datediff(lake_day(), local_day("record_time", settings.time_zone))

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from lakeward.plans import analytics, zones
-from tests.builders import fill_table, march, plan_of, record
+from lakeward.reports.lake import repeated_ids
+from tests.builders import bag, fill_table, lake_rows, march, plan_of, record
 
 
 def columns_read(plan: str) -> set[str]:
@@ -40,6 +41,18 @@ def test_a_report_on_one_field_reads_only_its_column(spark, sample):
     assert columns_read(plan_of(analytics.approx_value_quantiles(spark, sample))) == {"results", "year", "month"}
 
 
+def test_repeated_ids_take_more_tasks_for_more_rows_and_multiply_none(spark, monkeypatch):
+    monkeypatch.setattr("lakeward.operators.partitioning.ROWS_PER_TASK", 100)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    rows = [("hot", str(n % 5), None, None, 2025, 3, 1 + n % 3) for n in range(98)] + [record("a", 1), record("a", 4)]
+    rows += [record(str(n), 1) for n in range(100 * (tasks - 1))]
+    report = repeated_ids(lake_rows(spark, *rows, record(None, 1), record(None, 1)))
+    assert re.search(rf"hashpartitioning\(record_id#\d+, {tasks}\)", plan_of(report))
+    assert "Expand" not in plan_of(report)
+    expected = [("hot", 98, 5, 3, march(1), march(3), "conflict"), ("a", 2, 1, 2, march(1), march(4), "repeat")]
+    assert bag(report) == bag(expected)
+
+
 def test_the_zone_prefix_reaches_the_scan(spark, sample):
     assert "StringStartsWith(object_key,uploads/)" in plan_of(zones.discover_batches(spark, sample))
 

@@ -1,7 +1,7 @@
 """Loads from silver, repairs and versions: which files they touch and what a stop does to them."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeward import ConfigurationError, Lakehouse
 from lakeward.jobs import repairs, silver_loads
 from lakeward.jobs.consolidation import NoDataError
+from lakeward.reports.lake import day_contents
 from lakeward.sources.commit_log import CommitLog
 from lakeward.sources.versioned_table import VersionedTable
 from tests.builders import Stop, bag, fill_table, lake_rows, march, record, stop
@@ -118,6 +119,18 @@ def test_compaction_keeps_the_rows_and_settles_in_one_run(spark, new_lake, tmp_p
     assert day_files(tmp_path, "*") == compacted
 
 
+def test_compaction_takes_more_tasks_than_cores_once_days_fill_them(spark, new_lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(repairs, "SHARED_TASK_BYTES", 1)
+    days = [march(1) + timedelta(days=n) for n in range(spark.sparkContext.defaultParallelism + 3)]
+    lake, rows = new_lake(), [("a", None, None, None, day.year, day.month, day.day) for day in days]
+    fill_table(lake, *rows)
+    fill_table(lake, *rows)
+    repairs.compact(lake.table)
+    writers = [file.name.split("-")[1] for file in day_files(tmp_path, "*")]
+    assert len(set(writers)) == len(writers) == len(days)
+    assert bag(day_contents(lake.table.read())) == bag((*row[4:], 2, 1, 2) for row in rows)
+
+
 def test_withdrawing_a_device_clears_emptied_days_and_leaves_others(spark, new_lake, tmp_path):
     faulty = '{"device":"cam-9"}'
     kept = [record("broken", 1, faulty[:-1]), record("other", 2, '{"device":"cam-90"}')]
