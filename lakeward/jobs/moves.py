@@ -107,9 +107,9 @@ class Mover:
         planned, shares = self._read(plan), OwnFolder(self._state, "ticks")
         try:
             days = dict(planned.groupBy("tick").agg(F.sort_array(F.collect_set("bronze_day"))).collect())
-            folders = shares.write_groups(planned.withColumn("group", F.col("tick")))
-            touched = F.explode(F.array("old_key", "new_key")).alias("object_key")
-            self._store.arrange(planned.select(touched, F.col("tick").alias("group")))
+            grouped = planned.withColumn("group", F.col("tick"))
+            folders = shares.write_groups(grouped)
+            self._store.arrange(grouped, within)
             for tick in sorted(days):
                 share = OwnFolder(self._state, "plan")
                 folders[tick].rename(share)
@@ -123,6 +123,10 @@ class Mover:
         with self._store.confined_to(move.group):
             return self._complete(move, move.files) if move.entry else move
 
+    def next_number(self) -> int:
+        """The number that the next move will have in the journal."""
+        return self._journal.latest().get("move", 0) + 1
+
     def unfinished(self) -> Move | None:
         """The move that an earlier run began and did not finish."""
         entry = self._journal.unfinished()
@@ -158,7 +162,7 @@ class Mover:
         return plan, days
 
     def _begin(self, plan: OwnFolder, days: list[date], within: str) -> Move:
-        number = self._journal.latest().get("move", 0) + 1
+        number = self.next_number()
         return self._journaled(self._journal.begin(move=number, plan=plan.name, within=within, days=[*map(str, days)]))
 
     def _journaled(self, entry: Entry) -> Move:
@@ -208,8 +212,9 @@ class Mover:
 
     def _complete(self, move: Move, to_copy: DataFrame) -> Move:
         entry = move.entry
-        errors = self._errors(to_copy, self._store.copy(to_copy, entry["within"]))
-        failures = self._note_failures(move, errors) if entry.get("failures") or not errors.isEmpty() else None
+        results, failures = self._store.copy(to_copy, entry["within"]), None
+        if entry.get("failures") or (results is not None and not self._errors(to_copy, results).isEmpty()):
+            failures = self._note_failures(move, self._errors(to_copy, results))
         if failures and not (failed := self._failures(failures).where(F.col("move") == entry["move"])).isEmpty():
             log.error("%s", MoveError(failed))
             moved = move.files.join(failed, "source_prefix", "left_anti")
@@ -218,8 +223,10 @@ class Mover:
         self._journal.finish(entry, failures=failures)
         return move
 
-    def _errors(self, files: DataFrame, results: DataFrame) -> DataFrame:
+    def _errors(self, files: DataFrame, results: DataFrame | None) -> DataFrame:
         """The ``files`` whose copy the store did not confirm, each with its ``error``."""
+        if results is None:
+            return files.limit(0).withColumn("error", F.lit(None).cast("string"))
         answered = files.join(results.withColumn("answered", F.lit(True)), "old_key", "left")
         error = F.when(F.col("answered"), F.col("error")).otherwise("the store did not confirm the copy")
         return answered.withColumn("error", error).dropna(subset="error")

@@ -31,8 +31,8 @@ STATE_FOLDER = "_lakeward"
 LISTING_COLUMNS = ("object_key", "size", "last_modified")
 LISTING_SCHEMA = "object_key string, size bigint, last_modified timestamp_ltz"
 OBJECT_SCHEMA = f"{LISTING_SCHEMA}, body binary"
-# The group of the rows that no move touches.
-_NO_GROUP = -1
+# The step of the rows that no move removes.
+_NEVER = -1
 
 
 @dataclass(frozen=True)
@@ -110,14 +110,15 @@ class ObjectStore(ABC):
         tasks = local_table(self.spark, ranges, schema).repartitionByRange(len(ranges), "object_key", "piece")
         return tasks.mapInArrow(read, f"{schema}, body binary").drop("start", "size")
 
-    def arrange(self, keys: DataFrame) -> None:
-        """Prepare for many small moves. ``keys`` has each ``object_key`` they touch, with its move's ``group``.
+    def arrange(self, moves: DataFrame, within: str = "") -> None:
+        """Prepare for many small moves, without changing what a listing shows.
 
-        A store that reaches its files by key has nothing to prepare.
+        ``moves`` is as for :meth:`copy`, with each file's ``size`` and ``last_modified`` and its move's
+        ``group``, counted from 0. A store that reaches its files by key has nothing to prepare.
         """
 
     def confined_to(self, group: int | None) -> AbstractContextManager[None]:
-        """A block whose copies and deletes touch only the keys of ``group`` in the last :meth:`arrange`, if given."""
+        """A block that copies and then deletes exactly the files of ``group`` in the last :meth:`arrange`, if given."""
         return nullcontext()
 
     @abstractmethod
@@ -129,10 +130,11 @@ class ObjectStore(ABC):
         """Those rows of the one column ``folder`` that name an existing folder. All lie below one of ``within``."""
 
     @abstractmethod
-    def copy(self, moves: DataFrame, within: str = "") -> DataFrame:
+    def copy(self, moves: DataFrame, within: str = "") -> DataFrame | None:
         """Copy each ``old_key``, all of them below the folder ``within``, to its ``new_key``.
 
         Returns ``(old_key, error)``. The error is null if the copy was made or the original is gone.
+        An arranged group whose copies appear all at once has no single results, and returns ``None``.
         """
 
     @abstractmethod
@@ -177,7 +179,8 @@ class TableStore(ObjectStore):
 
     The table itself never changes. It is read in place until the first delete, which stores the rows
     that remain as Parquet under ``root``. Later deletes rewrite only the Parquet files they touch.
-    Finding those takes a scan of all keys, so ahead of many small moves the rows are partitioned by move.
+    Finding those takes a scan of all keys. So ahead of many small moves, the rows and drafts of their
+    copies are written partitioned by move. Each move then adopts its drafts and drops its originals.
     """
 
     erases = True
@@ -186,10 +189,12 @@ class TableStore(ObjectStore):
         super().__init__(root)
         self._given: DataFrame | None = objects
         self._stored = OwnFolder(self.state, "objects")
-        self._groups: dict[int, OwnFolder] = {}
+        # Rows by the step that removes them: 2 * group is a move's copy, and the next step is its delete.
+        self._steps: dict[int, OwnFolder] = {}
+        # The copies of each group that is still to move. Any change outside a group discards them.
+        self._drafts: dict[int, OwnFolder] = {}
+        self._adopted: list[OwnFolder] = []
         self._group: int | None = None
-        # Whether each row still lies in its group; a change that is confined to none may take it out.
-        self._is_arranged = False
         # Published files may be too large for a row, so they lie under their keys; false once deleted.
         self._published: dict[str, bool] = {}
 
@@ -199,21 +204,25 @@ class TableStore(ObjectStore):
         self._stored.append_rows(objects)
         self._erase(earlier, objects.select("object_key"))
 
-    def arrange(self, keys: DataFrame) -> None:
-        placed = self._rows().join(keys.dropDuplicates(["object_key"]), "object_key", "left")
-        draft, groups = OwnFolder(self.state, "groups"), {}
-        for group, folder in draft.write_groups(placed.fillna({"group": _NO_GROUP})).items():
-            groups[group] = OwnFolder(self.state, "objects")
-            folder.rename(groups[group])
-        superseded = [draft, *self._folders()]
-        self._given, self._stored, self._groups = None, OwnFolder(self.state, "objects"), groups
-        self._is_arranged = True
+    def arrange(self, moves: DataFrame, within: str = "") -> None:
+        self._discard_drafts()
+        rows, listed = self._rows(), list(LISTING_COLUMNS)
+        copies = _copies(self._files(rows, [within]), moves, "group")
+        replaced = copies.groupBy("object_key").agg((2 * F.min("group")).alias("replaced"))
+        originals = moves.withColumnRenamed("old_key", "object_key")
+        deleted = originals.groupBy(listed).agg((2 * F.min("group") + 1).alias("deleted"))
+        placed = rows.join(replaced, "object_key", "left").join(deleted, listed, "left")
+        step = F.coalesce("replaced", "deleted", F.lit(_NEVER)).alias("group")
+        drafts, steps = self._write_groups(copies), self._write_groups(placed.select(*rows.columns, step))
+        superseded = self._folders()
+        self._given, self._stored = None, OwnFolder(self.state, "objects")
+        self._drafts, self._steps, self._adopted = drafts, steps, []
         for folder in superseded:
             folder.remove()
 
     @contextmanager
     def confined_to(self, group: int | None) -> Iterator[None]:
-        self._group = group if self._is_arranged and group in self._groups else None
+        self._group = group if group in self._drafts else None
         try:
             yield
         finally:
@@ -221,6 +230,7 @@ class TableStore(ObjectStore):
 
     def publish(self, parts: Mapping[str, Location], header: bytes) -> None:
         super().publish(parts, header)
+        self._discard_drafts()
         self._published = self._published | dict.fromkeys(parts, True)
 
     def announced(self, arrivals: DataFrame) -> FileSet:
@@ -230,23 +240,19 @@ class TableStore(ObjectStore):
         existing = self._list(within).rows.select(F.explode(enclosing_folders("object_key")).alias("folder"))
         return folders.join(existing.distinct(), "folder", "left_semi")
 
-    def copy(self, moves: DataFrame, within: str = "") -> DataFrame:
-        files = self.files(within) if self._group is None else self._files(self._group_rows(), [within])
-        pairs, is_source = moves.select("old_key", "new_key"), F.expr("object_key = old_key")
-        key, now = F.col("new_key").alias("object_key"), F.current_timestamp().alias("last_modified")
-        copies = files.rows.join(pairs, is_source).select(key, "size", now, "body")
-        if self._group is None:
-            self.put(copies)
-        else:
-            # Spark can tell that a semi join stays small, which it cannot for the keys of ``copies``.
-            replaced = pairs.join(files.rows, is_source, "left_semi").select(key)
-            self._replace_group(self._group_rows().join(replaced, "object_key", "left_anti").unionByName(copies))
+    def copy(self, moves: DataFrame, within: str = "") -> DataFrame | None:
+        if self._group is not None:
+            self._adopted.append(self._drafts.pop(self._group))
+            self._drop_step(2 * self._group)
+            return None
+        self.put(_copies(self.files(within), moves))
         return moves.select("old_key", F.lit(None).cast("string").alias("error"))
 
     def delete(self, files: DataFrame, within: str = "") -> None:
-        doomed = files.select(*LISTING_COLUMNS)
-        published = self._published_files([within]).join(doomed, doomed.columns, "left_semi")
-        keys = [row.object_key for row in published.select("object_key").collect()] if self._published else []
+        doomed, keys = files.select(*LISTING_COLUMNS), []
+        if self._published:
+            published = self._published_files([within]).join(doomed, doomed.columns, "left_semi")
+            keys = [row.object_key for row in published.select("object_key").collect()]
         if self._group is None:
             earlier = self._parts()
             if self._given is not None:
@@ -254,7 +260,7 @@ class TableStore(ObjectStore):
                 self._given = None
             self._erase(earlier, doomed)
         else:
-            self._replace_group(self._group_rows().join(doomed, doomed.columns, "left_anti"))
+            self._drop_step(2 * self._group + 1)
         for key in keys:
             self.root.remove_file(key)
         self._published = self._published | dict.fromkeys(keys, False)
@@ -267,7 +273,7 @@ class TableStore(ObjectStore):
         return TableFiles(current.union(self._published_files(prefixes)) if self._published else current)
 
     def _folders(self) -> list[OwnFolder]:
-        return [folder for folder in (self._stored, *self._groups.values()) if folder.exists()]
+        return [folder for folder in (self._stored, *self._steps.values(), *self._adopted) if folder.exists()]
 
     def _parts(self) -> dict[Location, OwnFolder]:
         """Each Parquet file of the copy, with the folder that holds it."""
@@ -277,14 +283,22 @@ class TableStore(ObjectStore):
         rows = read_parquet(self.spark, OBJECT_SCHEMA, self._folders())
         return rows if self._given is None else rows.unionByName(self._given)
 
-    def _group_rows(self) -> DataFrame:
-        return read_parquet(self.spark, OBJECT_SCHEMA, [self._groups[self._group]])
+    def _write_groups(self, rows: DataFrame) -> dict[int, OwnFolder]:
+        """Store each ``group`` of ``rows`` in a folder that can be removed alone."""
+        written, groups = OwnFolder(self.state, "groups"), {}
+        for group, folder in written.write_groups(rows).items():
+            groups[group] = OwnFolder(self.state, "objects")
+            folder.rename(groups[group])
+        written.remove()
+        return groups
+
+    def _drop_step(self, step: int) -> None:
+        if step in self._steps:
+            self._steps.pop(step).remove()
 
-    def _replace_group(self, rows: DataFrame) -> None:
-        folder = OwnFolder(self.state, "objects")
-        folder.append_rows(rows)
-        superseded, self._groups[self._group] = self._groups[self._group], folder
-        superseded.remove()
+    def _discard_drafts(self) -> None:
+        while self._drafts:
+            self._drafts.popitem()[1].remove()
 
     def _published_files(self, prefixes: Sequence[str]) -> DataFrame:
         keys = [key for key, exists in self._published.items() if exists and key.startswith(tuple(prefixes))]
@@ -296,7 +310,7 @@ class TableStore(ObjectStore):
 
     def _erase(self, parts: Mapping[Location, OwnFolder], doomed: DataFrame) -> None:
         """Replace those of the copy's own Parquet ``parts`` that hold a ``doomed`` row."""
-        self._is_arranged = False
+        self._discard_drafts()
         if not parts:
             return
         name = F.substring_index("_metadata.file_path", "/", -2).alias("part")
@@ -312,6 +326,13 @@ class TableStore(ObjectStore):
         self._stored.append_rows(current.join(doomed, doomed.columns, "left_anti"))
 
 
+def _copies(files: FileSet, moves: DataFrame, *carried: str) -> DataFrame:
+    """The objects that ``moves`` make of ``files``, with the ``carried`` columns of their move."""
+    pairs = moves.select(F.col("old_key").alias("object_key"), "new_key", *carried)
+    key, now = F.col("new_key").alias("object_key"), F.current_timestamp().alias("last_modified")
+    return files.rows.join(pairs, "object_key").select(key, "size", now, "body", *carried)
+
+
 def under_any(folders: Sequence[str]) -> Column:
     """One set lookup per depth of folder, after a common prefix that Parquet can prune by."""
     common = os.path.commonprefix(list(folders))

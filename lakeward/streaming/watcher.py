@@ -9,10 +9,11 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeward.filesystem import Location, OwnFolder
 from lakeward.functions import keys
 from lakeward.jobs.moves import Move, MoveError, Mover
 from lakeward.lakehouse import Lakehouse
@@ -89,14 +90,14 @@ class UploadWatcher:
         if interrupted := self._mover.unfinished():
             self._remember(interrupted)
             moves.append(self._mover.resume())
-        for tick, begun in enumerate(self._ticks(arrived)):
+        for tick, (begun, run_keys) in enumerate(self._ticks(arrived)):
             time.sleep(pause if tick else 0)
-            self._remember(begun)
+            self._remember(begun, run_keys)
             moves.append(self._mover.carry_out(begun))
         return [move.failed for move in moves if move.failed is not None]
 
-    def _ticks(self, arrived: DataFrame | None) -> Iterator[Move]:
-        """Begin to move the folders that were never launched, one tick at a time."""
+    def _ticks(self, arrived: DataFrame | None) -> Iterator[tuple[Move, Location | None]]:
+        """Begin to move the folders that were never launched, one tick at a time, with any draft of its run keys."""
         batches = self._batches(self._landing) if arrived is None else self._announced_batches(arrived)
         if batches is None:
             return
@@ -105,10 +106,19 @@ class UploadWatcher:
         ticks = math.ceil(folders.count() / self._lake.settings.folders_per_tick)
         if ticks == 1:
             waiting = files.join(folders, "source_prefix").withColumn("tick", F.expr("0L"))
-            yield self._mover.begin(waiting, self._landing)
+            yield self._mover.begin(waiting, self._landing), None
         elif ticks:
-            backlog = files.join(stage(self._cut_into_ticks(folders)), "source_prefix")
-            yield from self._mover.begin_each_tick(backlog, self._landing)
+            yield from self._backlog(files, stage(self._cut_into_ticks(folders)))
+
+    def _backlog(self, files: DataFrame, folders: DataFrame) -> Iterator[tuple[Move, Location | None]]:
+        """The run keys of all ticks are drafted by one write. They fit unless another move takes a tick's number."""
+        first, drafts = self._mover.next_number(), OwnFolder(self._state, "run-keys")
+        try:
+            run_keys = drafts.write_groups(_launches(folders, F.col("tick") + first).withColumn("group", F.col("tick")))
+            for move in self._mover.begin_each_tick(files.join(folders, "source_prefix"), self._landing):
+                yield move, run_keys[move.group] if move.entry["move"] == first + move.group else None
+        finally:
+            drafts.remove()
 
     def _batches(self, *folders: str) -> DataFrame:
         return batch_files(self._lake.store.files(*folders).listing(), self._lake.settings)
@@ -143,8 +153,17 @@ class UploadWatcher:
         tick = F.floor((F.col("place") - 1) / self._lake.settings.folders_per_tick)
         return numbered.select("source_prefix", tick.alias("tick"))
 
-    def _remember(self, move: Move) -> None:
+    def _remember(self, move: Move, draft: Location | None = None) -> None:
         """Run keys are stored once their move is journaled, so a remembered folder is sure to be tried."""
-        number = F.lit(move.entry["move"]).cast("long")
-        launches = move.files.select(keys.run_key("source_prefix").alias("run_key"), number.alias("move"), "tick")
-        (self._state / "launches").append_rows(launches.distinct())
+        launches, number = self._state / "launches", move.entry["move"]
+        if draft is None:
+            launches.append_rows(_launches(move.files, F.lit(number)))
+            return
+        for part in draft.children():
+            part.rename(launches / f"move-{number}-{part.name}")
+
+
+def _launches(files: DataFrame, move: Column) -> DataFrame:
+    """One row of ``LAUNCH_SCHEMA`` for each folder of ``files``."""
+    run_key = keys.run_key("source_prefix").alias("run_key")
+    return files.select(run_key, move.cast("long").alias("move"), "tick").distinct()

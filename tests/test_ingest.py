@@ -335,6 +335,45 @@ def test_a_backlog_is_planned_once_and_a_tick_opens_only_its_own_files(new_lake,
     assert stored(lake, "uploads/", "elsewhere/") == STAYING
 
 
+def test_the_ticks_of_a_backlog_start_no_spark_job_on_a_working_copy(spark, new_lake, monkeypatch):
+    lake = new_lake({f"uploads/{n}/intrinsics.json": b"" for n in range(7)}, folders_per_tick=2)
+    real, newest_jobs = lake.store.delete, []
+
+    def noting_the_newest_job(files, within):
+        real(files, within)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_jobs.append(max(spark.sparkContext.statusTracker().getJobIdsForGroup()))
+
+    monkeypatch.setattr(lake.store, "delete", noting_the_newest_job)
+    UploadWatcher(lake).drain()
+    assert newest_jobs == newest_jobs[:1] * 4
+    assert bag(UploadWatcher(lake).launches()) == bag((f"ingest_uploads/{n}/", n // 2 + 1, n // 2) for n in range(7))
+
+
+def test_a_tick_shows_its_copies_before_it_deletes_and_nothing_of_later_ticks(new_lake, monkeypatch):
+    lake = new_lake({f"uploads/{n}/intrinsics.json": b"" for n in range(5)}, folders_per_tick=2)
+    real, seen = lake.store.delete, []
+
+    def looking_first(files, within):
+        seen.append((UploadWatcher(lake).launches().count(), len(stored(lake, "data/")), len(stored(lake, "uploads/"))))
+        real(files, within)
+
+    monkeypatch.setattr(lake.store, "delete", looking_first)
+    UploadWatcher(lake).drain()
+    assert seen == [(2, 2, 5), (4, 4, 3), (5, 5, 1)]
+
+
+def test_a_backlog_replaces_the_copies_that_a_failed_move_left(new_lake, monkeypatch):
+    lake = new_lake(UPLOADS, folders_per_tick=1)
+    real = lake.store.copy
+    with monkeypatch.context() as patch, pytest.raises(MoveError):
+        patch.setattr(lake.store, "copy", lambda files, within: real(files.where("old_key LIKE '%.json'"), within))
+        ingest(lake)
+    UploadWatcher(lake).drain()
+    assert_all_moved(lake)
+    assert Mover(lake).failures().isEmpty()
+
+
 @both_stores
 def test_a_backlog_that_stopped_after_a_copy_doubles_no_file(new_lake, monkeypatch, on_disk):
     lake = new_lake(UPLOADS, on_disk, folders_per_tick=1)
