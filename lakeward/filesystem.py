@@ -37,6 +37,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def children(self) -> list[Location]:
         """The entries of this folder by name, without Spark's own ``_`` and ``.`` files; none if it is absent."""
         system, path = self._resolve()

@@ -8,12 +8,15 @@ from pyspark.sql.types import StructType
 
 from lakeward.filesystem import Location
 from lakeward.functions.sql_text import one_of
+from lakeward.operators.bloom import screen
 from lakeward.operators.partitioning import is_hot, task_count
 from lakeward.scratch import scope, stage
 from lakeward.sources.commit_log import CommitLog
 from lakeward.sources.keyed_table import DELETED, KeyedTable
 
 RECORD_STATE = "record_id string, timestamp string, intrinsics string, results string"
+# More keys may be too many to broadcast, and joining them would shuffle every stored state.
+FEW_KEYS = 10_000
 
 
 class History:
@@ -52,8 +55,8 @@ class History:
     def _rebuild(self, arrived: DataFrame) -> None:
         """Store the versions of the keys in ``arrived`` anew.
 
-        Which of them are stored already is found from the keys alone. While those are few, the stored
-        values are only scanned.
+        Which of them are stored already is found from the keys alone. The stored values of other
+        keys are only scanned.
         """
         stored_keys = self._table.read().where(F.col("version") == 1).select(self._key)
         known = stage(stored_keys.join(arrived.select(self._key).distinct(), self._key, "left_semi"))
@@ -78,8 +81,9 @@ class History:
         digest = F.sum(F.xxhash64(F.to_json(F.struct(self._key, *self._values))).cast("decimal(38, 0)"))
         return dict(rows.groupBy(F.col("lake_day").cast("string")).agg(digest.cast("string")).collect())
 
-    def _of_keys(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
-        return table.read().join(rows.select(self._key), self._key, "left_semi")
+    def _of_keys(self, table: KeyedTable, keys: DataFrame) -> DataFrame:
+        rows = table.read() if keys.count() <= FEW_KEYS else screen(table.read(), keys)[0]
+        return rows.join(keys, self._key, "left_semi")
 
     def _states(self, rows: DataFrame) -> DataFrame:
         greatest = rows.groupBy(self._key, "valid_from").agg(F.max(F.struct(*self._values)).alias("state"))

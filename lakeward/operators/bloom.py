@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # About 0.4% false positives at a byte and a half per key.
 BITS_PER_KEY = 12
 BLOCK_WORDS = 8
+# A filter that every executor gets holds at most 16 MiB of bits.
+BROADCAST_BLOCKS = 1 << 18
 
 
 def build_filter(keys: DataFrame, max_blocks: float = math.inf) -> DataFrame:
@@ -41,6 +43,17 @@ def probe_filter(rows: DataFrame, key: str, bloom: DataFrame, result: str) -> Da
     return joined.select(*rows.columns, reduce(operator.and_, hits).alias(result))
 
 
+def screen(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that may match a row of ``keys`` and those that cannot.
+
+    ``rows`` has the columns of ``keys`` with the same types. Only the first part needs an exact join.
+    """
+    digest = F.xxhash64(*keys.columns).alias("digest")
+    bloom = F.broadcast(build_filter(keys.select(digest), BROADCAST_BLOCKS))
+    probed = probe_filter(rows.select(F.struct("*").alias("row"), digest), "digest", bloom, "possible")
+    return probed.where("possible").select("row.*"), probed.where("NOT possible").select("row.*")
+
+
 def _block(key: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), key), F.lit(blocks)).alias("block")
 

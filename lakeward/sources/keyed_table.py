@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeward.filesystem import Location, OwnFolder, read_parquet
+from lakeward.operators.bloom import screen
 from lakeward.sources.commit_log import CommitLog, Entry
 
 DELETED = "_deleted"
 BUCKETS = 64
+# The keys of larger changes may be too many to broadcast, and joining them would shuffle the whole base.
+SMALL_CHANGE_BYTES = 2 << 20
 
 
 def bucket(column: str) -> Column:
@@ -83,9 +86,12 @@ class KeyedTable:
 
     def _write_base(self, rows: DataFrame) -> dict[str, str]:
         """Returns the folder that now holds each partition of ``rows``."""
-        folder, placed = self._new_folder(), self._conformed(rows).withColumn("part", self._partition)
-        gathered = placed.hint("rebalance", "part") if self._is_partitioned else placed
-        gathered.write.partitionBy("part").parquet(folder.uri)
+        folder, rows = self._new_folder(), self._conformed(rows)
+        if not self._is_partitioned:
+            # A partitioned write would sort every task's rows, even by a constant.
+            rows.write.parquet((folder / "part=0").uri)
+            return {} if self._scan(f"{folder.name}/part=0").isEmpty() else {"0": folder.name}
+        rows.withColumn("part", self._partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder.uri)
         return {child.name.removeprefix("part="): folder.name for child in folder.children()}
 
     def _fold(self, entry: Entry) -> None:
@@ -104,9 +110,16 @@ class KeyedTable:
         if entry.get("layers"):
             wanted = F.lit(True) if partitions is None else self._partition.isin(list(partitions))
             changes = self._newest(entry["layers"]).where(wanted)
-            rows = changes.unionByName(rows.join(changes, self._key, "left_anti"))
+            rows = changes.unionByName(self._unchanged(rows, changes, entry["layers"]))
         return rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def _unchanged(self, rows: DataFrame, changes: DataFrame, layers: list[str]) -> DataFrame:
+        """The ``rows`` whose key is not among the ``changes`` of ``layers``."""
+        if sum((self._folder / layer).size() for layer in layers) <= SMALL_CHANGE_BYTES:
+            return rows.join(changes, self._key, "left_anti")
+        doubtful, untouched = screen(rows, self._scan(*layers).select(self._key))
+        return doubtful.join(changes, self._key, "left_anti").unionByName(untouched)
+
     def _newest(self, layers: list[str]) -> DataFrame:
         if len(layers) == 1:
             return self._scan(*layers)

@@ -135,6 +135,27 @@ def test_a_history_stores_each_state_once(spark, folder, tmp_path):
     assert bag(periods) == bag(versions)
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_no_untouched_state(spark, folder, spark_options):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def states(keys, day):
+        text = F.concat(*[F.sha2(F.concat_ws("-", "id", F.lit(day), F.lit(n)), 512) for n in range(8)])
+        return keys.select(F.col("id").alias("key"), text.alias("state"), F.lit(march(day)).alias("lake_day"))
+
+    spark_options({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    history, stored_keys, state_bytes = History(folder, "key bigint, state string"), 120_000, 1024
+    history.merge(states(spark.range(stored_keys), 1))
+    before = shuffled_bytes()
+    history.merge(states(spark.range(0, stored_keys, 10), 2))
+    periods = history.read().groupBy("version", F.day("valid_to"), F.length("state")).count()
+    expected = [(1, None, state_bytes, 108_000), (1, 2, state_bytes, 12_000), (2, None, state_bytes, 12_000)]
+    assert bag(periods) == bag(expected)
+    assert shuffled_bytes() - before < stored_keys * state_bytes / 2
+
+
 def test_merging_and_refreshing_twice_changes_nothing(spark, awkward, folder):
     snapshot = Snapshot(spark, awkward)
     before, loaded = snapshot.table("lake_records"), snapshot.table("silver_records")

@@ -137,6 +137,17 @@ def test_a_keyed_table_follows_a_dictionary_through_folds(spark, folder, partiti
     assert len(folder.children()) < 8
 
 
+@pytest.mark.parametrize("blocks", [1, 1000])
+def test_a_large_change_is_exact_however_full_its_filter_is(spark, folder, monkeypatch, blocks):
+    monkeypatch.setattr("lakeward.sources.keyed_table.SMALL_CHANGE_BYTES", 0)
+    monkeypatch.setattr("lakeward.operators.bloom.BROADCAST_BLOCKS", blocks)
+    table = KeyedTable(folder, "id bigint, words string", ["id"])
+    table.upsert(spark.range(900).selectExpr("id", "'old' AS words"))
+    table.upsert(spark.range(0, 1000, 5).selectExpr("id", "'new' AS words", "id % 10 = 0 AS _deleted"))
+    expected = [(n, "old") for n in range(900) if n % 5] + [(n, "new") for n in range(5, 1000, 10)]
+    assert bag(table.read()) == bag(expected)
+
+
 def test_an_upsert_that_stopped_leaves_no_trace(spark, folder, monkeypatch):
     table = KeyedTable(folder, "id bigint", ["id"])
     monkeypatch.setattr(CommitLog, "append", stop)
