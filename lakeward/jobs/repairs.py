@@ -13,7 +13,7 @@ from lakeward.functions.days import PARTITION_COLUMNS, distinct_days, lake_day,
 from lakeward.functions.records import fingerprint, with_fields
 from lakeward.lakehouse import Lakehouse
 from lakeward.scratch import local_table, stage
-from lakeward.session import side_by_side
+from lakeward.session import option_set, side_by_side
 from lakeward.sources.day_store import DayStore, count_by_day
 from lakeward.sources.lake_table import LakeTable
 from lakeward.sources.versioned_table import VersionedTable
@@ -21,6 +21,8 @@ from lakeward.sources.versioned_table import VersionedTable
 TARGET_FILE_BYTES = 128 << 20
 # Small days share a task up to this many stored bytes. It sorts their rows, which are far larger in memory.
 SHARED_TASK_BYTES = 16 << 20
+# A writing task sorts its rows by day only once it has met this many days. By default it always does.
+_DAYS_BEFORE_SORTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def drop_repeats(store: DayStore) -> list[date]:
@@ -74,7 +76,9 @@ def compact(table: LakeTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFram
     before = now = _files_by_day(table)
     # Merged files compress better, so a day may turn out to fit into even fewer of them.
     while sizes := _fragmented(now, target_bytes):
-        table.rewrite_days(table.read().where(on_days(sizes)), layout=partial(_into_files, sizes, target_bytes))
+        # A large day has its tasks to itself, so they stream its rows into their files and need not hold them.
+        with option_set(table.spark, _DAYS_BEFORE_SORTING, "2"):
+            table.rewrite_days(table.read().where(on_days(sizes)), layout=partial(_into_files, sizes, target_bytes))
         now = _files_by_day(table)
     return local_table(
         table.spark,

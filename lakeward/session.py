@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -59,6 +60,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def option_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session option another value for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine rather than on a cluster."""
     return spark.sparkContext.master.startswith("local")

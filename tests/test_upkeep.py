@@ -13,7 +13,7 @@ from lakeward.jobs.consolidation import NoDataError
 from lakeward.reports.lake import day_contents
 from lakeward.sources.commit_log import CommitLog
 from lakeward.sources.versioned_table import VersionedTable
-from tests.builders import Stop, bag, fill_table, lake_rows, march, record, stop
+from tests.builders import Stop, bag, fill_table, lake_rows, march, plan_of, record, stop
 
 
 def day_files(folder: Path, day: str) -> list[Path]:
@@ -131,6 +131,25 @@ def test_compaction_takes_more_tasks_than_cores_once_days_fill_them(spark, new_l
     assert bag(day_contents(lake.table.read())) == bag((*row[4:], 2, 1, 2) for row in rows)
 
 
+def test_compaction_streams_a_day_into_its_file_without_a_sort(spark, new_lake, monkeypatch):
+    lake, rows = new_lake(), [record("a", 1), record(None, 1)]
+    fill_table(lake, *rows)
+    fill_table(lake, *rows)
+    writers, run, plans = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"), spark.sql, []
+
+    def noting_plans(statement, **tables):
+        result = run(statement, **tables)
+        if statement.startswith("INSERT OVERWRITE"):
+            plans.append(plan_of(result))
+        return result
+
+    monkeypatch.setattr(spark, "sql", noting_plans)
+    assert repairs.compact(lake.table).first().files_after == 1
+    assert len(plans) == 1 and "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert bag(lake.table.read()) == bag(rows * 2)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == writers
+
+
 def test_withdrawing_a_device_clears_emptied_days_and_leaves_others(spark, new_lake, tmp_path):
     faulty = '{"device":"cam-9"}'
     kept = [record("broken", 1, faulty[:-1]), record("other", 2, '{"device":"cam-90"}')]
