@@ -135,22 +135,27 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     """Record ids stored more than once: a ``repeat`` if all copies agree, else a ``conflict``."""
     identified = rows.where(F.col("record_id").isNotNull())
     content = fingerprint(CONTENT_COLUMNS).alias("content")
-    sightings = _first_sightings(identified.select("record_id", content, lake_day().alias("lake_day")))
+    ordinary, hot = _first_sightings(identified.select("record_id", content, lake_day().alias("lake_day")))
+    # Uniting them any earlier would shuffle the ordinary ids out of their bounded tasks into a fixed number of others.
+    summary = _summarise_ids(ordinary).unionByName(_summarise_ids(hot))
+    kind = F.when(F.col("variants") == 1, "repeat").otherwise("conflict")
+    return summary.where(F.col("row_count") > 1).withColumn("kind", kind)
+
+
+def _summarise_ids(sightings: DataFrame) -> DataFrame:
     days = sightings.groupBy("record_id", "lake_day")
     ids = days.agg(F.sum("count").alias("copies"), F.count_if("is_first").alias("new_contents")).groupBy("record_id")
-    summary = ids.agg(
+    return ids.agg(
         F.sum("copies").alias("row_count"),
         F.sum("new_contents").alias("variants"),
         F.count("lake_day").alias("day_count"),
         F.min("lake_day").alias("first_day"),
         F.max("lake_day").alias("last_day"),
     )
-    kind = F.when(F.col("variants") == 1, "repeat").otherwise("conflict")
-    return summary.where(F.col("row_count") > 1).withColumn("kind", kind)
 
 
-def _first_sightings(sightings: DataFrame) -> DataFrame:
-    """Mark one row of each id and content as ``is_first``; a row stands for ``count`` sightings.
+def _first_sightings(sightings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For ordinary and for hot ids, mark one row of each content as ``is_first``; a row stands for ``count`` sightings.
 
     Counting the marks spares a second distinct count, which would triple the rows. Ordinary ids that
     occur once are dropped straight after their sort, so that no aggregation has to hold them.
@@ -163,7 +168,7 @@ def _first_sightings(sightings: DataFrame) -> DataFrame:
 
     by_day = Window.partitionBy("record_id", "content").orderBy("lake_day")
     combined = hot.groupBy(hot.columns).count().withColumn("is_first", F.row_number().over(by_day) == 1)
-    return combined.unionByName(marked.drop(*neighbours))
+    return marked.drop(*neighbours), combined
 
 
 def arrival_lag(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -53,6 +53,13 @@ def test_repeated_ids_take_more_tasks_for_more_rows_and_multiply_none(spark, mon
     assert bag(report) == bag(expected)
 
 
+def test_the_ids_of_a_doubled_table_stay_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("lakeward.operators.partitioning.ROWS_PER_TASK", 100)
+    report = repeated_ids(lake_rows(spark, *[record(str(n), day) for n in range(1000) for day in (1, 2)]))
+    assert max(bag(report.selectExpr("spark_partition_id()")).values()) <= 100
+    assert bag(report) == bag((str(n), 2, 1, 2, march(1), march(2), "repeat") for n in range(1000))
+
+
 def test_the_zone_prefix_reaches_the_scan(spark, sample):
     assert "StringStartsWith(object_key,uploads/)" in plan_of(zones.discover_batches(spark, sample))
 
