@@ -11,9 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from lakeward.llm.kernels.memory import release_freed
+
 ID_BYTES = 4
-# The more text is encoded together, the fewer of its words are new.
-_TEXT_BYTES = 32 << 20
+# Text takes several times its size once it is split into words, so only this much is split at a time.
+_TEXT_BYTES = 4 << 20
+_SLICE_BYTES = _TEXT_BYTES // 8
+# The more words are remembered with their ids, the fewer of a text's words are new.
+_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = " ~ "
 _PIECES_PER_BATCH = 1024
@@ -32,21 +37,39 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(_SEPARATOR)
+        self._remembered: list[tuple[pa.Array, pa.Array]] = []
 
     def whole(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
         return (packed(self._ids(text.as_py())) for text in texts)
 
     def word_by_word(self, texts: pa.ChunkedArray) -> Iterator[bytes]:
-        """Encodes each distinct word once."""
+        """Encodes each distinct word once, and not at all if it is remembered from earlier texts."""
         words = pc.ascii_split_whitespace(texts)
         counts, words = pc.list_value_length(words).to_pylist(), pc.list_flatten(words).dictionary_encode()
         words = words.combine_chunks()
-        starts = range(0, len(words.dictionary) + 1, _WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._together(words.dictionary.slice(start, _WORDS_PER_CALL)) for start in starts])
+        release_freed()
+        ids = self._word_ids(words.dictionary)
         for start, end in pairwise(accumulate(counts, initial=0)):
             own = ids.take(words.indices[start:end])
             yield own.buffers()[2][: own.total_values_length].to_pybytes()
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``."""
+        # The commonest words came first, so the latest are the ones to forget.
+        while sum(known.nbytes + ids.nbytes for known, ids in self._remembered) > _REMEMBERED_BYTES:
+            del self._remembered[len(self._remembered) // 2 :]
+        places = pc.index_in(pa.chunked_array([known for known, _ in self._remembered], words.type), words)
+        known_ids = pa.chunked_array([ids for _, ids in self._remembered], pa.binary()).filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), places)
+        new = words.take(new_places)
+        starts = range(0, len(new) + 1, _WORDS_PER_CALL)
+        new_ids = pa.concat_arrays([self._together(new.slice(start, _WORDS_PER_CALL)) for start in starts])
+        self._remembered.append((new, new_ids))
+        order = np.empty(len(words), np.int32)
+        order[np.append(places, new_places)] = np.arange(len(words))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
+
     def _together(self, words: pa.Array) -> pa.Array:
         """One call for many words costs half as much, unless one of them has the separator's id among its own."""
         ids = np.array(self._ids(_SEPARATOR.join([*words.to_pylist(), ""])), "<u4")
@@ -67,7 +90,13 @@ def cut_pieces(
     """The ids of each ``(doc_id, text)`` and then ``end_id``, in pieces of ``capacity`` and a last shorter one."""
     # A task has one core, and the tokenizer would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = Encoder(definition)
+    yield from _pieces(batches, Encoder(definition), word_by_word, end_id, capacity)
+    release_freed()
+
+
+def _pieces(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, word_by_word: bool, end_id: int, capacity: int
+) -> Iterator[pa.RecordBatch]:
     encode = encoder.word_by_word if word_by_word else encoder.whole
     pieces = []
     for docs in _gathered(batches):
@@ -84,11 +113,14 @@ def cut_pieces(
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``_TEXT_BYTES``, however large or small the batches are."""
     held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        if (size := size + batch.nbytes) >= _TEXT_BYTES:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+        rows = 1 + len(batch) * _SLICE_BYTES // max(batch.nbytes, 1)
+        for start in range(0, len(batch), rows):
+            held.append(batch.slice(start, rows))
+            if (size := size + held[-1].nbytes) >= _TEXT_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)

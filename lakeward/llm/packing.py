@@ -33,7 +33,7 @@ def token_pieces(
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file; executors need no copy of it. ``ids`` are
     little-endian unsigned 32-bit numbers. An empty text is one piece with ``end_id`` alone, and a
-    repeated row gives its pieces again. ``word_by_word`` encodes each word of a batch only once, which
+    repeated row gives its pieces again. ``word_by_word`` reuses the ids of words seen before, which
     is several times faster but right only for a tokenizer that drops white space.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from lakeward.llm.kernels.memory import release_freed
+
 
 def text_function(compute: Callable[..., object], returns: str) -> Callable[..., Column]:
     """``compute`` over Arrow batches. It gets a null text as the empty one, and invalid UTF-8 as U+FFFD."""
@@ -21,7 +23,9 @@ def text_function(compute: Callable[..., object], returns: str) -> Callable[...,
         return ((text.as_py() or b"").decode(errors="replace") for text in column.cast(pa.large_binary()))
 
     def per_text(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(compute, *map(values, columns))), kind)
+        results = pa.array(list(map(compute, *map(values, columns))), kind)
+        release_freed()
+        return results
 
     # Marked so that the optimizer never copies it into a filter and computes it twice.
     return F.arrow_udf(per_text, returns).asNondeterministic()

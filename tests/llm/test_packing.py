@@ -5,10 +5,12 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from lakeward.llm import packing
+from lakeward.llm.kernels import tokens
 from lakeward.llm.kernels.bins import sum_of_squares
 from lakeward.llm.queries import TOKENIZER
 from tests.builders import bag
@@ -49,6 +51,27 @@ def test_the_sequences_hold_exactly_the_documents_tokens(spark, name, word_by_wo
     assert max(sizes) <= 256 and len(sizes) <= 1.01 * math.ceil(sum(sizes) / 256)
 
 
+def test_tokenising_holds_less_memory_than_the_text_of_its_task():
+    tokenizer, text = Tokenizer.from_file(packing.tokenizer_file(TOKENIZER)), "one two three four " * 100
+    docs = pa.record_batch({"doc_id": range(20_000), "text": [text] * 20_000})
+    ids = tokens.packed([*tokenizer.encode(text, add_special_tokens=False).ids, 0])
+    before, pieces = pa.total_allocated_bytes(), Counter()
+    for batch in tokens.cut_pieces([docs], tokenizer.to_str(), True, 0, packing.CAPACITY):
+        assert pa.total_allocated_bytes() - before < docs.nbytes / 2
+        pieces.update(batch["ids"].to_pylist())
+    assert pieces == {ids: len(docs)}
+
+
+@pytest.mark.parametrize("remembered_bytes", [0, 2000, 1 << 20])
+def test_a_word_has_the_same_ids_whether_remembered_or_forgotten(monkeypatch, remembered_bytes):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", remembered_bytes)
+    random, tokenizer = Random(4), Tokenizer.from_file(packing.tokenizer_file(TOKENIZER))
+    encoder = tokens.Encoder(tokenizer.to_str())
+    for texts in [[""], *[[prose(random, 5), " a ~ b\té ", ""] for _ in range(8)], [" "], ["a"]] * 2:
+        expected = [tokens.packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert list(encoder.word_by_word(pa.chunked_array([texts]))) == expected
+
+
 def test_ties_are_placed_alike_under_any_partitioning_and_other_columns_are_kept(spark):
     lengths = [(n, 0, length) for n, length in enumerate(Random(3).choices([3, 4, 5], k=300))]
     pieces = spark.createDataFrame(lengths, PIECES).selectExpr("*", "'kept' AS slot", "'replaced' AS offset")
